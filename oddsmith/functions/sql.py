@@ -89,8 +89,11 @@ def stack(
 
     Shuffling the place instead of a name keeps keys narrow; ``name_at`` restores the name after.
     """
-    exploded = f"posexplode({array_of(expressions)}) AS ({ident(index)}, {ident(value)})"
-    return rows.selectExpr(*map(ident, keep), exploded)
+    # Exploding the columns directly would pass them all to one Java method, which the JVM does not
+    # optimise beyond a few dozen parameters.
+    packed = project(rows, *keep, _stack=array_of(expressions))
+    exploded = f"posexplode_outer(_stack) AS ({ident(index)}, {ident(value)})"
+    return packed.selectExpr(*map(ident, keep), exploded).where(f"{ident(index)} IS NOT NULL")
 
 
 def name_at(names: Iterable[str], index: str) -> str:

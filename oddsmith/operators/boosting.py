@@ -49,7 +49,7 @@ class BoostedTrees:
         if candidates.categorical:
             binning = Binning({}, candidates.categorical)
             common = woe_table(rows, label, binning).where(f"n_rows >= {MIN_CATEGORY_ROWS}")
-            encoder = WoeEncoder(binning, common)
+            encoder = WoeEncoder(binning, materialize(common))
         vectors = materialize(_with_vectors(rows, candidates, encoder).select(label, "_inputs"))
         trees = GBTClassifier(
             featuresCol="_inputs",

@@ -22,6 +22,7 @@ from oddsmith.functions.sql import (
 )
 from oddsmith.operators.binning import Binning, stacked_bin_number
 from oddsmith.operators.quantiles import quantile_cuts
+from oddsmith.runtime import materialize
 
 # Stands in for the share of an empty bin, whose logarithm would be infinite.
 EMPTY_SHARE = 1e-4
@@ -104,6 +105,7 @@ def category_drift(expected: DataFrame, actual: DataFrame, features: Sequence[st
         n_expected="sum(IF(is_actual, 0, n_rows))",
         n_actual="sum(IF(is_actual, n_rows, 0))",
     )
+    counts = materialize(counts)
     per_feature = aggregate(
         counts, ["feature"], expected_total="sum(n_expected)", actual_total="sum(n_actual)"
     )

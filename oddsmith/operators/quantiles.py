@@ -19,7 +19,7 @@ from oddsmith.functions.numeric import clip, is_finite
 from oddsmith.functions.sql import aggregate, extend, ident, literal, over, project, stack
 from oddsmith.runtime import small_frame
 
-_COARSE_BITS = 8
+_COARSE_BITS = 10
 _FAN_OUT = 32_768
 
 

@@ -34,7 +34,7 @@ def with_evidence(
     ``smoothing`` is added to both counts of every bin, which keeps one-class bins finite. A
     feature may have any number of bins, so its totals (one row each) are joined, not windowed.
     """
-    extra = literal(float(smoothing))
+    counts, extra = materialize(counts), literal(float(smoothing))
     totals = aggregate(
         counts,
         by,
@@ -51,7 +51,7 @@ def woe_table(
     rows: DataFrame, label: str, binning: Binning, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """One row per feature and occupied bin: bounds, counts, ``woe`` and ``iv_contrib``."""
-    return materialize(with_evidence(binning.count(rows, label=label), smoothing=smoothing))
+    return with_evidence(binning.count(rows, label=label), smoothing=smoothing)
 
 
 def woe_column(feature: str) -> str:
@@ -101,7 +101,7 @@ class WoeEncoder:
         cls, rows: DataFrame, label: str, binning: Binning, smoothing: float = SMOOTHING
     ) -> WoeEncoder:
         """Fit the evidence of given bins, in one pass."""
-        encoder = cls(binning, woe_table(rows, label, binning, smoothing))
+        encoder = cls(binning, materialize(woe_table(rows, label, binning, smoothing)))
         if not encoder.evidence:
             raise ValueError("there are no labelled rows to fit on")
         return encoder

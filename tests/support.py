@@ -48,3 +48,10 @@ def assert_same_rows(
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start to run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No row-at-a-time Python and no join of every row with every other."""
+    plan = physical_plan(rows)
+    for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in plan
