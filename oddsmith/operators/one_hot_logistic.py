@@ -169,6 +169,10 @@ class OneHotModel:
     rare: _RareCategories
     search: NewtonSearch
 
+    @property
+    def converged(self) -> bool:
+        return self.search.converged
+
     @property
     def n_inputs(self) -> int:
         return len(self.dense.numbers) + sum(self.vocabulary.sizes.values())
