@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.sql import ident, literal
 
 INFINITY = "double('inf')"
@@ -16,8 +17,6 @@ DAYS_PER_YEAR = 365.25
 LOG_ODDS_LIMIT = 35.0
 LOG_GUARD = 1e-12
 
-_MAX_FUSED_TERMS = 12
-
 
 def present(x: str) -> str:
     """``x`` as a double, null where it is NaN."""
@@ -106,18 +105,6 @@ def pearson(x: str, y: str) -> str:
     return f"IF({varies}, {guarded_ratio(f'covar_pop({x}, {y})', spread)}, NULL)"
 
 
-def compiled_apart(terms: Sequence[str]) -> list[str]:
-    """The same numbers, written so that Spark compiles a long list of them into small methods.
-
-    Whole-stage code generation puts a projection into one Java method, and the JVM interprets
-    methods above 8 kB instead of compiling them, several times slower. A projection that holds a
-    lambda is generated piecewise, so a long list gets a zero added that a lambda computes.
-    """
-    if len(terms) <= _MAX_FUSED_TERMS:
-        return list(terms)
-    return [f"({terms[0]} + transform(array(0D), zero -> zero)[0])", *terms[1:]]
-
-
 def total(start: float, terms: Sequence[str]) -> str:
     """``start`` plus the terms, always added in the same order, so equal inputs tie exactly."""
     return "(" + " + ".join([literal(float(start)), *compiled_apart(terms)]) + ")"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def literal(value: str | float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def timestamp(moment: str | datetime) -> str:
+    """A moment, or a date in ISO form, as a timestamp literal without a zone."""
+    return f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(moment))}'"
+
+
 def array_of(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

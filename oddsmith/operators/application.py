@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from oddsmith.functions import numeric
-from oddsmith.functions.sql import project
+from oddsmith.functions.hints import project_wide
 from oddsmith.sources.schemas import EXTERNAL_SCORES, FORM, FORM_NUMBERS, FORM_TEXTS
 
 # What the form holds in days_employed for an applicant without a job.
@@ -43,4 +43,4 @@ def form_features(applications: DataFrame, features: Sequence[str] = FORM_FEATUR
     """The columns that are no form fields, followed by the features. NaN becomes null."""
     kept = [name for name in applications.columns if name not in FORM]
     derived = {name: DERIVED_FEATURES.get(name, name) for name in features}
-    return project(numeric.without_nan(applications), *kept, **derived)
+    return project_wide(numeric.without_nan(applications), *kept, **derived)

@@ -137,7 +137,7 @@ class Binning:
     def _long_forms(
         self, rows: DataFrame, keep: Sequence[str]
     ) -> Iterator[tuple[DataFrame, dict[str, str]]]:
-        """Per kind of feature: rows of ``place`` and a compact bin ``code``, and SQL to name them."""
+        """Per kind of feature: rows of ``place`` and bin ``code``, and SQL to name them."""
         if self.cuts:
             cuts = list(self.cuts.values())
             values = stack(rows, (f"double({ident(x)})" for x in self.cuts), "place", "value", keep)

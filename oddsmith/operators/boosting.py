@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.numeric import clip, compiled_apart, present
+from oddsmith.functions.hints import compiled_apart
+from oddsmith.functions.numeric import clip, present
 from oddsmith.functions.sql import array_of, ident, literal, project
 from oddsmith.operators.binning import Binning, Candidates
 from oddsmith.operators.woe import WoeEncoder, woe_column, woe_table

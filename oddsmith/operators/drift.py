@@ -95,7 +95,7 @@ class DriftBaseline:
 
 
 def category_drift(expected: DataFrame, actual: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per categorical feature: its categories on either side, the new and vanished, and the index."""
+    """Per categorical feature: all categories, the new and the vanished ones, and the index."""
     both = project(expected, *features, is_actual="false").unionByName(
         project(actual, *features, is_actual="true")
     )

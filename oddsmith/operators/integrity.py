@@ -18,34 +18,31 @@ def audit_links(
     """One row per table and key column in ``links``: nulls, orphans, heaviest key, repeated rows.
 
     ``known_keys`` holds, per key column, a table with the values that it may refer to. Each table
-    is read once and reduced to one row per key before it meets them, so heavy keys cause no skew.
+    is reduced to one row per key before it meets them, so heavy keys cause no skew.
     """
     pairs = [(table, key) for table, keys in links.items() for key in keys]
     key_names = list(known_keys)
-    parts = []
+    uses, distinct_rows = [], []
     for table, keys in links.items():
-        distinct = aggregate(tables[table], tables[table].columns, _copies="count(*)")
-        uses = stack(distinct, map(ident, keys), "place", "key", ["_copies"])
-        link = f"place + {pairs.index((table, keys[0]))}"
-        parts.append(project(uses, "key", "_copies", link=link))
-    per_key = aggregate(
-        reduce(DataFrame.unionByName, parts), ["link", "key"], n="sum(_copies)", n_distinct="count(*)"
+        first = pairs.index((table, keys[0]))
+        own_keys = stack(tables[table], map(ident, keys), "place", "key")
+        uses.append(project(own_keys, "key", link=f"place + {first}"))
+        own_links = f"explode(sequence({first}, {first + len(keys) - 1}))"
+        counted = aggregate(tables[table].distinct(), [], n_distinct="count(*)")
+        distinct_rows.append(extend(counted, link=own_links, n="0L"))
+    known = [
+        project(known_keys[key], domain=str(place), key=ident(key), is_known="true")
+        for place, key in enumerate(key_names)
+    ]
+    per_key = extend(
+        aggregate(_union(uses), ["link", "key"], n="count(*)"),
+        domain=f"get({array_of(str(key_names.index(key)) for _, key in pairs)}, link)",
     )
-    domain = f"get({array_of(str(key_names.index(key)) for _, key in pairs)}, link)"
-    known = reduce(
-        DataFrame.unionByName,
-        (
-            project(known_keys[key], domain=str(place), key=ident(key), is_known="true")
-            for place, key in enumerate(key_names)
-        ),
-    ).distinct()
-    checked = extend(per_key, domain=domain).join(known, ["domain", "key"], "left")
-
-    spark = checked.sparkSession
-    every_link = project(spark.range(len(pairs)), link="int(id)", n="0L", n_distinct="0L")
+    checked = per_key.join(_union(known).distinct(), ["domain", "key"], "left")
+
     is_orphan = "key IS NOT NULL AND is_known IS NULL"
     return aggregate(
-        checked.unionByName(every_link, allowMissingColumns=True),
+        checked.unionByName(_union(distinct_rows), allowMissingColumns=True),
         ["link"],
         table_name=name_at((table for table, _ in pairs), "link"),
         key_column=name_at((key for _, key in pairs), "link"),
@@ -54,5 +51,9 @@ def audit_links(
         n_orphan_rows=f"sum(IF({is_orphan}, n, 0))",
         n_orphan_keys=f"count_if({is_orphan})",
         max_rows_per_key="max(IF(key IS NULL, 0, n))",
-        n_repeated_rows="sum(n - n_distinct)",
+        n_repeated_rows="sum(n) - sum(n_distinct)",
     ).drop("link")
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

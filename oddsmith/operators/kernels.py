@@ -14,6 +14,9 @@ from oddsmith.functions.numeric import LOG_GUARD, LOG_ODDS_LIMIT
 # These functions travel with the task, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Few enough rows for a block and its products to stay in the processor's cache.
+_BLOCK_ROWS = 2000
+
 
 def sum_batches(
     summarize: Callable[[np.ndarray], np.ndarray], batches: Iterable[pa.RecordBatch]
@@ -21,9 +24,10 @@ def sum_batches(
     """Add up ``summarize`` over a task's batches of equally long vectors; one vector comes out."""
     total = None
     for batch in batches:
-        if batch.num_rows:
-            flat = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            part = summarize(flat.reshape(batch.num_rows, -1)).ravel()
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            vectors = batch.column(0).slice(start, _BLOCK_ROWS)
+            flat = vectors.flatten().to_numpy(zero_copy_only=False)
+            part = summarize(flat.reshape(len(vectors), -1)).ravel()
             total = part if total is None else total + part
     if total is not None:
         yield pa.record_batch([pa.ListArray.from_arrays([0, len(total)], total)], ["vector"])
@@ -47,24 +51,29 @@ def logistic_sums(
     sums = []
     for label in (0, 1):
         rows = block[block[:, 0] == label]
-        sums.extend(_newton_sums(rows[:, columns], label, point, 0.0) for columns, point in models)
+        for columns, point in models:
+            inputs = rows.take(columns, axis=1)
+            sums.append(_newton_sums(inputs, label, inputs @ point))
     return np.concatenate(sums)
 
 
 def one_hot_logistic_sums(point: np.ndarray, n_numbers: int, block: np.ndarray) -> np.ndarray:
-    """For rows ``[label, offset, numbers..., slots...]``: per class, one model's ``_newton_sums``.
+    """For rows ``[label, offset, give, numbers..., slots...]``: per class, ``_newton_sums``.
 
     A slot is the place of an indicator that is 1, counted from the first number; NaN sets none.
+    An offset with positive ``give`` is the row's own optimum, and brings its penalty along.
     """
     sums = []
     for label in (0, 1):
         rows = block[block[:, 0] == label]
+        offset, give, slots = rows[:, 1], rows[:, 2], rows[:, 3 + n_numbers :]
         inputs = np.zeros((len(rows), len(point)))
-        inputs[:, :n_numbers] = rows[:, 2 : 2 + n_numbers]
-        slots = rows[:, 2 + n_numbers :]
+        inputs[:, :n_numbers] = rows[:, 3 : 3 + n_numbers]
         row, column = np.nonzero(~np.isnan(slots))
         inputs[row, slots[row, column].astype(np.intp)] = 1.0
-        sums.append(_newton_sums(inputs, label, point, rows[:, 1]))
+        own = _newton_sums(inputs, label, inputs @ point + offset, give)
+        own[1] += (offset[give > 0] ** 2 / give[give > 0]).sum() / 2
+        sums.append(own)
     return np.concatenate(sums)
 
 
@@ -76,13 +85,15 @@ def descent_sums(point: np.ndarray, block: np.ndarray) -> np.ndarray:
     return np.append(loss, ((bad + good) * p - bad) @ inputs)
 
 
-def _newton_sums(inputs: np.ndarray, label: int, point: np.ndarray, offset) -> np.ndarray:
+def _newton_sums(
+    inputs: np.ndarray, label: int, log_odds: np.ndarray, give: np.ndarray | float = 0.0
+) -> np.ndarray:
     """Row count, loss, gradient and flattened Hessian for rows of one class."""
     away = 1.0 - 2.0 * label
-    error_log_odds = away * (inputs @ point + offset)
-    loss = np.logaddexp(0.0, error_log_odds)
-    error = np.exp(error_log_odds - loss)
-    curved = inputs * np.sqrt(error * np.exp(-loss))[:, None]
+    loss = np.logaddexp(0.0, away * log_odds)
+    error = np.exp(away * log_odds - loss)
+    curvature = error * np.exp(-loss)
+    curved = inputs * np.sqrt(curvature / (1.0 + give * curvature))[:, None]
     return np.concatenate(
         [[len(inputs), loss.sum()], away * (error @ inputs), (curved.T @ curved).ravel()]
     )

@@ -80,7 +80,7 @@ class NewtonSearch:
         return 2 + len(self.point) + len(self.point) ** 2
 
     def advance(self, class_sums: np.ndarray, other_penalty: float = 0.0) -> None:
-        """Given each class's sums at ``point``, step on, or halve the last step if the cost rose."""
+        """Given both classes' sums at ``point``, step on, or back by half if the cost rose."""
         size, n_rows = len(self.point), class_sums[:, 0].sum()
         shares = class_shares(class_sums[:, 0], self._balanced)
         self.row_weights = shares * n_rows
@@ -95,6 +95,10 @@ class NewtonSearch:
         hessian = means[size + 1 :].reshape(size, size) + np.diag(ridge)
         # Least squares shares a coefficient evenly among identical inputs, as the penalty would.
         step = np.linalg.lstsq(hessian, gradient, rcond=1e-14)[0]
+        if self._balanced and not self.costs:
+            # The step from zero is a least-squares fit. Dividing by its unexplained variance gives
+            # the linear discriminant, which lies close enough to the minimum to save two passes.
+            step /= max(1.0 - gradient @ step, 0.25)
         self.costs.append(cost)
         self._accepted, self.point = self.point, self.point - step
         self.converged = bool(

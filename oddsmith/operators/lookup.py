@@ -53,7 +53,8 @@ class Lookup:
 
         The number is null for an unknown key. The rows may have gained helper columns.
         """
-        own_columns, values = rows.columns, {}
+        hashable = [ident(name) for name, kind in rows.dtypes if "map<" not in kind]
+        scattered, values = f"string(xxhash64({', '.join(hashable)}))", {}
         for place, (feature, key) in enumerate(keys.items()):
             inlined, size = self.inlined[feature], self._sizes.get(feature)
             pairs = ", ".join(f"{literal(text)}, {literal(x)}" for text, x in inlined.items())
@@ -64,11 +65,11 @@ class Lookup:
             entries = self._entries.where(f"feature = {literal(feature)}")
             entries = project(entries, **{probe: "key", joined: "value"})
             if size.n_bytes <= MAX_BROADCAST_BYTES:
-                entries = F.broadcast(entries)
+                rows = extend(rows, **{probe: key}).join(F.broadcast(entries), probe, "left")
             else:
-                entries = entries.hint("merge")
-                scattered = f"string(xxhash64({', '.join(map(ident, own_columns))}))"
-                key = f"IF({values[feature]} IS NULL, {key}, {scattered})"
-            rows = extend(rows, **{probe: key}).join(entries, probe, "left")
+                is_settled = f"{key} IS NULL OR {values[feature]} IS NOT NULL"
+                rows = extend(rows, **{probe: f"IF({is_settled}, {scattered}, {key})"})
+                rows = rows.join(entries.hint("merge"), probe, "left")
+                joined = f"IF({key} IS NULL, NULL, {joined})"
             values[feature] = f"coalesce({values[feature]}, {joined})"
         return rows, values

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from oddsmith.functions.numeric import compiled_apart
+from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.sql import array_of, project
 from oddsmith.operators import kernels
 

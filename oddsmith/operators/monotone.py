@@ -53,7 +53,8 @@ def monotone_pools(table: DataFrame) -> DataFrame:
     )
     iv = f"round(sum(iv_contrib) {over(fit)}, {IV_DECIMALS})"
     valued = extend(with_evidence(pools, fit), n_rows="n_bad + n_good", iv=iv)
-    judged = extend(valued, best=f"first(risk_trend) {over(['feature'], 'iv DESC, risk_trend DESC')}")
+    best_first = over(["feature"], "iv DESC, risk_trend DESC")
+    judged = extend(valued, best=f"first(risk_trend) {best_first}")
     columns = ["feature", "first_bin", "last_bin", "n_rows", "n_bad", "woe", "iv_contrib"]
     return project(judged.where("risk_trend = best"), *columns, "risk_trend")
 

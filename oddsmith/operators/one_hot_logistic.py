@@ -1,57 +1,53 @@
 """Logistic regression on numbers and on one indicator per category, however many there are.
 
-Free-text categories grow with the data, and so does the number of coefficients. Only the frequent
-categories take part in the Newton steps. The coefficients of the others stay in a table on the
-cluster and are updated by a grouping between those steps. This is backfitting with centring (Ghosh,
-Hastie and Owen, 2022), and it reaches the same minimum as fitting all coefficients at once.
+Free-text categories grow with the data, and so does the number of coefficients. Only a bounded
+number of frequent categories take part in the Newton steps; ``rare_categories`` fits the others.
+No category is dropped or pooled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.numeric import flag, sigmoid, total
-from oddsmith.functions.sql import (
-    aggregate,
-    array_of,
-    case,
-    doubles,
-    extend,
-    ident,
-    literal,
-    project,
-)
+from oddsmith.functions.numeric import sigmoid, total
+from oddsmith.functions.sql import aggregate, case, doubles, extend, ident, literal, project
 from oddsmith.operators import kernels
-from oddsmith.operators.logistic import MAX_PASSES, NewtonSearch
+from oddsmith.operators.logistic import MAX_PASSES, NewtonSearch, class_shares
 from oddsmith.operators.lookup import INLINE_ENTRIES, Lookup, most_frequent
 from oddsmith.operators.matrix import RowMatrix
 from oddsmith.operators.preprocess import Vocabulary, slot_column, with_slots
+from oddsmith.operators.rare_categories import OneOffCategories, RecurringCategories
 from oddsmith.runtime import materialize
 
-# A feature with more categories than this keeps only its most frequent ones in the Newton steps.
 MAX_DENSE_CATEGORIES = 256
 
-_RARE_STEP_TOLERANCE = 1e-6
 
+class DenseInputs:
+    """The layout of the Newton vector: intercept, numbers, then each feature's dense categories.
 
-class _DenseInputs:
-    """The layout of the Newton vector: intercept, numbers, then the frequent categories."""
+    Those are all of a feature's categories if they are few, else its repeated ones if these are
+    few, else only its most frequent.
+    """
 
     def __init__(self, numbers: Sequence[str], vocabulary: Vocabulary) -> None:
         self.numbers = list(numbers)
+        self.size = 1 + len(numbers)
         self.spans: dict[str, slice] = {}
         self.long_tailed = [x for x, n in vocabulary.sizes.items() if n > MAX_DENSE_CATEGORIES]
-        self.size = 1 + len(numbers)
-        for name, n_categories in vocabulary.sizes.items():
+        self.leaves_only_one_offs = all(
+            0 < vocabulary.n_repeated[name] <= MAX_DENSE_CATEGORIES for name in self.long_tailed
+        )
+        for name, n_dense in vocabulary.sizes.items():
             if name in self.long_tailed:
-                n_categories = min(INLINE_ENTRIES, MAX_DENSE_CATEGORIES)
-            self.spans[name] = slice(self.size, self.size + n_categories)
-            self.size += n_categories
+                few = min(INLINE_ENTRIES, MAX_DENSE_CATEGORIES)
+                n_dense = vocabulary.n_repeated[name] if self.leaves_only_one_offs else few
+            self.spans[name] = slice(self.size, self.size + n_dense)
+            self.size += n_dense
         slot = case(
             (
                 f"feature = {literal(name)} AND popularity <= {span.stop - span.start}",
@@ -63,101 +59,23 @@ class _DenseInputs:
         slots = materialize(extend(frequent, slot=slot).where("slot IS NOT NULL"))
         self._slots = Lookup(slots, "category", "slot")
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of placed rows that the dense coefficients apply to."""
+        return [*self.numbers, *map(slot_column, self.spans)]
+
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the slot of each frequent category; null for all others."""
+        """Add the slot of each dense category; null for all others."""
         return with_slots(rows, self._slots, list(self.spans))
 
-    def matrix_columns(self) -> list[str]:
-        return ["1", *map(ident, self.numbers), *(ident(slot_column(x)) for x in self.spans)]
-
     def log_odds(self, point: np.ndarray) -> str:
-        """SQL over placed rows that have an ``offset``."""
+        """SQL over placed rows."""
         numbers = [f"{literal(w)} * {ident(x)}" for w, x in zip(point[1:], self.numbers)]
         categories = [
             f"coalesce(get({doubles(point[span])}, {ident(slot_column(x))} - {span.start}), 0D)"
             for x, span in self.spans.items()
         ]
-        return total(point[0], [*numbers, *categories, "offset"])
-
-
-class _RareCategories:
-    """The coefficients outside the Newton vector. A row's ``offset`` is the sum of its own."""
-
-    def __init__(self, features: Sequence[str], l2: float) -> None:
-        self._is_rare = {name: f"{ident(slot_column(name))} IS NULL" for name in features}
-        self._l2 = l2
-        self._coefficients: Lookup | None = None
-        self.concerns_row = " OR ".join(self._is_rare.values()) or "false"
-        self.penalty = 0.0
-        self.converged = not features
-
-    def with_offsets(self, placed: DataFrame) -> DataFrame:
-        """Add ``offset``, and the coefficient of each long-tailed feature as ``_rare_<place>``."""
-        joined, found = placed, dict.fromkeys(self._is_rare, "NULL")
-        if self._coefficients:
-            joined, found = self._coefficients.attach(placed, {x: ident(x) for x in self._is_rare})
-        own = {f"_rare_{place}": f"coalesce({x}, 0D)" for place, x in enumerate(found.values())}
-        return extend(project(joined, *placed.columns, **own), offset=total(0.0, list(own)))
-
-    def advance(
-        self, rows: DataFrame, label: str, log_odds: str, row_weights: Sequence[float]
-    ) -> DataFrame:
-        """The table after one step per category, damped so that it can only lower the cost."""
-        entries = array_of(
-            f"struct({literal(name)} AS _feature, {ident(name)} AS _category, "
-            f"{is_rare} AS _is_rare, _rare_{place} AS _coefficient)"
-            for place, (name, is_rare) in enumerate(self._is_rare.items())
-        )
-        good, bad = map(literal, row_weights)
-        weighted = project(
-            rows,
-            y=ident(label),
-            p=sigmoid(log_odds),
-            weight=f"IF({ident(label)} = 1, {bad}, {good})",
-            n_moving=" + ".join(map(flag, self._is_rare.values())),
-            entries=entries,
-        )
-        per_entry = weighted.selectExpr("*", "inline_outer(entries)").where("_is_rare")
-        l2 = literal(float(self._l2))
-        slope = f"sum(weight * (p - y)) + {l2} * max(_coefficient)"
-        curvature = f"sum(n_moving * weight * p * (1 - p)) + {l2}"
-        steps = aggregate(
-            per_entry,
-            ["_feature", "_category"],
-            n_rows="count(*)",
-            before="max(_coefficient)",
-            step=f"({slope}) / ({curvature})",
-        )
-        after = "before - signum(step) * log1p(abs(step))"
-        names = {"feature": "_feature", "category": "_category"}
-        return materialize(project(steps, "n_rows", "step", **names, coefficient=after))
-
-    def centre(self, table: DataFrame, search: NewtonSearch, spans: Mapping[str, slice]) -> None:
-        """Adopt ``table`` with each feature's mean coefficient moved into the intercept.
-
-        Every fitted row has one category per feature, so this changes no fitted prediction. It
-        lowers the penalty along the one direction in which alternating steps would crawl.
-        """
-        totals = aggregate(
-            table,
-            ["feature"],
-            n="count(*)",
-            mean="avg(coefficient)",
-            variance="var_pop(coefficient)",
-            largest_step="max(abs(step))",
-        ).collect()
-        move, centres, self.penalty = np.zeros(len(search.point)), [], 0.0
-        for rare in totals:
-            frequent = search.point[spans[rare.feature]]
-            centre = (frequent.sum() + rare.n * rare.mean) / (len(frequent) + rare.n)
-            move[spans[rare.feature]] = -centre
-            move[0] += centre
-            centres.append((f"feature = {literal(rare.feature)}", literal(centre)))
-            self.penalty += self._l2 / 2 * rare.n * (rare.variance + (rare.mean - centre) ** 2)
-        search.shift(move)
-        centred = extend(table, coefficient=f"coefficient - {case(centres)}")
-        self._coefficients = Lookup(centred, "category", "coefficient")
-        self.converged = all(rare.largest_step <= _RARE_STEP_TOLERANCE for rare in totals)
+        return total(point[0], [*numbers, *categories])
 
 
 @dataclass(frozen=True)
@@ -165,23 +83,23 @@ class OneHotModel:
     """A fitted model. A category that was not fitted adds nothing to the log-odds."""
 
     vocabulary: Vocabulary
-    dense: _DenseInputs
-    rare: _RareCategories
-    search: NewtonSearch
-
-    @property
-    def converged(self) -> bool:
-        return self.search.converged
+    dense: DenseInputs
+    point: np.ndarray
+    rare: Lookup | None
+    converged: bool
 
     @property
     def n_inputs(self) -> int:
         return len(self.dense.numbers) + sum(self.vocabulary.sizes.values())
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_default``, the probability of label 1."""
-        shifted = self.rare.with_offsets(self.dense.place(self.vocabulary.fill(rows)))
-        log_odds = self.dense.log_odds(self.search.point)
-        return project(shifted, *rows.columns, p_default=sigmoid(log_odds))
+        """Fill gaps in the categories and add ``p_default``, the probability of label 1."""
+        placed, rare = self.dense.place(self.vocabulary.fill(rows)), {}
+        if self.rare:
+            keys = {name: _rare_category(name) for name in self.dense.long_tailed}
+            placed, rare = self.rare.attach(placed, keys)
+        terms = [self.dense.log_odds(self.point), *(f"coalesce({x}, 0D)" for x in rare.values())]
+        return project(placed, *rows.columns, p_default=sigmoid(f"({' + '.join(terms)})"))
 
 
 def fit_one_hot_logistic(
@@ -194,26 +112,58 @@ def fit_one_hot_logistic(
     max_passes: int = MAX_PASSES,
 ) -> OneHotModel:
     """Fit on finite ``numbers`` and on the categories of a vocabulary fitted on the same rows."""
-    dense = _DenseInputs(numbers, vocabulary)
-    rare = _RareCategories(dense.long_tailed, l2)
+    dense = DenseInputs(numbers, vocabulary)
     search = NewtonSearch(dense.size, l2, balanced)
-
-    needed = [label, *numbers, *map(slot_column, dense.spans), *dense.long_tailed]
-    placed = materialize(project(dense.place(vocabulary.fill(rows)), *needed))
-    common_rows = extend(placed.where(f"NOT ({rare.concerns_row})"), offset="0D")
-    rare_rows = materialize(placed.where(rare.concerns_row))
-    columns = [ident(label), "offset", *dense.matrix_columns()]
+    tails = {name: _rare_category(name) for name in dense.long_tailed}
+    placed = materialize(
+        project(dense.place(vocabulary.fill(rows)), *dense.columns, y=ident(label), **tails)
+    )
+    has_rare = " OR ".join(f"{ident(name)} IS NOT NULL" for name in tails) or "false"
+    common_rows = project(
+        placed.where(f"NOT ({has_rare})"), "y", *dense.columns, offset="0D", give="0D"
+    )
+    tail = _tail(placed, has_rare, dense, search, l2, balanced) if tails else None
 
     for _ in range(max_passes):
-        shifted = rare.with_offsets(rare_rows)
-        matrix = RowMatrix(common_rows.unionByName(shifted.select(common_rows.columns)), columns)
+        all_rows = common_rows
+        if tail:
+            all_rows = all_rows.unionByName(project(tail.shifted_rows(), *common_rows.columns))
+        matrix = RowMatrix(all_rows, ["y", "offset", "give", "1", *map(ident, dense.columns)])
         sums = matrix.sum(partial(kernels.one_hot_logistic_sums, search.point, 1 + len(numbers)))
-        search.advance(sums.reshape(2, -1), rare.penalty)
-        if dense.long_tailed:
-            stepped = rare.advance(shifted, label, dense.log_odds(search.point), search.row_weights)
-            rare.centre(stepped, search, dense.spans)
-        search.converged = search.converged and rare.converged
+        search.advance(sums.reshape(2, -1), tail.penalty if tail else 0.0)
+        if tail:
+            tail.follow(search)
+            search.converged &= tail.converged
         if search.converged:
             break
     search.log_outcome()
-    return OneHotModel(vocabulary, dense, rare, search)
+    rare = tail.coefficients() if tail else None
+    return OneHotModel(vocabulary, dense, search.point, rare, search.converged)
+
+
+def _rare_category(feature: str) -> str:
+    return f"IF({ident(slot_column(feature))} IS NULL, {ident(feature)}, NULL)"
+
+
+def _tail(
+    placed: DataFrame,
+    has_rare: str,
+    dense: DenseInputs,
+    search: NewtonSearch,
+    l2: float,
+    balanced: bool,
+) -> OneOffCategories | RecurringCategories:
+    class_sizes = aggregate(placed, [], good="count_if(y = 0)", bad="count_if(y = 1)").first()
+    good, bad = map(literal, class_shares(class_sizes, balanced) * sum(class_sizes))
+    categories = ", ".join(f"{literal(name)}, {ident(name)}" for name in dense.long_tailed)
+    rare_rows = project(
+        placed.where(has_rare),
+        "y",
+        *dense.columns,
+        weight=f"IF(y = 1, {bad}, {good})",
+        rare=f"map_filter(map({categories}), (feature, category) -> category IS NOT NULL)",
+    )
+    shared = (materialize(rare_rows), lambda: dense.log_odds(search.point), l2)
+    if dense.leaves_only_one_offs:
+        return OneOffCategories(*shared)
+    return RecurringCategories(*shared, {name: dense.spans[name] for name in dense.long_tailed})

@@ -15,27 +15,30 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.functions.numeric import present
-from oddsmith.functions.sql import aggregate, extend, ident, over, project
+from oddsmith.functions.sql import aggregate, extend, ident, name_at, over, project, stack
 from oddsmith.runtime import materialize
 
 BUCKET = "_bucket"
 
 _BUCKETS_PER_PARTITION = 4
+_MAX_BUCKETS = 40_000
 _BOUNDARY_SAMPLE = 0.02
 
 
 def bucket_numbers(rows: DataFrame, value: str) -> DataFrame:
     """The rows where ``value`` is present, in buckets of about equal size.
 
-    Every boundary is a bucket of its own, so a heavily tied value shares its bucket with no other.
+    Boundaries are estimated from a sample; every row is then placed. Each boundary is a bucket of
+    its own, so a heavily tied value shares its bucket with no other.
     """
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     used = extend(rows, **{value: f"{present(ident(value))} + 0D"})
     used = used.where(f"{ident(value)} IS NOT NULL")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = _BUCKETS_PER_PARTITION * partitions
+    n_buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     boundaries = used.sample(_BOUNDARY_SAMPLE, seed=0).approxQuantile(
         value, probabilities, 0.25 / n_buckets
@@ -56,7 +59,7 @@ def running_totals(
     """Add ``<count>_before`` (earlier rows of the group) and ``<count>_total`` for each count."""
     place = [*by, BUCKET]
     sums = aggregate(bucketed, place, **{name: f"sum({name})" for name in counts})
-    placed = bucketed.join(_offsets(sums, by, counts).drop(*counts), place)
+    placed = bucketed.join(_offsets(sums, by, counts).drop(*counts), place, "left")
     before = {
         f"{name}_before": f"{name}_before + sum({name}) {over(place, order)} - {name}"
         for name in counts
@@ -69,18 +72,19 @@ def number_rows(bucketed: DataFrame, by: Sequence[str], order: str) -> DataFrame
     return running_totals(extend(bucketed, rows="1L"), by, order, ["rows"]).drop("rows")
 
 
-def average_rank(rows: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_tied`` and ``avg_rank``: 1-based, ascending, equal values sharing their mean rank.
+def average_rank(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Each present value's 1-based ascending rank in its column; ties share their mean rank.
 
-    Rows whose value is missing are left out. A bucket of one value needs no sorting, so its rows
-    are scattered by ``key`` and ranked from the bucket totals, however many they are.
+    Rows are shuffled once. A bucket of one value needs no sorting, so its rows are scattered by key
+    and ranked from the bucket totals, however many they are. Those totals are bounded by the
+    number of buckets, so they are broadcast.
     """
-    place, x = [*by, BUCKET], ident(value)
-    bucketed = bucket_numbers(rows, value)
-    sizes = aggregate(bucketed, place, _size="count(*)", _all_tied=f"min({x}) = max({x})")
-    placed = bucketed.join(_offsets(sizes, by, ["_size"]), place)
-    scattered = extend(placed, _lane=f"IF(_all_tied, hash({ident(key)}), 0)")
-    lane = f"PARTITION BY {', '.join(map(ident, place))}, _lane ORDER BY {x}"
+    values = stack(rows, (f"double({ident(name)})" for name in columns), "place", "value", [key])
+    bucketed, bucket = bucket_numbers(values, "value"), ["place", BUCKET]
+    sizes = aggregate(bucketed, bucket, _size="count(*)", _all_tied="min(value) = max(value)")
+    placed = bucketed.join(F.broadcast(_offsets(sizes, ["place"], ["_size"])), bucket, "left")
+    scattered = extend(placed, _lane=f"IF(_all_tied, hash({ident(key)}) >> 16, 0)")
+    lane = f"PARTITION BY place, {BUCKET}, _lane ORDER BY value"
     counted = extend(
         scattered,
         _below=f"rank() OVER ({lane}) - 1",
@@ -88,7 +92,9 @@ def average_rank(rows: DataFrame, value: str, key: str, by: Sequence[str] = ())
     )
     return project(
         counted,
-        *rows.columns,
+        feature=name_at(columns, "place"),
+        **{key: ident(key)},
+        value="value",
         n_tied="_up_to - _below",
         avg_rank="_size_before + (_below + _up_to + 1) / 2D",
     )

@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.numeric import compiled_apart, is_finite
+from oddsmith.functions.hints import compiled_apart
+from oddsmith.functions.numeric import is_finite
 from oddsmith.functions.sql import aggregate, extend, ident, literal, name_at, project, stack
 from oddsmith.operators.lookup import Lookup
 from oddsmith.operators.ordering import bucket_ranges, number_rows
@@ -44,10 +45,10 @@ class NumberScaler:
             known = moments.n_values / (moments.n_values + moments.n_missing + moments.n_infinite)
             skew = moments.mean - median
             std = (known * moments.variance + known * (1 - known) * skew**2) ** 0.5
-            varies = lowest < highest and std > 0
-            scalings[name] = (
-                Scaling(median, median + known * skew, std) if varies else Scaling(median, median, 1.0)
-            )
+            if lowest < highest and std > 0:
+                scalings[name] = Scaling(median, median + known * skew, std)
+            else:
+                scalings[name] = Scaling(median, median, 1.0)
         return cls(scalings)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -77,21 +78,32 @@ class Vocabulary:
 
     table: DataFrame
     sizes: Mapping[str, int]
+    n_repeated: Mapping[str, int]
     modes: Mapping[str, str | None]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Vocabulary:
         """Among equally frequent categories, the mode is the first in code point order."""
         values = stack(rows, (f"string({ident(name)})" for name in features), "place", "category")
-        counts = aggregate(values.where("category IS NOT NULL"), ["place", "category"], n="count(*)")
+        known = values.where("category IS NOT NULL")
+        counts = aggregate(known, ["place", "category"], n="count(*)")
         table = materialize(
             project(counts, feature=name_at(features, "place"), category="category", n_rows="n")
         )
-        mode = "min(struct(-n_rows AS rarity, category)).category"
-        sizes, modes = dict.fromkeys(features, 0), dict.fromkeys(features)
-        for row in aggregate(table, ["feature"], size="count(*)", mode=mode).collect():
-            sizes[row.feature], modes[row.feature] = row.size, row.mode
-        return cls(table, sizes, modes)
+        found = aggregate(
+            table,
+            ["feature"],
+            size="count(*)",
+            n_repeated="count_if(n_rows > 1)",
+            mode="min(struct(-n_rows AS rarity, category)).category",
+        ).collect()
+
+        def per_feature(field: str, default: int | None) -> dict:
+            return dict.fromkeys(features, default) | {row.feature: row[field] for row in found}
+
+        return cls(
+            table, per_feature("size", 0), per_feature("n_repeated", 0), per_feature("mode", None)
+        )
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Replace nulls by the mode."""

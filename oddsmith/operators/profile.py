@@ -42,7 +42,7 @@ class Moments(NamedTuple):
 def moments_and_quantiles(
     rows: DataFrame, columns: Sequence[str], n_parts: int
 ) -> dict[str, tuple[Moments, list[float] | None]]:
-    """Each column's moments and exact quantiles from minimum to maximum, if it has finite values."""
+    """Each column's moments and, if it has finite values, its exact quantiles and extremes."""
     values = stack(rows, (present(ident(name)) for name in columns), "place", "value")
     per_column = aggregate(
         extend(values, usable=finite("value")),
@@ -143,7 +143,8 @@ def sketch(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
 def class_weights(rows: DataFrame, label: str) -> DataFrame:
     """Per value of a two-class label: its rows, their share and the weight that balances them."""
     sizes = aggregate(rows.where(f"{ident(label)} IS NOT NULL"), [label], n_rows="count(*)")
-    both = aggregate(sizes, [], classes=f"collect_list(struct({ident(label)}, n_rows))", n="sum(n_rows)")
+    classes = f"collect_list(struct({ident(label)}, n_rows))"
+    both = aggregate(sizes, [], classes=classes, n="sum(n_rows)")
     return project(
         both.selectExpr("inline(classes)", "n"),
         label,

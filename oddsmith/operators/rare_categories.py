@@ -1,0 +1,148 @@
+"""Coefficients for the long tail of a one-hot model, which never leave the cluster.
+
+Both strategies work on the rows that have a rare category. Such a row has ``y``, ``weight``,
+``rare`` (its rare features and categories) and the dense inputs. The sum of its rare coefficients
+enters the Newton steps of the dense coefficients as an ``offset``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from oddsmith.functions.hints import computed_once
+from oddsmith.functions.numeric import sigmoid, total
+from oddsmith.functions.sql import aggregate, case, extend, literal, project
+from oddsmith.operators.logistic import NewtonSearch
+from oddsmith.operators.lookup import Lookup
+from oddsmith.runtime import materialize
+
+_ROW_STEPS = 20
+_STEP_TOLERANCE = 1e-6
+
+
+def _damped(step: str) -> str:
+    """A Newton step of a logistic loss, shortened just enough never to raise the cost."""
+    return f"signum({step}) * log1p(abs({step}))"
+
+
+class OneOffCategories:
+    """For a tail in which every category occurs once, as free text does.
+
+    Each row then finds its own best offset for any dense coefficients. Nothing is stored or
+    shuffled between steps, and the fit takes no more passes than one without a tail.
+    """
+
+    penalty = 0.0
+    converged = True
+
+    def __init__(self, rows: DataFrame, dense_log_odds: Callable[[], str], l2: float) -> None:
+        self._rows = extend(rows, give=f"size(rare) * weight / {literal(float(l2))}")
+        self._dense_log_odds = dense_log_odds
+
+    def shifted_rows(self) -> DataFrame:
+        """The rows with their ``offset``, and with ``give``: how far it yields to their error."""
+        p = sigmoid("(z + t)")
+        step = f"((give * ({p} - y) + t) / (give * {p} * (1 - {p}) + 1))"
+        offset = f"aggregate(sequence(1, {_ROW_STEPS}), 0D, (t, n) -> t - {_damped(step)})"
+        rows = computed_once(extend(self._rows, z=self._dense_log_odds()), "z")
+        return extend(rows, offset=offset)
+
+    def follow(self, search: NewtonSearch) -> None:
+        """Nothing is stored, so nothing needs to follow a dense step."""
+
+    def coefficients(self) -> Lookup:
+        """Each category's even share of its row's offset."""
+        entries = self.shifted_rows().selectExpr(
+            "explode(rare) AS (feature, category)", "1 AS n_rows", "offset / size(rare) AS value"
+        )
+        return Lookup(materialize(entries), "category", "value")
+
+
+class RecurringCategories:
+    """For any other tail: a table of coefficients, updated by a grouping after each dense step.
+
+    This is backfitting with centring (Ghosh, Hastie and Owen, 2022). It reaches the same minimum
+    as fitting all coefficients at once, in about three times as many passes.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        dense_log_odds: Callable[[], str],
+        l2: float,
+        dense_spans: Mapping[str, slice],
+    ) -> None:
+        self._rows = rows
+        self._dense_log_odds = dense_log_odds
+        self._l2 = float(l2)
+        self._dense_spans = dense_spans
+        self._coefficients: Lookup | None = None
+        self.penalty = 0.0
+        self.converged = False
+
+    def shifted_rows(self) -> DataFrame:
+        """The rows with their ``offset``, and with the ``own`` coefficients that make it up."""
+        rows, found = self._rows, dict.fromkeys(self._dense_spans, "NULL")
+        if self._coefficients:
+            keys = {name: f"try_element_at(rare, {literal(name)})" for name in found}
+            rows, found = self._coefficients.attach(rows, keys)
+        own = {literal(name): f"coalesce({x}, 0D)" for name, x in found.items()}
+        return project(
+            rows,
+            *self._rows.columns,
+            own=f"map({', '.join(f'{name}, {x}' for name, x in own.items())})",
+            offset=total(0.0, list(own.values())),
+            give="0D",
+        )
+
+    def follow(self, search: NewtonSearch) -> None:
+        """Take one step per category, given the new dense coefficients."""
+        predicted = extend(self.shifted_rows(), p=sigmoid(f"({self._dense_log_odds()} + offset)"))
+        entries = predicted.selectExpr("*", "explode(rare) AS (feature, category)")
+        l2, before = literal(self._l2), "max(own[feature])"
+        slope = f"sum(weight * (p - y)) + {l2} * {before}"
+        curvature = f"sum(size(rare) * weight * p * (1 - p)) + {l2}"
+        step = f"(({slope}) / ({curvature}))"
+        stepped = aggregate(
+            entries,
+            ["feature", "category"],
+            n_rows="count(*)",
+            step=step,
+            value=f"{before} - {_damped(step)}",
+        )
+        self._centre(materialize(stepped), search)
+
+    def coefficients(self) -> Lookup:
+        """The table as of the last step."""
+        return self._coefficients
+
+    def _centre(self, table: DataFrame, search: NewtonSearch) -> None:
+        """Adopt ``table`` with each feature's mean coefficient moved into the intercept.
+
+        Every fitted row has one category per feature, so this changes no fitted prediction. It
+        lowers the penalty along the one direction in which alternating steps would crawl.
+        """
+        tails = aggregate(
+            table,
+            ["feature"],
+            n="count(*)",
+            mean="avg(value)",
+            variance="var_pop(value)",
+            largest_step="max(abs(step))",
+        ).collect()
+        move, centres, self.penalty = np.zeros(len(search.point)), [], 0.0
+        for tail in tails:
+            span = self._dense_spans[tail.feature]
+            frequent = search.point[span]
+            centre = (frequent.sum() + tail.n * tail.mean) / (len(frequent) + tail.n)
+            move[span] = -centre
+            move[0] += centre
+            centres.append((f"feature = {literal(tail.feature)}", literal(centre)))
+            self.penalty += self._l2 / 2 * tail.n * (tail.variance + (tail.mean - centre) ** 2)
+        search.shift(move)
+        centred = extend(table, value=f"value - {case(centres)}")
+        self._coefficients = Lookup(centred, "category", "value")
+        self.converged = all(tail.largest_step <= _STEP_TOLERANCE for tail in tails)

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.functions.hints import unfused
 from oddsmith.functions.numeric import clip, flag, pearson, sigmoid, total
 from oddsmith.functions.sql import (
     aggregate,
@@ -23,7 +24,7 @@ from oddsmith.functions.sql import (
 from oddsmith.operators.binning import Binning
 from oddsmith.operators.logistic import LogisticModel
 from oddsmith.operators.woe import WoeEncoder, woe_column
-from oddsmith.runtime import small_frame
+from oddsmith.runtime import materialize, small_frame
 from oddsmith.sources.storage import is_complete, write_table
 
 BASE_ROW = "base"
@@ -61,7 +62,7 @@ class PointScale:
 
 
 def on_raw_evidence(model: LogisticModel, encoder: WoeEncoder) -> LogisticModel:
-    """The model that predicts from plain evidence what ``model`` does from standardised evidence."""
+    """A model fitted on standardised evidence, restated for plain evidence."""
     raw = {name: w / encoder.evidence[name].std for name, w in model.coefficients.items()}
     intercept = model.intercept - sum(w * encoder.evidence[name].mean for name, w in raw.items())
     return LogisticModel(intercept, raw, model.costs, model.converged)
@@ -91,7 +92,7 @@ class Scorecard:
         return self.scale.offset - self.scale.factor * self.model.intercept
 
     def bins(self) -> DataFrame:
-        """The evidence of the card's features, with ``place``, ``cuts``, ``coef_raw``, ``points``."""
+        """The card's evidence rows, with ``place``, ``cuts``, ``coef_raw`` and ``points``."""
         cuts = self.encoder.binning.cuts
         own_cuts = case(
             ((f"feature = {literal(x)}", doubles(cuts[x])) for x in self.features if x in cuts),
@@ -160,7 +161,7 @@ class Scorecard:
     ) -> DataFrame:
         """The reasons of ``explain`` as rows: ``reason_rank``, ``feature``, ``bin``, ``points``."""
         bins = array_of(self.encoder.binning.labels(encoded, self.features).values())
-        ranked = project(encoded, *keep, _bins=bins, _lowest=self._lowest(n_reasons))
+        ranked = project(encoded, *keep, _bins=unfused(bins), _lowest=self._lowest(n_reasons))
         listed = ranked.selectExpr("*", "posexplode_outer(_lowest) AS (_rank, _reason)")
         return project(
             listed,
@@ -195,7 +196,7 @@ class Scorecard:
             tuple(term.feature for term in features if term.cuts is None),
         )
         return cls(
-            WoeEncoder(binning, stored.where("place >= 0")),
+            WoeEncoder(binning, materialize(stored.where("place >= 0"))),
             LogisticModel(base.coef_raw, {term.feature: term.coef_raw for term in features}),
             PointScale(*(base[name] for name in scale_columns)),
         )

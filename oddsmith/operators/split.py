@@ -23,6 +23,7 @@ DEFAULT_SEED = 42
 
 _DIGEST_LENGTH = 32
 _DIGITS_PER_PASS = 3
+_EXPECTED_DIGITS = 8
 
 
 def _digest(key: str, seed: int) -> str:
@@ -34,22 +35,26 @@ def fit_split(
 ) -> str:
     """SQL for a row's split: the first ``validation_share`` of each class is ``validation``.
 
-    Nothing is sorted or shuffled. Counting digests by their leading digits, a few more per pass,
-    finds the prefix at which each class's share ends, and the split is a comparison with it.
+    No row is sorted or shuffled. Counting digests by their leading digits finds the prefix at
+    which each class's share ends, and the split is a comparison with it. The first count is finest
+    where that end is expected, so one or two passes do at any size.
     """
     digest = _digest(key, seed)
     digests = project(rows.where(f"{ident(label)} IS NOT NULL"), label=ident(label), digest=digest)
     share = Fraction(str(validation_share))
-    wanted, bounds, open_prefixes = {}, {}, {}
-    for length in range(_DIGITS_PER_PASS, _DIGEST_LENGTH + _DIGITS_PER_PASS, _DIGITS_PER_PASS):
-        counted, open_prefixes = _count_prefixes(digests, open_prefixes, length), {}
+    counted = _count_prefixes(digests, _digits_shared_with(share))
+    half = Fraction(1, 2)
+    wanted = {value: math.floor(share * sum(own.values()) + half) for value, own in counted.items()}
+    bounds = {}
+    while counted:
+        unsettled = []
         for value, counts in counted.items():
-            wanted.setdefault(value, math.floor(share * sum(counts.values()) + Fraction(1, 2)))
-            bounds[value], wanted[value] = _first_beyond(counts, wanted[value])
-            if wanted[value]:
-                open_prefixes[value] = bounds[value]
-        if not open_prefixes:
-            break
+            prefix, wanted[value] = _first_beyond(counts, wanted[value])
+            bounds[value] = prefix
+            if wanted[value] and len(prefix) < _DIGEST_LENGTH:
+                inside = f"label = {literal(value)} AND startswith(digest, '{prefix}')"
+                unsettled.append((inside, str(len(prefix))))
+        counted = unsettled and _count_prefixes(digests, case(unsettled))
     bound = case((f"{ident(label)} = {literal(v)}", literal(bounds[v])) for v in sorted(bounds))
     return f"IF({digest} < {bound}, '{VALIDATION}', '{TRAIN}')"
 
@@ -71,15 +76,21 @@ def stratified_folds(
     return project(numbered, *rows.columns, fold=f"int(pmod(rows_before, {int(n_folds)}))")
 
 
-def _count_prefixes(digests: DataFrame, within: dict, length: int) -> dict:
-    """Rows per class and digest prefix: at most 4,096 counts per class."""
-    if within:
-        inside = (f"(label = {literal(v)} AND digest LIKE '{p}%')" for v, p in within.items())
-        digests = digests.where(" OR ".join(inside))
-    prefixes = project(digests, "label", prefix=f"substr(digest, 1, {length})")
+def _digits_shared_with(share: Fraction) -> str:
+    """SQL: how many leading digits a digest has in common with the one expected at this share."""
+    expected = f"{math.floor(share * 16**_EXPECTED_DIGITS):0{_EXPECTED_DIGITS}x}"
+    differs = ((f"substr(digest, {n + 1}, 1) != '{x}'", str(n)) for n, x in enumerate(expected))
+    return case(differs, str(len(expected)))
+
+
+def _count_prefixes(digests: DataFrame, known_digits: str) -> dict[object, dict[str, int]]:
+    """Rows per class and prefix, a few digits beyond the known ones; null ones skip the row."""
+    prefix = f"substr(digest, 1, {known_digits} + {_DIGITS_PER_PASS})"
+    counts = aggregate(project(digests, "label", prefix=prefix), ["label", "prefix"], n="count(*)")
     counted = defaultdict(dict)
-    for row in aggregate(prefixes, ["label", "prefix"], n="count(*)").toArrow().to_pylist():
-        counted[row["label"]][row["prefix"]] = row["n"]
+    for row in counts.toArrow().to_pylist():
+        if row["prefix"] is not None:
+            counted[row["label"]][row["prefix"]] = row["n"]
     return counted
 
 

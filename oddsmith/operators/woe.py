@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.functions.hints import project_wide
 from oddsmith.functions.labels import iv_strength
-from oddsmith.functions.numeric import compiled_apart
 from oddsmith.functions.sql import aggregate, ident, literal, project
 from oddsmith.operators.binning import Binning, Candidates
 from oddsmith.operators.lookup import Lookup
@@ -127,15 +127,14 @@ class WoeEncoder:
         default = f"double({literal(unseen)})"
         categorical = [name for name in features if name not in self.binning.cuts]
         joined, looked_up = self._lookup.attach(rows, self.binning.labels(rows, categorical))
-        values = []
+        encoded = {}
         for name in features:
             if name in looked_up:
-                values.append(f"coalesce({looked_up[name]}, {default})")
+                encoded[woe_column(name)] = f"coalesce({looked_up[name]}, {default})"
             else:
                 by_bin = {label: literal(woe) for label, woe in self._lookup.inlined[name].items()}
-                values.append(self.binning.by_bin(name, by_bin, default))
-        encoded = dict(zip(map(woe_column, features), compiled_apart(values)))
-        return project(joined, *(name for name in rows.columns if name not in encoded), **encoded)
+                encoded[woe_column(name)] = self.binning.by_bin(name, by_bin, default)
+        return project_wide(joined, *(x for x in rows.columns if x not in encoded), **encoded)
 
     def scaled(self, feature: str) -> str:
         """SQL over encoded rows: the evidence with mean 0 and deviation 1 on the fitted rows."""

@@ -36,8 +36,8 @@ def scorecard_job(
     output = JobOutput(spark, output_dir)
     design = prepare_design(spark, data_dir, history_path=history_path)
     card = design.card(*design.fit(MAIN_MODEL))
-    scale = card.scale
-    logger.info("base points %.1f, factor %.2f, offset %.1f", card.base_points, scale.factor, scale.offset)
+    constants = (card.base_points, card.scale.factor, card.scale.offset)
+    logger.info("base points %.1f, factor %.2f, offset %.1f", *constants)
 
     def score() -> DataFrame:
         scores = output.table("scores", card.explain(design.held_out_rows, [APPLICANT, TARGET]))
@@ -96,8 +96,9 @@ def score_new_applicants_job(
     features = rollups.HISTORY_FEATURES
     history_path = portfolio.ensure_stored_history(spark, data_dir, features, history_path)
     design = prepare_design(spark, data_dir, history_path=history_path)
-    design.card(*design.fit(MAIN_MODEL)).save(output.path("card"))
-    return score_with_card(spark, data_dir, output.path("card"), output.path("scores"), history_path)
+    card_path = output.path("card")
+    design.card(*design.fit(MAIN_MODEL)).save(card_path)
+    return score_with_card(spark, data_dir, card_path, output.path("scores"), history_path)
 
 
 def scorecard_without_protected(

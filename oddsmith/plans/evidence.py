@@ -46,7 +46,7 @@ def woe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_woe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evidence of the numeric candidates on deciles whose rank may be off by 0.1%, to save passes."""
+    """Evidence of the numeric candidates on cheaper deciles, whose rank may be off by 0.1%."""
     table = _evidence_table(spark, data_dir, NUMERIC_CANDIDATES, APPROXIMATE_RANK_ERROR)
     return table.drop("n_good")
 
@@ -135,7 +135,7 @@ def collinearity_report(encoder: WoeEncoder, pairs: correlation.Correlations) ->
 def correlation_pruning(
     spark: SparkSession, data_dir: str, max_abs_r: float = MAX_CORRELATION
 ) -> DataFrame:
-    """Which kept features to retain so that no two are near-duplicates, the more informative first."""
+    """Which kept features to retain, best first, so that no two are near-duplicates."""
     encoder, pairs = _kept_correlations(spark, data_dir)
     kept = encoder.ranked(FULL_MIN_IV)
     rivals = correlation.redundant_features(kept, pairs, max_abs_r)

@@ -105,7 +105,9 @@ FEATURE_BINS = f"WITH {_RANKED} SELECT split_name, sk_id_curr, feature, bin FROM
 
 WOE_TABLES = f"WITH {_RANKED} SELECT * FROM evidence"
 
-WOE_MATRIX = f"WITH {_RANKED} SELECT split_name, sk_id_curr, feature, iv_rank, woe, scaled FROM kept"
+WOE_MATRIX = f"""
+WITH {_RANKED} SELECT split_name, sk_id_curr, feature, iv_rank, woe, scaled FROM kept
+"""
 
 WOE_CORRELATIONS = f"WITH {_RANKED} SELECT feature_a, feature_b, r FROM pairs"
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.functions.sql import aggregate, extend, literal, project
+from oddsmith.functions.sql import aggregate, extend, literal, project, timestamp
 from oddsmith.operators import profile, rollups
 from oddsmith.operators.integrity import audit_links
 from oddsmith.operators.rollups import HISTORY_FEATURES, MEASURES, PAYMENT_FEATURES
@@ -34,6 +34,8 @@ PAYMENTS = "installments_payments"
 # The days on which a new batch of loaded payments begins.
 LOAD_DATES = ("2024-07-01", "2025-01-01")
 
+_BATCH_NAME = "before-%Y%m%dT%H%M%S.%f"
+
 _LINKS = {
     "bureau": [APPLICANT],
     "bureau_balance": [BUREAU_RECORD],
@@ -100,16 +102,14 @@ def history_missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_share(rollups.side_by_side(roll_up_history(spark, data_dir)))
 
 
-def read_payment_loads(
-    spark: SparkSession, data_dir: str, load_dates: Sequence[str]
-) -> list[DataFrame]:
-    """Payments by load: those before the first date or undated, then those from each date on."""
-    payments = read_table(spark, data_dir, PAYMENTS, [*HISTORY_COLUMNS[PAYMENTS], "loaded_at"])
-    starts = [f"CAST({literal(day)} AS TIMESTAMP_NTZ)" for day in sorted(load_dates)]
-    windows = [f"loaded_at IS NULL OR loaded_at < {starts[0]}"]
-    for start, end in zip_longest(starts, starts[1:]):
-        windows.append(f"loaded_at >= {start}" + (f" AND loaded_at < {end}" if end else ""))
-    return [payments.where(window) for window in windows]
+def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment columns that features need, and when each row was loaded."""
+    return read_table(spark, data_dir, PAYMENTS, [*HISTORY_COLUMNS[PAYMENTS], "loaded_at"])
+
+
+def loaded_before(moment: str | datetime) -> str:
+    """SQL condition: the payment was loaded before this moment, or at an unknown one."""
+    return f"(loaded_at IS NULL OR loaded_at < {timestamp(moment)})"
 
 
 def history_features_refresh(
@@ -118,24 +118,36 @@ def history_features_refresh(
     table_path: str | None = None,
     load_dates: Sequence[str] = LOAD_DATES,
 ) -> DataFrame:
-    """Keep stored history features current by merging in each new load of payments.
+    """Keep stored history features current by merging in the payments loaded since the last run.
 
-    The first run stores the features as of the first load date. Batch n is the payments loaded
-    from the nth date until the next. A merge writes only that batch's applicants, batches already
-    in the table are skipped, and ``last_batch`` tells the latest that touched an applicant.
+    The first run stores the features as of the first load date. Each further date ends a batch,
+    and the last batch ends with the latest load. A batch is stored under the moment at which it
+    ends, so a restart or a later run takes up exactly the payments loaded from then on. A merge
+    writes only its own applicants; ``last_batch`` tells the latest that touched one.
     """
     path = table_path or scratch_path(spark, "history-features")
     table = MergeTable(spark, path, rollups.combine_totals)
-    loads = read_payment_loads(spark, data_dir, load_dates)
-    first, *later = (
-        extend(rollups.payment_totals(load), last_batch=str(n)) for n, load in enumerate(loads)
-    )
+    payments = read_payments(spark, data_dir)
+    ends = sorted(map(datetime.fromisoformat, load_dates))
     if not table.batches():
-        others = roll_up_history(spark, data_dir, set(HISTORY_FEATURES) - set(PAYMENT_FEATURES))
-        table.replace("start", extend(rollups.side_by_side([*others, first]), last_batch="0"))
+        parts = roll_up_history(spark, data_dir, set(HISTORY_FEATURES) - set(PAYMENT_FEATURES))
+        parts.append(rollups.payment_totals(payments.where(loaded_before(ends[0]))))
+        start = extend(rollups.side_by_side(parts), last_batch="0")
+        table.replace(ends[0].strftime(_BATCH_NAME), start)
+
+    applied = [datetime.strptime(name, _BATCH_NAME) for name in table.batches()]
+    latest_rows = payments.where(f"NOT {loaded_before(max(applied[-1], ends[-1]))}")
+    (latest,) = aggregate(latest_rows, [], latest="max(loaded_at)").first()
+    if latest:
+        ends.append(latest + datetime.resolution)
     no_rows = table.read().limit(0)
-    for day, totals in zip(sorted(load_dates), later):
-        table.merge(f"from-{day}", no_rows.unionByName(totals, allowMissingColumns=True))
+    for end in ends:
+        if end > applied[-1]:
+            load = payments.where(f"{loaded_before(end)} AND NOT {loaded_before(applied[-1])}")
+            totals = extend(rollups.payment_totals(load), last_batch=str(len(applied)))
+            changes = no_rows.unionByName(totals, allowMissingColumns=True)
+            table.merge(end.strftime(_BATCH_NAME), changes)
+            applied.append(end)
     return project(table.read(), APPLICANT, *HISTORY_FEATURES, "last_batch")
 
 

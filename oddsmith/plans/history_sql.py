@@ -10,7 +10,7 @@ ROLLUPS = f"""
 record_statuses AS (
     SELECT sk_id_bureau,
            count(status) AS bb_months_count,
-           max(CASE WHEN status IN ('1', '2', '3', '4', '5') THEN 1 ELSE 0 END) AS bb_ever_delinquent
+           max(if(status IN ('1', '2', '3', '4', '5'), 1, 0)) AS bb_ever_delinquent
     FROM bureau_balance GROUP BY sk_id_bureau
 ),
 bureau_features AS (

@@ -1,7 +1,7 @@
-"""Scoring, explaining and monitoring with the house card.
+"""Scoring, explaining and monitoring with the card in use.
 
-The house model is the one in use: its coefficients are fixed, not trained here. Its bins, evidence
-and scaling come from the train split.
+That is the stored card at ``card_path``, or else the card of the house model. Its coefficients are
+fixed, not trained here; its bins, evidence and scaling come from the train split.
 """
 
 from __future__ import annotations
@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.labels import SCORE_BANDS, score_band
 from oddsmith.functions.numeric import guarded_ratio, month_of, sigmoid
-from oddsmith.functions.sql import aggregate, extend, literal, name_at, over, project, stack
+from oddsmith.functions.sql import (
+    aggregate,
+    extend,
+    literal,
+    name_at,
+    over,
+    project,
+    stack,
+    timestamp,
+)
 from oddsmith.operators import metrics, profile, rollups
 from oddsmith.operators.binning import Binning
 from oddsmith.operators.calibration import intercept_shift, shifted_probability
@@ -21,13 +30,14 @@ from oddsmith.operators.logistic import DEFAULT_L2, LogisticModel, fit_logistic
 from oddsmith.operators.scorecard import Scorecard, first_per_outcome, summarize_scores
 from oddsmith.operators.split import SPLIT, TEST, TRAIN
 from oddsmith.operators.woe import WoeEncoder, woe_column
-from oddsmith.plans.history import LOAD_DATES, PAYMENTS, read_payment_loads
+from oddsmith.plans.history import LOAD_DATES, PAYMENTS, loaded_before, read_payments
 from oddsmith.plans.portfolio import (
     ALL_CANDIDATES,
     ALL_SPLITS,
     IS_TRAIN,
     IS_VALIDATION,
     LABELLED_SPLITS,
+    feature_rows,
     modelling_rows,
 )
 from oddsmith.runtime import concurrently, materialize, scratch_path
@@ -61,68 +71,77 @@ _PAYMENT_FEATURE = "instal_days_late_mean"
 def house_card(
     spark: SparkSession,
     data_dir: str,
+    card_path: str | None = None,
     splits: Collection[str] = ALL_SPLITS,
     carry: Sequence[str] = (),
     history_path: str | None = None,
 ) -> tuple[Scorecard, DataFrame]:
     """The card, and the applications of the splits encoded for it, with the ``carry`` columns."""
-    columns = list(dict.fromkeys([*HOUSE_FEATURES, *carry]))
-    rows = modelling_rows(spark, data_dir, columns, splits, history_path)
-    encoder = WoeEncoder.fit(rows.where(IS_TRAIN), TARGET, HOUSE_CANDIDATES)
-    card = Scorecard.of(encoder, HOUSE_MODEL)
+    card = Scorecard.load(spark, card_path) if card_path else None
+    columns = list(dict.fromkeys([*(card.features if card else HOUSE_FEATURES), *carry]))
+    rows = feature_rows(spark, data_dir, columns, splits, history_path)
+    if card is None:
+        rows = materialize(rows)
+        encoder = WoeEncoder.fit(rows.where(IS_TRAIN), TARGET, HOUSE_CANDIDATES)
+        card = Scorecard.of(encoder, HOUSE_MODEL)
     return card, card.encode(rows)
 
 
-def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_points(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """The points table that a loan officer can apply by hand."""
-    card, _ = house_card(spark, data_dir, [TRAIN])
+    card, _ = house_card(spark, data_dir, card_path, [TRAIN])
     return card.points_table()
 
 
-def predict_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_default(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """Every application's log-odds and probability of default."""
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, card_path)
     predicted = project(rows, SPLIT, APPLICANT, log_odds=card.log_odds())
     return extend(predicted, p_default=sigmoid("log_odds"))
 
 
-def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_applicants(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """Every application's total points, and its score within 300 to 850."""
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, card_path)
     scored = project(rows, SPLIT, APPLICANT, TARGET, total_points=card.total_points())
     return extend(scored, score=card.scale.clip("total_points"))
 
 
-def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_codes(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """The three features that cost each applicant most, as an adverse-action notice needs."""
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, card_path)
     return card.reasons(rows, [SPLIT, APPLICANT])
 
 
-def example_per_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def example_per_outcome(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """The first repaid and the first defaulted validation applicant, scored and explained."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS)
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
     examples = first_per_outcome(rows.where(IS_VALIDATION), APPLICANT, TARGET)
     return card.explain(examples, [TARGET, APPLICANT])
 
 
-def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_summary(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """Scores by outcome, and whether higher scores really mean lower risk."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS)
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
     return summarize_scores(project(rows, SPLIT, TARGET, score=card.score()), TARGET, [SPLIT])
 
 
-def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_log_loss(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """Plain and class-balanced log loss and the penalised cost, on train and validation."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS)
-    penalty = DEFAULT_L2 * sum(w**2 for w in HOUSE_MODEL.coefficients.values()) / 2
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
+    scaled = (w * card.encoder.evidence[name].std for name, w in card.model.coefficients.items())
+    penalty = DEFAULT_L2 * sum(w**2 for w in scaled) / 2
     predicted = project(rows, SPLIT, TARGET, p=card.probability())
     return metrics.log_losses(predicted, "p", TARGET, [SPLIT], penalty)
 
 
-def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_bands(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """Volume, and predicted against observed default rate, in each score band."""
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, card_path)
     scored = project(rows, SPLIT, TARGET, score=card.score(), p=card.probability())
     return aggregate(
         extend(scored, score_band=score_band("score")),
@@ -135,12 +154,12 @@ def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cutoff_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_strategy(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
     """For each cut-off score: the validation applicants approved, and how many of them default."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS)
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
     lowest, highest = int(card.scale.lowest_score), int(card.scale.highest_score)
-    steps = f"floor(({card.score()} - {lowest}) / {CUTOFF_STEP})"
-    reached = project(rows.where(IS_VALIDATION), TARGET, reached=f"{lowest} + {CUTOFF_STEP} * {steps}")
+    met = f"{lowest} + {CUTOFF_STEP} * floor(({card.score()} - {lowest}) / {CUTOFF_STEP})"
+    reached = project(rows.where(IS_VALIDATION), TARGET, reached=met)
     counts = aggregate(reached, ["reached"], n="count(*)", bad=f"sum({TARGET})")
     nobody = project(spark.range(1), reached="0L", n="0L", bad="0L")
     cutoffs = f"explode(sequence({lowest}, {highest}, {CUTOFF_STEP}))"
@@ -156,9 +175,11 @@ def cutoff_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decline_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_reason_counts(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """Which reasons are given most often to applicants in the lowest score band."""
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, card_path)
     declined = rows.where(f"{card.score()} < {literal(DECLINE_BELOW)}")
     n_first = "count_if(reason_rank = 1)"
     return aggregate(
@@ -171,9 +192,11 @@ def decline_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_shift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_shift_by_feature(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """The change in mean score from the train split to new applicants, feature by feature."""
-    card, rows = house_card(spark, data_dir, [TRAIN, TEST])
+    card, rows = house_card(spark, data_dir, card_path, [TRAIN, TEST])
     points = project(rows, SPLIT, **{name: card.points(name) for name in card.features})
     means = {
         name: {f"mean_points_{x}": f"avg(IF({SPLIT} = '{x}', {name}, NULL))" for x in (TRAIN, TEST)}
@@ -183,9 +206,11 @@ def score_shift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend(per_feature, points_shift="mean_points_test - mean_points_train")
 
 
-def monthly_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_score_psi(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """Each month's drift in scores against the train split."""
-    card, rows = house_card(spark, data_dir, carry=["applied_at"])
+    card, rows = house_card(spark, data_dir, card_path, carry=["applied_at"])
     scored = materialize(project(rows, SPLIT, app_month=month_of("applied_at"), score=card.score()))
     dated = scored.where("app_month IS NOT NULL")
     drift = DriftBaseline.fit(scored.where(IS_TRAIN), ["score"]).measure(dated, ["app_month"])
@@ -194,10 +219,13 @@ def monthly_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_discrimination(
-    spark: SparkSession, data_dir: str, segment_columns: Sequence[str] = SEGMENT_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    card_path: str | None = None,
+    segment_columns: Sequence[str] = SEGMENT_COLUMNS,
 ) -> DataFrame:
     """Whether the card ranks risk comparably across products, genders, incomes and families."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS, carry=segment_columns)
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS, carry=segment_columns)
     scored = materialize(
         project(rows.where(IS_VALIDATION), TARGET, *segment_columns, score=card.score())
     )
@@ -210,9 +238,11 @@ def segment_discrimination(
     return project(named, "segment_column", "segment", "n_rows", "n_bad", "mean_score", "auc", "ks")
 
 
-def calibrate_base_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_base_odds(
+    spark: SparkSession, data_dir: str, card_path: str | None = None
+) -> DataFrame:
     """The intercept shift that matches the observed default rate, and the true odds at 600."""
-    card, rows = house_card(spark, data_dir, LABELLED_SPLITS)
+    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
     predicted = materialize(project(rows, SPLIT, TARGET, log_odds=card.log_odds()))
     shift = intercept_shift(predicted.where(IS_TRAIN), "log_odds", TARGET)
     d = f"double({literal(shift)})"
@@ -246,7 +276,7 @@ def rescore_after_payments(
     payment_bin = card.encoder.binning.labels(rows, [_PAYMENT_FEATURE])[_PAYMENT_FEATURE]
     table = MergeTable(spark, table_path or scratch_path(spark, "scores"), latest_scores)
     if not table.batches():
-        earlier_payments, _ = read_payment_loads(spark, data_dir, [load_date])
+        earlier_payments = read_payments(spark, data_dir).where(loaded_before(load_date))
         earlier_history = rollups.rollups({PAYMENTS: earlier_payments}, [_PAYMENT_FEATURE])
         earlier = card.encode(rollups.attach(rows.drop(_PAYMENT_FEATURE), earlier_history))
         no_change = {"since": "''", "old_bin": "string(NULL)", "old_score": "double(NULL)"}
@@ -276,13 +306,13 @@ def retrain_point_shift(
 
     def points(rows: DataFrame, age: str) -> DataFrame:
         encoder = WoeEncoder.fit_bins(rows, TARGET, binning)
-        encoded = project(encoder.encode(rows, HOUSE_FEATURES), TARGET, *map(woe_column, HOUSE_FEATURES))
         inputs = {name: encoder.scaled(name) for name in HOUSE_FEATURES}
+        encoded = project(encoder.encode(rows, HOUSE_FEATURES), TARGET, *map(woe_column, inputs))
         card = Scorecard.of(encoder, *fit_logistic(materialize(encoded), inputs, TARGET))
         columns = {f"n_{age}": "n_rows", f"{age}_points": "points"}
         return project(card.bins(), "feature", "bin", **columns)
 
-    early = train.where(f"applied_at < CAST({literal(cutoff_date)} AS TIMESTAMP_NTZ)")
+    early = train.where(f"applied_at < {timestamp(cutoff_date)}")
     old, new = concurrently(spark, lambda: points(early, "old"), lambda: points(train, "new"))
     both = new.join(old, ["feature", "bin"], "left").fillna(0, ["n_old", "old_points"])
     columns = ["feature", "bin", "n_old", "n_new", "old_points", "new_points"]

@@ -53,14 +53,16 @@ def load_application_csv(
     return reduce(DataFrame.unionByName, concurrently(spark, *loads))
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the needed columns of the six history CSV exports as Parquet, with control totals."""
     output = JobOutput(spark, output_dir)
 
     def load(table: str, columns: Sequence[str]) -> DataFrame:
         stored = output.table(table, read_table(spark, data_dir, table, columns, formats=["csv"]))
-        totals = profile.per_column(stored, {x: _control_totals(x, kind) for x, kind in stored.dtypes})
-        return totals.selectExpr(f"{literal(table)} AS table_name", "*")
+        totals = {name: _control_totals(name, kind) for name, kind in stored.dtypes}
+        return profile.per_column(stored, totals).selectExpr(f"{literal(table)} AS table_name", "*")
 
     loads = (partial(load, *wanted) for wanted in HISTORY_COLUMNS.items())
     return reduce(DataFrame.unionByName, concurrently(spark, *loads))

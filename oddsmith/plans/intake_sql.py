@@ -21,14 +21,16 @@ _ALL_NUMBERS_SOUND = " AND ".join(
 RECORDS = f"""
 lines AS (
     SELECT file_id, generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS line
-    FROM (SELECT file_id, regexp_split_to_array(csv_text, '\\r?\\n') AS parts FROM application_files)
+    FROM (SELECT *, regexp_split_to_array(csv_text, '\\r?\\n') AS parts FROM application_files)
 ),
 split_lines AS (
     SELECT *, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
                FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM lines
 ),
-headers AS (SELECT file_id, [lower(f) FOR f IN fields] AS header FROM split_lines WHERE line_no = 1),
+headers AS (
+    SELECT file_id, [lower(f) FOR f IN fields] AS header FROM split_lines WHERE line_no = 1
+),
 bound AS (
     SELECT file_id, line_no, len(cells) = len(header) AS fits, {_CELLS}
     FROM (

@@ -1,4 +1,4 @@
-"""Training the three models: the one-hot baseline, and Weight of Evidence without and with history."""
+"""Training the one-hot baseline, and the Weight of Evidence models without and with history."""
 
 from __future__ import annotations
 
@@ -169,9 +169,10 @@ def application_woe_job(
         return baseline.measure(predictions.where(IS_VALIDATION)).first()
 
     agreement, drift = concurrently(spark, lambda: measure_agreement(predictions), stability)
+    headline = pair.headline(agreement)
     return small_frame(
         spark,
-        [(*pair.headline(agreement), drift.psi, max(pair.gaps.values()), agreement.prediction_corr)],
+        [(*headline, drift.psi, max(pair.gaps.values()), agreement.prediction_corr)],
         f"{_HEADLINE_SCHEMA}, score_psi double, max_coef_gap double, prediction_corr double",
     )
 
@@ -257,4 +258,5 @@ def gradient_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     train = modelling_rows(spark, data_dir, EXTERNAL_SCORES, splits=[TRAIN])
     encoder = WoeEncoder.fit(train, TARGET, Candidates(EXTERNAL_SCORES))
     inputs = [encoder.scaled(name) for name in EXTERNAL_SCORES]
-    return gradient_descent(encoder.encode(train, EXTERNAL_SCORES), inputs, TARGET, l2=MAIN_MODEL.l2)
+    encoded = encoder.encode(train, EXTERNAL_SCORES)
+    return gradient_descent(encoded, inputs, TARGET, l2=MAIN_MODEL.l2)

@@ -78,7 +78,7 @@ def features_of(applications: DataFrame, features: Collection[str]) -> DataFrame
 def split_applications(
     spark: SparkSession, data_dir: str, features: Collection[str], splits: Collection[str]
 ) -> DataFrame:
-    """The applications of the given splits, with ``split_name``. ``test`` is the unlabelled table."""
+    """The applications of the given splits, with ``split_name``. ``test`` is unlabelled."""
 
     def labelled() -> DataFrame:
         rows = read_applications(spark, data_dir, LABELLED, features)

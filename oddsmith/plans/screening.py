@@ -26,9 +26,9 @@ from oddsmith.sources.tables import read_table, read_tables
 
 def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled applicant's rank by each external score; ties share their mean rank."""
-    scores = _external_scores(spark, data_dir, [APPLICANT])
-    ranked = ordering.average_rank(scores, "score", APPLICANT, by=["place"])
-    return _by_score_name(ranked, APPLICANT, "score", "n_tied", "avg_rank")
+    rows = read_table(spark, data_dir, LABELLED, [APPLICANT, *EXTERNAL_SCORES])
+    ranked = ordering.average_rank(rows, EXTERNAL_SCORES, APPLICANT)
+    return ranked.withColumnsRenamed({"feature": "score_name", "value": "score"})
 
 
 def cumulative_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def external_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC and KS of each external score within 0.0015, from one pass that shuffles only sketches."""
+    """AUC and KS of each external score within 0.0015, from one pass of sketches."""
     measured = metrics.approx_discrimination(
         _external_scores(spark, data_dir), "score", TARGET, ["place"], higher_is_riskier=False
     )

@@ -25,7 +25,7 @@ def separation(scores: str, by: str) -> str:
 
 
 def stability(expected: str, actual: str) -> str:
-    """A query for bin counts and index per ``feature`` and ``cohort`` of the actual values ``x``."""
+    """A query for bin counts and index per ``feature`` and ``cohort`` of actual ``x``."""
     return f"""
     WITH limits AS ({decile_cuts(expected)}),
     expected_bins AS (

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsmith.functions.sql import extend, literal, project
+from oddsmith.functions.sql import extend, project, timestamp
 from oddsmith.operators import rollups
 from oddsmith.operators.boosting import BoostedTrees
 from oddsmith.operators.drift import DriftBaseline
@@ -50,12 +50,13 @@ def out_of_time_validation(
         lambda: portfolio.read_applications(spark, data_dir, LABELLED, [*features, "applied_at"]),
         lambda: portfolio.stored_or_rolled_up_history(spark, data_dir, features),
     )
-    is_early = f"applied_at < CAST({literal(cutoff_date)} AS TIMESTAMP_NTZ)"
+    is_early = f"applied_at < {timestamp(cutoff_date)}"
     dated = extend(
         applications.where("applied_at IS NOT NULL"),
         sample_name=f"IF({is_early}, 'development', 'out_of_time')",
     )
-    rows, is_development = materialize(rollups.attach(dated, history)), "sample_name = 'development'"
+    rows = materialize(rollups.attach(dated, history))
+    is_development = "sample_name = 'development'"
     design = WoeDesign.prepare(rows, is_development, TARGET, ALL_CANDIDATES, FULL_MIN_IV)
     predictions = design.predict(design.rows, {"p": design.fit(MAIN_MODEL)[0]}, ["sample_name"])
 
@@ -78,7 +79,7 @@ def out_of_time_validation(
 
 
 def cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """The application model's quality on each stratified fold, with everything refitted per fold."""
+    """The application model's quality on each stratified fold, all of it refitted per fold."""
     candidates = APPLICATION_CANDIDATES
     applications = portfolio.read_applications(spark, data_dir, LABELLED, candidates.names)
     rows = materialize(stratified_folds(applications, APPLICANT, TARGET, n_folds))

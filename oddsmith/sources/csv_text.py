@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.functions.hints import computed_once, project_wide
 from oddsmith.functions.numeric import finite
 from oddsmith.functions.sql import case, extend, ident, project, texts
 from oddsmith.sources.tables import is_missing_token
@@ -46,7 +47,7 @@ def parse_records(
     origin = ["file_id", *keep, "line_no", "text"]
     fields = extend(_lines(files, list(types), keep), fields=split_fields("text"))
     cell = "get(fields, places[{}])".format
-    cells = project(
+    cells = project_wide(
         fields,
         *origin,
         fits_header="size(fields) = n_fields",
@@ -56,18 +57,17 @@ def parse_records(
         },
     )
     numbers = {name: f"{name}_parsed" for name, kind in types.items() if kind != "string"}
-    parsed = extend(cells, **{numbers[name]: _number(ident(name), types[name]) for name in numbers})
+    parsed = project_wide(
+        cells, *cells.columns, **{numbers[x]: _number(ident(x), types[x]) for x in numbers}
+    )
     unreadable = " OR ".join(
         f"({ident(name)} IS NOT NULL AND {finite(f'double({ident(number)})')} IS NULL)"
         for name, number in numbers.items()
     )
     failures = ("NOT fits_header", f"{ident(key)} IS NULL", unreadable or "false")
-    return project(
-        parsed,
-        *origin,
-        **{name: ident(numbers.get(name, name)) for name in types},
-        reason=case((failed, f"'{reason}'") for failed, reason in zip(failures, REJECTION_REASONS)),
-    )
+    reason = case((failed, f"'{name}'") for failed, name in zip(failures, REJECTION_REASONS))
+    typed = {name: ident(numbers.get(name, name)) for name in types}
+    return computed_once(project_wide(parsed, *origin, **typed, reason=reason), "reason")
 
 
 def _lines(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -15,9 +15,10 @@ _PART_NAME = re.compile(r"(\d{10})-(changes|snapshot)-([\w.-]+)")
 
 class _Part(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     batch: str
     path: str
+    is_complete: bool
 
 
 class MergeTable:
@@ -49,22 +50,28 @@ class MergeTable:
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        return [part.batch for part in self._complete_parts()]
+        return [part.batch for part in self._parts() if part.is_complete]
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        live = self._live_parts()
+        live = _live(self._parts())
         if not live:
             raise FileNotFoundError(f"no complete batch in {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*(part.path for part in live))
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
+    def superseded(self) -> list[str]:
+        """Folders whose data files may be cleared away. Their ``_SUCCESS`` markers must stay."""
+        parts = self._parts()
+        first_live = min((part.number for part in _live(parts)), default=0)
+        return [part.path for part in parts if part.number < first_live]
+
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Insert or update the keys of ``rows``. False if this batch was applied before."""
         if self._combine is None:
             return self._add("changes", batch, rows)
-        if len(self._live_parts()) > self._max_changes:
+        if len(_live(self._parts())) > self._max_changes:
             return self.replace(batch, self._combine(rows.unionByName(self.read())))
         return self._add("changes", batch, self._combine(rows))
 
@@ -73,29 +80,27 @@ class MergeTable:
         return self._add("snapshot", batch, rows)
 
     def _add(self, kind: str, batch: str, rows: DataFrame) -> bool:
-        if batch in self.batches():
+        parts = self._parts()
+        if any(part.is_complete and part.batch == batch for part in parts):
             return False
-        number = max((part.number for part in self._parts()), default=-1) + 1
-        name = f"{number:010d}-{kind}-{batch}"
+        name = f"{parts[-1].number + 1 if parts else 0:010d}-{kind}-{batch}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a batch name takes letters, digits, '.', '_' and '-': {batch!r}")
         self._schema = write_table(rows, child(self.path, name), replace=False).schema
         return True
 
     def _parts(self) -> list[_Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, self.path)))
-        return [_Part(int(m[1]), m[2] == "snapshot", m[3], child(self.path, m[0])) for m in matches]
-
-    def _complete_parts(self) -> list[_Part]:
-        parts = [
-            part
-            for part in self._parts()
-            if part.path in self._known_complete or is_complete(self.spark, part.path)
-        ]
-        self._known_complete.update(part.path for part in parts)
+        parts = []
+        for name in filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, self.path))):
+            path = child(self.path, name[0])
+            if path not in self._known_complete and is_complete(self.spark, path):
+                self._known_complete.add(path)
+            number, kind, batch = name.groups()
+            parts.append(_Part(int(number), kind, batch, path, path in self._known_complete))
         return parts
 
-    def _live_parts(self) -> list[_Part]:
-        parts = self._complete_parts()
-        start = max((i for i, part in enumerate(parts) if part.is_snapshot), default=0)
-        return parts[start:]
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    complete = [part for part in parts if part.is_complete]
+    snapshots = (place for place, part in enumerate(complete) if part.kind == "snapshot")
+    return complete[max(snapshots, default=0) :]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
+_TABLE_ENTRIES = ("part-", "_", ".")
 
 
 def child(folder: str, name: str) -> str:
@@ -14,7 +17,8 @@ def child(folder: str, name: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,10 +42,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(rows: DataFrame, path: str, replace: bool = True) -> DataFrame:
-    """Store ``rows`` as Parquet and return the stored table."""
-    (
-        rows.write.mode("overwrite" if replace else "errorifexists")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(str(path))
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    """Store ``rows`` as Parquet and return the stored table.
+
+    An earlier table stays in place until the new one is complete. It is then kept beside it, as
+    ``_<name>.replaced-<id>``, for its owner to remove. A path that holds anything else is refused.
+    """
+    spark, path = rows.sparkSession, str(path)
+    entries = names_in(spark, path)
+    if not entries:
+        _write(rows, path)
+    elif replace and all(name.startswith(_TABLE_ENTRIES) for name in entries):
+        file_system, location = _locate(spark, path)
+        beside, run = child(location.getParent().toString(), f"_{location.getName()}"), uuid.uuid4()
+        staged, retired = f"{beside}.new-{run.hex}", f"{beside}.replaced-{run.hex}"
+        _write(rows, staged)
+        for source, target in ((path, retired), (staged, path)):
+            if not file_system.rename(_locate(spark, source)[1], _locate(spark, target)[1]):
+                raise OSError(f"could not rename {source} to {target}")
+    else:
+        raise FileExistsError(f"{path} holds other files; choose another path")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _write(rows: DataFrame, empty_path: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("append").parquet(empty_path)

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.functions.hints import project_wide
 from oddsmith.functions.sql import ident, literal, project
 from oddsmith.runtime import concurrently
 from oddsmith.sources.schemas import declared
@@ -74,7 +75,7 @@ def read_csv(
     """
     fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     found = _bind(fields, path, types, optional)
-    return project(fields, **{name: _parsed(x, name, types[name]) for name, x in found.items()})
+    return project_wide(fields, **{x: _parsed(field, x, types[x]) for x, field in found.items()})
 
 
 def is_missing_token(field: str) -> str:

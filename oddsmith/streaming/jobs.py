@@ -89,7 +89,7 @@ def stream_score_applicants(
     card = Scorecard.load(spark, card_path) if card_path else None
     features = card.features if card else HOUSE_FEATURES
     history_path = portfolio.ensure_stored_history(spark, data_dir, features, history_path)
-    card = card or house_card(spark, data_dir, [TRAIN], history_path=history_path)[0]
+    card = card or house_card(spark, data_dir, splits=[TRAIN], history_path=history_path)[0]
     history = portfolio.stored_or_rolled_up_history(spark, data_dir, features, history_path)
     scores = tables.LiveScores(spark, table_path, card, history)
     columns = portfolio.columns_for(UNLABELLED, features)

@@ -81,7 +81,8 @@ class WoeStudy:
                 values = values.astype(float)
                 cuts = decile_cuts(values[self.fitting if cut_on is None else cut_on])
                 values = [None if math.isnan(x) else bisect_left(cuts, x) for x in values]
-            self.bins[name] = np.array(["Missing" if pd.isna(x) else str(x) for x in values], object)
+            labels = ["Missing" if pd.isna(x) else str(x) for x in values]
+            self.bins[name] = np.array(labels, dtype=object)
             self._fit_evidence(name)
         self.woe = pd.DataFrame(
             {x: [self.evidence[x].get(bin_, 0.0) for bin_ in self.bins[x]] for x in self.bins}

@@ -12,7 +12,10 @@ import pyarrow.parquet as pq
 from oddsmith.sources.schemas import TABLES
 
 # Made up for the tests: texts that would break careless quoting, trimming or comparing.
-AWKWARD_TEXTS = ["", " ", "Missing", "it's", 'a "b", c', "back\\", "${env:HOME}", "é", "é", "🙂", "～"]
+AWKWARD_TEXTS = [
+    *("", " ", "Missing", "it's", 'a "b", c', "back\\", "${env:HOME}"),
+    *("é", "é", "\U0001f642", "～"),
+]
 AWKWARD_NUMBERS = [float("nan"), 0.0, -0.0, -250.0]
 
 _NEVER_NULL = {"sk_id_bureau", "sk_id_prev", "target", "file_id", "file_name", "received_at"}

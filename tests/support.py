@@ -25,7 +25,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
-    """Equal columns, types and rows in any order. Rows must differ in a column that is no double."""
+    """Equal columns, types and rows in any order, doubles within the tolerance."""
     actual, expected = (x.toArrow() if isinstance(x, DataFrame) else x for x in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

@@ -55,8 +55,8 @@ def test_each_record_gets_its_values_or_its_first_reason(spark, line_end):
 
 
 def test_headers_may_reorder_add_and_lack_columns(spark):
-    records = parse(spark, "note,desk,id\n\nhello,7,1\n")
-    assert [(row.line_no, *tuple(row)[3:]) for row in records] == [(3, 1, None, None, "hello", None)]
+    (record,) = parse(spark, "note,desk,id\n\nhello,7,1\n")
+    assert (record.line_no, *tuple(record)[3:]) == (3, 1, None, None, "hello", None)
 
 
 def test_long_quoted_text_is_kept_whole(spark):
@@ -67,7 +67,8 @@ def test_long_quoted_text_is_kept_whole(spark):
 
 def test_audit_and_quarantine(spark, tmp_path):
     sent = "sk_id_curr,target\n1,0\n,1\n2,x\n3"
-    contents = [(2, sent), (1, sent), (1, sent), (1, None), (1, ""), (2, ""), (1, ",".join(BRANCH_RECORD))]
+    header_only = ",".join(BRANCH_RECORD)
+    contents = [(2, sent), (1, sent), (1, sent), (1, None), (1, ""), (2, ""), (1, header_only)]
     files(spark, *contents).write.parquet(str(tmp_path / "application_files.parquet"))
     audit = sorted(intake.application_files_audit(spark, str(tmp_path)).collect())
     assert [row.is_resend for row in audit] == [True, False, True, False, False, False, False]

@@ -8,7 +8,7 @@ from oddsmith import cli
 
 def test_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
-    assert parse(["iv_threshold_sweep", "in", "--thresholds", "0.1", "0.2"]).thresholds == [0.1, 0.2]
+    assert parse(["iv_threshold_sweep", "in", "--thresholds", "0.1", "2"]).thresholds == [0.1, 2]
     assert parse(["cross_validation", "in", "--n-folds", "3"]).n_folds == 3
     assert parse(["load_application_csv", "in", "--splits", "test"]).splits == ["test"]
     assert parse(["score_with_card", "in", "card", "out"]).output_path == "out"

@@ -49,7 +49,9 @@ def test_no_history_differs_from_empty_history(spark):
             "sk_id_curr long, sk_id_bureau long, credit_active string, amt_credit_sum_debt double",
         ),
         "bureau_balance": small_frame(
-            spark, [(10, "0"), (10, "2"), (10, None), (99, " 1")], "sk_id_bureau long, status string"
+            spark,
+            [(10, "0"), (10, "2"), (10, None), (99, " 1")],
+            "sk_id_bureau long, status string",
         ),
     }
     assert sorted(rollups.per_bureau_record(tables["bureau_balance"]).collect()) == [

@@ -108,8 +108,9 @@ def test_descent_ends_near_the_minimum(rows, sample):
     assert tuple(last)[2:] == approx(brute_force.minimiser(*sample, 0.0, False), abs=0.01)
 
 
+@pytest.mark.parametrize("one_offs", [True, False], ids=["one-offs", "recurring"])
 @pytest.mark.parametrize("broadcast_limit", [lookup.MAX_BROADCAST_BYTES, 0])
-def test_rare_categories_reach_the_joint_minimum(spark, monkeypatch, broadcast_limit):
+def test_rare_categories_reach_the_joint_minimum(spark, monkeypatch, broadcast_limit, one_offs):
     monkeypatch.setattr(one_hot_logistic, "MAX_DENSE_CATEGORIES", 6)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_limit)
     random, size = np.random.default_rng(1), 1500
@@ -117,6 +118,8 @@ def test_rare_categories_reach_the_joint_minimum(spark, monkeypatch, broadcast_l
     for name, rare_share in {"a": 0.08, "b": 0.03, "c": 0.0}.items():
         is_rare = random.random(size) < rare_share
         table[name] = random.integers(np.where(is_rare, 150, 4)).astype(str)
+        if one_offs:
+            table.loc[is_rare, name] = "only " + table.id.astype(str)
     table["y"] = (random.random(size) < brute_force.sigmoid(table.x - 2)).astype(int)
     schema = "id long, x double, a string, b string, c string, y int"
     rows, is_fitted = small_frame(spark, table.itertuples(index=False), schema), table.id < 1200

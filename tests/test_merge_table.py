@@ -1,10 +1,14 @@
 """Batches land exactly once, whatever fails in between."""
 
+from datetime import datetime
+from itertools import compress
+
 import pytest
 
 from oddsmith.functions.sql import aggregate
 from oddsmith.plans import history, history_sql, house_card
 from oddsmith.sources.merge_table import MergeTable
+from tests.odd_tables import copy_tables
 from tests.support import assert_same_rows, run_sql
 
 
@@ -52,6 +56,7 @@ def test_snapshots_keep_reads_short_and_batches_known(spark, tmp_path):
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert folders == {"0000000002-snapshot-2", "0000000003-changes-3"}
     assert not table.merge("0", ones(spark, 1))
+    assert [path[-9:] for path in table.superseded()] == ["changes-0", "changes-1"]
 
 
 def test_batch_names_cannot_leave_the_folder(spark, tmp_path):
@@ -75,6 +80,19 @@ def test_a_stopped_refresh_continues(spark, tiny_dir, tmp_path, monkeypatch):
     assert len(MergeTable(spark, tmp_path).batches()) == 3
 
 
+def test_a_later_refresh_takes_up_only_new_loads(spark, tiny_dir, tmp_path):
+    def until_spring(_, columns):
+        if "loaded_at" in columns:
+            is_in = [at is None or at < datetime(2025, 3, 1) for at in columns["loaded_at"]]
+            columns.update({name: list(compress(rows, is_in)) for name, rows in columns.items()})
+
+    path = str(tmp_path / "table")
+    history.history_features_refresh(spark, copy_tables(tiny_dir, tmp_path, until_spring), path)
+    refreshed = history.history_features_refresh(spark, tiny_dir, path)
+    assert_same_rows(refreshed.drop("last_batch"), run_sql(tiny_dir, history_sql.HISTORY_FEATURES))
+    assert {row.last_batch for row in refreshed.collect()} == {0, 1, 2, 3}
+
+
 def test_rescoring_twice_changes_nothing(spark, tiny_dir, tmp_path):
     moved = house_card.rescore_after_payments(spark, tiny_dir, str(tmp_path)).toArrow()
     assert moved.num_rows > 0

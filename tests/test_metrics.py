@@ -42,7 +42,8 @@ def test_ties_are_one_step(spark):
     result = metrics.discrimination(rows, "x", "y").first()
     assert (result.n_rows, result.n_bad) == (6, 3)
     assert (result.auc, result.gini, result.ks) == approx((8 / 9, 7 / 9, 2 / 3))
-    assert metrics.discrimination(rows, "x", "y", higher_is_riskier=False).first().auc == approx(1 / 9)
+    flipped = metrics.discrimination(rows, "x", "y", higher_is_riskier=False).first()
+    assert flipped.auc == approx(1 / 9)
 
 
 @pytest.mark.parametrize("measure", [metrics.discrimination, metrics.approx_discrimination])
@@ -61,7 +62,8 @@ def test_auc_and_ks_match_brute_force(spark, kind):
     labels, scores = sample(kind)
     rows = scored(spark, scores, labels).repartition(5)
     expected = (brute_force.pairwise_auc(scores, labels), brute_force.ks_distance(scores, labels))
-    for measure, error in ((metrics.discrimination, 1e-12), (metrics.approx_discrimination, 0.0015)):
+    errors = {metrics.discrimination: 1e-12, metrics.approx_discrimination: 0.0015}
+    for measure, error in errors.items():
         result = measure(rows, "x", "y").first()
         assert (result.n_rows, result.n_bad) == (len(labels), labels.sum())
         assert (result.auc, result.ks) == approx(expected, abs=error)
@@ -75,7 +77,7 @@ def test_estimates_for_the_external_scores(spark, odd_dir):
 @pytest.mark.parametrize("kind", KINDS)
 def test_ranks_match_pandas(spark, kind):
     _, scores = sample(kind)
-    ranked = ordering.average_rank(scored(spark, scores), "x", "id").toPandas().sort_values("id")
+    ranked = ordering.average_rank(scored(spark, scores), ["x"], "id").toPandas().sort_values("id")
     values = pd.Series(scores)
     assert list(ranked.avg_rank) == list(values.rank())
     assert list(ranked.n_tied) == list(values.groupby(values).transform("size"))
@@ -106,7 +108,9 @@ def test_a_value_on_a_cut_goes_up_and_empty_bins_count(spark):
     assert (drift.psi, drift.verdict) == (approx(5.108036), "review")
 
 
-@pytest.mark.parametrize(("shift", "verdict"), [(0.0, "stable"), (0.45, "moderate"), (1.5, "review")])
+@pytest.mark.parametrize(
+    ("shift", "verdict"), [(0.0, "stable"), (0.45, "moderate"), (1.5, "review")]
+)
 def test_stability_grows_with_the_shift(spark, shift, verdict):
     _, scores = sample("two decimals")
     baseline = DriftBaseline.fit(scored(spark, scores), ["x"])

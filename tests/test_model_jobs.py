@@ -106,7 +106,8 @@ def test_full_model(spark, odd_dir, expected, held_out, tmp_path):
     assert row.n_candidates == 65
     assert_model_summary(row, expected, kept, held_out)
     assert row.max_abs_r == approx(np.abs(np.triu(r, 1)).max())
-    for report, n_rows in {"top_features": 20, "correlated_pairs": 10, "coefficient_gaps": 8}.items():
+    reports = {"top_features": 20, "correlated_pairs": 10, "coefficient_gaps": 8}
+    for report, n_rows in reports.items():
         assert len(pd.read_parquet(tmp_path / report)) == n_rows
     assert set(pd.read_parquet(tmp_path / "card").feature) == {*kept, "base"}
 
@@ -137,9 +138,8 @@ def test_class_weights_change_the_level(spark, odd_dir, expected, held_out):
     p = [sigmoid(expected.log_odds(kept, balanced=x))[held_out] for x in (True, False)]
     aucs = [pairwise_auc(x, expected.labels[held_out]) for x in p]
     sizes = np.abs(gaps[1:])
-    assert tuple(row) == approx(
-        (*aucs, *map(np.mean, p), np.corrcoef(*p)[0, 1], sizes.max(), sizes.mean(), gaps[0]), **CLOSE
-    )
+    assert tuple(row)[:5] == approx((*aucs, *map(np.mean, p), np.corrcoef(*p)[0, 1]), **CLOSE)
+    assert tuple(row)[5:] == approx((sizes.max(), sizes.mean(), gaps[0]), **CLOSE)
 
 
 def test_descent_trace(spark, odd_dir, expected):
@@ -170,14 +170,18 @@ def test_pruning_leaves_no_close_pair(spark, odd_dir, expected):
 
 
 def test_scorecard(spark, odd_dir, table, expected, held_out, tmp_path):
-    assert_explained_scores(cards.scorecard_job(spark, odd_dir, str(tmp_path)), table, expected, held_out)
+    scores = cards.scorecard_job(spark, odd_dir, str(tmp_path))
+    assert_explained_scores(scores, table, expected, held_out)
     assert pd.read_parquet(tmp_path / "card").factor.to_numpy() == approx(FACTOR)
     assert sorted(pd.read_parquet(tmp_path / "examples").target) == [0, 1]
-    assert pd.read_parquet(tmp_path / "score_summary").n_rows[0] == held_out.sum()
+    monitored = house_card.score_summary(spark, odd_dir, card_path=str(tmp_path / "card"))
+    reported = pd.read_parquet(tmp_path / "score_summary").iloc[0]
+    assert reported.n_rows == held_out.sum()
+    assert monitored.where("split_name = 'validation'").first()[1:-1] == approx(list(reported)[:-1])
 
 
 def test_failed_direction_check_is_reported(spark, caplog):
-    scores = spark.range(10).selectExpr("id AS sk_id_curr", "int(id > 6) AS target", "id * 1D AS score")
+    scores = spark.range(10).selectExpr("id AS sk_id_curr", "int(id > 6) AS target", "id AS score")
     with caplog.at_level(logging.WARNING):
         assert not cards.review_scores(scores, cards.JobOutput(spark)).direction_ok
     assert "direction check failed" in caplog.text
@@ -187,7 +191,8 @@ def test_new_applicants_are_scored_from_the_stored_card(spark, odd_dir, table, e
     scores = cards.score_new_applicants_job(spark, odd_dir, str(tmp_path))
     is_new = (table.split_name == "test").to_numpy()
     assert_explained_scores(scores, table, expected, is_new)
-    unseen = sum(~np.isin(expected.bins[x], list(expected.evidence[x])) for x in expected.kept(0.01))
+    kept = expected.kept(0.01)
+    unseen = sum(~np.isin(expected.bins[name], list(expected.evidence[name])) for name in kept)
     assert list(scores.toPandas().sort_values("sk_id_curr").n_unseen) == list(unseen[is_new])
 
     forms = pd.read_parquet(f"{odd_dir}/application_test.parquet")
@@ -201,8 +206,8 @@ def test_card_without_protected_features(spark, odd_dir, expected, held_out, tmp
     scores, kept = result.toPandas().sort_values("sk_id_curr"), expected.kept(0.01)
     allowed = [name for name in kept if name not in cards.PROTECTED_FEATURES]
     assert len(allowed) < len(kept)
-    assert scores.score_full.to_numpy() == approx(expected.scores(kept)[held_out], abs=1e-4)
-    assert scores.score_restricted.to_numpy() == approx(expected.scores(allowed)[held_out], abs=1e-4)
+    for column, features in {"score_full": kept, "score_restricted": allowed}.items():
+        assert scores[column].to_numpy() == approx(expected.scores(features)[held_out], abs=1e-4)
     assert set(pd.read_parquet(tmp_path / "restricted_card").feature) == {*allowed, "base"}
     with pytest.raises(ValueError, match="gendre"):
         cards.scorecard_without_protected(spark, odd_dir, excluded=["code_gendre"])
@@ -236,7 +241,8 @@ def test_out_of_time(spark, odd_dir, table):
     fitted = WoeStudy(dated, early, ALL_CANDIDATES)
     kept = fitted.kept(0.01)
     p = sigmoid(fitted.log_odds(kept))
-    for row, rows in zip(validation.out_of_time_validation(spark, odd_dir).collect(), (early, ~early)):
+    samples = validation.out_of_time_validation(spark, odd_dir).collect()
+    for row, rows in zip(samples, (early, ~early), strict=True):
         sizes = (rows.sum(), fitted.labels[rows].sum(), len(kept))
         drift = brute_force.stability_index(p[early], p[rows])
         assert tuple(row)[1:] == approx((*sizes, *separation(fitted, kept, rows), drift), **CLOSE)
@@ -251,12 +257,14 @@ def test_cross_validation(spark, odd_dir, table):
     for row in rows:
         own = folds == row.fold
         fitted = WoeStudy(labelled, ~own, APPLICATION_CANDIDATES)
-        sizes = (own.sum(), fitted.labels[own].sum(), len(fitted.kept(0.02)))
-        assert tuple(row)[1:] == approx((*sizes, *separation(fitted, fitted.kept(0.02), own)), **CLOSE)
+        kept = fitted.kept(0.02)
+        sizes = (own.sum(), fitted.labels[own].sum(), len(kept))
+        assert tuple(row)[1:] == approx((*sizes, *separation(fitted, kept, own)), **CLOSE)
 
 
 def test_threshold_sweep(spark, odd_dir, expected, held_out):
-    *rows, none_kept = validation.iv_threshold_sweep(spark, odd_dir, (0.01, 0.1, 0.3, 9.0)).collect()
+    thresholds = (0.01, 0.1, 0.3, 9.0)
+    *rows, none_kept = validation.iv_threshold_sweep(spark, odd_dir, thresholds).collect()
     assert tuple(none_kept) == (9.0, 0, None, None, None)
     for row in rows:
         kept = expected.kept(row.min_iv)
@@ -273,7 +281,8 @@ def test_history_source_lift(spark, odd_dir, expected, held_out):
         offered = {*APPLICATION_CANDIDATES.names, *extra}
         kept = expected.kept(0.01, offered)
         auc, _ = separation(expected, kept, held_out)
-        assert tuple(row)[1:] == approx((len(offered), len(kept), auc, auc - rows[0].val_auc), **CLOSE)
+        assert (row.n_candidates, row.n_kept) == (len(offered), len(kept))
+        assert (row.val_auc, row.auc_gain) == approx((auc, auc - rows[0].val_auc), **CLOSE)
 
 
 def test_boosted_trees_keep_up_with_the_card(spark, odd_dir, table, expected, held_out):

@@ -6,6 +6,7 @@ import pytest
 from oddsmith.plans import intake, portfolio
 from oddsmith.plans.history import history_features_job
 from oddsmith.sources.schemas import HISTORY_COLUMNS
+from oddsmith.sources.storage import write_table
 from oddsmith.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan
 
@@ -86,6 +87,19 @@ def test_stored_history_is_replaced_and_reused(spark, tiny_dir, tmp_path):
     assert_same_rows(stored, first)
 
 
+def test_replacing_a_table_loses_nothing(spark, tmp_path):
+    path = tmp_path / "table"
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), path)
+    assert len(pd.read_parquet(path)) == 3
+    assert write_table(spark.read.parquet(str(path)).where("id > 0"), path).count() == 2
+    (earlier,) = tmp_path.glob("_table.replaced-*")
+    assert len(pd.read_parquet(earlier)) == 3
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), tmp_path)
+
+
 def test_a_half_written_history_table_is_ignored(spark, tmp_path):
     (tmp_path / portfolio.STORED_HISTORY).mkdir()
     assert portfolio.find_stored_history(spark, str(tmp_path)) is None

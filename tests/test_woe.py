@@ -32,14 +32,16 @@ def test_a_bin_includes_its_upper_cut(spark):
     rows = small_frame(spark, enumerate(values), "id int, x double")
     binning, expected = Binning({"x": (2.0, 3.0)}), ["0", "0", "1", "1", "2", "Missing", "Missing"]
     assert [row.bin for row in sorted(binning.assign(rows, ["id"]).collect())] == expected
-    assert [row[0] for row in rows.selectExpr(binning.labels(rows, ["x"])["x"]).collect()] == expected
+    labelled = rows.selectExpr(binning.labels(rows, ["x"])["x"])
+    assert [row[0] for row in labelled.collect()] == expected
 
 
 def test_information_value_tells_signal_from_noise(spark):
     random = np.random.default_rng(0)
     labels = random.integers(0, 2, 20_000)
     noise = random.normal(size=(2, len(labels)))
-    rows = small_frame(spark, zip(labels, noise[0], labels + noise[1] / 100), "y int, a double, b double")
+    values = zip(labels, noise[0], labels + noise[1] / 100)
+    rows = small_frame(spark, values, "y int, a double, b double")
     rows = rows.selectExpr("*", "1 AS constant", "double(NULL) AS absent")
     encoder = WoeEncoder.fit(rows, "y", Candidates(("constant", "absent", "a", "b")))
     assert encoder.evidence["b"].iv > 1.0 and encoder.evidence["a"].iv < 0.02
@@ -75,8 +77,8 @@ def test_a_heavy_category_is_scattered_in_a_shuffle_join(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(3000).selectExpr("id", "IF(id < 1000, 'dealer', string(id)) AS x")
-    slots = Vocabulary.fit(rows, ["x"]).one_hot(rows).selectExpr("*", "spark_partition_id() AS task")
-    result = slots.toPandas()
+    slots = Vocabulary.fit(rows, ["x"]).one_hot(rows)
+    result = slots.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert list(result.x_slot) == list(result.x.rank(method="dense") - 1)
     assert result.task[result.x == "dealer"].value_counts().max() < 250
 
@@ -90,8 +92,9 @@ def test_modes_and_slots_follow_code_point_order(spark):
 
 @pytest.mark.parametrize("scale", [1, 10**10])
 def test_pooling_merges_violators_and_equal_rates(spark, scale):
-    bins = [("0", 10, 1), ("1", 30, 3), ("3", 10, 5), ("4", 10, 3), ("10", 10, 9), ("Missing", 5, 1)]
-    counts = [("x", name, n * scale, bad * scale) for name, n, bad in bins] + [("y", "Missing", 4, 1)]
+    bins = [("0", 10, 1), ("1", 30, 3), ("3", 10, 5), ("4", 10, 3), ("10", 10, 9)]
+    counts = [("x", name, n * scale, bad * scale) for name, n, bad in bins]
+    counts += [("x", "Missing", 5 * scale, scale), ("y", "Missing", 4, 1)]
     table = small_frame(spark, counts, "feature string, bin string, n_rows long, n_bad long")
     pools = monotone.monotone_pools(table).collect()
     assert sorted(tuple(pool)[:3] for pool in pools) == [
