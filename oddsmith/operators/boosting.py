@@ -40,9 +40,9 @@ class BoostedTrees:
         rows: DataFrame,
         label: str,
         candidates: Candidates,
-        n_trees: int = 30,
+        n_trees: int = 20,
         depth: int = 3,
-        learning_rate: float = 0.25,
+        learning_rate: float = 0.35,
         seed: int = 42,
     ) -> BoostedTrees:
         """Fit on all rows. Each tree takes one pass per level."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.numeric import clip, is_finite
-from oddsmith.functions.sql import aggregate, extend, ident, literal, over, project, stack
+from oddsmith.functions.sql import aggregate, array_of, extend, ident, literal, over, project, stack
 from oddsmith.runtime import small_frame
 
 _COARSE_BITS = 10
@@ -63,12 +63,8 @@ def quantiles(
     """
     if not columns:
         return {}
-    values = stack(rows, (f"double({ident(name)})" for name in columns), "place", "value")
-    values = values.where(is_finite("value"))
-    values = project(values, "place", "value", coarse=_coarse_cell("value"))
-
     totals, ranked = {}, {}
-    cells = _cells_at_quantiles(_coarse_histogram(values), n_parts)
+    cells = _cells_at_quantiles(_coarse_histogram(rows, columns), n_parts)
     while cells:
         unsettled = []
         for cell in cells:
@@ -77,7 +73,9 @@ def quantiles(
             ranked.setdefault(cell.place, {}).update(found)
             if None in found.values():
                 unsettled.append(cell)
-        cells = unsettled and _cells_at_quantiles(_finer_histogram(values, unsettled), n_parts)
+        if not unsettled:
+            break
+        cells = _cells_at_quantiles(_finer_histogram(rows, columns, unsettled), n_parts)
     return {
         columns[place]: [_interpolate(ranked[place], n, k, n_parts) for k in range(n_parts + 1)]
         for place, n in sorted(totals.items())
@@ -93,26 +91,38 @@ def quantile_cuts(
 
 
 def _coarse_cell(x: str) -> str:
-    """An id shared by numbers that agree in their leading bits, at any magnitude.
+    """An id shared by a column's numbers that agree in their leading bits, at any magnitude.
 
     Veltkamp's splitting cuts a double to ``_COARSE_BITS`` significant bits in three operations and
     preserves order. Hashing one 64-bit value is one-to-one, and gives aggregation a dense key.
     """
     held = clip(x, -1e290, 1e290)
     scaled = f"{held} * {literal(2.0 ** (53 - _COARSE_BITS) + 1)}"
-    return f"xxhash64({scaled} - ({scaled} - {held}))"
+    return f"xxhash64({scaled} - ({scaled} - {held})) ^ place"
+
+
+def _finite_values(rows: DataFrame, columns: Sequence[str], places: Sequence[int]) -> DataFrame:
+    """Long form of the columns at these places, with each value's coarse cell."""
+    values = stack(rows, (f"double({ident(columns[place])})" for place in places), "i", "value")
+    placed = extend(values, place=f"get({array_of(map(str, places))}, i)").where(is_finite("value"))
+    return project(placed, "place", "value", coarse=_coarse_cell("value"))
 
 
-def _coarse_histogram(values: DataFrame) -> DataFrame:
-    counts = _histogram(values, ["place", "coarse"])
+def _coarse_histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = _histogram(_finite_values(rows, columns, range(len(columns))), ["place", "coarse"])
     return extend(counts, start="0L", total=f"sum(size) {over(['place'])}")
 
 
-def _finer_histogram(values: DataFrame, parents: Sequence[_Cell]) -> DataFrame:
+def _finer_histogram(
+    rows: DataFrame, columns: Sequence[str], parents: Sequence[_Cell]
+) -> DataFrame:
     """Split each parent evenly, or value by value once it holds few enough."""
-    bounds = small_frame(values.sparkSession, map(astuple, parents), _CELL_SCHEMA)
-    bounds = F.broadcast(extend(bounds, coarse=_coarse_cell("low")))
-    inside = values.join(bounds, ["place", "coarse"]).where("value BETWEEN low AND high")
+    values = _finite_values(rows, columns, sorted({parent.place for parent in parents}))
+    bounds = small_frame(rows.sparkSession, map(astuple, parents), _CELL_SCHEMA)
+    bounds = extend(bounds, coarse=_coarse_cell("low")).withColumnRenamed("place", "parent_place")
+    # Only the cell id is a join key, since Spark probes a single long key several times faster.
+    is_inside = "place - parent_place = 0 AND value BETWEEN low AND high"
+    inside = values.join(F.broadcast(bounds), "coarse").where(is_inside)
     part = f"IF(size <= {_FAN_OUT}, value, floor((value - low) / (high - low) * {_FAN_OUT}))"
     parts = project(inside, "place", "start", "total", "value", part=f"xxhash64({part})")
     return _histogram(parts, ["place", "start", "total", "part"])

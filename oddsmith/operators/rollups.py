@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.numeric import flag, guarded_ratio, without_nan
-from oddsmith.functions.sql import aggregate
+from oddsmith.functions.sql import aggregate, ident, project
 from oddsmith.sources.schemas import APPLICANT, BUREAU_RECORD
 
 # The status texts that set a flag. They are compared exactly.
@@ -139,9 +139,17 @@ def side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
 def attach(applications: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     """Applications with their history. Without any, all features stay null, counts included.
 
-    The rollups are already partitioned by applicant, so only the applications are shuffled.
+    The rollups are already partitioned by applicant, so only the applications are shuffled. Each
+    side goes through the joins as one struct, which is copied whole instead of field by field.
     """
-    return reduce(lambda rows, part: rows.join(part, APPLICANT, "left"), parts, applications)
+    if not parts:
+        return applications
+    packed = []
+    for place, side in enumerate([applications, *parts]):
+        values = ", ".join(ident(name) for name in side.columns if name != APPLICANT)
+        packed.append(project(side, APPLICANT, **{f"side_{place}": f"struct({values})"}))
+    joined = reduce(lambda rows, part: rows.join(part, APPLICANT, "left"), packed)
+    return joined.selectExpr(APPLICANT, *(f"side_{place}.*" for place in range(len(packed))))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
