@@ -17,8 +17,10 @@ from oddsmith.plans import (
     house_card,
     intake,
     models,
+    monitoring,
     screening,
     study,
+    upkeep,
     validation,
     wide,
 )
@@ -82,6 +84,7 @@ COMMANDS = (
     models.gradient_descent_trace,
     cards.scorecard_job,
     cards.score_with_card,
+    cards.explain_applicant,
     cards.score_new_applicants_job,
     cards.scorecard_without_protected,
     study.model_study_job,
@@ -95,17 +98,17 @@ COMMANDS = (
     house_card.score_applicants,
     house_card.reason_codes,
     house_card.example_per_outcome,
-    house_card.score_summary,
-    house_card.weighted_log_loss,
-    house_card.score_bands,
-    house_card.cutoff_strategy,
-    house_card.decline_reason_counts,
-    house_card.score_shift_by_feature,
-    house_card.monthly_score_psi,
-    house_card.segment_discrimination,
-    house_card.calibrate_base_odds,
-    house_card.rescore_after_payments,
-    house_card.retrain_point_shift,
+    monitoring.score_summary,
+    monitoring.weighted_log_loss,
+    monitoring.score_bands,
+    monitoring.cutoff_strategy,
+    monitoring.decline_reason_counts,
+    monitoring.score_shift_by_feature,
+    monitoring.monthly_score_psi,
+    monitoring.segment_discrimination,
+    upkeep.calibrate_base_odds,
+    upkeep.rescore_after_payments,
+    upkeep.retrain_point_shift,
     jobs.stream_installments_rollup,
     jobs.stream_bureau_delinquency,
     jobs.stream_category_woe,

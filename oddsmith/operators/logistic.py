@@ -2,7 +2,7 @@
 
 The cost is the weighted mean cross-entropy plus ``l2 * sum(w ** 2) / (2 * n)``; the intercept is
 not penalised. Scorecards have tall, narrow inputs, so passes over the rows are what costs. Newton's
-method needs about six where L-BFGS needs dozens, and any number of models share the same passes.
+method needs about five where L-BFGS needs dozens, and any number of models share the same passes.
 """
 
 from __future__ import annotations

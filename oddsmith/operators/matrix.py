@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,8 +12,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.sql import array_of, project
 from oddsmith.operators import kernels
+from oddsmith.runtime import is_local
 
-MAX_FAN_IN = 64
+MAX_PARTIAL_SUMS = 64
 
 _VECTORS = StructType().add("vector", ArrayType(DoubleType()))
 
@@ -22,25 +22,27 @@ _VECTORS = StructType().add("vector", ArrayType(DoubleType()))
 class RowMatrix:
     """A table seen as a tall matrix, with one column per SQL expression and NaN for null.
 
-    Each task reduces its Arrow batches to one small array. The arrays are added in a tree, so no
-    step receives more than ``MAX_FAN_IN`` or so, however many tasks there are.
+    Each task reduces its Arrow batches to one small array. On a cluster a second stage adds those
+    up, so that at most ``MAX_PARTIAL_SUMS`` are collected however many tasks there are.
     """
 
     def __init__(self, rows: DataFrame, expressions: Sequence[str]) -> None:
         # One array column crosses into Arrow much faster than as many separate columns.
         entries = compiled_apart([f"double({x})" for x in expressions])
         self._vectors = project(rows, vector=array_of(entries))
-        self._n_partitions = rows.select().rdd.getNumPartitions()
 
     def sum(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``summarize(block)`` over blocks that hold every row once."""
-        partials = self._vectors.mapInArrow(partial(kernels.sum_batches, summarize), _VECTORS)
-        add_up = partial(kernels.sum_batches, kernels.column_sums)
-        n_partials = self._n_partitions
-        while n_partials > MAX_FAN_IN:
-            n_partials = math.ceil(n_partials / MAX_FAN_IN)
-            partials = partials.repartition(n_partials).mapInArrow(add_up, _VECTORS)
+        if is_local(self._vectors.sparkSession):
+            partials = _sum_per_task(self._vectors.coalesce(MAX_PARTIAL_SUMS), summarize)
+        else:
+            gathered = _sum_per_task(self._vectors, summarize).repartition(MAX_PARTIAL_SUMS)
+            partials = _sum_per_task(gathered, kernels.column_sums)
         collected = partials.toArrow().column(0).combine_chunks()
         if not len(collected):
             raise ValueError("there are no rows to fit on")
         return collected.flatten().to_numpy().reshape(len(collected), -1).sum(axis=0)
+
+
+def _sum_per_task(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    return vectors.mapInArrow(partial(kernels.sum_batches, summarize), _VECTORS)

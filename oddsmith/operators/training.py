@@ -53,6 +53,11 @@ class WoeDesign:
     def held_out_rows(self) -> DataFrame:
         return self.rows.where(f"NOT ({self.is_fitting})")
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether the fitting rows hold good and bad ones, without which nothing can be fitted."""
+        return all(0 < fitted.n_bad < fitted.n_rows for fitted in self.encoder.evidence.values())
+
     @property
     def inputs(self) -> dict[str, str]:
         """SQL for the standardised evidence of each kept feature."""
@@ -60,7 +65,7 @@ class WoeDesign:
 
     def fit(self, *objectives: Objective) -> list[LogisticModel]:
         """One model per objective, all from the same passes over the fitting rows."""
-        if not all(0 < fitted.n_bad < fitted.n_rows for fitted in self.encoder.evidence.values()):
+        if not self.has_both_classes:
             raise ValueError("cannot fit on rows that lack a class")
         if not self.kept:
             raise ValueError("no feature reaches the Information Value threshold")

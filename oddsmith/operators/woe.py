@@ -66,7 +66,6 @@ class Evidence:
     iv: float
     mean: float
     std: float
-    is_constant: bool
     n_rows: int
     n_bad: int
 
@@ -152,7 +151,6 @@ def _summarize(table: DataFrame) -> dict[str, Evidence]:
         iv="sum(iv_contrib)",
         mean=f"IF({is_constant}, min(woe), {mean})",
         std=f"IF({is_constant} OR {variance} <= 0, 1D, sqrt({variance}))",
-        is_constant=is_constant,
         n_rows="sum(n_rows)",
         n_bad="sum(n_bad)",
     )

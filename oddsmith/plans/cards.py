@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsmith.functions.sql import project
+from oddsmith.functions.sql import extend, project
 from oddsmith.operators import rollups
 from oddsmith.operators.scorecard import Scorecard, first_per_outcome, summarize_scores
 from oddsmith.plans import portfolio
@@ -76,13 +76,24 @@ def score_with_card(
     opened, and the job fails if one is absent.
     """
     card = Scorecard.load(spark, card_path)
-    applications, history = concurrently(
-        spark,
-        lambda: portfolio.read_applications(spark, data_dir, UNLABELLED, card.features),
-        lambda: portfolio.stored_or_rolled_up_history(spark, data_dir, card.features, history_path),
-    )
-    encoded = card.encode(rollups.attach(applications, history))
-    return write_table(card.explain(encoded, [APPLICANT], n_unseen=card.n_unseen()), output_path)
+    rows = portfolio.table_rows(spark, data_dir, UNLABELLED, card.features, history_path)
+    scores = card.explain(card.encode(rows), [APPLICANT], n_unseen=card.n_unseen())
+    return write_table(scores, output_path)
+
+
+def explain_applicant(
+    spark: SparkSession,
+    data_dir: str,
+    card_path: str,
+    applicant: int | str,
+    table: str = UNLABELLED,
+    history_path: str | None = None,
+) -> DataFrame:
+    """One applicant's score, with the bin and points of every feature, costliest first."""
+    card = Scorecard.load(spark, card_path)
+    rows = portfolio.table_rows(spark, data_dir, table, card.features, history_path)
+    own = card.encode(rows.where(f"{APPLICANT} = {int(applicant)}"))
+    return card.reasons(extend(own, score=card.score()), [APPLICANT, "score"], len(card.features))
 
 
 def score_new_applicants_job(

@@ -1,4 +1,4 @@
-"""Scoring, explaining and monitoring with the card in use.
+"""Scoring and explaining with the card in use.
 
 That is the stored card at ``card_path``, or else the card of the house model. Its coefficients are
 fixed, not trained here; its bins, evidence and scaling come from the train split.
@@ -10,27 +10,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.functions.labels import SCORE_BANDS, score_band
-from oddsmith.functions.numeric import guarded_ratio, month_of, sigmoid
-from oddsmith.functions.sql import (
-    aggregate,
-    extend,
-    literal,
-    name_at,
-    over,
-    project,
-    stack,
-    timestamp,
-)
-from oddsmith.operators import metrics, profile, rollups
-from oddsmith.operators.binning import Binning
-from oddsmith.operators.calibration import intercept_shift, shifted_probability
-from oddsmith.operators.drift import DriftBaseline
-from oddsmith.operators.logistic import DEFAULT_L2, LogisticModel, fit_logistic
-from oddsmith.operators.scorecard import Scorecard, first_per_outcome, summarize_scores
-from oddsmith.operators.split import SPLIT, TEST, TRAIN
-from oddsmith.operators.woe import WoeEncoder, woe_column
-from oddsmith.plans.history import LOAD_DATES, PAYMENTS, loaded_before, read_payments
+from oddsmith.functions.numeric import sigmoid
+from oddsmith.functions.sql import extend, project
+from oddsmith.operators.logistic import LogisticModel
+from oddsmith.operators.scorecard import Scorecard, first_per_outcome
+from oddsmith.operators.split import SPLIT, TRAIN
+from oddsmith.operators.woe import WoeEncoder
 from oddsmith.plans.portfolio import (
     ALL_CANDIDATES,
     ALL_SPLITS,
@@ -38,10 +23,8 @@ from oddsmith.plans.portfolio import (
     IS_VALIDATION,
     LABELLED_SPLITS,
     feature_rows,
-    modelling_rows,
 )
-from oddsmith.runtime import concurrently, materialize, scratch_path
-from oddsmith.sources.merge_table import MergeTable
+from oddsmith.runtime import materialize
 from oddsmith.sources.schemas import APPLICANT, TARGET
 
 # Log-odds of default, on standardised Weight of Evidence.
@@ -61,12 +44,6 @@ HOUSE_MODEL = LogisticModel(
 HOUSE_FEATURES = tuple(HOUSE_MODEL.coefficients)
 HOUSE_CANDIDATES = ALL_CANDIDATES.only(HOUSE_FEATURES)
 
-DECLINE_BELOW = SCORE_BANDS[0][0]
-CUTOFF_STEP = 10
-SEGMENT_COLUMNS = ("name_contract_type", "code_gender", "name_income_type", "name_family_status")
-
-_PAYMENT_FEATURE = "instal_days_late_mean"
-
 
 def house_card(
     spark: SparkSession,
@@ -120,200 +97,3 @@ def example_per_outcome(
     card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
     examples = first_per_outcome(rows.where(IS_VALIDATION), APPLICANT, TARGET)
     return card.explain(examples, [TARGET, APPLICANT])
-
-
-def score_summary(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
-    """Scores by outcome, and whether higher scores really mean lower risk."""
-    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
-    return summarize_scores(project(rows, SPLIT, TARGET, score=card.score()), TARGET, [SPLIT])
-
-
-def weighted_log_loss(
-    spark: SparkSession, data_dir: str, card_path: str | None = None
-) -> DataFrame:
-    """Plain and class-balanced log loss and the penalised cost, on train and validation."""
-    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
-    scaled = (w * card.encoder.evidence[name].std for name, w in card.model.coefficients.items())
-    penalty = DEFAULT_L2 * sum(w**2 for w in scaled) / 2
-    predicted = project(rows, SPLIT, TARGET, p=card.probability())
-    return metrics.log_losses(predicted, "p", TARGET, [SPLIT], penalty)
-
-
-def score_bands(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
-    """Volume, and predicted against observed default rate, in each score band."""
-    card, rows = house_card(spark, data_dir, card_path)
-    scored = project(rows, SPLIT, TARGET, score=card.score(), p=card.probability())
-    return aggregate(
-        extend(scored, score_band=score_band("score")),
-        [SPLIT, "score_band"],
-        n_rows="count(*)",
-        share=f"count(*) / sum(count(*)) {over([SPLIT])}",
-        mean_p_default="avg(p)",
-        n_bad=f"sum({TARGET})",
-        default_rate=f"avg({TARGET})",
-    )
-
-
-def cutoff_strategy(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
-    """For each cut-off score: the validation applicants approved, and how many of them default."""
-    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
-    lowest, highest = int(card.scale.lowest_score), int(card.scale.highest_score)
-    met = f"{lowest} + {CUTOFF_STEP} * floor(({card.score()} - {lowest}) / {CUTOFF_STEP})"
-    reached = project(rows.where(IS_VALIDATION), TARGET, reached=met)
-    counts = aggregate(reached, ["reached"], n="count(*)", bad=f"sum({TARGET})")
-    nobody = project(spark.range(1), reached="0L", n="0L", bad="0L")
-    cutoffs = f"explode(sequence({lowest}, {highest}, {CUTOFF_STEP}))"
-    approved, bad_approved = (f"sum(IF(reached >= cutoff, {x}, 0))" for x in ("n", "bad"))
-    return aggregate(
-        extend(counts.unionByName(nobody), cutoff=cutoffs),
-        ["cutoff"],
-        n_approved=approved,
-        n_bad_approved=bad_approved,
-        approval_rate=guarded_ratio(approved, "sum(n)"),
-        approved_default_rate=guarded_ratio(bad_approved, approved),
-        bad_declined_share=guarded_ratio(f"sum(bad) - {bad_approved}", "sum(bad)"),
-    )
-
-
-def decline_reason_counts(
-    spark: SparkSession, data_dir: str, card_path: str | None = None
-) -> DataFrame:
-    """Which reasons are given most often to applicants in the lowest score band."""
-    card, rows = house_card(spark, data_dir, card_path)
-    declined = rows.where(f"{card.score()} < {literal(DECLINE_BELOW)}")
-    n_first = "count_if(reason_rank = 1)"
-    return aggregate(
-        card.reasons(declined, [SPLIT]),
-        [SPLIT, "feature"],
-        n_cited="count(*)",
-        n_first=n_first,
-        cited_share=f"count(*) / sum({n_first}) {over([SPLIT])}",
-        mean_points="avg(points)",
-    )
-
-
-def score_shift_by_feature(
-    spark: SparkSession, data_dir: str, card_path: str | None = None
-) -> DataFrame:
-    """The change in mean score from the train split to new applicants, feature by feature."""
-    card, rows = house_card(spark, data_dir, card_path, [TRAIN, TEST])
-    points = project(rows, SPLIT, **{name: card.points(name) for name in card.features})
-    means = {
-        name: {f"mean_points_{x}": f"avg(IF({SPLIT} = '{x}', {name}, NULL))" for x in (TRAIN, TEST)}
-        for name in card.features
-    }
-    per_feature = profile.per_column(points, means).withColumnRenamed("column_name", "feature")
-    return extend(per_feature, points_shift="mean_points_test - mean_points_train")
-
-
-def monthly_score_psi(
-    spark: SparkSession, data_dir: str, card_path: str | None = None
-) -> DataFrame:
-    """Each month's drift in scores against the train split."""
-    card, rows = house_card(spark, data_dir, card_path, carry=["applied_at"])
-    scored = materialize(project(rows, SPLIT, app_month=month_of("applied_at"), score=card.score()))
-    dated = scored.where("app_month IS NOT NULL")
-    drift = DriftBaseline.fit(scored.where(IS_TRAIN), ["score"]).measure(dated, ["app_month"])
-    months = drift.join(aggregate(dated, ["app_month"], mean_score="avg(score)"), "app_month")
-    return project(months, "app_month", "n_rows", "mean_score", "psi", "verdict")
-
-
-def segment_discrimination(
-    spark: SparkSession,
-    data_dir: str,
-    card_path: str | None = None,
-    segment_columns: Sequence[str] = SEGMENT_COLUMNS,
-) -> DataFrame:
-    """Whether the card ranks risk comparably across products, genders, incomes and families."""
-    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS, carry=segment_columns)
-    scored = materialize(
-        project(rows.where(IS_VALIDATION), TARGET, *segment_columns, score=card.score())
-    )
-    segments = Binning({}, tuple(segment_columns)).labels(scored, segment_columns)
-    members = stack(scored, segments.values(), "place", "segment", [TARGET, "score"])
-    measured = metrics.discrimination(
-        members, "score", TARGET, ["place", "segment"], higher_is_riskier=False
-    )
-    named = extend(measured, segment_column=name_at(segments, "place"))
-    return project(named, "segment_column", "segment", "n_rows", "n_bad", "mean_score", "auc", "ks")
-
-
-def calibrate_base_odds(
-    spark: SparkSession, data_dir: str, card_path: str | None = None
-) -> DataFrame:
-    """The intercept shift that matches the observed default rate, and the true odds at 600."""
-    card, rows = house_card(spark, data_dir, card_path, LABELLED_SPLITS)
-    predicted = materialize(project(rows, SPLIT, TARGET, log_odds=card.log_odds()))
-    shift = intercept_shift(predicted.where(IS_TRAIN), "log_odds", TARGET)
-    d = f"double({literal(shift)})"
-    return aggregate(
-        predicted,
-        [],
-        default_rate=f"avg({TARGET}) FILTER (WHERE {IS_TRAIN})",
-        mean_p_before=f"avg({sigmoid('log_odds')}) FILTER (WHERE {IS_TRAIN})",
-        intercept_shift=d,
-        points_shift=f"{literal(-card.scale.factor)} * {d}",
-        odds_at_600=f"{literal(card.scale.base_odds)} * exp(-{d})",
-        val_default_rate=f"avg({TARGET}) FILTER (WHERE {IS_VALIDATION})",
-        val_mean_p_after=(
-            f"avg({shifted_probability('log_odds', shift)}) FILTER (WHERE {IS_VALIDATION})"
-        ),
-    )
-
-
-def rescore_after_payments(
-    spark: SparkSession,
-    data_dir: str,
-    table_path: str | None = None,
-    load_date: str = LOAD_DATES[0],
-) -> DataFrame:
-    """Update stored scores with the payments loaded since a date; list who moved to another bin.
-
-    The first run stores everyone's score as of that date. Only those who moved are then written.
-    """
-    card, rows = house_card(spark, data_dir)
-    key = [SPLIT, APPLICANT]
-    payment_bin = card.encoder.binning.labels(rows, [_PAYMENT_FEATURE])[_PAYMENT_FEATURE]
-    table = MergeTable(spark, table_path or scratch_path(spark, "scores"), latest_scores)
-    if not table.batches():
-        earlier_payments = read_payments(spark, data_dir).where(loaded_before(load_date))
-        earlier_history = rollups.rollups({PAYMENTS: earlier_payments}, [_PAYMENT_FEATURE])
-        earlier = card.encode(rollups.attach(rows.drop(_PAYMENT_FEATURE), earlier_history))
-        no_change = {"since": "''", "old_bin": "string(NULL)", "old_score": "double(NULL)"}
-        table.replace(
-            "start", project(earlier, *key, bin=payment_bin, score=card.score(), **no_change)
-        )
-    stored = project(table.read(), *key, old_bin="bin", old_score="score")
-    current = project(rows, *key, bin=payment_bin, score=card.score(), since=literal(load_date))
-    table.merge(f"from-{load_date}", current.join(stored, key).where("bin != old_bin"))
-    moved = table.read().where(f"since = {literal(load_date)}")
-    return project(moved, *key, "old_bin", new_bin="bin", old_score="old_score", new_score="score")
-
-
-def latest_scores(versions: DataFrame) -> DataFrame:
-    """Each application's stored score from the latest load."""
-    latest = "max_by(struct(bin, score, since, old_bin, old_score), since)"
-    winners = aggregate(versions, [SPLIT, APPLICANT], latest=latest)
-    return winners.selectExpr(SPLIT, APPLICANT, "latest.*")
-
-
-def retrain_point_shift(
-    spark: SparkSession, data_dir: str, cutoff_date: str = "2024-01-01"
-) -> DataFrame:
-    """How far each bin's points move from a card trained before a date to one trained on all."""
-    train = modelling_rows(spark, data_dir, [*HOUSE_FEATURES, "applied_at"], [TRAIN])
-    binning = Binning.fit(train, HOUSE_CANDIDATES)
-
-    def points(rows: DataFrame, age: str) -> DataFrame:
-        encoder = WoeEncoder.fit_bins(rows, TARGET, binning)
-        inputs = {name: encoder.scaled(name) for name in HOUSE_FEATURES}
-        encoded = project(encoder.encode(rows, HOUSE_FEATURES), TARGET, *map(woe_column, inputs))
-        card = Scorecard.of(encoder, *fit_logistic(materialize(encoded), inputs, TARGET))
-        columns = {f"n_{age}": "n_rows", f"{age}_points": "points"}
-        return project(card.bins(), "feature", "bin", **columns)
-
-    early = train.where(f"applied_at < {timestamp(cutoff_date)}")
-    old, new = concurrently(spark, lambda: points(early, "old"), lambda: points(train, "new"))
-    both = new.join(old, ["feature", "bin"], "left").fillna(0, ["n_old", "old_points"])
-    columns = ["feature", "bin", "n_old", "n_new", "old_points", "new_points"]
-    return project(both, *columns, points_shift="new_points - old_points")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple
@@ -58,10 +59,11 @@ def prepare_design(
     data_dir: str,
     candidates: Candidates = ALL_CANDIDATES,
     min_iv: float = FULL_MIN_IV,
+    splits: Collection[str] = LABELLED_SPLITS,
     history_path: str | None = None,
 ) -> WoeDesign:
     """The labelled applications, encoded by what the train split alone tells."""
-    rows = modelling_rows(spark, data_dir, candidates.names, history_path=history_path)
+    rows = modelling_rows(spark, data_dir, candidates.names, splits, history_path)
     return WoeDesign.prepare(rows, IS_TRAIN, TARGET, candidates, min_iv)
 
 
@@ -112,12 +114,24 @@ class ModelPair:
         """Both models' probabilities, as ``main`` and ``other``."""
         return self.design.predict(rows, {"main": self.main, "other": self.other}, [SPLIT])
 
-    def headline(self, agreement: Agreement) -> tuple:
-        """The values that both Weight of Evidence jobs report first."""
+    def summary(self, agreement: Agreement) -> dict[str, object]:
+        """What the training jobs report about a pair. Fails if validation lacks a class."""
         require_both_classes({VALIDATION: agreement.main})
-        encoder, kept, main = self.design.encoder, self.design.kept, agreement.main
-        sizes = (encoder.evidence[kept[0]].n_rows, main.n_rows, len(encoder.evidence), len(kept))
-        return (*sizes, ",".join(kept), main.auc, main.gini, main.ks, agreement.other.auc)
+        evidence, kept = self.design.encoder.evidence, self.design.kept
+        return {
+            "n_train": evidence[kept[0]].n_rows,
+            "n_validation": agreement.main.n_rows,
+            "n_candidates": len(evidence),
+            "n_kept": len(kept),
+            "kept_features": ",".join(kept),
+            "val_auc": agreement.main.auc,
+            "val_gini": agreement.main.gini,
+            "val_ks": agreement.main.ks,
+            "check_auc": agreement.other.auc,
+            "max_coef_gap": max(self.gaps.values()),
+            "mean_coef_gap": fmean(self.gaps.values()),
+            "prediction_corr": agreement.prediction_corr,
+        }
 
 
 def measure_agreement(predictions: DataFrame) -> Agreement:
@@ -169,10 +183,9 @@ def application_woe_job(
         return baseline.measure(predictions.where(IS_VALIDATION)).first()
 
     agreement, drift = concurrently(spark, lambda: measure_agreement(predictions), stability)
-    headline = pair.headline(agreement)
     return small_frame(
         spark,
-        [(*headline, drift.psi, max(pair.gaps.values()), agreement.prediction_corr)],
+        [pair.summary(agreement) | {"score_psi": drift.psi}],
         f"{_HEADLINE_SCHEMA}, score_psi double, max_coef_gap double, prediction_corr double",
     )
 
@@ -200,11 +213,10 @@ def review_full_model(pair: ModelPair, output: JobOutput) -> DataFrame:
     output.report("top_features", design.encoder.ranking().where("iv_rank <= 20"))
     output.report("correlated_pairs", collinearity_report(design.encoder, pairs))
     output.report("coefficient_gaps", pair.gap_report())
-    gaps = pair.gaps.values()
     max_abs_r = max((abs(r) for r in pairs.values() if r is not None), default=None)
     return small_frame(
         spark,
-        [(*pair.headline(agreement), max(gaps), fmean(gaps), agreement.prediction_corr, max_abs_r)],
+        [pair.summary(agreement) | {"max_abs_r": max_abs_r}],
         f"{_HEADLINE_SCHEMA}, max_coef_gap double, mean_coef_gap double, prediction_corr double, "
         "max_abs_r double",
     )
@@ -212,7 +224,7 @@ def review_full_model(pair: ModelPair, output: JobOutput) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full model's coefficients, on standardised and on plain Weight of Evidence."""
-    design = prepare_design(spark, data_dir)
+    design = prepare_design(spark, data_dir, splits=[TRAIN])
     (model,) = design.fit(MAIN_MODEL)
     costs = [(iteration, cost, model.converged) for iteration, cost in enumerate(model.costs)]
     JobOutput(spark, output_dir).report(
@@ -232,7 +244,7 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def coefficient_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features on which the main and the more strongly penalised model differ most."""
-    return ModelPair.fit(prepare_design(spark, data_dir)).gap_report()
+    return ModelPair.fit(prepare_design(spark, data_dir, splits=[TRAIN])).gap_report()
 
 
 def class_weight_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +262,7 @@ def class_weight_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_coef_gap": fmean(gaps),
         "intercept_gap": pair.main.intercept - pair.other.intercept,
     }
-    return small_frame(spark, [comparison.values()], ", ".join(f"{x} double" for x in comparison))
+    return small_frame(spark, [comparison], ", ".join(f"{x} double" for x in comparison))
 
 
 def gradient_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from oddsmith.functions.sql import extend, literal, project
 from oddsmith.operators import rollups
@@ -61,7 +61,8 @@ def read_applications(
     spark: SparkSession, data_dir: str, table: str, features: Collection[str]
 ) -> DataFrame:
     """Id, target if labelled, and those of ``features`` that come from the application itself."""
-    return features_of(read_table(spark, data_dir, table, columns_for(table, features)), features)
+    applications = read_table(spark, data_dir, table, columns_for(table, features))
+    return form_features(applications, [name for name in FORM_FEATURES if name in features])
 
 
 def columns_for(table: str, features: Collection[str]) -> list[str]:
@@ -70,11 +71,6 @@ def columns_for(table: str, features: Collection[str]) -> list[str]:
     return [name for name in TABLES[table] if name in wanted]
 
 
-def features_of(applications: DataFrame, features: Collection[str]) -> DataFrame:
-    """Raw applications with the form fields replaced by those of ``features`` made from them."""
-    return form_features(applications, [name for name in FORM_FEATURES if name in features])
-
-
 def split_applications(
     spark: SparkSession, data_dir: str, features: Collection[str], splits: Collection[str]
 ) -> DataFrame:
@@ -133,6 +129,22 @@ def stored_or_rolled_up_history(
     return roll_up_history(spark, data_dir, wanted)
 
 
+def table_rows(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    features: Sequence[str],
+    history_path: str | None = None,
+) -> DataFrame:
+    """Id, target if labelled, and the features, for every application of one table."""
+    applications, history = concurrently(
+        spark,
+        lambda: read_applications(spark, data_dir, table, features),
+        lambda: stored_or_rolled_up_history(spark, data_dir, features, history_path),
+    )
+    return rollups.attach(applications, history)
+
+
 def feature_rows(
     spark: SparkSession,
     data_dir: str,
@@ -160,7 +172,7 @@ def modelling_rows(
     return materialize(feature_rows(spark, data_dir, features, splits, history_path))
 
 
-def require_both_classes(samples: Mapping[str, object | None]) -> None:
+def require_both_classes(samples: Mapping[str, Row | None]) -> None:
     """Fail unless every named sample has ``n_bad`` strictly between 0 and its ``n_rows``."""
     for name, sample in samples.items():
         if sample is None or not 0 < sample.n_bad < sample.n_rows:

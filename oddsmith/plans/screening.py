@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.numeric import month_of, pearson, present
 from oddsmith.functions.sql import aggregate, extend, name_at, project, stack
-from oddsmith.operators import metrics, ordering, rollups
+from oddsmith.operators import metrics, ordering
 from oddsmith.operators.drift import DriftBaseline, category_drift
 from oddsmith.plans import portfolio
 from oddsmith.runtime import materialize
@@ -75,11 +75,8 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric candidate's own exact AUC and KS. An AUC below 0.5 means higher is safer."""
     features = portfolio.NUMERIC_CANDIDATES.names
-    rows = rollups.attach(
-        portfolio.read_applications(spark, data_dir, LABELLED, features),
-        portfolio.stored_or_rolled_up_history(spark, data_dir, features),
-    )
-    values = stack(materialize(rows), (f"double({x})" for x in features), "place", "x", [TARGET])
+    rows = materialize(portfolio.table_rows(spark, data_dir, LABELLED, features))
+    values = stack(rows, (f"double({name})" for name in features), "place", "x", [TARGET])
     measured = _every_place(metrics.discrimination(values, "x", TARGET, ["place"]), len(features))
     named = extend(measured, feature=name_at(features, "place"))
     return project(named, "feature", "n_rows", "n_bad", "auc", "ks")

@@ -56,11 +56,17 @@ class _Study:
         baseline_auc, (top_features, model, scores) = concurrently(
             self._spark, self._baseline_auc, self._full_model_stages
         )
-        quality = (model.n_kept, model.val_auc, model.val_auc - baseline_auc, model.prediction_corr)
-        means = (scores.mean_score_repaid, scores.mean_score_defaulted)
+        summary = scores.asDict() | {
+            "baseline_auc": baseline_auc,
+            "top_features": top_features,
+            "n_kept": model.n_kept,
+            "full_auc": model.val_auc,
+            "auc_gain": model.val_auc - baseline_auc,
+            "prediction_corr": model.prediction_corr,
+        }
         return small_frame(
             self._spark,
-            [(baseline_auc, top_features, *quality, scores.min_score, scores.max_score, *means)],
+            [summary],
             "baseline_auc double, top_features string, n_kept int, full_auc double, "
             "auc_gain double, prediction_corr double, min_score double, max_score double, "
             "mean_score_repaid double, mean_score_defaulted double",

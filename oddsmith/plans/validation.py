@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsmith.functions.sql import extend, project, timestamp
+from oddsmith.functions.sql import aggregate, extend, project, timestamp
 from oddsmith.operators import rollups
 from oddsmith.operators.boosting import BoostedTrees
 from oddsmith.operators.drift import DriftBaseline
@@ -44,18 +44,10 @@ def out_of_time_validation(
     spark: SparkSession, data_dir: str, cutoff_date: str = "2024-07-01"
 ) -> DataFrame:
     """Build the full model on applications before a date, and measure it on the later ones."""
-    features = ALL_CANDIDATES.names
-    applications, history = concurrently(
-        spark,
-        lambda: portfolio.read_applications(spark, data_dir, LABELLED, [*features, "applied_at"]),
-        lambda: portfolio.stored_or_rolled_up_history(spark, data_dir, features),
-    )
-    is_early = f"applied_at < {timestamp(cutoff_date)}"
-    dated = extend(
-        applications.where("applied_at IS NOT NULL"),
-        sample_name=f"IF({is_early}, 'development', 'out_of_time')",
-    )
-    rows = materialize(rollups.attach(dated, history))
+    columns = [*ALL_CANDIDATES.names, "applied_at"]
+    dated = portfolio.table_rows(spark, data_dir, LABELLED, columns).where("applied_at IS NOT NULL")
+    sample_name = f"IF(applied_at < {timestamp(cutoff_date)}, 'development', 'out_of_time')"
+    rows = materialize(extend(dated, sample_name=sample_name))
     is_development = "sample_name = 'development'"
     design = WoeDesign.prepare(rows, is_development, TARGET, ALL_CANDIDATES, FULL_MIN_IV)
     predictions = design.predict(design.rows, {"p": design.fit(MAIN_MODEL)[0]}, ["sample_name"])
@@ -86,8 +78,13 @@ def cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> Da
 
     def hold_out(fold: int) -> tuple:
         design = WoeDesign.prepare(rows, f"fold != {fold}", TARGET, candidates, APPLICATION_MIN_IV)
-        predictions = design.predict(design.held_out_rows, {"p": design.fit(MAIN_MODEL)[0]})
-        held_out = discrimination(predictions, "p", TARGET).first()
+        if design.kept and design.has_both_classes:
+            predictions = design.predict(design.held_out_rows, {"p": design.fit(MAIN_MODEL)[0]})
+            measured = discrimination(predictions, "p", TARGET)
+        else:
+            sizes = {"n_rows": "count(*)", "n_bad": f"count_if({TARGET} = 1)"}
+            measured = aggregate(design.held_out_rows, [], **sizes, auc="NULL", ks="NULL")
+        held_out = measured.first()
         return fold, held_out.n_rows, held_out.n_bad, len(design.kept), held_out.auc, held_out.ks
 
     return small_frame(
@@ -134,7 +131,7 @@ def _measure_subsets(
     """Per subset of features and split, the discrimination of its model. All share their passes."""
     names = {tuple(subset): f"model_{place}" for place, subset in enumerate(subsets) if subset}
     measured = {}
-    if names:
+    if names and design.has_both_classes:
         models = design.fit(*(replace(MAIN_MODEL, inputs=subset) for subset in names))
         predictions = design.predict(rows, dict(zip(names.values(), models)), [SPLIT])
         measured = compare_predictions(predictions, list(names.values()), TARGET, [SPLIT])

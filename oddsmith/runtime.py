@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -31,6 +31,11 @@ def build_session(app_name: str = "oddsmith") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -41,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and context.master.split("[")[0] != "local":
+            if not configured and not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oddsmith-"))
         return configured or context.getCheckpointDir()
@@ -58,10 +63,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_frame(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A model-sized table, handed over through Arrow so that reading it needs no Python worker."""
+def small_frame(
+    spark: SparkSession, records: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """A model-sized table from records given by position or by column name.
+
+    It is handed over through Arrow, so that reading it needs no Python worker.
+    """
     struct = StructType.fromDDL(schema)
-    by_name = [dict(zip(struct.names, record, strict=True)) for record in records]
+    by_name = [
+        {name: record[name] for name in struct.names}
+        if isinstance(record, Mapping)
+        else dict(zip(struct.names, record, strict=True))
+        for record in records
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(by_name, to_arrow_schema(struct)), struct)
 
 

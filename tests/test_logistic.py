@@ -88,8 +88,10 @@ def test_unusable_rows_are_refused(rows, condition, x, message):
         fit_logistic(rows.where(condition), {"x": x}, "y")
 
 
-def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(matrix, "MAX_FAN_IN", 3)
+@pytest.mark.parametrize("is_local", [True, False])
+def test_partial_sums_add_up_in_one_or_two_stages(spark, monkeypatch, is_local):
+    monkeypatch.setattr(matrix, "MAX_PARTIAL_SUMS", 3)
+    monkeypatch.setattr(matrix, "is_local", lambda _: is_local)
     tall = matrix.RowMatrix(spark.range(1000, numPartitions=20), ["1", "id"])
     assert list(tall.sum(kernels.column_sums)) == [1000, 499_500]
 

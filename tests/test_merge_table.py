@@ -6,7 +6,7 @@ from itertools import compress
 import pytest
 
 from oddsmith.functions.sql import aggregate
-from oddsmith.plans import history, history_sql, house_card
+from oddsmith.plans import history, history_sql, house_card, upkeep
 from oddsmith.sources.merge_table import MergeTable
 from tests.odd_tables import copy_tables
 from tests.support import assert_same_rows, run_sql
@@ -94,9 +94,9 @@ def test_a_later_refresh_takes_up_only_new_loads(spark, tiny_dir, tmp_path):
 
 
 def test_rescoring_twice_changes_nothing(spark, tiny_dir, tmp_path):
-    moved = house_card.rescore_after_payments(spark, tiny_dir, str(tmp_path)).toArrow()
+    moved = upkeep.rescore_after_payments(spark, tiny_dir, str(tmp_path)).toArrow()
     assert moved.num_rows > 0
-    assert_same_rows(house_card.rescore_after_payments(spark, tiny_dir, str(tmp_path)), moved)
+    assert_same_rows(upkeep.rescore_after_payments(spark, tiny_dir, str(tmp_path)), moved)
     columns = ["split_name", "sk_id_curr", "score"]
-    stored = MergeTable(spark, tmp_path, house_card.latest_scores).read()
+    stored = MergeTable(spark, tmp_path, upkeep.latest_scores).read()
     assert_same_rows(stored[columns], house_card.score_applicants(spark, tiny_dir)[columns])

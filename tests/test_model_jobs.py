@@ -9,7 +9,16 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from oddsmith.plans import cards, evidence, house_card, models, study, validation
+from oddsmith.plans import (
+    cards,
+    evidence,
+    house_card,
+    models,
+    monitoring,
+    study,
+    upkeep,
+    validation,
+)
 from oddsmith.plans.applications_sql import IMPUTED_AND_SCALED, MODELLING, ONE_HOT_SLOTS
 from oddsmith.plans.portfolio import ALL_CANDIDATES, APPLICATION_CANDIDATES, FORM_QUANTITIES
 from oddsmith.sources.schemas import EXTERNAL_SCORES
@@ -174,7 +183,7 @@ def test_scorecard(spark, odd_dir, table, expected, held_out, tmp_path):
     assert_explained_scores(scores, table, expected, held_out)
     assert pd.read_parquet(tmp_path / "card").factor.to_numpy() == approx(FACTOR)
     assert sorted(pd.read_parquet(tmp_path / "examples").target) == [0, 1]
-    monitored = house_card.score_summary(spark, odd_dir, card_path=str(tmp_path / "card"))
+    monitored = monitoring.score_summary(spark, odd_dir, card_path=str(tmp_path / "card"))
     reported = pd.read_parquet(tmp_path / "score_summary").iloc[0]
     assert reported.n_rows == held_out.sum()
     assert monitored.where("split_name = 'validation'").first()[1:-1] == approx(list(reported)[:-1])
@@ -195,6 +204,11 @@ def test_new_applicants_are_scored_from_the_stored_card(spark, odd_dir, table, e
     unseen = sum(~np.isin(expected.bins[name], list(expected.evidence[name])) for name in kept)
     assert list(scores.toPandas().sort_values("sk_id_curr").n_unseen) == list(unseen[is_new])
 
+    one, card_path = scores.first(), str(tmp_path / "card")
+    alone = cards.explain_applicant(spark, odd_dir, card_path, one.sk_id_curr).collect()
+    assert len(alone) == len(kept)
+    assert (alone[0].score, alone[0].feature) == (approx(one.score), one.reason_1)
+
     forms = pd.read_parquet(f"{odd_dir}/application_test.parquet")
     forms.drop(columns="ext_source_2").to_csv(tmp_path / "application_test.csv", index=False)
     with pytest.raises(ValueError, match="ext_source_2"):
@@ -294,7 +308,7 @@ def test_boosted_trees_keep_up_with_the_card(spark, odd_dir, table, expected, he
 
 
 def test_calibration_matches_the_default_rate(spark, odd_dir, expected, held_out):
-    row = house_card.calibrate_base_odds(spark, odd_dir).first()
+    row = upkeep.calibrate_base_odds(spark, odd_dir).first()
     coefficients = pd.Series(house_card.HOUSE_MODEL.coefficients)
     log_odds = (expected.scaled[coefficients.index] @ coefficients).to_numpy() - 2.4
     after, train = sigmoid(log_odds + row.intercept_shift), expected.fitting
@@ -307,7 +321,7 @@ def test_calibration_matches_the_default_rate(spark, odd_dir, expected, held_out
 
 
 def test_point_shift_after_retraining(spark, odd_dir, table):
-    shifts = house_card.retrain_point_shift(spark, odd_dir).collect()
+    shifts = upkeep.retrain_point_shift(spark, odd_dir).collect()
     train, features = (table.split_name == "train").to_numpy(), list(house_card.HOUSE_FEATURES)
     for age, rows in {"old": train & (table.applied_at < "2024-01-01"), "new": train}.items():
         fitted = WoeStudy(table, rows, house_card.HOUSE_CANDIDATES, cut_on=train)

@@ -13,8 +13,12 @@ from oddsmith.plans import (
     house_card_sql,
     intake,
     intake_sql,
+    monitoring,
+    monitoring_sql,
     screening,
     screening_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.support import assert_same_rows, assert_scalable_plan, run_sql
 
@@ -62,15 +66,15 @@ STATEMENTS = {
     house_card.score_applicants: house_card_sql.APPLICANT_SCORES,
     house_card.reason_codes: house_card_sql.REASON_CODES,
     house_card.example_per_outcome: house_card_sql.EXAMPLE_PER_OUTCOME,
-    house_card.score_summary: house_card_sql.SCORE_SUMMARY,
-    house_card.weighted_log_loss: house_card_sql.WEIGHTED_LOG_LOSS,
-    house_card.score_bands: house_card_sql.SCORE_BANDS,
-    house_card.cutoff_strategy: house_card_sql.CUTOFF_STRATEGY,
-    house_card.decline_reason_counts: house_card_sql.DECLINE_REASON_COUNTS,
-    house_card.score_shift_by_feature: house_card_sql.SCORE_SHIFT_BY_FEATURE,
-    house_card.monthly_score_psi: house_card_sql.MONTHLY_SCORE_PSI,
-    house_card.segment_discrimination: house_card_sql.SEGMENT_DISCRIMINATION,
-    house_card.rescore_after_payments: house_card_sql.MOVED_AFTER_PAYMENTS,
+    monitoring.score_summary: monitoring_sql.SCORE_SUMMARY,
+    monitoring.weighted_log_loss: monitoring_sql.WEIGHTED_LOG_LOSS,
+    monitoring.score_bands: monitoring_sql.SCORE_BANDS,
+    monitoring.cutoff_strategy: monitoring_sql.CUTOFF_STRATEGY,
+    monitoring.decline_reason_counts: monitoring_sql.DECLINE_REASON_COUNTS,
+    monitoring.score_shift_by_feature: monitoring_sql.SCORE_SHIFT_BY_FEATURE,
+    monitoring.monthly_score_psi: monitoring_sql.MONTHLY_SCORE_PSI,
+    monitoring.segment_discrimination: monitoring_sql.SEGMENT_DISCRIMINATION,
+    upkeep.rescore_after_payments: upkeep_sql.MOVED_AFTER_PAYMENTS,
 }
 
 
