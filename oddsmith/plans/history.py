@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -29,6 +30,8 @@ from oddsmith.sources.schemas import (
 from oddsmith.sources.storage import write_table
 from oddsmith.sources.tables import read_table, read_tables
 
+logger = logging.getLogger(__name__)
+
 PAYMENTS = "installments_payments"
 
 # The days on which a new batch of loaded payments begins.
@@ -83,17 +86,19 @@ def _rollup(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def history_features_job(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
-    """Store the 28 history features of everyone with any history, and report their gaps.
+    """Store the 28 history features of everyone with any history; report their shape and gaps.
 
     Stored as ``history_features.parquet`` in the data folder, the table is used by the model jobs.
     """
-    features = rollups.side_by_side(roll_up_history(spark, data_dir))
-    stored = write_table(features, output_path or scratch_path(spark, "history-features"))
-    JobOutput(spark).report(
-        f"missing values in the {len(stored.columns)} columns", profile.missing_share(stored)
-    )
+    path = output_path or scratch_path(spark, "history-features")
+    stored = write_table(rollups.side_by_side(roll_up_history(spark, data_dir)), path)
+    columns = JobOutput(spark, report_dir).report("missing_share", profile.missing_share(stored))
+    logger.info("stored %d rows and %d columns at %s", columns[0].n_rows, len(columns), path)
     return stored
 
 

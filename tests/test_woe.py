@@ -83,6 +83,12 @@ def test_a_heavy_category_is_scattered_in_a_shuffle_join(spark, monkeypatch):
     assert result.task[result.x == "dealer"].value_counts().max() < 250
 
 
+def test_frequent_categories_are_picked_before_the_shuffle(spark):
+    table = spark.range(1000).selectExpr("id > 5 AS feature", "string(id) AS x", "id AS n_rows")
+    plan = physical_plan(lookup.most_frequent(table, "x", lookup.INLINE_ENTRIES))
+    assert "WindowGroupLimit" in plan.split("Exchange")[-1]
+
+
 def test_modes_and_slots_follow_code_point_order(spark):
     fitted = small_frame(spark, zip(["🙂", "～", "🙂", "～", "", "Z", None]), "x string")
     probes = small_frame(spark, zip([None, "", "🙂", "z"]), "x string")
