@@ -14,6 +14,7 @@ from oddsmith.functions import numeric
 from oddsmith.functions.numeric import flag, guarded_ratio
 from oddsmith.functions.sql import aggregate, doubles, extend, ident, literal, over, project
 from oddsmith.operators.ordering import BUCKET, bucket_numbers, running_totals
+from oddsmith.runtime import stage_width
 
 _CLASSES = ("n_bad", "n_good")
 _BAD_SHARE = guarded_ratio("n_bad_before + n_bad", "n_bad_total")
@@ -72,7 +73,7 @@ def approx_discrimination(
     points = doubles((i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS))
     used = extend(_labelled(rows, score, label, by), score=f"{numeric.present('score')} + 0D")
     sketches = aggregate(
-        used.where("score IS NOT NULL"),
+        used.where("score IS NOT NULL").coalesce(stage_width(rows.sparkSession)),
         [*by, "is_bad"],
         size="count(*)",
         points=f"percentile_approx(score, {points}, {_SKETCH_ACCURACY})",

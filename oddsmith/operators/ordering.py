@@ -3,8 +3,6 @@
 A window over a whole group runs in one task. Here rows first get a ``bucket`` that never falls
 along the order. Windows run inside buckets, and a small table of bucket totals supplies what lies
 before each. Bucket boundaries only decide how evenly the work is spread, never a result.
-
-Grouping columns must not be null.
 """
 
 from __future__ import annotations
@@ -19,33 +17,32 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.numeric import present
 from oddsmith.functions.sql import aggregate, extend, ident, name_at, over, project, stack
-from oddsmith.runtime import materialize
+from oddsmith.runtime import materialize, stage_width
 
 BUCKET = "_bucket"
 
-_BUCKETS_PER_PARTITION = 4
-_MAX_BUCKETS = 40_000
-_BOUNDARY_SAMPLE = 0.02
+_BUCKETS_PER_TASK = 4
+_MAX_BUCKETS = 20_000
+_SAMPLES_PER_BUCKET = 30
 
 
 def bucket_numbers(rows: DataFrame, value: str) -> DataFrame:
     """The rows where ``value`` is present, in buckets of about equal size.
 
-    Boundaries are estimated from a sample; every row is then placed. Each boundary is a bucket of
-    its own, so a heavily tied value shares its bucket with no other.
+    Boundaries are estimated from a sample of fixed size; every row is then placed. Each boundary
+    is a bucket of its own, so a heavily tied value shares its bucket with no other.
     """
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     used = extend(rows, **{value: f"{present(ident(value))} + 0D"})
     used = used.where(f"{ident(value)} IS NOT NULL")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    boundaries = used.sample(_BOUNDARY_SAMPLE, seed=0).approxQuantile(
-        value, probabilities, 0.25 / n_buckets
-    )
+    n_buckets = min(_BUCKETS_PER_TASK * stage_width(rows.sparkSession), _MAX_BUCKETS)
+    sample_size = _SAMPLES_PER_BUCKET * n_buckets
+    drawn = project(used, value).sample(sample_size / max(used.count(), sample_size), seed=0)
+    boundaries = sorted(drawn.toArrow()[value].to_pylist())[::_SAMPLES_PER_BUCKET]
     splits = {-math.inf, sys.float_info.max, math.inf, *boundaries}
     splits.update(math.nextafter(boundary, math.inf) for boundary in boundaries)
-    return Bucketizer(splits=sorted(splits), inputCol=value, outputCol=BUCKET).transform(used)
+    bucketed = Bucketizer(splits=sorted(splits), inputCol=value, outputCol=BUCKET).transform(used)
+    return extend(bucketed, **{BUCKET: f"int({BUCKET})"})
 
 
 def bucket_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -57,14 +54,16 @@ def running_totals(
     bucketed: DataFrame, by: Sequence[str], order: str, counts: Sequence[str]
 ) -> DataFrame:
     """Add ``<count>_before`` (earlier rows of the group) and ``<count>_total`` for each count."""
-    place = [*by, BUCKET]
-    sums = aggregate(bucketed, place, **{name: f"sum({name})" for name in counts})
-    placed = bucketed.join(_offsets(sums, by, counts).drop(*counts), place, "left")
+    sums = aggregate(bucketed, [*by, BUCKET], **{name: f"sum({name})" for name in counts})
+    # As a struct the key also matches where a grouping column is null.
+    key = f"struct({', '.join(map(ident, [*by, BUCKET]))})"
+    offsets = extend(_offsets(sums, by, counts), _key=key).drop(*by, BUCKET, *counts)
+    placed = extend(bucketed, _key=key).join(offsets, "_key", "left")
     before = {
-        f"{name}_before": f"{name}_before + sum({name}) {over(place, order)} - {name}"
+        f"{name}_before": f"{name}_before + sum({name}) {over([BUCKET, '_key'], order)} - {name}"
         for name in counts
     }
-    return extend(placed, **before).drop(BUCKET)
+    return extend(placed, **before).drop(BUCKET, "_key")
 
 
 def number_rows(bucketed: DataFrame, by: Sequence[str], order: str) -> DataFrame:

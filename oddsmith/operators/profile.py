@@ -20,7 +20,7 @@ from oddsmith.functions.sql import (
     stack,
 )
 from oddsmith.operators.quantiles import quantiles
-from oddsmith.runtime import concurrently, small_frame
+from oddsmith.runtime import concurrently, small_frame, stage_width
 
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -121,8 +121,11 @@ def column_census(rows: DataFrame) -> DataFrame:
 
 
 def sketch(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Per numeric column, from one pass without a shuffle of rows: exact counts and extremes,
-    estimated quartiles and 99th percentile, and the estimated distinct keys that have a value."""
+    """Profile numeric columns in one pass that shuffles only sketches.
+
+    Counts and extremes are exact. The quartiles, the 99th percentile and the number of distinct
+    keys that have a value are estimates.
+    """
     probabilities = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
     measures = {}
     for name in columns:
@@ -137,7 +140,8 @@ def sketch(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
             **{field: f"{estimates}[{i}]" for i, field in enumerate(probabilities)},
             "n_keys": f"hll_sketch_estimate({keys})",
         }
-    return per_column(rows, measures)
+    # Each task sends one sketch to the final merge, so their number follows the cluster's size.
+    return per_column(rows.coalesce(stage_width(rows.sparkSession)), measures)
 
 
 def class_weights(rows: DataFrame, label: str) -> DataFrame:

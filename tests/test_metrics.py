@@ -92,7 +92,14 @@ def test_distinct_scores_are_spread_over_buckets(spark):
 def test_scores_are_only_sorted_inside_buckets(spark):
     curves = metrics.class_curves(scored(spark, TIED_SCORES, TIED_LABELS), "x", "y")
     windows = [line for line in physical_plan(curves).splitlines() if "Window [" in line]
-    assert all(f"windowspecdefinition({ordering.BUCKET}" in x for x in windows if "score#" in x)
+    (by_score,) = (window for window in windows if "score#" in window)
+    assert f"windowspecdefinition({ordering.BUCKET}" in by_score
+
+
+def test_null_is_a_group_like_any_other(spark):
+    rows = scored(spark, TIED_SCORES, TIED_LABELS).selectExpr("*", "explode(array('a', NULL)) AS g")
+    measured = metrics.discrimination(rows, "x", "y", by=["g"]).collect()
+    assert {row.g: row.auc for row in measured} == approx({"a": 8 / 9, None: 8 / 9})
 
 
 def test_an_even_guess_costs_log_two(spark):
