@@ -106,7 +106,7 @@ class NewtonSearch:
         )
 
     def shift(self, move: np.ndarray) -> None:
-        """Move the search along a direction in which no prediction changes."""
+        """Follow a move that was made together with coefficients outside this search."""
         self.point, self._accepted = self.point + move, self._accepted + move
 
     def log_outcome(self) -> None:

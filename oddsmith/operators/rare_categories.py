@@ -65,7 +65,7 @@ class RecurringCategories:
     """For any other tail: a table of coefficients, updated by a grouping after each dense step.
 
     This is backfitting with centring (Ghosh, Hastie and Owen, 2022). It reaches the same minimum
-    as fitting all coefficients at once, in about three times as many passes.
+    as fitting all coefficients at once, in a few more passes.
     """
 
     def __init__(
@@ -111,6 +111,7 @@ class RecurringCategories:
             ["feature", "category"],
             n_rows="count(*)",
             step=step,
+            credibility=f"1 - {l2} / ({curvature})",
             value=f"{before} - {_damped(step)}",
         )
         self._centre(materialize(stepped), search)
@@ -120,29 +121,31 @@ class RecurringCategories:
         return self._coefficients
 
     def _centre(self, table: DataFrame, search: NewtonSearch) -> None:
-        """Adopt ``table`` with each feature's mean coefficient moved into the intercept.
+        """Adopt ``table`` after moving each feature's excess of coefficients into the intercept.
 
-        Every fitted row has one category per feature, so this changes no fitted prediction. It
-        lowers the penalty along the one direction in which alternating steps would crawl.
+        At the minimum a feature's coefficients sum to zero. Each gives up a part of the excess that
+        follows its credibility, which is 1 for a frequent category. That amounts to a joint Newton
+        step along the one direction in which alternating steps would crawl.
         """
         tails = aggregate(
             table,
             ["feature"],
-            n="count(*)",
-            mean="avg(value)",
-            variance="var_pop(value)",
+            total="sum(value)",
+            credibility="sum(credibility)",
+            squares="array(sum(value * value), sum(value * credibility), sum(pow(credibility, 2)))",
             largest_step="max(abs(step))",
         ).collect()
         move, centres, self.penalty = np.zeros(len(search.point)), [], 0.0
         for tail in tails:
             span = self._dense_spans[tail.feature]
             frequent = search.point[span]
-            centre = (frequent.sum() + tail.n * tail.mean) / (len(frequent) + tail.n)
+            excess = (frequent.sum() + tail.total) / (len(frequent) + tail.credibility)
+            centre = np.sign(excess) * np.log1p(abs(excess))
             move[span] = -centre
             move[0] += centre
             centres.append((f"feature = {literal(tail.feature)}", literal(centre)))
-            self.penalty += self._l2 / 2 * tail.n * (tail.variance + (tail.mean - centre) ** 2)
+            self.penalty += self._l2 / 2 * np.dot(tail.squares, [1, -2 * centre, centre**2])
         search.shift(move)
-        centred = extend(table, value=f"value - {case(centres)}")
+        centred = extend(table, value=f"value - credibility * {case(centres)}")
         self._coefficients = Lookup(centred, "category", "value")
         self.converged = all(tail.largest_step <= _STEP_TOLERANCE for tail in tails)
