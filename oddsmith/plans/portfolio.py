@@ -56,6 +56,9 @@ IS_VALIDATION = f"{SPLIT} = '{VALIDATION}'"
 
 STORED_HISTORY = "history_features.parquet"
 
+# As a history path, this asks for fresh rollups even if a stored table is there.
+RAW_HISTORY = "raw"
+
 
 def read_applications(
     spark: SparkSession, data_dir: str, table: str, features: Collection[str]
@@ -104,7 +107,7 @@ def find_stored_history(
 ) -> str | None:
     """``history_path``, by default ``history_features.parquet`` in the data folder, if complete."""
     path = str(history_path or child(data_dir, STORED_HISTORY))
-    return path if is_complete(spark, path) else None
+    return path if path != RAW_HISTORY and is_complete(spark, path) else None
 
 
 def ensure_stored_history(

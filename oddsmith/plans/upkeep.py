@@ -15,7 +15,13 @@ from oddsmith.operators.split import SPLIT, TRAIN
 from oddsmith.operators.woe import WoeEncoder, woe_column
 from oddsmith.plans.history import LOAD_DATES, PAYMENTS, loaded_before, read_payments
 from oddsmith.plans.house_card import HOUSE_CANDIDATES, HOUSE_FEATURES, house_card
-from oddsmith.plans.portfolio import IS_TRAIN, IS_VALIDATION, LABELLED_SPLITS, modelling_rows
+from oddsmith.plans.portfolio import (
+    IS_TRAIN,
+    IS_VALIDATION,
+    LABELLED_SPLITS,
+    RAW_HISTORY,
+    modelling_rows,
+)
 from oddsmith.runtime import concurrently, materialize, scratch_path
 from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import APPLICANT, TARGET
@@ -56,7 +62,7 @@ def rescore_after_payments(
 
     The first run stores everyone's score as of that date. Only those who moved are then written.
     """
-    card, rows = house_card(spark, data_dir)
+    card, rows = house_card(spark, data_dir, history_path=RAW_HISTORY)
     key = [SPLIT, APPLICANT]
     payment_bin = card.encoder.binning.labels(rows, [_PAYMENT_FEATURE])[_PAYMENT_FEATURE]
     table = MergeTable(spark, table_path or scratch_path(spark, "scores"), latest_scores)
@@ -70,8 +76,9 @@ def rescore_after_payments(
         )
     stored = project(table.read(), *key, old_bin="bin", old_score="score")
     current = project(rows, *key, bin=payment_bin, score=card.score(), since=literal(load_date))
-    table.merge(f"from-{load_date}", current.join(stored, key).where("bin != old_bin"))
-    moved = table.read().where(f"since = {literal(load_date)}")
+    batch = f"from-{load_date}"
+    table.merge(batch, current.join(stored, key).where("bin != old_bin"))
+    moved = table.written_by(batch).where(f"since = {literal(load_date)}")
     return project(moved, *key, "old_bin", new_bin="bin", old_score="old_score", new_score="score")
 
 

@@ -57,10 +57,13 @@ class MergeTable:
         live = _live(self._parts())
         if not live:
             raise FileNotFoundError(f"no complete batch in {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(part.path for part in live))
+        rows = self._scan(live)
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows that one batch stored, without combining them with any other's."""
+        return self._scan([x for x in self._parts() if x.is_complete and x.batch == batch])
+
     def superseded(self) -> list[str]:
         """Folders whose data files may be cleared away. Their ``_SUCCESS`` markers must stay."""
         parts = self._parts()
@@ -89,6 +92,10 @@ class MergeTable:
         self._schema = write_table(rows, child(self.path, name), replace=False).schema
         return True
 
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(part.path for part in parts))
+
     def _parts(self) -> list[_Part]:
         parts = []
         for name in filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, self.path))):
