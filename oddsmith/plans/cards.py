@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from oddsmith.functions.sql import extend, project
 from oddsmith.operators import rollups
 from oddsmith.operators.scorecard import Scorecard, first_per_outcome, summarize_scores
+from oddsmith.operators.split import TRAIN
 from oddsmith.plans import portfolio
 from oddsmith.plans.models import MAIN_MODEL, prepare_design
 from oddsmith.plans.output import JobOutput
@@ -106,7 +107,7 @@ def score_new_applicants_job(
     output = JobOutput(spark, output_dir)
     features = rollups.HISTORY_FEATURES
     history_path = portfolio.ensure_stored_history(spark, data_dir, features, history_path)
-    design = prepare_design(spark, data_dir, history_path=history_path)
+    design = prepare_design(spark, data_dir, splits=[TRAIN], history_path=history_path)
     card_path = output.path("card")
     design.card(*design.fit(MAIN_MODEL)).save(card_path)
     return score_with_card(spark, data_dir, card_path, output.path("scores"), history_path)

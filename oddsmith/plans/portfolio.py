@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
@@ -19,6 +20,7 @@ from oddsmith.operators.application import (
 from oddsmith.operators.binning import Candidates
 from oddsmith.operators.split import SPLIT, TEST, TRAIN, VALIDATION, stratified_split
 from oddsmith.runtime import concurrently, materialize, scratch_path
+from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import (
     APPLICANT,
     FORM_NUMBERS,
@@ -32,6 +34,8 @@ from oddsmith.sources.schemas import (
 from oddsmith.sources.storage import child, is_complete, write_table
 from oddsmith.sources.tables import read_table, read_tables
 
+logger = logging.getLogger(__name__)
+
 # Every form feature that is not text. The employment flag is a number here, a category below.
 FORM_QUANTITIES = (*FORM_NUMBERS, *DERIVED_FEATURES)
 
@@ -102,22 +106,32 @@ def roll_up_history(
     return rollups.rollups(read_tables(spark, data_dir, needed), features)
 
 
-def find_stored_history(
+def read_stored_history(
     spark: SparkSession, data_dir: str, history_path: str | None = None
-) -> str | None:
-    """``history_path``, by default ``history_features.parquet`` in the data folder, if complete."""
+) -> DataFrame | None:
+    """The stored history features, whether written at once or kept up by refreshes, if complete.
+
+    They are looked for at ``history_path``, by default ``history_features.parquet`` in the data
+    folder.
+    """
+    if history_path == RAW_HISTORY:
+        return None
     path = str(history_path or child(data_dir, STORED_HISTORY))
-    return path if path != RAW_HISTORY and is_complete(spark, path) else None
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    refreshed = MergeTable(spark, path, rollups.combine_totals)
+    return refreshed.read() if refreshed.batches() else None
 
 
 def ensure_stored_history(
     spark: SparkSession, data_dir: str, features: Collection[str], history_path: str | None = None
 ) -> str | None:
-    """For jobs that read history twice: the stored table's path, after storing one if need be."""
-    path = find_stored_history(spark, data_dir, history_path)
-    if path is None and (parts := roll_up_history(spark, data_dir, features)):
-        path = scratch_path(spark, "history-features")
-        write_table(rollups.side_by_side(parts), path)
+    """For jobs that read history twice: a path to stored features, stored now if need be."""
+    is_stored = read_stored_history(spark, data_dir, history_path) is not None
+    if is_stored or not rollups.tables_behind(features):
+        return history_path
+    path = scratch_path(spark, "history-features")
+    write_table(rollups.side_by_side(roll_up_history(spark, data_dir, features)), path)
     return path
 
 
@@ -126,10 +140,11 @@ def stored_or_rolled_up_history(
 ) -> list[DataFrame]:
     """Like ``roll_up_history``, but from the stored feature table if there is one."""
     wanted = [name for name in rollups.HISTORY_FEATURES if name in features]
-    if wanted and (path := find_stored_history(spark, data_dir, history_path)):
-        stored = spark.read.parquet(path)
-        return [project(stored, **{name: name for name in (APPLICANT, *wanted)})]
-    return roll_up_history(spark, data_dir, wanted)
+    stored = read_stored_history(spark, data_dir, history_path) if wanted else None
+    if stored is None:
+        return roll_up_history(spark, data_dir, wanted)
+    logger.info("using stored history features")
+    return [project(stored, **{name: name for name in (APPLICANT, *wanted)})]
 
 
 def table_rows(

@@ -6,7 +6,7 @@ from itertools import compress
 import pytest
 
 from oddsmith.functions.sql import aggregate
-from oddsmith.plans import history, history_sql, house_card, upkeep
+from oddsmith.plans import history, history_sql, house_card, portfolio, upkeep
 from oddsmith.sources.merge_table import MergeTable
 from tests.odd_tables import copy_tables
 from tests.support import assert_same_rows, run_sql
@@ -91,6 +91,8 @@ def test_a_later_refresh_takes_up_only_new_loads(spark, tiny_dir, tmp_path):
     refreshed = history.history_features_refresh(spark, tiny_dir, path)
     assert_same_rows(refreshed.drop("last_batch"), run_sql(tiny_dir, history_sql.HISTORY_FEATURES))
     assert {row.last_batch for row in refreshed.collect()} == {0, 1, 2, 3}
+    (used,) = portfolio.stored_or_rolled_up_history(spark, "no raw tables", refreshed.columns, path)
+    assert_same_rows(used, refreshed.drop("last_batch"))
 
 
 def test_rescoring_twice_changes_nothing(spark, tiny_dir, tmp_path):

@@ -18,6 +18,8 @@ from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import EXTERNAL_SCORES, FORM_TEXTS
 from oddsmith.sources.tables import read_table
 from oddsmith.streaming import jobs
+from oddsmith.streaming.live_table import read_arrivals
+from oddsmith.streaming.tables import LivePaymentFeatures
 from tests.support import assert_same_rows, run_sql
 
 
@@ -101,3 +103,22 @@ def test_nothing_has_arrived_yet(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
     assert jobs.stream_installments_rollup(spark, str(arrivals), str(tmp_path / "table")).isEmpty()
+
+
+def test_a_running_stream_is_readable_after_every_batch(spark, tiny_dir, tmp_path):
+    payments = pq.read_table(Path(tiny_dir, "installments_payments.parquet"))
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    table = LivePaymentFeatures(spark, str(tmp_path / "table"))
+    query = table.follow(read_arrivals(spark, folder, "installments_payments"), "200 milliseconds")
+    totals = []
+    try:
+        for number in range(2):
+            pq.write_table(payments, tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(folder / f"{number}.parquet")
+            while len(table.table.batches()) <= number:
+                query.processAllAvailable()
+            totals.append(table.read().toPandas().instal_count.sum())
+    finally:
+        query.stop()
+    assert totals[1] == 2 * totals[0] > 0

@@ -85,7 +85,7 @@ def test_stored_history_is_replaced_and_reused(spark, tiny_dir, tmp_path):
     assert_same_rows(history_features_job(spark, tiny_dir, path), first)
     (stored,) = portfolio.stored_or_rolled_up_history(spark, str(tmp_path), first.column_names)
     assert_same_rows(stored, first)
-    assert portfolio.find_stored_history(spark, str(tmp_path), portfolio.RAW_HISTORY) is None
+    assert portfolio.read_stored_history(spark, str(tmp_path), portfolio.RAW_HISTORY) is None
 
 
 def test_replacing_a_table_loses_nothing(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_replacing_a_table_loses_nothing(spark, tmp_path):
 
 def test_a_half_written_history_table_is_ignored(spark, tmp_path):
     (tmp_path / portfolio.STORED_HISTORY).mkdir()
-    assert portfolio.find_stored_history(spark, str(tmp_path)) is None
+    assert portfolio.read_stored_history(spark, str(tmp_path)) is None
 
 
 def test_rollups_read_only_their_columns(spark, tiny_dir):
