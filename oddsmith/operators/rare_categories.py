@@ -32,7 +32,7 @@ class OneOffCategories:
     """For a tail in which every category occurs once, as free text does.
 
     Each row then finds its own best offset for any dense coefficients. Nothing is stored or
-    shuffled between steps, and the fit takes no more passes than one without a tail.
+    shuffled between steps, and the fit takes hardly more passes than one without a tail.
     """
 
     penalty = 0.0
@@ -65,7 +65,7 @@ class RecurringCategories:
     """For any other tail: a table of coefficients, updated by a grouping after each dense step.
 
     This is backfitting with centring (Ghosh, Hastie and Owen, 2022). It reaches the same minimum
-    as fitting all coefficients at once, in a few more passes.
+    as fitting all coefficients at once, in two to three times as many passes.
     """
 
     def __init__(
