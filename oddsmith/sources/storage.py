@@ -21,6 +21,20 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same on every machine."""
+    return _locate(spark, path)[1].toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, or take an empty one, and return its qualified path."""
+    if names_in(spark, path):
+        raise FileExistsError(f"{path} holds other files; choose another path")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return location.toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
