@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.llm.frames import spare_name, with_fields
+from oddsmith.llm.frames import spare_name
 from oddsmith.llm.words import WHITESPACE
 from oddsmith.runtime import materialize, stage_width
 
@@ -62,40 +62,64 @@ def keep_bitmaps(
     )
 
 
-def apply_bitmaps(
-    docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """The documents with only their kept lines, plus ``n_lines`` (before) and ``n_dropped``."""
-    name = spare_name()
-    found, text = F.col(name), F.col(text_col)
-    joined = docs.join(
-        bitmaps.select(F.struct("*").alias(name)).hint("shuffle_hash"),
-        (F.col(id_col) == found["doc_id"]) & (F.xxhash64(text) == found["text_hash"]),
-        "left",
-    )
-    bitmap = found["keep_bitmap"]
-    n_dropped = F.aggregate(
-        F.map_values(bitmap), F.lit(0), lambda n, bits: n + F.bit_count(F.bitwise_not(bits))
-    )
-    outcome = F.struct(
-        F.when(bitmap.isNull(), text).otherwise(_kept_text(text, bitmap)).alias(text_col),
-        F.size(_lines(text)).cast("long").alias("n_lines"),
-        F.coalesce(n_dropped, F.lit(0)).cast("long").alias("n_dropped"),
-    )
-    return with_fields(joined, outcome).drop(name)
-
-
 def drop_shared_lines(
     docs: DataFrame, rule: LineRule = LineRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every input row with its shared lines removed, plus ``n_lines`` and ``n_dropped``.
+    """Every input row with its shared lines removed, plus ``n_lines`` (before) and ``n_dropped``.
 
     A null or empty text is one empty line and stays as it is; a text that loses all its lines
     becomes empty. Texts of any length are read whole. Rows that share an id count as one document,
     and each loses its own lines. A row without an id neither counts nor changes. Other columns
     pass through, except any named like the two added. No rows in gives no rows out.
     """
-    return apply_bitmaps(docs, keep_bitmaps(docs, rule, id_col, text_col), id_col, text_col)
+    name, text = spare_name(), F.col(text_col)
+    bitmap = F.col(name)["keep_bitmap"]
+    n_dropped = F.aggregate(
+        F.map_values(bitmap), F.lit(0), lambda n, bits: n + F.bit_count(F.bitwise_not(bits))
+    )
+    outcome = {
+        text_col: kept_text(text, bitmap),
+        "n_lines": F.size(_lines(text)).cast("long"),
+        "n_dropped": F.coalesce(n_dropped, F.lit(0)).cast("long"),
+    }
+    return _with_bitmaps(docs, rule, id_col, text_col, name).withColumns(outcome).drop(name)
+
+
+def without_shared_lines(
+    docs: DataFrame, rule: LineRule = LineRule(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """As ``drop_shared_lines``, but only the text changes and no column is added."""
+    name = spare_name()
+    text = kept_text(F.col(text_col), F.col(name)["keep_bitmap"])
+    return _with_bitmaps(docs, rule, id_col, text_col, name).withColumn(text_col, text).drop(name)
+
+
+def kept_text(text: Column, bitmap: Column) -> Column:
+    """The lines of a text that its bitmap keeps; all of them if the bitmap is null."""
+    all_ones = F.lit(-1).cast("long")
+    words = F.transform(
+        F.sequence(F.lit(0), F.array_max(F.map_keys(bitmap))),
+        lambda word: F.coalesce(F.try_element_at(bitmap, word), all_ones),
+    )
+
+    def kept_lines(unpacked: Column) -> Column:
+        def is_kept(_: Column, position: Column) -> Column:
+            bits = F.coalesce(F.get(unpacked, _word_of(position)), all_ones)
+            return F.bit_get(bits, position % _WORD_BITS) == 1
+
+        return F.array_join(F.filter(_lines(text), is_kept), "\n")
+
+    # The one-element array makes Spark unpack the bitmap once per document, not once per line.
+    return F.when(bitmap.isNull(), text).otherwise(F.transform(F.array(words), kept_lines)[0])
+
+
+def _with_bitmaps(
+    docs: DataFrame, rule: LineRule, id_col: str, text_col: str, name: str
+) -> DataFrame:
+    bitmaps = keep_bitmaps(docs, rule, id_col, text_col).select(F.struct("*").alias(name))
+    found = F.col(name)
+    is_own = (F.col(id_col) == found["doc_id"]) & (F.xxhash64(text_col) == found["text_hash"])
+    return docs.join(bitmaps.hint("shuffle_hash"), is_own, "left")
 
 
 def _lines(text: Column) -> Column:
@@ -176,21 +200,3 @@ def _dropped(occurrences: DataFrame, rule: LineRule) -> DataFrame:
     return suspects.join(F.broadcast(stitched), _HASH, "left").where(
         ~sliced | loses("all_docs", "overall_keeper")
     )
-
-
-def _kept_text(text: Column, bitmap: Column) -> Column:
-    all_ones = F.lit(-1).cast("long")
-    words = F.transform(
-        F.sequence(F.lit(0), F.array_max(F.map_keys(bitmap))),
-        lambda word: F.coalesce(F.try_element_at(bitmap, word), all_ones),
-    )
-
-    def kept_lines(unpacked: Column) -> Column:
-        def is_kept(_: Column, position: Column) -> Column:
-            bits = F.coalesce(F.get(unpacked, _word_of(position)), all_ones)
-            return F.bit_get(bits, position % _WORD_BITS) == 1
-
-        return F.array_join(F.filter(_lines(text), is_kept), "\n")
-
-    # The one-element array makes Spark unpack the bitmap once per document, not once per line.
-    return F.transform(F.array(words), kept_lines)[0]

@@ -6,16 +6,33 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.llm import warc
 from oddsmith.llm.language import fit_languages, identify_language
 from oddsmith.llm.line_dedup import LineRule, drop_shared_lines
+from oddsmith.llm.near_dedup import Similarity, duplicate_groups
+from oddsmith.llm.neighbours import PermutationIndex
+from oddsmith.llm.packing import pack_documents
 from oddsmith.llm.quality_classifier import fit_quality, score_quality
+from oddsmith.llm.quality_rules import fit_line_model, judge_quality
+from oddsmith.llm.sentence_pieces import PieceModel, encode_documents
+from oddsmith.llm.tokens import TextTokenizer
+from oddsmith.llm.toxicity import fit_toxicity, score_toxicity
+from oddsmith.runtime import materialize, scratch_path
 from oddsmith.sources.storage import child
 
+TOXICITY_THRESHOLD = 0.7
 QUALITY_THRESHOLD = 0.3
 SHARED_LINES = LineRule(min_chars=20, min_docs=3, keep_last=True)
+WINDOW_TOKENS = 2048
+END_OF_DOCUMENT = 1
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,11 +40,64 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A file of the given folder, or else of the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder; null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score; the labels of a third of them are ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, TOXICITY_THRESHOLD)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 85% of their five-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return duplicate_groups(docs, Similarity(min_percent=85, shingle_words=5))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether enough of it is content."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, fit_line_model(docs)).drop("text", "content_lines")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe each page as it is read back.
+
+    Sizes and digests are computed from the payloads read; a revisit takes its response's.
+    """
+    folder = output_dir or scratch_path(spark, "warc")
+    monolithic, indexed = child(folder, "monolithic"), child(folder, "indexed")
+    warc.write_monolithic(warc.page_records(read_table(spark, data_dir, "pages")), monolithic)
+    warc.normalise_archives(spark, monolithic, indexed)
+    records = materialize(
+        warc.read_records(warc.read_index(spark, indexed)).select(
+            F.col("fields")[warc.PAGE_ID_FIELD].cast("long").alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+            "record_type",
+            F.coalesce(F.col("fields")["warc-refers-to"], "record_id").alias("response_id"),
+        )
+    )
+    responses = records.where("record_type = 'response'")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = (
+        records.where("record_type = 'revisit'")
+        .select("page_id", "record_type", "response_id")
+        .join(originals, "response_id", "left")
+    )
+    return responses.unionByName(revisits, allowMissingColumns=True).drop("response_id")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of them; the others are ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
@@ -43,6 +113,33 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five nearest of all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "round_trip", "ids")
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in windows of 2048 tokens, with its ids' CRC-32."""
+    tokenizer = TextTokenizer.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, WINDOW_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared lines each document loses, and the SHA-256 of the text that it keeps."""
     cleaned = drop_shared_lines(read_table(spark, data_dir, "documents"), SHARED_LINES)
