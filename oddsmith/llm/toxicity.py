@@ -2,7 +2,8 @@
 
 Every word is run through a ``LexiconAutomaton``. A hit carries evidence: its term's strength,
 lessened for each edit, and scaled by the window of words on either side, which tells a quoted or
-reported term from one aimed at the reader. The score is the chance that some hit is abuse.
+reported term from one aimed at the reader. A logistic curve turns the amount of evidence and its
+density into the score, so labels decide whether one insult in a long text makes it toxic.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from oddsmith.llm.sampling import labelled_sample
 from oddsmith.llm.words import Words, list_array, offsets_of
 from oddsmith.runtime import materialize
 
-MAX_STRENGTH = 0.95
-
 _STRENGTH_PER_EDIT = 0.65
 _SHORTEST_TERM_FOR_EDITS = (5, 9)
 _MAX_TERM_CHARS = 40
@@ -39,6 +38,11 @@ _MAX_TERM_CHARS = 40
 _EXPECTED_TERMS = 30
 _RARITY_IN_CLEAN = 20
 
+# Before any label: a bias, and weights for the amount and density of evidence, by which one plain
+# use of a full-strength term is toxic in a text of any length.
+_PRIOR_CURVE = (-4.0, 8.0, 1.0)
+_CURVE_STEPS = 500
+
 _PUNCTUATION = string.punctuation + "“”„‘’«»…¡¿"
 _OPENS_QUOTE = re.compile(r"[(\[]?[\"'“„‘«]")
 _CLOSES_QUOTE = re.compile(r"[\"'”“’»][.,;:!?)\]]*$")
@@ -86,6 +90,7 @@ class ToxicityModel:
     lexicon: Mapping[str, float]
     innocent: Mapping[str, str] = field(default_factory=dict)
     context: ContextWindow = ContextWindow()
+    curve: tuple[float, float, float] = _PRIOR_CURVE
 
     @cached_property
     def automaton(self) -> LexiconAutomaton:
@@ -102,41 +107,43 @@ class ToxicityModel:
         """A struct of ``score``, ``predicted`` (0 or 1) and the sorted ``terms`` that were hit."""
 
         def judge(texts: pa.Array) -> tuple:
-            evidence, terms = self._evidence(texts)
-            score = -np.expm1(-evidence)
+            measures, terms = self.measure(texts)
+            score = _on_curve(measures, self.curve)
             return score, (score >= threshold).astype(np.int32), terms
 
         return map_chunks(text, judge, "score double, predicted int, terms array<string>")
 
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
+        """Per text: the logarithms of its evidence in all and per 100 words, and its terms."""
+        words = Words.of(texts)
+        spellings, spelled = words.distinct()
+        suspects, bounds = self._suspects(spellings), offsets_of(words.counts)
+        evidence, terms = np.zeros(len(texts)), [set() for _ in range(len(texts))]
+        for hit in np.flatnonzero(np.isin(spelled, np.array(list(suspects), int))):
+            text = words.owner[hit]
+            start = max(bounds[text], hit - self.context.width)
+            end = min(bounds[text + 1], hit + self.context.width + 1)
+            term, strength = suspects[spelled[hit]]
+            window = words.strings[start:end].to_pylist()
+            evidence[text] += strength * self.context.factor(window, hit - start)
+            terms[text].add(term)
+        density = 100 * evidence / np.maximum(words.counts, 1)
+        return np.log1p([evidence, density]).T, [sorted(found) for found in terms]
+
     def _suspects(self, spellings: pa.Array) -> dict[int, tuple[str, float]]:
-        """The term and context-free evidence of each spelling that is a hit, by its place."""
+        """The term and strength of each spelling that is a hit, by its place."""
         forms, names, suspects = bare(spellings), list(self.lexicon), {}
         terms, edits = self.automaton.match(forms)
         places = np.flatnonzero(terms != NO_TERM)
         for place, form in zip(places.tolist(), forms.take(places).to_pylist()):
             term = names[terms[place]]
-            chance = min(self.lexicon[term], MAX_STRENGTH)
+            strength = self.lexicon[term]
             if edits[place]:
-                chance *= _STRENGTH_PER_EDIT ** edits[place] / (1 + self._n_lookalikes[term])
+                strength *= _STRENGTH_PER_EDIT ** edits[place] / (1 + self._n_lookalikes[term])
             if form not in self.innocent:
-                suspects[place] = term, -math.log1p(-chance)
+                suspects[place] = term, strength
         return suspects
 
-    def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
-        """Per text, the sum over its terms of their strongest hit, and those terms."""
-        words = Words.of(texts)
-        spellings, spelled = words.distinct()
-        suspects, bounds = self._suspects(spellings), offsets_of(words.counts)
-        strongest: list[dict[str, float]] = [{} for _ in range(len(texts))]
-        for hit in np.flatnonzero(np.isin(spelled, np.array(list(suspects), int))):
-            text = words.owner[hit]
-            start = max(bounds[text], hit - self.context.width)
-            end = min(bounds[text + 1], hit + self.context.width + 1)
-            term, evidence = suspects[spelled[hit]]
-            evidence *= self.context.factor(words.strings[start:end].to_pylist(), hit - start)
-            strongest[text][term] = max(evidence, strongest[text].get(term, 0.0))
-        return np.array([math.fsum(x.values()) for x in strongest]), [sorted(x) for x in strongest]
-
 
 def fit_toxicity(
     docs: DataFrame,
@@ -150,18 +157,18 @@ def fit_toxicity(
     max_terms: int = 2_000,
     max_innocent: int = 100_000,
 ) -> ToxicityModel:
-    """Learn a lexicon from the whole texts of at most ``max_docs`` documents labelled 0 or 1.
+    """Learn lexicon and curve from the whole texts of at most ``max_docs`` labelled documents.
 
     A word becomes a term when its use in toxic and clean documents makes it more likely abusive
     than not; ``known_terms`` are added at full strength. Near copies count once. Null ids and labels
     teach nothing, and a repeated id counts once, with its largest label. Unless both labels occur,
     no term is learned.
     """
-    sample = labelled_sample(
-        docs.select(id_col, text_col), labels.select(id_col, label_col), max_docs
+    sample = _without_near_copies(
+        labelled_sample(docs.select(id_col, text_col), labels.select(id_col, label_col), max_docs)
     )
-    usage = materialize(_word_usage(_without_near_copies(sample)))
-    given = {term.lower(): MAX_STRENGTH for term in known_terms}
+    usage = materialize(_word_usage(sample))
+    given = {term.lower(): 1.0 for term in known_terms}
     model = ToxicityModel(_likely_terms(usage, max_terms) | given)
     nearest = map_chunks("word", model.automaton.match, "term int, edits int")
     lookalikes = (
@@ -172,7 +179,8 @@ def fit_toxicity(
         .limit(max_innocent)
     )
     names = list(model.lexicon)
-    return replace(model, innocent={x.word: names[x.nearest.term] for x in lookalikes.collect()})
+    model = replace(model, innocent={x.word: names[x.nearest.term] for x in lookalikes.collect()})
+    return replace(model, curve=_fitted_curve(sample, model))
 
 
 def score_toxicity(
@@ -200,7 +208,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     buckets = MinHash(n_bands=8, band_rows=4).sketch("text")["buckets"]
     sketches = materialize(sample.select("doc_id", buckets.alias("buckets")))
     followers = shared_buckets(sketches).where("doc_id != hub").select("doc_id").distinct()
-    return sample.join(F.broadcast(followers), "doc_id", "left_anti")
+    return sample.join(F.broadcast(materialize(followers)), "doc_id", "left_anti")
 
 
 def _word_usage(sample: DataFrame) -> DataFrame:
@@ -233,4 +241,25 @@ def _likely_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
     )
     likely = usage.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
     best = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect()
-    return {word: MAX_STRENGTH / (1 + math.exp(-odds)) for word, odds in best}
+    return {word: 1 / (1 + math.exp(-odds)) for word, odds in best}
+
+
+def _on_curve(measures: np.ndarray, curve: Sequence[float]) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh((curve[0] + (measures * curve[1:]).sum(axis=1)) / 2)
+
+
+def _fitted_curve(sample: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
+    """Logistic regression on two numbers per sampled document, held near the prior curve.
+
+    Each step divides by an upper bound of the curvature, so none can overshoot.
+    """
+    measured = map_chunks("text", lambda x: model.measure(x)[0].T, "amount double, density double")
+    rows = sample.select(F.col("label").cast("double"), measured.alias("measured"))
+    examples = np.array(sorted(rows.select("label", "measured.*").collect())).reshape(-1, 3)
+    labels, measures = examples[:, 0], examples[:, 1:]
+    inputs, curve = np.insert(measures, 0, 1.0, axis=1), np.array(_PRIOR_CURVE)
+    curvature = inputs.T @ inputs / 4 + np.eye(3)
+    for _ in range(_CURVE_STEPS):
+        slope = (_on_curve(measures, curve) - labels) @ inputs + curve - _PRIOR_CURVE
+        curve -= np.linalg.solve(curvature, slope)
+    return tuple(curve.tolist())
