@@ -33,6 +33,7 @@ from oddsmith.runtime import materialize
 _STRENGTH_PER_EDIT = 0.65
 _SHORTEST_TERM_FOR_EDITS = (5, 9)
 _MAX_TERM_CHARS = 40
+_MIN_TERM_DOCS = 3
 # What is assumed before any label is seen: how many words are abusive, and how much rarer such a
 # word is than others in clean documents.
 _EXPECTED_TERMS = 30
@@ -239,7 +240,8 @@ def _likely_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
         + F.col("n_toxic") * math.log((1 - clean_share / _RARITY_IN_CLEAN) / (1 - clean_share))
         - F.col("n_clean") * math.log(_RARITY_IN_CLEAN)
     )
-    likely = usage.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
+    attested = usage.where(F.col("n_toxic") >= _MIN_TERM_DOCS)
+    likely = attested.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
     best = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect()
     return {word: 1 / (1 + math.exp(-odds)) for word, odds in best}
 
