@@ -23,6 +23,7 @@ from oddsmith.llm.quality_rules import fit_line_model, judge_quality
 from oddsmith.llm.sentence_pieces import PieceModel, encode_documents
 from oddsmith.llm.tokens import TextTokenizer
 from oddsmith.llm.toxicity import fit_toxicity, score_toxicity
+from oddsmith.operators.salting import salted, with_lookup
 from oddsmith.runtime import materialize, scratch_path
 from oddsmith.sources.storage import child
 
@@ -90,11 +91,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     responses = records.where("record_type = 'response'")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    revisits = (
-        records.where("record_type = 'revisit'")
-        .select("page_id", "record_type", "response_id")
-        .join(originals, "response_id", "left")
-    )
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    revisits = with_lookup(salted(revisits, "page_id"), originals, ["response_id"])
     return responses.unionByName(revisits, allowMissingColumns=True).drop("response_id")
 
 

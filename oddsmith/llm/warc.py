@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm.frames import arrow_schema, lookup_side, ship_library
+from oddsmith.operators.salting import salted, with_summary
 from oddsmith.runtime import materialize, stage_width
 from oddsmith.sources.storage import child, new_folder, qualified
 
@@ -119,17 +120,13 @@ def page_records(
         F.coalesce(url_col, F.lit("about:blank")).alias("url"),
         F.coalesce(html_col, F.lit("")).alias("html"),
     ).withColumn("digest", F.sha2("html", 256))
-    revisited = materialize(
-        pages.where(F.octet_length("html") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
-        .where(F.col("original") < F.col("last"))
-        .drop("last")
-    )
+    digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest")
+    first = F.min("page_id").alias("original")
+    with_first = with_summary(salted(materialize(digests), "page_id"), ["digest"], first)
+    revisits = materialize(with_first.where("original < page_id").distinct())
+    marked = pages.join(lookup_side(revisits), ["page_id", "digest"], "left")
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    return pages.join(lookup_side(revisited), "digest", "left").select(
-        _record_text(date).alias("record")
-    )
+    return marked.select(_record_text(date).alias("record"))
 
 
 def write_monolithic(records: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
@@ -210,7 +207,7 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _record_text(date: str) -> Column:
-    revisit = F.col("page_id") != F.col("original")
+    revisit = F.col("original").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("html"))
     uri = F.col("url")
     for character in "\t\n\r ":
