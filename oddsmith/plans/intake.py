@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.sql import aggregate, extend, literal, project, texts
 from oddsmith.operators import profile
+from oddsmith.operators.salting import salted, with_lookup
 from oddsmith.plans.output import JobOutput
 from oddsmith.runtime import concurrently, materialize
 from oddsmith.sources.csv_text import REJECTION_REASONS, header_of, parse_records
@@ -22,7 +24,9 @@ from oddsmith.sources.schemas import (
     TABLES,
     TARGET,
 )
-from oddsmith.sources.tables import locate, read_csv, read_table
+from oddsmith.sources.tables import inferred_type, locate, read_csv, read_table
+
+logger = logging.getLogger(__name__)
 
 _FILES = "application_files"
 _RECORD_VALUES = [name for name in BRANCH_RECORD if name != APPLICANT]
@@ -33,16 +37,20 @@ def load_application_csv(
     data_dir: str,
     splits: Sequence[str] = ("train", "test"),
     output_dir: str | None = None,
+    keep_undeclared: bool = True,
 ) -> DataFrame:
     """Land ``application_<split>.csv`` as typed Parquet, and report on every loaded column.
 
-    A file may come with or without ``target``, whose mean value is the default rate.
+    A file may come with or without ``target``, whose mean value is the default rate. Columns that
+    the schema does not declare are kept too, as whole numbers, decimals or text.
     """
     output = JobOutput(spark, output_dir)
 
     def load(table: str) -> DataFrame:
         path = locate(spark, data_dir, table, ["csv"])
-        typed = read_csv(spark, path, TABLES[LABELLED], optional=(TARGET, "applied_at"))
+        typed = read_csv(spark, path, TABLES[LABELLED], (TARGET, "applied_at"), keep_undeclared)
+        undeclared = {name: kind for name, kind in typed.dtypes if name not in TABLES[LABELLED]}
+        logger.info("undeclared columns kept in %s: %s", table, undeclared)
         census = extend(
             profile.column_census(output.table(table, typed)),
             mean_value=f"IF(column_name = '{APPLICANT}', NULL, mean_value)",
@@ -95,6 +103,27 @@ def application_files_load(
     return stored
 
 
+def undeclared_columns_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the branches' files without losing columns that the schema lacks; list their values.
+
+    Stores ``accepted``, whose records carry such values in ``undeclared``, and ``column_types``,
+    the narrowest type that holds all of a column's values. For a single headed file, see
+    ``load_application_csv``.
+    """
+    output, files = JobOutput(spark, output_dir), read_table(spark, data_dir, _FILES)
+    records = parse_records(files, BRANCH_RECORD, APPLICANT, keep_undeclared=True)
+    accepted = output.table("accepted", records.where("reason IS NULL").drop("text", "reason"))
+    values = accepted.selectExpr("file_id", "line_no", APPLICANT, "inline(undeclared)")
+    types = aggregate(values, ["column_name"], column_type=inferred_type("value_text"))
+    typed = with_lookup(
+        salted(values, "file_id", "line_no"), output.table("column_types", types), ["column_name"]
+    )
+    place = ["file_id", "line_no", "column_no", APPLICANT]
+    return project(typed, *place, "column_name", "value_text", "column_type")
+
+
 def application_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per received file: records by outcome, the columns it lacks, and whether it came before."""
     files = read_table(spark, data_dir, _FILES)

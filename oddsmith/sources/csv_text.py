@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.hints import computed_once, project_wide
-from oddsmith.functions.numeric import finite
 from oddsmith.functions.sql import case, extend, ident, project, texts
-from oddsmith.sources.tables import is_missing_token
+from oddsmith.sources.tables import as_number, is_missing_token
 
 REJECTION_REASONS = ("field_count", "missing_id", "bad_number")
 
 _LINES_PER_CHUNK = 1000
 _FIELD_AND_COMMA = """r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'"""
-_INTEGER = r"r'\A[+-]?[0-9]++\z'"
-_DECIMAL = r"r'\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+\z'"
 
 
 def split_fields(line: str) -> str:
@@ -36,32 +33,38 @@ def header_of(text: str) -> str:
 
 
 def parse_records(
-    files: DataFrame, types: Mapping[str, str], key: str, keep: Sequence[str] = ()
+    files: DataFrame,
+    types: Mapping[str, str],
+    key: str,
+    keep: Sequence[str] = (),
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """One row per non-empty line after the header of each ``csv_text``.
 
     Gives ``file_id``, the ``keep`` columns, ``line_no`` (the header is line 1), the raw ``text``,
     the typed columns and ``reason``: null for a sound record, else the first of
-    ``REJECTION_REASONS`` that applies. Unknown columns are ignored and absent ones are null.
+    ``REJECTION_REASONS`` that applies. Absent columns are null. Unknown ones are ignored or, with
+    ``keep_undeclared``, listed in ``undeclared`` by ``column_no``, ``column_name`` and
+    ``value_text``.
     """
     origin = ["file_id", *keep, "line_no", "text"]
     fields = extend(_lines(files, list(types), keep), fields=split_fields("text"))
-    cell = "get(fields, places[{}])".format
+    if keep_undeclared:
+        entry = f"struct(x.column_no, x.column_name, {_cell('x.column_no - 1')} AS value_text)"
+        fields = extend(fields, undeclared=f"transform(others, x -> {entry})")
+        origin.append("undeclared")
     cells = project_wide(
         fields,
         *origin,
         fits_header="size(fields) = n_fields",
-        **{
-            name: f"IF({is_missing_token(cell(i))}, NULL, {cell(i)})"
-            for i, name in enumerate(types)
-        },
+        **{name: _cell(f"places[{i}]") for i, name in enumerate(types)},
     )
     numbers = {name: f"{name}_parsed" for name, kind in types.items() if kind != "string"}
     parsed = project_wide(
-        cells, *cells.columns, **{numbers[x]: _number(ident(x), types[x]) for x in numbers}
+        cells, *cells.columns, **{numbers[x]: as_number(ident(x), types[x]) for x in numbers}
     )
     unreadable = " OR ".join(
-        f"({ident(name)} IS NOT NULL AND {finite(f'double({ident(number)})')} IS NULL)"
+        f"({ident(name)} IS NOT NULL AND {ident(number)} IS NULL)"
         for name, number in numbers.items()
     )
     failures = ("NOT fits_header", f"{ident(key)} IS NULL", unreadable or "false")
@@ -70,28 +73,29 @@ def parse_records(
     return computed_once(project_wide(parsed, *origin, **typed, reason=reason), "reason")
 
 
+def _cell(place: str) -> str:
+    return f"IF({is_missing_token(f'get(fields, {place})')}, NULL, get(fields, {place}))"
+
+
 def _lines(files: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Record lines with the place of each named column, spread in chunks over all tasks."""
     carried = ["file_id", *keep]
     headed = project(files, *carried, "csv_text", header=header_of("csv_text"))
+    numbered = "transform(header, (name, i) -> struct(i + 1 AS column_no, name AS column_name))"
     laid_out = project(
         headed,
         *carried,
         "csv_text",
         n_fields="size(header)",
         places=f"transform({texts(names)}, name -> int(array_position(header, name)) - 1)",
+        others=f"filter({numbered}, x -> NOT array_contains({texts(names)}, x.column_name))",
     )
     lines = laid_out.selectExpr(
         *map(ident, carried),
         "n_fields",
         "places",
+        "others",
         r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (line_index, text)",
     ).where("line_index > 0 AND text != ''")
     spread = lines.repartition("file_id", F.expr(f"line_index DIV {_LINES_PER_CHUNK}"))
     return extend(spread, line_no="line_index + 1")
-
-
-def _number(field: str, kind: str) -> str:
-    """Spark's casts also take padded text, ``1d`` and hex floats, so the form is checked first."""
-    form = _DECIMAL if kind == "double" else _INTEGER
-    return f"IF({field} RLIKE {form}, try_cast({field} AS {kind}), NULL)"

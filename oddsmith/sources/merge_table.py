@@ -62,7 +62,8 @@ class MergeTable:
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that one batch stored, without combining them with any other's."""
-        return self._scan([x for x in self._parts() if x.is_complete and x.batch == batch])
+        (part,) = (x for x in self._parts() if x.is_complete and x.batch == batch)
+        return self.spark.read.parquet(part.path)
 
     def superseded(self) -> list[str]:
         """Folders whose data files may be cleared away. Their ``_SUCCESS`` markers must stay."""

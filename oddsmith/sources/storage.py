@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
 _TABLE_ENTRIES = ("part-", "_", ".")
+_PARQUET_MAGIC = b"PAR1"
+_STAGED, _RETIRED = "new", "replaced"
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 def child(folder: str, name: str) -> str:
@@ -51,33 +56,68 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a table whose writer got to the end."""
+    _finish_replacing(spark, path)
     file_system, location = _locate(spark, path)
     return file_system.isFile(location) or exists(spark, child(path, _COMPLETION_MARKER))
 
 
-def write_table(rows: DataFrame, path: str, replace: bool = True) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, replace: bool = True, partition_by: str | None = None
+) -> DataFrame:
     """Store ``rows`` as Parquet and return the stored table.
 
-    An earlier table stays in place until the new one is complete. It is then kept beside it, as
-    ``_<name>.replaced-<id>``, for its owner to remove. A path that holds anything else is refused.
+    An earlier table, be it a folder or a single file, stays in place until the new one is complete.
+    It is then kept beside it, as ``_<name>.replaced-<id>``, for its owner to remove. A swap that is
+    stopped halfway is finished by the next read or write. A path that holds anything else is
+    refused.
     """
     spark, path = rows.sparkSession, str(path)
-    entries = names_in(spark, path)
-    if not entries:
-        _write(rows, path)
-    elif replace and all(name.startswith(_TABLE_ENTRIES) for name in entries):
-        file_system, location = _locate(spark, path)
-        beside, run = child(location.getParent().toString(), f"_{location.getName()}"), uuid.uuid4()
-        staged, retired = f"{beside}.new-{run.hex}", f"{beside}.replaced-{run.hex}"
-        _write(rows, staged)
-        for source, target in ((path, retired), (staged, path)):
-            if not file_system.rename(_locate(spark, source)[1], _locate(spark, target)[1]):
-                raise OSError(f"could not rename {source} to {target}")
+    _finish_replacing(spark, path)
+    if not names_in(spark, path):
+        _write(rows, path, partition_by)
+    elif replace and _is_table(spark, path):
+        run = uuid.uuid4().hex
+        staged, retired = (_beside(spark, path, role) + run for role in (_STAGED, _RETIRED))
+        _write(rows, staged, partition_by)
+        _rename(spark, path, retired)
+        _rename(spark, staged, path)
     else:
         raise FileExistsError(f"{path} holds other files; choose another path")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _write(rows: DataFrame, empty_path: str) -> None:
+def _is_table(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return all(name.startswith(_TABLE_ENTRIES) for name in names_in(spark, path))
+    with closing(file_system.open(location)) as stream:
+        return stream.readNBytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
+def _beside(spark: SparkSession, path: str, role: str) -> str:
+    folder, _, name = qualified(spark, path).rpartition("/")
+    return f"{folder}/_{name}.{role}-"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _finish_replacing(spark: SparkSession, path: str) -> None:
+    """A staged table whose predecessor has been retired is complete, and only lacks its name."""
+    if exists(spark, path):
+        return
+    pattern = _GLOB_SIGNS.sub(r"\\\g<0>", _beside(spark, path, _STAGED)) + "*"
+    file_system, candidates = _locate(spark, pattern)
+    for entry in file_system.globStatus(candidates) or ():
+        staged = entry.getPath().toString()
+        if exists(spark, _beside(spark, path, _RETIRED) + staged.rpartition("-")[2]):
+            _rename(spark, staged, path)
+            return
+
+
+def _write(rows: DataFrame, empty_path: str, partition_by: str | None) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("append").parquet(empty_path)
+    writer.mode("append").parquet(empty_path, partitionBy=partition_by)

@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.hints import project_wide
-from oddsmith.functions.sql import ident, literal, project
+from oddsmith.functions.numeric import finite
+from oddsmith.functions.sql import aggregate, case, ident, literal, project, texts
 from oddsmith.runtime import concurrently
 from oddsmith.sources.schemas import declared
 from oddsmith.sources.storage import child, exists
@@ -25,6 +26,10 @@ _OTHER_FILE_NAMES = {"pos_cash_balance": ("POS_CASH_balance",)}
 
 FORMATS = ("parquet", "csv")
 
+_INTEGER = r"r'\A[+-]?[0-9]++\z'"
+_DECIMAL = r"r'\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+\z'"
+_WIDENING = ("bigint", "double", "string")
+
 
 def locate(spark: SparkSession, data_dir: str, table: str, formats: Iterable[str] = FORMATS) -> str:
     """The first ``<data_dir>/<table>.<format>`` that exists, as a file or as a folder."""
@@ -65,15 +70,25 @@ def read_parquet(spark: SparkSession, path: str, types: Mapping[str, str]) -> Da
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    optional: Collection[str] = (),
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """The declared columns of a headed CSV file, or of a folder of files with one layout.
 
     Spark would bind a schema by position, so fields are read as text and typed by name. A file
-    whose header disagrees with the others, or a value that is not of its type, fails the job.
-    Columns listed in ``optional`` are left out if the header lacks them.
+    whose header disagrees with the others, a line with too many or too few fields, or a value that
+    is not of its type, fails the job. Columns listed in ``optional`` are left out if the header
+    lacks them. ``keep_undeclared`` adds all other columns, typed by a pass over their values.
     """
-    fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    # With pruning, the parser would not see how many fields a line has.
+    reader = spark.read.options(mode="FAILFAST", columnPruning=False)
+    fields = reader.csv(path, header=True, escape='"', enforceSchema=False)
+    if keep_undeclared:
+        others = [name.lower() for name in fields.columns if name.lower() not in types]
+        types = {**types, **_inferred_types(fields, others)}
     found = _bind(fields, path, types, optional)
     return project_wide(fields, **{x: _parsed(field, x, types[x]) for x, field in found.items()})
 
@@ -83,6 +98,29 @@ def is_missing_token(field: str) -> str:
     return f"{field} IN ({', '.join(map(literal, MISSING_TOKENS))})"
 
 
+def as_number(field: str, kind: str) -> str:
+    """SQL: the field as a finite number of this type, or null.
+
+    Spark's casts also take padded text, ``1d``, ``Infinity`` and hex floats, so the form is checked
+    first.
+    """
+    if kind == "double":
+        return f"IF({field} RLIKE {_DECIMAL}, {finite(f'try_cast({field} AS double)')}, NULL)"
+    return f"IF({field} RLIKE {_INTEGER}, try_cast({field} AS {kind}), NULL)"
+
+
+def inferred_type(text: str) -> str:
+    """Aggregate: the first of bigint, double and string that holds all values; double for none."""
+    fits = [(f"{as_number(text, x)} IS NOT NULL", str(n)) for n, x in enumerate(_WIDENING[:-1])]
+    width = case([(f"{text} IS NULL", "NULL"), *fits], str(len(fits)))
+    return f"coalesce(get({texts(_WIDENING)}, max({width})), 'double')"
+
+
+def _inferred_types(fields: DataFrame, names: Collection[str]) -> dict[str, str]:
+    kinds = {name: inferred_type(_parsed(ident(name), name, "string")) for name in names}
+    return aggregate(fields, [], **kinds).first().asDict() if names else {}
+
+
 def _bind(
     stored: DataFrame, path: str, types: Mapping[str, str], optional: Collection[str]
 ) -> dict[str, str]:
@@ -96,10 +134,12 @@ def _bind(
 def _parsed(field: str, name: str, kind: str) -> str:
     if kind == "string":
         return f"IF({is_missing_token(field)}, NULL, {field})"
-    attempts = [f"try_cast({field} AS {kind})"]
-    if kind in ("int", "bigint"):
+    if kind == "double":
+        value = as_number(field, kind)
+    elif kind in ("int", "bigint"):
         # Exports often write whole numbers as 12.0 once their column has a gap.
-        attempts.append(f"try_cast(regexp_replace({field}, '[.]0+$', '') AS {kind})")
-    attempts.append(f"raise_error(concat({literal(f'{name} is not a {kind}: ')}, {field}))")
-    missing = f"{field} IS NULL OR {is_missing_token(field)}"
-    return f"IF({missing}, NULL, coalesce({', '.join(attempts)}))"
+        value = as_number(f"regexp_replace({field}, '[.]0+$', '')", kind)
+    else:
+        value = f"try_cast({field} AS {kind})"
+    error = f"raise_error(concat({literal(f'{name} is not a {kind}: ')}, {field}))"
+    return f"IF({field} IS NULL OR {is_missing_token(field)}, NULL, coalesce({value}, {error}))"

@@ -102,3 +102,25 @@ def test_a_restart_and_a_repeated_delivery_give_the_same_table(spark, odd_dir, t
     intake.upsert_applications(spark, {"late": batches["late"]}, path)
     assert_same_rows(intake.upsert_applications(spark, batches, path), expected)
     assert_same_rows(intake.upsert_delivery(spark, odd_dir, path, "again"), expected)
+
+
+def test_undeclared_columns_keep_their_values_and_get_a_type(spark, tmp_path):
+    texts = [
+        'Floor,SK_ID_CURR,note,NOTE,unused\n3,1," a, ""b""",7,\nx,not an id,,,',
+        "sk_id_curr,floor, target\n2,NA,1\n3,-4,2.5",
+        "sk_id_curr\n4",
+    ]
+    delivery = files(spark, *((1, text) for text in texts))
+    delivery.write.parquet(str(tmp_path / "application_files.parquet"))
+    rows = intake.undeclared_columns_load(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [row[1:] for row in sorted(rows)] == [
+        (2, 1, 1, "floor", "3", "bigint"),
+        (2, 3, 1, "note", ' a, "b"', "string"),
+        (2, 4, 1, "note", "7", "string"),
+        (2, 5, 1, "unused", None, "double"),
+        (2, 2, 2, "floor", None, "bigint"),
+        (2, 3, 2, " target", "1", "double"),
+        (3, 2, 3, "floor", "-4", "bigint"),
+        (3, 3, 3, " target", "2.5", "double"),
+    ]
+    assert sorted(pd.read_parquet(tmp_path / "out" / "accepted").sk_id_curr) == [1, 2, 3, 4]
