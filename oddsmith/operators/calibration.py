@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import aggregate, ident, literal, project
+from oddsmith.operators.logistic import NotConverged
 
 _RATE_TOLERANCE = 1e-12
 _MAX_PASSES = 100
@@ -35,13 +36,13 @@ def intercept_shift(rows: DataFrame, log_odds: str, label: str) -> float | None:
         predicted = project(rows, p=shifted_probability(z, shift))
         reached, slope = aggregate(predicted, [], mean="avg(p)", slope="avg(p * (1 - p))").first()
         if abs(reached - rate) <= _RATE_TOLERANCE:
-            break
+            return shift
         low, high = (shift, high) if reached < rate else (low, shift)
         if slope > 0 and 0 < reached < 1:
             shift += (goal - _logit(reached)) * reached * (1 - reached) / slope
         if not low < shift < high:
             shift = (low + high) / 2
-    return shift
+    raise NotConverged(f"the intercept shift did not converge in {_MAX_PASSES} passes")
 
 
 def _logit(p: float) -> float:

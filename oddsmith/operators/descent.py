@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.sql import aggregate, ident, literal, project
+from oddsmith.functions.sql import aggregate, ident, project
 from oddsmith.operators import kernels
 from oddsmith.operators.logistic import DEFAULT_L2, class_shares
-from oddsmith.operators.matrix import RowMatrix
-from oddsmith.runtime import materialize, small_frame
+from oddsmith.runtime import small_frame
 
-MAX_LOCAL_CELLS = 500_000
+MAX_PATTERNS = 50_000
 
 
 def gradient_descent(
@@ -34,19 +33,19 @@ def gradient_descent(
 
     Rows with equal inputs pull in the same direction, so Spark first reduces the table to class
     counts per distinct input. Three decile-binned features leave at most 1,331 such patterns at
-    any data size, and thousands of steps then cost no further pass.
+    any data size, and thousands of steps then cost no further pass. Inputs with more than
+    ``MAX_PATTERNS`` are refused.
     """
     names = [f"coef_{number}" for number in range(1, len(inputs) + 1)]
     labelled = project(rows, label=ident(label), **dict(zip(names, inputs)))
-    patterns = materialize(
-        aggregate(labelled, names, n_good="count_if(label = 0)", n_bad="count_if(label = 1)")
-    )
-    n_patterns, *class_sizes = aggregate(
-        patterns, [], n="count(*)", good="coalesce(sum(n_good), 0)", bad="coalesce(sum(n_bad), 0)"
-    ).first()
-    good_share, bad_share = class_shares(class_sizes, balanced)
-    columns = [f"n_bad * {literal(bad_share)}", f"n_good * {literal(good_share)}", "1D", *names]
-    sums_at = _evaluator(patterns, columns, n_patterns)
+    counts = aggregate(labelled, names, n_bad="count_if(label = 1)", n_good="count_if(label = 0)")
+    patterns = project(counts, "n_bad", "n_good", *names).limit(MAX_PATTERNS + 1).collect()
+    if len(patterns) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} distinct inputs: bin them, or use fit_logistic")
+    block = np.array(sorted(patterns), dtype=float).reshape(-1, 2 + len(names))
+    class_sizes = block[:, :2].sum(axis=0)
+    block[:, :2] *= class_shares(class_sizes, balanced)
+    sums_at = partial(kernels.descent_sums, block=np.insert(block, 2, 1.0, axis=1))
     ridge = np.append(0.0, np.full(len(names), l2 / sum(class_sizes)))
 
     point = np.zeros(len(ridge))
@@ -60,14 +59,3 @@ def gradient_descent(
             break
     values = ", ".join(f"{name} double" for name in ["cost", "intercept", *names])
     return small_frame(rows.sparkSession, trace, f"step_no int, {values}")
-
-
-def _evaluator(
-    patterns: DataFrame, columns: Sequence[str], n_patterns: int
-) -> Callable[[np.ndarray], np.ndarray]:
-    """Loss and gradient at a point: from memory for few patterns, else by a pass over them."""
-    if n_patterns * len(columns) <= MAX_LOCAL_CELLS:
-        block = np.array(sorted(patterns.selectExpr(*columns).collect()), dtype=float)
-        return lambda point: kernels.descent_sums(point, block)
-    matrix = RowMatrix(patterns, columns)
-    return lambda point: matrix.sum(partial(kernels.descent_sums, point))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from oddsmith.functions.numeric import LOG_GUARD, LOG_ODDS_LIMIT
@@ -16,19 +17,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Few enough rows for a block and its products to stay in the processor's cache.
 _BLOCK_ROWS = 2000
+_MAX_CATEGORY_STEPS = 500
+_CATEGORY_TOLERANCE = 1e-8
+
+
+def blocks(batches: Iterable[pa.RecordBatch], grouped: bool) -> Iterator[pa.Table]:
+    """A task's rows in small blocks; if ``grouped``, cut only before a vector that starts with 1."""
+    held = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            rows = batch.slice(start, _BLOCK_ROWS)
+            cuts = np.flatnonzero(as_matrix(rows)[:, 0]) if grouped else [len(rows)]
+            if len(cuts):
+                if whole := pa.Table.from_batches([*held, rows[: cuts[-1]]]):
+                    yield whole
+                held, rows = [], rows[cuts[-1] :]
+            held.append(rows)
+    if any(held):
+        yield pa.Table.from_batches(held)
+
+
+def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The column ``vector`` of equally long lists, with NaN for null."""
+    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
 
 def sum_batches(
-    summarize: Callable[[np.ndarray], np.ndarray], batches: Iterable[pa.RecordBatch]
+    summarize: Callable[[np.ndarray], np.ndarray], grouped: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up ``summarize`` over a task's batches of equally long vectors; one vector comes out."""
+    """Add up ``summarize`` over a task's blocks; one vector comes out."""
     total = None
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            vectors = batch.column(0).slice(start, _BLOCK_ROWS)
-            flat = vectors.flatten().to_numpy(zero_copy_only=False)
-            part = summarize(flat.reshape(len(vectors), -1)).ravel()
-            total = part if total is None else total + part
+    for block in blocks(batches, grouped):
+        part = summarize(as_matrix(block)).ravel()
+        total = part if total is None else total + part
     if total is not None:
         yield pa.record_batch([pa.ListArray.from_arrays([0, len(total)], total)], ["vector"])
 
@@ -57,24 +78,88 @@ def logistic_sums(
     return np.concatenate(sums)
 
 
-def one_hot_logistic_sums(point: np.ndarray, n_numbers: int, block: np.ndarray) -> np.ndarray:
-    """For rows ``[label, offset, give, numbers..., slots...]``: per class, ``_newton_sums``.
+def reliability_sums(point: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For rows ``[label, 1, inputs...]``: their cross products as they are, weighted by curvature
+    and weighted by squared error, each per class."""
+    label, inputs = block[:, 0], block[:, 1:]
+    p = _sigmoid(inputs @ point)
+    weights = (1.0, p * (1 - p), (label - p) ** 2)
+    return np.array([inputs.T * (w * (label == y)) @ inputs for w in weights for y in (0, 1)])
+
 
-    A slot is the place of an indicator that is 1, counted from the first number; NaN sets none.
-    An offset with positive ``give`` is the row's own optimum, and brings its penalty along.
+class OneHotCost:
+    """A weighted, penalised cost in which each rare category has its best coefficient.
+
+    Rows are ``[opens group, is rare, label, offset, numbers..., slots...]``, and a group is one rare
+    category or one other row. A slot is the place of an indicator that is 1, counted from the first
+    number; NaN sets none.
     """
-    sums = []
-    for label in (0, 1):
-        rows = block[block[:, 0] == label]
-        offset, give, slots = rows[:, 1], rows[:, 2], rows[:, 3 + n_numbers :]
-        inputs = np.zeros((len(rows), len(point)))
-        inputs[:, :n_numbers] = rows[:, 3 : 3 + n_numbers]
-        row, column = np.nonzero(~np.isnan(slots))
-        inputs[row, slots[row, column].astype(np.intp)] = 1.0
-        own = _newton_sums(inputs, label, inputs @ point + offset, give)
-        own[1] += (offset[give > 0] ** 2 / give[give > 0]).sum() / 2
-        sums.append(own)
-    return np.concatenate(sums)
+
+    def __init__(self, n_numbers: int, class_weights: np.ndarray, l2: float) -> None:
+        self._n_numbers, self._class_weights, self._l2 = n_numbers, class_weights, l2
+
+    def sums(self, point: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Cost, gradient and flattened Hessian by the dense coefficients, before their penalty."""
+        numbers, slots = self._inputs(point, block)
+        group, rare, log_odds = self._solved(point, block)
+        label, p = block[:, 2], _sigmoid(log_odds)
+        weight = self._class_weights[label.astype(np.intp)]
+        loss = weight @ np.logaddexp(0.0, (1 - 2 * label) * log_odds) + self._l2 * rare @ rare / 2
+        curvature, n, size = weight * p * (1 - p), self._n_numbers, len(point)
+
+        def input_sums(weights: np.ndarray, owner: np.ndarray, n_owners: int) -> np.ndarray:
+            """The weighted sum of the input vectors of each owner's rows."""
+            cells = np.hstack([np.broadcast_to(np.arange(n), numbers.shape), slots])
+            values = np.hstack([numbers, np.ones(slots.shape)]) * weights[:, None]
+            cells += owner[:, None] * (size + 1)
+            sums = np.bincount(cells.ravel(), values.ravel(), n_owners * (size + 1))
+            return sums.reshape(n_owners, -1)[:, :size]
+
+        pairs = (slots[:, :, None] * (size + 1) + slots[:, None, :]).ravel()
+        hessian = np.bincount(pairs, curvature.repeat(slots.shape[1] ** 2), (size + 1) ** 2)
+        hessian = hessian.reshape(size + 1, -1).astype(float)
+        for place, column in enumerate(numbers.T * curvature):
+            mixed = np.bincount(slots.ravel(), column.repeat(slots.shape[1]), size + 1)
+            hessian[place] = hessian[:, place] = mixed
+        hessian[:n, :n] = numbers.T * curvature @ numbers
+        # A rare coefficient gives way to every dense step, which takes this much off the curvature.
+        pulls = input_sums(curvature, group, len(rare))[1:]
+        hessian = hessian[:size, :size] - pulls.T / (pulls[:, 0] + self._l2) @ pulls
+        gradient = input_sums(weight * (p - label), np.zeros_like(group), 1)[0]
+        return np.concatenate([[loss], gradient, hessian.ravel()])
+
+    def coefficients(
+        self, point: np.ndarray, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """For rare rows of a category and its ``vector``: each category, its rows and coefficient."""
+        for rows in blocks(batches, grouped=True):
+            block = as_matrix(rows)
+            group, rare, _ = self._solved(point, block)
+            names = rows.column(0).filter(block[:, 0] == 1).combine_chunks()
+            columns = {"category": names, "n_rows": np.bincount(group)[1:], "value": rare[1:]}
+            yield pa.record_batch(columns)
+
+    def _inputs(self, point: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers, slots = np.hsplit(block[:, 4:], [self._n_numbers])
+        return numbers, np.nan_to_num(slots, nan=len(point)).astype(np.intp)
+
+    def _solved(self, point: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each row's rare category (0 for none), their best coefficients, and the log-odds."""
+        numbers, slots = self._inputs(point, block)
+        opens, is_rare, label, offset = block[:, :4].T
+        dense = numbers @ point[: self._n_numbers] + np.append(point, 0.0)[slots].sum(axis=1)
+        group = (np.cumsum(opens * is_rare) * is_rare).astype(np.intp)
+        weight, rare = self._class_weights[label.astype(np.intp)] * is_rare, np.zeros(group.max() + 1)
+        for _ in range(_MAX_CATEGORY_STEPS):
+            p = _sigmoid(dense + offset + rare[group])
+            slope = np.bincount(group, weight * (p - label)) + self._l2 * rare
+            curvature = np.bincount(group, weight * p * (1 - p)) + self._l2
+            step = slope[1:] / curvature[1:]
+            # Shortened just enough never to raise a logistic loss.
+            rare[1:] -= np.sign(step) * np.log1p(np.abs(step))
+            if not (np.abs(step) > _CATEGORY_TOLERANCE).any():
+                return group, rare, dense + offset + rare[group]
+        raise ArithmeticError("a rare category's coefficient did not converge")
 
 
 def descent_sums(point: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -85,15 +170,16 @@ def descent_sums(point: np.ndarray, block: np.ndarray) -> np.ndarray:
     return np.append(loss, ((bad + good) * p - bad) @ inputs)
 
 
-def _newton_sums(
-    inputs: np.ndarray, label: int, log_odds: np.ndarray, give: np.ndarray | float = 0.0
-) -> np.ndarray:
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def _newton_sums(inputs: np.ndarray, label: int, log_odds: np.ndarray) -> np.ndarray:
     """Row count, loss, gradient and flattened Hessian for rows of one class."""
     away = 1.0 - 2.0 * label
     loss = np.logaddexp(0.0, away * log_odds)
     error = np.exp(away * log_odds - loss)
-    curvature = error * np.exp(-loss)
-    curved = inputs * np.sqrt(curvature / (1.0 + give * curvature))[:, None]
+    curved = inputs * np.sqrt(error * np.exp(-loss))[:, None]
     return np.concatenate(
         [[len(inputs), loss.sum()], away * (error @ inputs), (curved.T @ curved).ravel()]
     )

@@ -30,6 +30,10 @@ _DECREMENT_TOLERANCE = 1e-11
 _COST_NOISE = 1e-12
 
 
+class NotConverged(ArithmeticError):
+    """An iteration ran out of passes before it reached its answer."""
+
+
 @dataclass(frozen=True)
 class Objective:
     """One model to fit. ``inputs`` defaults to all; ``balanced`` gives both classes equal say."""
@@ -65,27 +69,26 @@ def class_shares(class_sizes: Sequence[float], balanced: bool) -> np.ndarray:
 class NewtonSearch:
     """One model's way to its minimum. ``point`` is the intercept followed by the coefficients."""
 
-    def __init__(self, size: int, l2: float, balanced: bool) -> None:
-        self.point = np.zeros(size)
+    def __init__(self, start: np.ndarray, l2: float, balanced: bool) -> None:
+        self.point = start
         self.costs: list[float] = []
         self.converged = False
-        self.row_weights = np.ones(2)
-        self._accepted = self.point
-        self._ridge = np.append(0.0, np.full(size - 1, float(l2)))
-        self._balanced = balanced
-
-    @property
-    def n_sums(self) -> int:
-        """How many sums per class ``advance`` takes."""
-        return 2 + len(self.point) + len(self.point) ** 2
-
-    def advance(self, class_sums: np.ndarray, other_penalty: float = 0.0) -> None:
-        """Given both classes' sums at ``point``, step on, or back by half if the cost rose."""
-        size, n_rows = len(self.point), class_sums[:, 0].sum()
-        shares = class_shares(class_sums[:, 0], self._balanced)
-        self.row_weights = shares * n_rows
-        means, ridge = shares @ class_sums[:, 1:], self._ridge / n_rows
-        cost = float(means[0] + ridge @ self.point**2 / 2 + other_penalty / n_rows)
+        self.balanced = balanced
+        self._n_passes = 0
+        self._accepted = start
+        self._ridge = np.append(0.0, np.full(len(start) - 1, float(l2)))
+
+    def finished(self, max_passes: int) -> bool:
+        """Whether the minimum is reached. Raises ``NotConverged`` if the passes are used up."""
+        if not self.converged and self._n_passes >= max_passes:
+            raise NotConverged(f"logistic fit did not converge; {self._history()}")
+        return self.converged
+
+    def advance(self, means: np.ndarray, n_rows: float) -> None:
+        """Given the mean loss, gradient and Hessian at ``point``, step on, or back if cost rose."""
+        size, ridge = len(self.point), self._ridge / n_rows
+        cost = float(means[0] + ridge @ self.point**2 / 2)
+        self._n_passes += 1
         if self.costs and cost > self.costs[-1] + _COST_NOISE:
             self.point, self.converged = (self.point + self._accepted) / 2, False
             return
@@ -95,7 +98,7 @@ class NewtonSearch:
         hessian = means[size + 1 :].reshape(size, size) + np.diag(ridge)
         # Least squares shares a coefficient evenly among identical inputs, as the penalty would.
         step = np.linalg.lstsq(hessian, gradient, rcond=1e-14)[0]
-        if self._balanced and not self.costs:
+        if self.balanced and not self.point.any():
             # The step from zero is a least-squares fit. Dividing by its unexplained variance gives
             # the linear discriminant, which lies close enough to the minimum to save two passes.
             step /= max(1.0 - gradient @ step, 0.25)
@@ -104,17 +107,11 @@ class NewtonSearch:
         self.converged = bool(
             np.abs(gradient).max() <= GRADIENT_TOLERANCE and gradient @ step <= _DECREMENT_TOLERANCE
         )
+        if self.converged:
+            logger.info("logistic fit converged; %s", self._history())
 
-    def shift(self, move: np.ndarray) -> None:
-        """Follow a move that was made together with coefficients outside this search."""
-        self.point, self._accepted = self.point + move, self._accepted + move
-
-    def log_outcome(self) -> None:
-        """Log the cost per iteration, as a warning if the minimum was not reached."""
-        level = logging.INFO if self.converged else logging.WARNING
-        outcome = "converged" if self.converged else "did not converge"
-        costs = ", ".join(f"{cost:.10f}" for cost in self.costs)
-        logger.log(level, "logistic fit %s; cost per iteration: %s", outcome, costs)
+    def _history(self) -> str:
+        return f"cost per iteration: {', '.join(f'{cost:.10f}' for cost in self.costs)}"
 
 
 def fit_logistic(
@@ -126,28 +123,26 @@ def fit_logistic(
 ) -> list[LogisticModel]:
     """Fit one model per objective on SQL ``inputs`` and a 0/1 ``label``.
 
-    The rows are read once per step, so should be stored. Fails if they lack a class.
+    The rows are read once per step, so should be stored. Fails if they lack a class, and raises
+    ``NotConverged`` rather than return a model that is not at its minimum.
     """
     matrix = RowMatrix(rows, [ident(label), "1", *inputs.values()])
     column_of = {name: place for place, name in enumerate(inputs, 2)}
     names = [list(inputs if goal.inputs is None else goal.inputs) for goal in objectives]
-    columns = {
-        NewtonSearch(1 + len(own), goal.l2, goal.balanced): [1, *(column_of[x] for x in own)]
-        for own, goal in zip(names, objectives)
-    }
-    for _ in range(max_passes):
-        running = [search for search in columns if not search.converged]
-        if not running:
-            break
+    columns = {}
+    for own, goal in zip(names, objectives):
+        search = NewtonSearch(np.zeros(1 + len(own)), goal.l2, goal.balanced)
+        columns[search] = [1, *(column_of[name] for name in own)]
+    while running := [search for search in columns if not search.finished(max_passes)]:
         models = [(columns[search], search.point) for search in running]
         sums = matrix.sum(partial(kernels.logistic_sums, models)).reshape(2, -1)
-        ends = np.cumsum([search.n_sums for search in running])
+        ends = np.cumsum([2 + len(point) + len(point) ** 2 for _, point in models])
         for search, own_sums in zip(running, np.split(sums, ends, axis=1)):
-            search.advance(own_sums)
+            shares = class_shares(own_sums[:, 0], search.balanced)
+            search.advance(shares @ own_sums[:, 1:], own_sums[:, 0].sum())
 
     fitted = []
     for own, search in zip(names, columns):
-        search.log_outcome()
         intercept, *weights = search.point.tolist()
         coefficients = dict(zip(own, weights))
         fitted.append(LogisticModel(intercept, coefficients, tuple(search.costs), search.converged))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.sql import aggregate, extend, ident, literal, project
-from oddsmith.runtime import concurrently
+from oddsmith.operators.salting import salted, with_lookup
+from oddsmith.runtime import concurrently, materialize
 
 INLINE_ENTRIES = 64
 MAX_INLINE_KEY_BYTES = 16_384
@@ -32,8 +33,8 @@ class Lookup:
     """A stored table of ``feature``, a text key, ``n_rows`` and a number, ready to be applied.
 
     Each feature's most frequent entries are inlined into the query. A feature with more is also
-    joined: by broadcast if its measured size allows, else by shuffle. In that shuffle the rows of
-    inlined categories are scattered, so the heaviest categories never pile up in one task.
+    joined: by broadcast if its measured size allows, else by a salted shuffle, in which no
+    category piles up in one task, whether or not the table knows it.
     """
 
     def __init__(self, table: DataFrame, key: str, value: str, min_inlined: int = 0) -> None:
@@ -54,7 +55,7 @@ class Lookup:
         The number is null for an unknown key. The rows may have gained helper columns.
         """
         hashable = [ident(name) for name, kind in rows.dtypes if "map<" not in kind]
-        scattered, values = f"string(xxhash64({', '.join(hashable)}))", {}
+        values = {}
         for place, (feature, key) in enumerate(keys.items()):
             inlined, size = self.inlined[feature], self._sizes.get(feature)
             pairs = ", ".join(f"{literal(text)}, {literal(x)}" for text, x in inlined.items())
@@ -64,12 +65,11 @@ class Lookup:
             probe, joined = f"_key_{place}", f"_value_{place}"
             entries = self._entries.where(f"feature = {literal(feature)}")
             entries = project(entries, **{probe: "key", joined: "value"})
+            rows = extend(rows, **{probe: key})
             if size.n_bytes <= MAX_BROADCAST_BYTES:
-                rows = extend(rows, **{probe: key}).join(F.broadcast(entries), probe, "left")
+                rows = rows.join(F.broadcast(entries), probe, "left")
             else:
-                is_settled = f"{key} IS NULL OR {values[feature]} IS NOT NULL"
-                rows = extend(rows, **{probe: f"IF({is_settled}, {scattered}, {key})"})
-                rows = rows.join(entries.hint("merge"), probe, "left")
-                joined = f"IF({key} IS NULL, NULL, {joined})"
+                # Stored, because the salts must be the same in both passes over the rows.
+                rows = with_lookup(materialize(salted(rows, *hashable)), entries, [probe])
             values[feature] = f"coalesce({values[feature]}, {joined})"
         return rows, values

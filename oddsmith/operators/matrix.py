@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,37 +13,39 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.sql import array_of, project
 from oddsmith.operators import kernels
-from oddsmith.runtime import is_local
-
-MAX_PARTIAL_SUMS = 64
+from oddsmith.runtime import stage_width
 
 _VECTORS = StructType().add("vector", ArrayType(DoubleType()))
 
 
+def vector_of(expressions: Sequence[str]) -> str:
+    """SQL for one array of doubles, which crosses into Arrow much faster than as many columns."""
+    return array_of(compiled_apart([f"double({x})" for x in expressions]))
+
+
 class RowMatrix:
     """A table seen as a tall matrix, with one column per SQL expression and NaN for null.
 
-    Each task reduces its Arrow batches to one small array. On a cluster a second stage adds those
-    up, so that at most ``MAX_PARTIAL_SUMS`` are collected however many tasks there are.
+    Each task reduces its Arrow batches to one small array. A second, much narrower stage adds
+    those up, so that few are collected however many tasks there are. If ``grouped``, the first
+    column is 1 on the first row of each group of neighbouring rows, and no block cuts a group.
     """
 
-    def __init__(self, rows: DataFrame, expressions: Sequence[str]) -> None:
-        # One array column crosses into Arrow much faster than as many separate columns.
-        entries = compiled_apart([f"double({x})" for x in expressions])
-        self._vectors = project(rows, vector=array_of(entries))
+    def __init__(self, rows: DataFrame, expressions: Sequence[str], grouped: bool = False) -> None:
+        self._vectors = project(rows, vector=vector_of(expressions))
+        self._grouped = grouped
 
     def sum(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``summarize(block)`` over blocks that hold every row once."""
-        if is_local(self._vectors.sparkSession):
-            partials = _sum_per_task(self._vectors.coalesce(MAX_PARTIAL_SUMS), summarize)
-        else:
-            gathered = _sum_per_task(self._vectors, summarize).repartition(MAX_PARTIAL_SUMS)
-            partials = _sum_per_task(gathered, kernels.column_sums)
-        collected = partials.toArrow().column(0).combine_chunks()
+        n_adders = math.isqrt(stage_width(self._vectors.sparkSession))
+        gathered = _sum_per_task(self._vectors, summarize, self._grouped).repartition(n_adders)
+        collected = _sum_per_task(gathered, kernels.column_sums, False).toArrow()
         if not len(collected):
             raise ValueError("there are no rows to fit on")
-        return collected.flatten().to_numpy().reshape(len(collected), -1).sum(axis=0)
+        return kernels.as_matrix(collected).sum(axis=0)
 
 
-def _sum_per_task(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    return vectors.mapInArrow(partial(kernels.sum_batches, summarize), _VECTORS)
+def _sum_per_task(
+    vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], grouped: bool
+) -> DataFrame:
+    return vectors.mapInArrow(partial(kernels.sum_batches, summarize, grouped), _VECTORS)

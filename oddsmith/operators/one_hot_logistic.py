@@ -1,15 +1,20 @@
 """Logistic regression on numbers and on one indicator per category, however many there are.
 
-Free-text categories grow with the data, and so does the number of coefficients. Only a bounded
-number of frequent categories take part in the Newton steps; ``rare_categories`` fits the others.
-No category is dropped or pooled.
+Free-text categories grow with the data, and so does the number of coefficients. Only frequent
+categories take part in the Newton steps. The rows of all others are put side by side once; in every
+pass, the task that holds a category finds its best coefficient and corrects the sums for it. The
+steps are then those of fitting everything at once, and no category is dropped or pooled.
+
+Several features with rare categories take turns, each with the others' coefficients held fixed,
+until none moves. With at most one such feature there is a single turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,37 +22,33 @@ from pyspark.sql import DataFrame
 from oddsmith.functions.numeric import sigmoid, total
 from oddsmith.functions.sql import aggregate, case, doubles, extend, ident, literal, project
 from oddsmith.operators import kernels
-from oddsmith.operators.logistic import MAX_PASSES, NewtonSearch, class_shares
+from oddsmith.operators.logistic import MAX_PASSES, NewtonSearch, NotConverged, class_shares
 from oddsmith.operators.lookup import INLINE_ENTRIES, Lookup, most_frequent
-from oddsmith.operators.matrix import RowMatrix
+from oddsmith.operators.matrix import RowMatrix, vector_of
 from oddsmith.operators.preprocess import Vocabulary, slot_column, with_slots
-from oddsmith.operators.rare_categories import OneOffCategories, RecurringCategories
-from oddsmith.runtime import materialize
+from oddsmith.runtime import concurrently, materialize
+
+DENSE_CATEGORIES = INLINE_ENTRIES
 
-MAX_DENSE_CATEGORIES = 256
+_TURN_TOLERANCE = 1e-6
 
 
 class DenseInputs:
     """The layout of the Newton vector: intercept, numbers, then each feature's dense categories.
 
-    Those are all of a feature's categories if they are few, else its repeated ones if these are
-    few, else only its most frequent.
+    Those are its ``DENSE_CATEGORIES`` most frequent, and any other that is too heavy for one task.
     """
 
     def __init__(self, numbers: Sequence[str], vocabulary: Vocabulary) -> None:
         self.numbers = list(numbers)
         self.size = 1 + len(numbers)
         self.spans: dict[str, slice] = {}
-        self.long_tailed = [x for x, n in vocabulary.sizes.items() if n > MAX_DENSE_CATEGORIES]
-        self.leaves_only_one_offs = all(
-            0 < vocabulary.n_repeated[name] <= MAX_DENSE_CATEGORIES for name in self.long_tailed
-        )
-        for name, n_dense in vocabulary.sizes.items():
-            if name in self.long_tailed:
-                few = min(INLINE_ENTRIES, MAX_DENSE_CATEGORIES)
-                n_dense = vocabulary.n_repeated[name] if self.leaves_only_one_offs else few
+        self.long_tailed: list[str] = []
+        for name, n_categories in vocabulary.sizes.items():
+            n_dense = min(n_categories, max(DENSE_CATEGORIES, vocabulary.n_heavy[name]))
             self.spans[name] = slice(self.size, self.size + n_dense)
             self.size += n_dense
+            self.long_tailed += [name] * (n_dense < n_categories)
         slot = case(
             (
                 f"feature = {literal(name)} AND popularity <= {span.stop - span.start}",
@@ -55,9 +56,9 @@ class DenseInputs:
             )
             for name, span in self.spans.items()
         )
-        frequent = most_frequent(vocabulary.table, "category", MAX_DENSE_CATEGORIES)
-        slots = materialize(extend(frequent, slot=slot).where("slot IS NOT NULL"))
-        self._slots = Lookup(slots, "category", "slot")
+        widest = max([DENSE_CATEGORIES, *vocabulary.n_heavy.values()])
+        frequent = extend(most_frequent(vocabulary.table, "category", widest), slot=slot)
+        self._slots = Lookup(materialize(frequent.where("slot IS NOT NULL")), "category", "slot")
 
     @property
     def columns(self) -> list[str]:
@@ -80,13 +81,15 @@ class DenseInputs:
 
 @dataclass(frozen=True)
 class OneHotModel:
-    """A fitted model. A category that was not fitted adds nothing to the log-odds."""
+    """A fitted model. ``rare`` holds a table of coefficients for each long-tailed feature.
+
+    A category that was not fitted adds nothing to the log-odds.
+    """
 
     vocabulary: Vocabulary
     dense: DenseInputs
     point: np.ndarray
-    rare: Lookup | None
-    converged: bool
+    rare: Mapping[str, DataFrame]
 
     @property
     def n_inputs(self) -> int:
@@ -94,12 +97,9 @@ class OneHotModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Fill gaps in the categories and add ``p_default``, the probability of label 1."""
-        placed, rare = self.dense.place(self.vocabulary.fill(rows)), {}
-        if self.rare:
-            keys = {name: _rare_category(name) for name in self.dense.long_tailed}
-            placed, rare = self.rare.attach(placed, keys)
-        terms = [self.dense.log_odds(self.point), *(f"coalesce({x}, 0D)" for x in rare.values())]
-        return project(placed, *rows.columns, p_default=sigmoid(f"({' + '.join(terms)})"))
+        placed = _with_offset(self.dense.place(self.vocabulary.fill(rows)), self.rare)
+        log_odds = f"({self.dense.log_odds(self.point)} + _offset)"
+        return project(placed, *rows.columns, p_default=sigmoid(log_odds))
 
 
 def fit_one_hot_logistic(
@@ -111,59 +111,61 @@ def fit_one_hot_logistic(
     balanced: bool = True,
     max_passes: int = MAX_PASSES,
 ) -> OneHotModel:
-    """Fit on finite ``numbers`` and on the categories of a vocabulary fitted on the same rows."""
-    dense = DenseInputs(numbers, vocabulary)
-    search = NewtonSearch(dense.size, l2, balanced)
-    tails = {name: _rare_category(name) for name in dense.long_tailed}
-    placed = materialize(
-        project(dense.place(vocabulary.fill(rows)), *dense.columns, y=ident(label), **tails)
-    )
-    has_rare = " OR ".join(f"{ident(name)} IS NOT NULL" for name in tails) or "false"
-    common_rows = project(
-        placed.where(f"NOT ({has_rare})"), "y", *dense.columns, offset="0D", give="0D"
-    )
-    tail = _tail(placed, has_rare, dense, search, l2, balanced) if tails else None
-
-    for _ in range(max_passes):
-        all_rows = common_rows
-        if tail:
-            all_rows = all_rows.unionByName(project(tail.shifted_rows(), *common_rows.columns))
-        matrix = RowMatrix(all_rows, ["y", "offset", "give", "1", *map(ident, dense.columns)])
-        sums = matrix.sum(partial(kernels.one_hot_logistic_sums, search.point, 1 + len(numbers)))
-        search.advance(sums.reshape(2, -1), tail.penalty if tail else 0.0)
-        if tail:
-            tail.follow(search)
-            search.converged &= tail.converged
-        if search.converged:
-            break
-    search.log_outcome()
-    rare = tail.coefficients() if tail else None
-    return OneHotModel(vocabulary, dense, search.point, rare, search.converged)
-
-
-def _rare_category(feature: str) -> str:
-    return f"IF({ident(slot_column(feature))} IS NULL, {ident(feature)}, NULL)"
-
-
-def _tail(
-    placed: DataFrame,
-    has_rare: str,
-    dense: DenseInputs,
-    search: NewtonSearch,
-    l2: float,
-    balanced: bool,
-) -> OneOffCategories | RecurringCategories:
-    class_sizes = aggregate(placed, [], good="count_if(y = 0)", bad="count_if(y = 1)").first()
-    good, bad = map(literal, class_shares(class_sizes, balanced) * sum(class_sizes))
-    categories = ", ".join(f"{literal(name)}, {ident(name)}" for name in dense.long_tailed)
-    rare_rows = project(
-        placed.where(has_rare),
-        "y",
-        *dense.columns,
-        weight=f"IF(y = 1, {bad}, {good})",
-        rare=f"map_filter(map({categories}), (feature, category) -> category IS NOT NULL)",
+    """Fit on finite ``numbers`` and on the categories of a vocabulary fitted on the same rows.
+
+    Raises ``NotConverged`` if a turn needs more than ``max_passes`` passes, or the fit more turns.
+    """
+    sizes = {name: f"count_if({ident(label)} = {y})" for y, name in enumerate(["good", "bad"])}
+    dense, class_sizes = concurrently(
+        rows.sparkSession,
+        lambda: DenseInputs(numbers, vocabulary),
+        aggregate(rows, [], **sizes).first,
     )
-    shared = (materialize(rare_rows), lambda: dense.log_odds(search.point), l2)
-    if dense.leaves_only_one_offs:
-        return OneOffCategories(*shared)
-    return RecurringCategories(*shared, {name: dense.spans[name] for name in dense.long_tailed})
+    n_rows, placed = sum(class_sizes), dense.place(vocabulary.fill(rows))
+    cost = kernels.OneHotCost(1 + len(numbers), class_shares(class_sizes, balanced) * n_rows, l2)
+    columns = ["_opens", "_category IS NOT NULL", ident(label), "_offset", "1"]
+    columns += map(ident, dense.columns)
+
+    point, rare, n_still = np.zeros(dense.size), {}, 0
+    for feature in islice(cycle(dense.long_tailed or [None]), max_passes):
+        before = rare.pop(feature, None)
+        grouped = _side_by_side(_with_offset(placed, rare), feature, [label, *dense.columns])
+        matrix, search = RowMatrix(grouped, columns, True), NewtonSearch(point, l2, balanced)
+        while not search.finished(max_passes):
+            search.advance(matrix.sum(partial(cost.sums, search.point)) / n_rows, n_rows)
+        point = search.point
+        if feature:
+            rare[feature] = _coefficients(grouped, columns, partial(cost.coefficients, point))
+        n_still = n_still + 1 if before is not None and _agree(before, rare[feature]) else 0
+        if n_still >= len(dense.long_tailed) - 1:
+            return OneHotModel(vocabulary, dense, point, rare)
+    raise NotConverged(f"rare categories did not converge in {max_passes} turns")
+
+
+def _with_offset(placed: DataFrame, rare: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``_offset``, the sum of each row's coefficients in these tables."""
+    rows = extend(placed, _offset="0D")
+    for feature, table in rare.items():
+        lookup = Lookup(extend(table, feature=literal(feature)), "category", "value")
+        joined, found = lookup.attach(rows, {feature: ident(feature)})
+        rows = project(joined, *placed.columns, _offset=f"_offset + coalesce({found[feature]}, 0D)")
+    return rows
+
+
+def _side_by_side(placed: DataFrame, feature: str | None, keep: Sequence[str]) -> DataFrame:
+    """Stored rows with those of each rare ``_category`` together; the others are not shuffled."""
+    rare = f"IF({ident(slot_column(feature))} IS NULL, {ident(feature)}, NULL)" if feature else "NULL"
+    rows = project(placed, *keep, "_offset", _category=f"string({rare})")
+    is_first = "row_number() OVER (PARTITION BY _category ORDER BY _offset) = 1"
+    common = extend(rows.where("_category IS NULL"), _opens="true")
+    return materialize(common.union(extend(rows.where("_category IS NOT NULL"), _opens=is_first)))
+
+
+def _coefficients(grouped: DataFrame, columns: Sequence[str], solve: partial) -> DataFrame:
+    rows = project(grouped.where("_category IS NOT NULL"), "_category", vector=vector_of(columns))
+    return materialize(rows.mapInArrow(solve, "category string, n_rows long, value double"))
+
+
+def _agree(before: DataFrame, after: DataFrame) -> bool:
+    both = project(before, "category", earlier="value").join(after, "category")
+    return both.where(f"abs(value - earlier) > {_TURN_TOLERANCE}").isEmpty()

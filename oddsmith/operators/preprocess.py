@@ -16,6 +16,9 @@ from oddsmith.operators.ordering import bucket_ranges, number_rows
 from oddsmith.operators.profile import moments_and_quantiles
 from oddsmith.runtime import materialize
 
+# More rows than one task should hold at once.
+HEAVY_CATEGORY_ROWS = 250_000
+
 
 class Scaling(NamedTuple):
     """A column's median, and its mean and population deviation once gaps hold that median."""
@@ -78,7 +81,7 @@ class Vocabulary:
 
     table: DataFrame
     sizes: Mapping[str, int]
-    n_repeated: Mapping[str, int]
+    n_heavy: Mapping[str, int]
     modes: Mapping[str, str | None]
 
     @classmethod
@@ -94,7 +97,7 @@ class Vocabulary:
             table,
             ["feature"],
             size="count(*)",
-            n_repeated="count_if(n_rows > 1)",
+            n_heavy=f"count_if(n_rows > {HEAVY_CATEGORY_ROWS})",
             mode="min(struct(-n_rows AS rarity, category)).category",
         ).collect()
 
@@ -102,7 +105,7 @@ class Vocabulary:
             return dict.fromkeys(features, default) | {row.feature: row[field] for row in found}
 
         return cls(
-            table, per_feature("size", 0), per_feature("n_repeated", 0), per_feature("mode", None)
+            table, per_feature("size", 0), per_feature("n_heavy", 0), per_feature("mode", None)
         )
 
     def fill(self, rows: DataFrame) -> DataFrame:

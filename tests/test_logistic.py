@@ -2,18 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
-from oddsmith.operators import descent, kernels, lookup, matrix, one_hot_logistic
+from oddsmith.operators import calibration, descent, kernels, lookup, matrix, one_hot_logistic
 from oddsmith.operators.calibration import intercept_shift
-from oddsmith.operators.logistic import Objective, fit_logistic
+from oddsmith.operators.logistic import NotConverged, Objective, fit_logistic
 from oddsmith.operators.preprocess import Vocabulary
 from oddsmith.runtime import small_frame
 from tests import brute_force
-from tests.support import assert_same_rows
 
 INPUTS = {f"x{i}": f"x{i}" for i in range(8)}
 
@@ -74,9 +74,15 @@ def test_separable_classes_still_converge(spark):
     assert model.converged and model.coefficients["x"] > 5
 
 
-def test_running_out_of_passes_is_reported(rows, caplog):
-    (model,) = fit_logistic(rows, INPUTS, "y", max_passes=2)
-    assert not model.converged and "did not converge" in caplog.text
+def test_an_unfinished_fit_is_never_returned(rows, monkeypatch):
+    with pytest.raises(NotConverged, match="cost per iteration"):
+        fit_logistic(rows, INPUTS, "y", max_passes=2)
+    with pytest.raises(NotConverged):
+        vocabulary = Vocabulary.fit(rows, ["x1"])
+        one_hot_logistic.fit_one_hot_logistic(rows, ["x0"], vocabulary, "y", max_passes=2)
+    monkeypatch.setattr(calibration, "_MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        intercept_shift(rows, "x0", "y")
 
 
 @pytest.mark.parametrize(
@@ -88,21 +94,23 @@ def test_unusable_rows_are_refused(rows, condition, x, message):
         fit_logistic(rows.where(condition), {"x": x}, "y")
 
 
-@pytest.mark.parametrize("is_local", [True, False])
-def test_partial_sums_add_up_in_one_or_two_stages(spark, monkeypatch, is_local):
-    monkeypatch.setattr(matrix, "MAX_PARTIAL_SUMS", 3)
-    monkeypatch.setattr(matrix, "is_local", lambda _: is_local)
+def test_partial_sums_add_up(spark):
     tall = matrix.RowMatrix(spark.range(1000, numPartitions=20), ["1", "id"])
     assert list(tall.sum(kernels.column_sums)) == [1000, 499_500]
 
 
-def test_descent_is_the_same_with_too_many_patterns_to_collect(rows, monkeypatch):
-    def trace():
-        return descent.gradient_descent(rows, ["floor(x0)", "floor(x1)"], "y", max_steps=4)
+def test_blocks_never_cut_a_group():
+    vectors = [[float(n in (0, 1, 2000, 6500)), float(n)] for n in range(7000)]
+    batches = pa.table({"vector": vectors}).to_batches(2500)
+    blocks = [kernels.as_matrix(block) for block in kernels.blocks(batches, grouped=True)]
+    assert len(blocks) > 1 and all(block[0, 0] == 1 for block in blocks)
+    assert np.vstack(blocks).tolist() == vectors
 
-    in_memory = trace()
-    monkeypatch.setattr(descent, "MAX_LOCAL_CELLS", 10)
-    assert_same_rows(trace(), in_memory)
+
+def test_descent_refuses_unbinned_inputs(rows, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_PATTERNS", 10)
+    with pytest.raises(ValueError, match="bin them"):
+        descent.gradient_descent(rows, ["x0"], "y")
 
 
 def test_descent_ends_near_the_minimum(rows, sample):
@@ -113,7 +121,7 @@ def test_descent_ends_near_the_minimum(rows, sample):
 @pytest.mark.parametrize("one_offs", [True, False], ids=["one-offs", "recurring"])
 @pytest.mark.parametrize("broadcast_limit", [lookup.MAX_BROADCAST_BYTES, 0])
 def test_rare_categories_reach_the_joint_minimum(spark, monkeypatch, broadcast_limit, one_offs):
-    monkeypatch.setattr(one_hot_logistic, "MAX_DENSE_CATEGORIES", 6)
+    monkeypatch.setattr(one_hot_logistic, "DENSE_CATEGORIES", 6)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_limit)
     random, size = np.random.default_rng(1), 1500
     table = pd.DataFrame({"id": range(size), "x": random.normal(size=size)})
@@ -134,7 +142,7 @@ def test_rare_categories_reach_the_joint_minimum(spark, monkeypatch, broadcast_l
     inputs = pd.get_dummies(table[["x", "a", "b", "c"]], dtype=float)
     inputs = inputs.loc[:, inputs[is_fitted].any()]
     minimum = brute_force.minimiser(inputs[is_fitted], table.y[is_fitted], l2=1.0)
-    assert model.converged and model.n_inputs == inputs.shape[1]
+    assert model.n_inputs == inputs.shape[1]
     expected = brute_force.sigmoid(minimum[0] + inputs.to_numpy() @ minimum[1:])
     assert predicted.p_default.to_numpy() == approx(expected, abs=1e-5)
 

@@ -83,6 +83,17 @@ def test_a_heavy_category_is_scattered_in_a_shuffle_join(spark, monkeypatch):
     assert result.task[result.x == "dealer"].value_counts().max() < 250
 
 
+def test_a_heavy_unseen_category_is_scattered_too(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000).selectExpr("id", "IF(id < 1000, 'newcomer', string(id)) AS x")
+    slots = Vocabulary.fit(rows.where("id >= 1000"), ["x"]).one_hot(rows)
+    result = slots.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert list(result.x_slot.isna()) == list(result.x == "newcomer")
+    assert result.task[result.x == "newcomer"].value_counts().max() < 250
+
+
 def test_frequent_categories_are_picked_before_the_shuffle(spark):
     table = spark.range(1000).selectExpr("id > 5 AS feature", "string(id) AS x", "id AS n_rows")
     plan = physical_plan(lookup.most_frequent(table, "x", lookup.INLINE_ENTRIES))
