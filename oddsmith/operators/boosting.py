@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -11,71 +13,107 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.numeric import clip, present
-from oddsmith.functions.sql import array_of, ident, literal, project
+from oddsmith.functions.sql import aggregate, array_of, extend, ident, literal, over, project
 from oddsmith.operators.binning import Binning, Candidates
-from oddsmith.operators.woe import WoeEncoder, woe_column, woe_table
+from oddsmith.operators.lookup import Lookup
 from oddsmith.runtime import materialize
 
-# A rarer category's evidence would mostly repeat its own rows' labels.
-MIN_CATEGORY_ROWS = 50
+logger = logging.getLogger(__name__)
 
+_N_FOLDS = 5
+# A category's rate is drawn towards the overall rate as if by this many more rows.
+_PRIOR_ROWS = 100
 _EXTREME = 1e30
 _GAP = -1e35
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """With ``tune``, ``n_trees`` is a ceiling, and a fifth of the fitting rows picks the number."""
+
+    n_trees: int = 60
+    depth: int = 2
+    learning_rate: float = 0.3
+    tune: bool = True
+    seed: int = 42
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Numbers enter as they are, with gaps below every value so that one split isolates them.
 
-    Categories enter by their Weight of Evidence; rare and unseen ones are neutral.
+    Every category enters by how far its smoothed default rate lies above the overall one, so an
+    unseen one is neutral. A fitting row gets the rate of the other folds, since a rare category's
+    would otherwise give away that row's own label.
     """
 
     candidates: Candidates
-    encoder: WoeEncoder | None
+    rates: Lookup | None
     model: GBTClassificationModel
 
     @classmethod
     def fit(
         cls,
         rows: DataFrame,
+        key: str,
         label: str,
         candidates: Candidates,
-        n_trees: int = 20,
-        depth: int = 3,
-        learning_rate: float = 0.35,
-        seed: int = 42,
+        settings: TreeSettings = TreeSettings(),
     ) -> BoostedTrees:
         """Fit on all rows. Each tree takes one pass per level."""
-        encoder = None
-        if candidates.categorical:
-            binning = Binning({}, candidates.categorical)
-            common = woe_table(rows, label, binning).where(f"n_rows >= {MIN_CATEGORY_ROWS}")
-            encoder = WoeEncoder(binning, materialize(common))
-        vectors = materialize(_with_vectors(rows, candidates, encoder).select(label, "_inputs"))
+        rows = extend(rows, _fold=f"pmod(xxhash64({settings.seed}, {ident(key)}), {_N_FOLDS})")
+        rates = _excess_rates(rows, label, candidates) if candidates.categorical else None
+        inputs = _with_vectors(rows, candidates, rates, "_fold")
+        vectors = materialize(project(inputs, "_fold", label=ident(label), features="_inputs"))
         trees = GBTClassifier(
-            featuresCol="_inputs",
-            labelCol=label,
-            maxIter=n_trees,
-            maxDepth=depth,
-            stepSize=learning_rate,
+            maxIter=settings.n_trees,
+            maxDepth=settings.depth,
+            stepSize=settings.learning_rate,
             minWeightFractionPerNode=0.02,
-            seed=seed,
+            seed=settings.seed,
         )
-        return cls(candidates, encoder, trees.fit(vectors))
+        inner, held_out = vectors.where("_fold > 0"), vectors.where("_fold = 0")
+        if settings.tune and not (inner.isEmpty() or held_out.isEmpty()):
+            losses = trees.fit(inner).evaluateEachIteration(held_out)
+            trees.setMaxIter(1 + int(np.argmin(losses)))
+            logger.info("%d of at most %d trees do best", trees.getMaxIter(), settings.n_trees)
+        return cls(candidates, rates, trees.fit(vectors).setFeaturesCol("_inputs"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``p_default``."""
-        predicted = self.model.transform(_with_vectors(rows, self.candidates, self.encoder))
+        predicted = self.model.transform(_with_vectors(rows, self.candidates, self.rates, "'*'"))
         with_probability = predicted.withColumn("p_default", vector_to_array("probability")[1])
         return project(with_probability, *rows.columns, "p_default")
 
 
-def _with_vectors(rows: DataFrame, candidates: Candidates, encoder: WoeEncoder | None) -> DataFrame:
+def _excess_rates(rows: DataFrame, label: str, candidates: Candidates) -> Lookup:
+    """Keyed by the fold left out, or ``*`` for none, followed by the category."""
+    (rate,) = aggregate(rows, [], rate=f"avg({ident(label)})").first()
+    counts = Binning({}, candidates.categorical).count(rows, ["_fold"], label)
+    totals = {f"all_{x}": f"sum(n_{x}) {over(['feature', 'bin'])}" for x in ("rows", "bad")}
+    folds = project(counts, "feature", "bin", "n_rows", "n_bad", _fold="string(_fold)", **totals)
+    no_fold = extend(folds, n_rows="0L", n_bad="0L", _fold="'*'").distinct()
+    n_rows, n_bad = "(all_rows - n_rows)", "(all_bad - n_bad)"
+    entries = project(
+        folds.union(no_fold),
+        "feature",
+        n_rows="all_rows",
+        entry="concat(_fold, bin)",
+        excess=f"({n_bad} - {n_rows} * {literal(rate)}) / ({n_rows} + {_PRIOR_ROWS})",
+    )
+    return Lookup(materialize(entries), "entry", "excess")
+
+
+def _with_vectors(
+    rows: DataFrame, candidates: Candidates, rates: Lookup | None, fold: str
+) -> DataFrame:
     inputs = [
         f"IF({present(x)} IS NULL, {literal(_GAP)}, {clip(x, -_EXTREME, _EXTREME)})"
         for x in map(ident, candidates.numeric)
     ]
-    if encoder:
-        rows = encoder.encode(rows, candidates.categorical)
-        inputs += [ident(woe_column(name)) for name in candidates.categorical]
+    if rates:
+        labels = Binning({}).labels(rows, candidates.categorical)
+        keys = {name: f"concat({fold}, {label})" for name, label in labels.items()}
+        rows, found = rates.attach(rows, keys)
+        inputs += [f"coalesce({x}, 0D)" for x in found.values()]
     return rows.withColumn("_inputs", array_to_vector(F.expr(array_of(compiled_apart(inputs)))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from oddsmith.functions.sql import aggregate, extend, project, timestamp
 from oddsmith.operators import rollups
-from oddsmith.operators.boosting import BoostedTrees
+from oddsmith.operators.boosting import BoostedTrees, TreeSettings
 from oddsmith.operators.drift import DriftBaseline
 from oddsmith.operators.metrics import discrimination
 from oddsmith.operators.split import SPLIT, TRAIN, VALIDATION, stratified_folds
@@ -145,11 +145,14 @@ def _measure_subsets(
 
 
 def boosted_tree_benchmark(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Validation probabilities from boosted trees, to see what an explainable card gives up."""
     rows = portfolio.modelling_rows(spark, data_dir)
-    trees = BoostedTrees.fit(rows.where(IS_TRAIN), TARGET, ALL_CANDIDATES)
+    trees = BoostedTrees.fit(rows.where(IS_TRAIN), APPLICANT, TARGET, ALL_CANDIDATES, settings)
     predictions = materialize(
         project(trees.predict(rows.where(IS_VALIDATION)), APPLICANT, TARGET, "p_default")
     )
