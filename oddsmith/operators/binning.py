@@ -72,10 +72,10 @@ class Binning:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, candidates: Candidates, n_bins: int = 10, rank_error: float = 0.0
+        cls, rows: DataFrame, candidates: Candidates, n_bins: int = 10, exact: bool = True
     ) -> Binning:
         """Equal-frequency bins for the numeric candidates."""
-        cuts = quantile_cuts(rows, candidates.numeric, n_bins, rank_error)
+        cuts = quantile_cuts(rows, candidates.numeric, n_bins, exact)
         return cls(cuts, tuple(candidates.categorical))
 
     @property

@@ -12,22 +12,22 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions import numeric
 from oddsmith.functions.numeric import flag, guarded_ratio
-from oddsmith.functions.sql import aggregate, doubles, extend, ident, literal, over, project
+from oddsmith.functions.sql import aggregate, extend, ident, literal, over, project
 from oddsmith.operators.ordering import BUCKET, bucket_numbers, running_totals
-from oddsmith.runtime import stage_width
+from oddsmith.operators.sketches import distribution, estimated_quantiles, summarise
+from oddsmith.runtime import materialize
 
 _CLASSES = ("n_bad", "n_good")
 _BAD_SHARE = guarded_ratio("n_bad_before + n_bad", "n_bad_total")
 _GOOD_SHARE = guarded_ratio("n_good_before + n_good", "n_good_total")
 
 _SKETCH_POINTS = 1000
-_SKETCH_ACCURACY = 4000
 
 
 def class_curves(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct score: class counts, and each class's share at or below it."""
     return project(
-        _running_counts(rows, score, label, by),
+        running_counts(rows, score, label, by),
         *by,
         "score",
         *_CLASSES,
@@ -46,15 +46,17 @@ def discrimination(
     """Per group: ``n_rows``, ``n_bad``, ``mean_score`` and the exact ``auc``, ``gini`` and ``ks``.
 
     AUC is the share of (bad, good) pairs in which the bad row looks riskier, ties counting half.
-    The three measures are null for a group that lacks a class.
+    ``point_biserial`` is the correlation of score and label. These four measures are null for a
+    group that lacks a class.
     """
     return aggregate(
-        _running_counts(rows, score, label, by),
+        running_counts(rows, score, label, by),
         by,
         n_rows="coalesce(sum(n_bad + n_good), 0)",
         n_bad="coalesce(sum(n_bad), 0)",
         mean_score="sum(score * (n_bad + n_good)) / sum(n_bad + n_good)",
         **_separation(higher_is_riskier),
+        point_biserial=_point_biserial(),
     )
 
 
@@ -68,16 +70,11 @@ def approx_discrimination(
     """``discrimination`` in a single pass, with exact counts and AUC and KS within 0.0015.
 
     Each class is stood in for by 1,000 evenly spaced quantiles from a mergeable sketch. That moves
-    its curve by at most 1/2000 + 1/4000 anywhere, whatever the range of scores or their ties.
+    its curve by 1/2000 and the sketch's own small error, whatever the range of scores or their ties.
     """
-    points = doubles((i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS))
-    used = extend(_labelled(rows, score, label, by), score=f"{numeric.present('score')} + 0D")
-    sketches = aggregate(
-        used.where("score IS NOT NULL").coalesce(stage_width(rows.sparkSession)),
-        [*by, "is_bad"],
-        size="count(*)",
-        points=f"percentile_approx(score, {points}, {_SKETCH_ACCURACY})",
-    )
+    points = estimated_quantiles((i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS))
+    classes = summarise(_scored(rows, score, label, by), [*by, "is_bad"], **distribution("score"))
+    sketches = project(classes, *by, "is_bad", "size", points=points)
     counts = aggregate(
         extend(sketches, score="explode(points)"),
         [*by, "score"],
@@ -111,7 +108,7 @@ def gains(
     tile = f"int(1 + ({int(n_tiles)} * (n_bad_before + n_good_before)) DIV {everyone})"
     rate = "sum(n_bad) / sum(n_bad + n_good)"
     return aggregate(
-        extend(_running_counts(rows, score, label, by), tile=tile),
+        extend(running_counts(rows, score, label, by), tile=tile),
         [*by, "tile"],
         n_rows="sum(n_bad + n_good)",
         n_bad="sum(n_bad)",
@@ -151,12 +148,32 @@ def _labelled(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> Dat
     return project(labelled, *by, score=ident(score), is_bad=flag(f"{ident(label)} = 1"))
 
 
-def _running_counts(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    bucketed = bucket_numbers(_labelled(rows, score, label, by), "score")
+def _scored(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    used = extend(_labelled(rows, score, label, by), score=f"{numeric.present('score')} + 0D")
+    return used.where("score IS NOT NULL")
+
+
+def running_counts(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and distinct ``score``: each class's rows at it, ``_before`` it and in ``_total``.
+
+    The rows are read once; all further work is on their counts.
+    """
     counts = aggregate(
-        bucketed, [*by, BUCKET, "score"], n_bad="sum(is_bad)", n_good="sum(1 - is_bad)"
+        _scored(rows, score, label, by),
+        [*by, "score"],
+        n_bad="sum(is_bad)",
+        n_good="sum(1 - is_bad)",
+        mass="sum(score)",
     )
-    return running_totals(counts, by, "score", _CLASSES)
+    bucketed = bucket_numbers(materialize(counts), "score")
+    return running_totals(bucketed, by, "score", [*_CLASSES, "mass"])
+
+
+def _point_biserial() -> str:
+    centred = "(score - mass_total / (n_bad_total + n_good_total))"
+    variance = f"sum((n_bad + n_good) * pow({centred}, 2)) / sum(n_bad + n_good)"
+    spread = f"sqrt({variance} * sum(n_bad) * sum(n_good))"
+    return f"IF(min(score) < max(score), {guarded_ratio(f'sum(n_bad * {centred})', spread)}, NULL)"
 
 
 def _separation(higher_is_riskier: bool) -> dict[str, str]:

@@ -23,25 +23,31 @@ BUCKET = "_bucket"
 
 _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 20_000
-_SAMPLES_PER_BUCKET = 30
 
 
 def bucket_numbers(rows: DataFrame, value: str) -> DataFrame:
     """The rows where ``value`` is present, in buckets of about equal size.
 
-    Boundaries are estimated from a sample of fixed size; every row is then placed. Each boundary
-    is a bucket of its own, so a heavily tied value shares its bucket with no other.
+    Each boundary is a bucket of its own, so a heavily tied value shares its bucket with no other.
     """
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     used = extend(rows, **{value: f"{present(ident(value))} + 0D"})
     used = used.where(f"{ident(value)} IS NOT NULL")
     n_buckets = min(_BUCKETS_PER_TASK * stage_width(rows.sparkSession), _MAX_BUCKETS)
-    sample_size = _SAMPLES_PER_BUCKET * n_buckets
-    drawn = project(used, value).sample(sample_size / max(used.count(), sample_size), seed=0)
-    boundaries = sorted(drawn.toArrow()[value].to_pylist())[::_SAMPLES_PER_BUCKET]
-    splits = {-math.inf, sys.float_info.max, math.inf, *boundaries}
-    splits.update(math.nextafter(boundary, math.inf) for boundary in boundaries)
-    bucketed = Bucketizer(splits=sorted(splits), inputCol=value, outputCol=BUCKET).transform(used)
+    boundaries = even_boundaries(used, value, n_buckets)
+    return in_buckets(used, value, [*boundaries, *(math.nextafter(x, math.inf) for x in boundaries)])
+
+
+def even_boundaries(rows: DataFrame, value: str, n_buckets: int) -> list[float]:
+    """Values that cut a column into about equal parts, from one pass of a sketch."""
+    shares = [number / n_buckets for number in range(1, n_buckets)]
+    return rows.approxQuantile(value, shares, 0.25 / n_buckets) if shares else []
+
+
+def in_buckets(rows: DataFrame, value: str, boundaries: Sequence[float]) -> DataFrame:
+    """Add the bucket of a non-null double: the count of distinct boundaries at or below it."""
+    splits = sorted({-math.inf, sys.float_info.max, math.inf, *boundaries})
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=BUCKET).transform(rows)
     return extend(bucketed, **{BUCKET: f"int({BUCKET})"})
 
 

@@ -20,14 +20,17 @@ from oddsmith.functions.sql import (
     stack,
 )
 from oddsmith.operators.quantiles import quantiles
-from oddsmith.runtime import concurrently, small_frame, stage_width
+from oddsmith.operators.sketches import (
+    Summary,
+    distinct_values,
+    distribution,
+    estimated_quantiles,
+    summarise,
+)
+from oddsmith.runtime import concurrently, small_frame
 
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
-# Quantile ranks are off by at most 1/2000 of the values, distinct counts typically by 0.8%.
-_SKETCH_ACCURACY = 2000
-_DISTINCT_SKETCH_BITS = 14
-
 
 class Moments(NamedTuple):
     """Counts of a column, and statistics of its finite values. ``variance`` is the population's."""
@@ -127,21 +130,26 @@ def sketch(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     keys that have a value are estimates.
     """
     probabilities = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
-    measures = {}
-    for name in columns:
-        x = present(ident(name))
-        estimates = f"percentile_approx({x}, {doubles(probabilities.values())}, {_SKETCH_ACCURACY})"
-        keys = f"hll_sketch_agg(IF({x} IS NULL, NULL, {ident(key)}), {_DISTINCT_SKETCH_BITS})"
-        measures[name] = {
-            "n_values": f"count({x})",
-            "n_missing": f"count(*) - count({x})",
-            "min_value": f"min({x})",
-            "max_value": f"max({x})",
-            **{field: f"{estimates}[{i}]" for i, field in enumerate(probabilities)},
-            "n_keys": f"hll_sketch_estimate({keys})",
-        }
-    # Each task sends one sketch to the final merge, so their number follows the cluster's size.
-    return per_column(rows.coalesce(stage_width(rows.sparkSession)), measures)
+    summaries, records = {"n_rows": Summary("count(*)", "sum")}, []
+    for place, name in enumerate(columns):
+        x, own = present(ident(name)), f"column_{place}_"
+        summaries |= distribution(x, own)
+        summaries[f"{own}keys"] = distinct_values(f"IF({x} IS NULL, NULL, {ident(key)})")
+        records.append(
+            f"struct({literal(name)} AS column_name, coalesce({own}size, 0) AS n_values, "
+            f"{own}low AS low, {own}high AS high, {own}keys AS keys, "
+            f"{estimated_quantiles(probabilities.values(), own)} AS estimates)"
+        )
+    return project(
+        summarise(rows, [], **summaries).selectExpr("n_rows", f"inline({array_of(records)})"),
+        "column_name",
+        "n_values",
+        n_missing="coalesce(n_rows, 0) - n_values",
+        min_value="low",
+        max_value="high",
+        **{field: f"estimates[{i}]" for i, field in enumerate(probabilities)},
+        n_keys="coalesce(hll_sketch_estimate(keys), 0)",
+    )
 
 
 def class_weights(rows: DataFrame, label: str) -> DataFrame:

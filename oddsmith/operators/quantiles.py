@@ -40,11 +40,11 @@ class _Cell:
         ranks = {rank + up for rank, rest in positions for up in (0, bool(rest))}
         return {rank for rank in ranks if self.start <= rank < self.start + self.size}
 
-    def value_at(self, rank: int, rank_error: float) -> float | None:
+    def value_at(self, rank: int) -> float | None:
         """The value of a rank, if this cell already tells it."""
         if rank == self.start + self.size - 1:
             return self.high
-        if rank == self.start or self.low == self.high or self.size <= rank_error * self.total:
+        if rank == self.start or self.low == self.high:
             return self.low
         return None
 
@@ -52,14 +52,11 @@ class _Cell:
 _CELL_SCHEMA = "place int, low double, high double, start bigint, size bigint, total bigint"
 
 
-def quantiles(
-    rows: DataFrame, columns: Sequence[str], n_parts: int, rank_error: float = 0.0
-) -> dict[str, list[float]]:
+def quantiles(rows: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
     """For each column with finite values, the ``n_parts + 1`` quantiles from minimum to maximum.
 
     Quantile k lies at position ``k * (n - 1) / n_parts`` of the n sorted finite values and is
-    interpolated linearly. A positive ``rank_error`` saves passes by accepting a value whose rank
-    is off by at most that share of n; the minimum and maximum stay exact.
+    interpolated linearly.
     """
     if not columns:
         return {}
@@ -69,7 +66,7 @@ def quantiles(
         unsettled = []
         for cell in cells:
             totals[cell.place] = cell.total
-            found = {rank: cell.value_at(rank, rank_error) for rank in cell.wanted_ranks(n_parts)}
+            found = {rank: cell.value_at(rank) for rank in cell.wanted_ranks(n_parts)}
             ranked.setdefault(cell.place, {}).update(found)
             if None in found.values():
                 unsettled.append(cell)
@@ -82,11 +79,24 @@ def quantiles(
     }
 
 
+def sketched_quantiles(
+    rows: DataFrame, columns: Sequence[str], n_parts: int
+) -> dict[str, list[float]]:
+    """``quantiles`` from one pass of sketches: ranks within 0.1%, with exact extremes."""
+    if not columns:
+        return {}
+    values = _finite_values(rows, columns, range(len(columns)))
+    inner = estimated_quantiles(k / n_parts for k in range(1, n_parts))
+    sketches = summarise(values, ["place"], **distribution("value + 0D"))
+    found = project(sketches, "place", quantiles=f"concat(array(low), {inner}, array(high))")
+    return {columns[place]: own for place, own in sorted(found.collect())}
+
+
 def quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], n_bins: int = 10, rank_error: float = 0.0
+    rows: DataFrame, columns: Sequence[str], n_bins: int = 10, exact: bool = True
 ) -> dict[str, tuple[float, ...]]:
     """Bin boundaries per column: its distinct quantiles without the lowest and the highest."""
-    found = quantiles(rows, columns, n_bins, rank_error)
+    found = (quantiles if exact else sketched_quantiles)(rows, columns, n_bins)
     return {name: tuple(sorted(set(found.get(name, ())))[1:-1]) for name in columns}
 
 

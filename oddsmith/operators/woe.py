@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions.hints import project_wide
 from oddsmith.functions.labels import iv_strength
-from oddsmith.functions.sql import aggregate, ident, literal, project
+from oddsmith.functions.sql import aggregate, doubles, extend, ident, literal, project, texts
 from oddsmith.operators.binning import Binning, Candidates
 from oddsmith.operators.lookup import Lookup
 from oddsmith.runtime import concurrently, materialize, small_frame
@@ -35,23 +35,33 @@ def with_evidence(
     feature may have any number of bins, so its totals (one row each) are joined, not windowed.
     """
     counts, extra = materialize(counts), literal(float(smoothing))
-    totals = aggregate(
-        counts,
-        by,
-        _goods=f"sum(n_good) + {extra} * count(*)",
-        _bads=f"sum(n_bad) + {extra} * count(*)",
-    )
-    good, bad = f"((n_good + {extra}) / _goods)", f"((n_bad + {extra}) / _bads)"
-    woe = f"ln({good} / {bad})"
+    totals = aggregate(counts, by, **_smoothed_totals(extra))
     joined = counts.join(F.broadcast(totals), list(by))
-    return project(joined, *counts.columns, woe=woe, iv_contrib=f"({good} - {bad}) * {woe}")
+    return project(joined, *counts.columns, **_evidence("_goods", "_bads", extra))
 
 
 def woe_table(
     rows: DataFrame, label: str, binning: Binning, smoothing: float = SMOOTHING
 ) -> DataFrame:
-    """One row per feature and occupied bin: bounds, counts, ``woe`` and ``iv_contrib``."""
-    return with_evidence(binning.count(rows, label=label), smoothing=smoothing)
+    """One row per feature and occupied bin: bounds, counts, ``woe`` and ``iv_contrib``.
+
+    It is a projection of stored counts, so it can be read again and again.
+    """
+    counts, extra = materialize(binning.count(rows, label=label)), literal(float(smoothing))
+    totals = aggregate(counts, ["feature"], **_smoothed_totals(extra)).collect()
+    place = f"int(array_position({texts(row.feature for row in totals)}, feature)) - 1"
+    goods, bads = (f"get({doubles(row[x] for row in totals)}, {place})" for x in ("_goods", "_bads"))
+    return extend(counts, **_evidence(goods, bads, extra))
+
+
+def _smoothed_totals(extra: str) -> dict[str, str]:
+    return {f"_{kind}s": f"sum(n_{kind}) + {extra} * count(*)" for kind in ("good", "bad")}
+
+
+def _evidence(goods: str, bads: str, extra: str) -> dict[str, str]:
+    good, bad = f"((n_good + {extra}) / {goods})", f"((n_bad + {extra}) / {bads})"
+    woe = f"ln({good} / {bad})"
+    return {"woe": woe, "iv_contrib": f"({good} - {bad}) * {woe}"}
 
 
 def woe_column(feature: str) -> str:
@@ -100,7 +110,7 @@ class WoeEncoder:
         cls, rows: DataFrame, label: str, binning: Binning, smoothing: float = SMOOTHING
     ) -> WoeEncoder:
         """Fit the evidence of given bins, in one pass."""
-        encoder = cls(binning, materialize(woe_table(rows, label, binning, smoothing)))
+        encoder = cls(binning, woe_table(rows, label, binning, smoothing))
         if not encoder.evidence:
             raise ValueError("there are no labelled rows to fit on")
         return encoder

@@ -22,7 +22,6 @@ from oddsmith.plans.portfolio import (
 from oddsmith.runtime import small_frame
 from oddsmith.sources.schemas import APPLICANT, TARGET
 
-APPROXIMATE_RANK_ERROR = 0.001
 MAX_CORRELATION = 0.7
 N_CORRELATED_PAIRS = 10
 
@@ -47,7 +46,7 @@ def woe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_woe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence of the numeric candidates on cheaper deciles, whose rank may be off by 0.1%."""
-    table = _evidence_table(spark, data_dir, NUMERIC_CANDIDATES, APPROXIMATE_RANK_ERROR)
+    table = _evidence_table(spark, data_dir, NUMERIC_CANDIDATES, exact=False)
     return table.drop("n_good")
 
 
@@ -154,10 +153,10 @@ def _train_rows(spark: SparkSession, data_dir: str, candidates: Candidates) -> D
 
 
 def _evidence_table(
-    spark: SparkSession, data_dir: str, candidates: Candidates, rank_error: float = 0.0
+    spark: SparkSession, data_dir: str, candidates: Candidates, exact: bool = True
 ) -> DataFrame:
     train = _train_rows(spark, data_dir, candidates)
-    return woe_table(train, TARGET, Binning.fit(train, candidates, rank_error=rank_error))
+    return woe_table(train, TARGET, Binning.fit(train, candidates, exact=exact))
 
 
 def _kept_correlations(

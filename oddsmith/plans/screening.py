@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.functions.numeric import month_of, pearson, present
-from oddsmith.functions.sql import aggregate, extend, name_at, project, stack
+from oddsmith.functions.numeric import month_of, present
+from oddsmith.functions.sql import extend, name_at, project, stack
 from oddsmith.operators import metrics, ordering
 from oddsmith.operators.drift import DriftBaseline, category_drift
 from oddsmith.plans import portfolio
@@ -41,8 +41,7 @@ def external_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC, Gini, KS and correlation with default for each external score."""
     scores = _external_scores(spark, data_dir)
     measured = metrics.discrimination(scores, "score", TARGET, ["place"], higher_is_riskier=False)
-    correlated = aggregate(scores, ["place"], point_biserial=pearson("score", TARGET))
-    complete = _every_place(measured.join(correlated, "place"), len(EXTERNAL_SCORES))
+    complete = _every_place(measured, len(EXTERNAL_SCORES))
     return _by_score_name(complete, "n_rows", "n_bad", "auc", "gini", "ks", "point_biserial")
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from oddsmith.sources.schemas import TABLES
 
@@ -50,8 +54,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plan of everything that is checkpointed, collected or written meanwhile."""
+    plans = []
+
+    def noting(action: Callable) -> Callable:
+        def run(target, *arguments, **options):
+            plans.append(physical_plan(target if isinstance(target, DataFrame) else target._df))
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = [(ClassicDataFrame, name) for name in ("checkpoint", "collect", "toArrow")]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in [*actions, (DataFrameWriter, "parquet")]:
+            patch.setattr(owner, name, noting(getattr(owner, name)))
+        yield plans
+
+
+def assert_scalable(plans: list[str]) -> None:
     """No row-at-a-time Python and no join of every row with every other."""
-    plan = physical_plan(rows)
-    for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert operator not in plan
+    assert plans
+    for operator in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in "".join(plans)

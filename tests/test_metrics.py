@@ -12,7 +12,7 @@ from oddsmith.operators.drift import DriftBaseline
 from oddsmith.plans import screening, screening_sql
 from oddsmith.runtime import small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, recorded_plans, run_sql
 
 TIED_SCORES, TIED_LABELS = [0.1, 0.4, 0.4, 0.4, 0.8, 0.9], [0, 0, 1, 0, 1, 1]
 
@@ -96,6 +96,15 @@ def test_scores_are_only_sorted_inside_buckets(spark):
     assert f"windowspecdefinition({ordering.BUCKET}" in by_score
 
 
+def test_measures_read_their_rows_once(spark, tmp_path):
+    scored(spark, TIED_SCORES, TIED_LABELS).write.parquet(str(tmp_path / "scores"))
+    rows = spark.read.parquet(str(tmp_path / "scores"))
+    for measure in (metrics.discrimination, metrics.approx_discrimination):
+        with recorded_plans() as plans:
+            measure(rows, "x", "y").collect()
+        assert "".join(plans).count("FileScan") == 1 and "Coalesce" not in "".join(plans)
+
+
 def test_null_is_a_group_like_any_other(spark):
     rows = scored(spark, TIED_SCORES, TIED_LABELS).selectExpr("*", "explode(array('a', NULL)) AS g")
     measured = metrics.discrimination(rows, "x", "y", by=["g"]).collect()

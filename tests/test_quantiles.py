@@ -67,7 +67,7 @@ def test_cuts_leave_out_both_extremes(spark, values, n_bins, cuts):
 
 def test_approximate_ranks_stay_within_their_error(spark):
     values = hard_columns(50_000)["a_third_tied"]
-    estimates = quantiles(column(spark, values), ["x"], 10, rank_error=0.001)["x"]
+    estimates = module.sketched_quantiles(column(spark, values), ["x"], 10)["x"]
     assert (estimates[0], estimates[-1]) == (values.min(), values.max())
     for k, estimate in enumerate(estimates):
         assert_rank_within(estimate, values, k / 10)
