@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,7 @@ from oddsmith.plans import (
     intake,
     models,
     monitoring,
+    review,
     screening,
     study,
     upkeep,
@@ -28,10 +31,13 @@ from oddsmith.runtime import build_session
 from oddsmith.sources.storage import write_table
 from oddsmith.streaming import jobs
 
+Command = Callable[..., DataFrame]
+
 COMMANDS = (
     intake.load_application_csv,
     intake.load_history_csv,
     intake.application_files_load,
+    intake.undeclared_columns_load,
     intake.application_files_audit,
     intake.upsert_delivery,
     applications.application_features,
@@ -51,6 +57,7 @@ COMMANDS = (
     history.installments_rollup,
     history.history_missing_share,
     history.history_coverage,
+    history.delinquency_roll_rates,
     history.key_integrity_audit,
     history.approx_history_profile,
     wide.wide_history_features,
@@ -86,8 +93,14 @@ COMMANDS = (
     cards.score_with_card,
     cards.explain_applicant,
     cards.score_new_applicants_job,
+    cards.custom_scorecard_job,
+    cards.lender_scorecard_job,
     cards.scorecard_without_protected,
     study.model_study_job,
+    review.coefficient_diagnostics,
+    review.payment_leakage_audit,
+    review.compare_cards,
+    review.champion_challenger_job,
     validation.out_of_time_validation,
     validation.cross_validation,
     validation.iv_threshold_sweep,
@@ -117,47 +130,60 @@ COMMANDS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Command] = COMMANDS) -> argparse.ArgumentParser:
     """Required parameters become positional arguments, the others options."""
-    parser = argparse.ArgumentParser(prog="oddsmith", description="Credit scorecards on Spark.")
+    parser = argparse.ArgumentParser(prog="oddsmith", description="Run one job on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
         subparser = subcommands.add_parser(command.__name__, help=summary, description=description)
-        _add_parameters(subparser, command)
+        _add_options(subparser, _defaults(command))
         subparser.add_argument("--save", metavar="PATH", help="store the result at a new path")
         subparser.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
         subparser.set_defaults(command=command)
     return parser
 
 
-def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
+def _defaults(command: Command) -> dict[str, Any]:
     _session, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
-        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if default is parameter.empty:
-            parser.add_argument(parameter.name)
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_options(parser: argparse.ArgumentParser, defaults: Mapping[str, Any]) -> None:
+    """A parameter that is a dataclass of settings gets one option for each of them."""
+    for name, default in defaults.items():
+        option, shown = f"--{name.replace('_', '-')}", "default: %(default)s"
+        if default is inspect.Parameter.empty:
+            parser.add_argument(name)
         elif default is None:
             parser.add_argument(option)
+        elif is_dataclass(default):
+            _add_options(parser, vars(default))
+        elif isinstance(default, bool):
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(option, action=switch, default=default, help=shown)
+        elif isinstance(default, tuple):
+            kind = type(default[0])
+            parser.add_argument(option, nargs="+", type=kind, default=default, help=shown)
         else:
-            many = isinstance(default, tuple)
-            parser.add_argument(
-                option,
-                nargs="+" if many else None,
-                type=type(default[0] if many else default),
-                default=default,
-                help="default: %(default)s",
-            )
+            parser.add_argument(option, type=type(default), default=default, help=shown)
+
+
+def _arguments(options: argparse.Namespace, defaults: Mapping[str, Any]) -> dict[str, Any]:
+    return {
+        name: replace(x, **_arguments(options, vars(x))) if is_dataclass(x) else vars(options)[name]
+        for name, x in defaults.items()
+    }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Command] = COMMANDS) -> None:
     """Run one command, log its reports and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    command, save_path, n_shown = (arguments.pop(name) for name in ("command", "save", "show"))
+    options = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("oddsmith").setLevel(logging.INFO)
-    result = command(build_session(command.__name__), **arguments)
-    if save_path:
-        result = write_table(result, save_path, replace=False)
-    result.show(n_shown, truncate=60)
+    command = options.command
+    result = command(build_session(command.__name__), **_arguments(options, _defaults(command)))
+    if options.save:
+        result = write_table(result, options.save, replace=False)
+    result.show(options.show, truncate=60)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.labels import psi_verdict
@@ -22,7 +22,8 @@ from oddsmith.functions.sql import (
 )
 from oddsmith.operators.binning import Binning, stacked_bin_number
 from oddsmith.operators.quantiles import quantile_cuts
-from oddsmith.runtime import materialize
+from oddsmith.runtime import materialize, small_frame
+from oddsmith.sources.storage import write_table
 
 # Stands in for the share of an empty bin, whose logarithm would be infinite.
 EMPTY_SHARE = 1e-4
@@ -56,6 +57,19 @@ class DriftBaseline:
             counts.setdefault(feature, [0] * (len(cuts[feature]) + 1))[number] = n_rows
         return cls(cuts, counts)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the baseline as a Parquet table of one row per feature."""
+        rows = [(name, cuts, self.counts.get(name)) for name, cuts in self.cuts.items()]
+        schema = "feature string, cuts array<double>, counts array<bigint>"
+        write_table(small_frame(spark, rows, schema).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DriftBaseline:
+        """A stored baseline."""
+        rows = spark.read.parquet(str(path)).collect()
+        counts = {row.feature: row.counts for row in rows if row.counts}
+        return cls({row.feature: tuple(row.cuts) for row in rows}, counts)
+
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """``n_rows`` per group, ``feature`` and occupied ``bin_no``. Such counts can be stacked."""
         values = stack(rows, (f"double({ident(x)})" for x in self.cuts), "place", "value", by)

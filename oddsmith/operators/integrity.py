@@ -8,41 +8,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import aggregate, array_of, extend, ident, name_at, project, stack
+from oddsmith.runtime import materialize
 
 
 def audit_links(
     tables: Mapping[str, DataFrame],
     links: Mapping[str, Sequence[str]],
     known_keys: Mapping[str, DataFrame],
+    record_ids: Mapping[str, str],
 ) -> DataFrame:
     """One row per table and key column in ``links``: nulls, orphans, heaviest key, repeated rows.
 
     ``known_keys`` holds, per key column, a table with the values that it may refer to. Each table
-    is reduced to one row per key before it meets them, so heavy keys cause no skew.
+    is reduced to one row per key before it meets them, so heavy keys cause no skew. For a table
+    with a column in ``record_ids``, whole rows are compared only where that id repeats.
     """
     pairs = [(table, key) for table, keys in links.items() for key in keys]
     key_names = list(known_keys)
-    uses, distinct_rows = [], []
+    uses = []
     for table, keys in links.items():
-        first = pairs.index((table, keys[0]))
-        own_keys = stack(tables[table], map(ident, keys), "place", "key")
-        uses.append(project(own_keys, "key", link=f"place + {first}"))
-        own_links = f"explode(sequence({first}, {first + len(keys) - 1}))"
-        counted = aggregate(tables[table].distinct(), [], n_distinct="count(*)")
-        distinct_rows.append(extend(counted, link=own_links, n="0L"))
+        counted = _counted_rows(tables[table], keys, record_ids.get(table))
+        own_keys = stack(counted, map(ident, keys), "place", "key", ["n", "n_repeats"])
+        uses.append(extend(own_keys, link=f"place + {pairs.index((table, keys[0]))}"))
+    every_link = uses[0].sparkSession.range(len(pairs), numPartitions=1)
+    no_rows = project(every_link, link="int(id)", n="0L", n_repeats="0L")
     known = [
         project(known_keys[key], domain=str(place), key=ident(key), is_known="true")
         for place, key in enumerate(key_names)
     ]
     per_key = extend(
-        aggregate(_union(uses), ["link", "key"], n="count(*)"),
+        aggregate(_union(uses), ["link", "key"], n="sum(n)", n_repeats="sum(n_repeats)"),
         domain=f"get({array_of(str(key_names.index(key)) for _, key in pairs)}, link)",
     )
     checked = per_key.join(_union(known).distinct(), ["domain", "key"], "left")
 
     is_orphan = "key IS NOT NULL AND is_known IS NULL"
     return aggregate(
-        checked.unionByName(_union(distinct_rows), allowMissingColumns=True),
+        checked.unionByName(no_rows, allowMissingColumns=True),
         ["link"],
         table_name=name_at((table for table, _ in pairs), "link"),
         key_column=name_at((key for _, key in pairs), "link"),
@@ -51,9 +53,24 @@ def audit_links(
         n_orphan_rows=f"sum(IF({is_orphan}, n, 0))",
         n_orphan_keys=f"count_if({is_orphan})",
         max_rows_per_key="max(IF(key IS NULL, 0, n))",
-        n_repeated_rows="sum(n) - sum(n_distinct)",
+        n_repeated_rows="sum(n_repeats)",
     ).drop("link")
 
 
+def _counted_rows(rows: DataFrame, keys: Sequence[str], record_id: str | None) -> DataFrame:
+    """The keys with numbers of rows, ``n``, and of rows that repeat another, ``n_repeats``."""
+    repeats = {"n": "count(*)", "n_repeats": "count(*) - 1"}
+    if record_id is None:
+        return aggregate(rows, rows.columns, **repeats)
+    once = project(rows, *keys, n="1L", n_repeats="0L")
+    ids = aggregate(project(rows, _id=ident(record_id)), ["_id"], _n="count(*)")
+    repeated = materialize(ids.where("_n > 1"))
+    if repeated.isEmpty():
+        return once
+    suspects = rows.join(repeated, rows[record_id].eqNullSafe(repeated["_id"]), "left_semi")
+    compared = aggregate(suspects, rows.columns, **repeats)
+    return once.unionByName(project(compared, *keys, "n_repeats", n="0L"))
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,13 @@ from oddsmith.functions.sql import (
     project,
     texts,
 )
-from oddsmith.operators.binning import Binning
+from oddsmith.operators.binning import Binning, Candidates
 from oddsmith.operators.logistic import LogisticModel
-from oddsmith.operators.woe import WoeEncoder, woe_column
+from oddsmith.operators.woe import SMOOTHING, WoeEncoder, woe_column
 from oddsmith.runtime import materialize, small_frame
 from oddsmith.sources.storage import is_complete, write_table
 
 BASE_ROW = "base"
-N_REASONS = 3
 
 # Scores point the right way if their correlation with default is below this.
 DIRECTION_LIMIT = -0.2
@@ -61,6 +60,37 @@ class PointScale:
         return clip(points, self.lowest_score, self.highest_score)
 
 
+@dataclass(frozen=True)
+class CardSettings:
+    """What each lender chooses about a card. They are stored with it."""
+
+    n_bins: int = 10
+    smoothing: float = SMOOTHING
+    scale: PointScale = PointScale()
+    n_reasons: int = 3
+
+    def __post_init__(self) -> None:
+        scale = self.scale.base_odds, self.scale.points_to_double
+        if min(self.n_bins, self.smoothing, self.n_reasons, *scale) <= 0:
+            raise ValueError("bins, smoothing, reasons, odds and points to double must be positive")
+
+    def fit_encoder(self, rows: DataFrame, label: str, candidates: Candidates) -> WoeEncoder:
+        """Bins and evidence under these settings."""
+        return WoeEncoder.fit(rows, label, candidates, self.n_bins, self.smoothing)
+
+    def as_numbers(self) -> dict[str, float]:
+        """All settings by name, those of the scale included."""
+        numbers = asdict(self)
+        return numbers.pop("scale") | numbers
+
+    @classmethod
+    def from_numbers(cls, numbers: Mapping[str, float]) -> CardSettings:
+        """The inverse of ``as_numbers``; absent settings keep their default."""
+        own = cls().as_numbers() | dict(numbers)
+        scale = PointScale(*(own[field.name] for field in fields(PointScale)))
+        return cls(int(own["n_bins"]), own["smoothing"], scale, int(own["n_reasons"]))
+
+
 def on_raw_evidence(model: LogisticModel, encoder: WoeEncoder) -> LogisticModel:
     """A model fitted on standardised evidence, restated for plain evidence."""
     raw = {name: w / encoder.evidence[name].std for name, w in model.coefficients.items()}
@@ -74,14 +104,21 @@ class Scorecard:
 
     encoder: WoeEncoder
     model: LogisticModel
-    scale: PointScale = PointScale()
+    settings: CardSettings = CardSettings()
 
     @classmethod
     def of(
-        cls, encoder: WoeEncoder, scaled_model: LogisticModel, scale: PointScale = PointScale()
+        cls,
+        encoder: WoeEncoder,
+        scaled_model: LogisticModel,
+        settings: CardSettings = CardSettings(),
     ) -> Scorecard:
         """The card of a model that was fitted on standardised evidence."""
-        return cls(encoder, on_raw_evidence(scaled_model, encoder), scale)
+        return cls(encoder, on_raw_evidence(scaled_model, encoder), settings)
+
+    @property
+    def scale(self) -> PointScale:
+        return self.settings.scale
 
     @property
     def features(self) -> list[str]:
@@ -140,13 +177,12 @@ class Scorecard:
         """SQL over encoded rows: how many features fall in a bin that was never fitted."""
         return " + ".join(flag(f"{ident(woe_column(name))} IS NULL") for name in self.features)
 
-    def explain(
-        self, encoded: DataFrame, keep: Sequence[str], n_reasons: int = N_REASONS, **extra: str
-    ) -> DataFrame:
+    def explain(self, encoded: DataFrame, keep: Sequence[str], **extra: str) -> DataFrame:
         """``keep``, ``score``, any extra SQL, then ``reason_<n>`` and ``points_<n>``.
 
         The reasons are the lowest contributions, lowest first, ties in the card's feature order.
         """
+        n_reasons = self.settings.n_reasons
         scored = project(
             encoded, *keep, score=self.score(), **extra, _lowest=self._lowest(n_reasons)
         )
@@ -157,9 +193,10 @@ class Scorecard:
         return project(scored, *keep, "score", *extra, **reasons)
 
     def reasons(
-        self, encoded: DataFrame, keep: Sequence[str], n_reasons: int = N_REASONS
+        self, encoded: DataFrame, keep: Sequence[str], n_reasons: int | None = None
     ) -> DataFrame:
         """The reasons of ``explain`` as rows: ``reason_rank``, ``feature``, ``bin``, ``points``."""
+        n_reasons = n_reasons or self.settings.n_reasons
         bins = array_of(self.encoder.binning.labels(encoded, self.features).values())
         ranked = project(encoded, *keep, _bins=unfused(bins), _lowest=self._lowest(n_reasons))
         listed = ranked.selectExpr("*", "posexplode_outer(_lowest) AS (_rank, _reason)")
@@ -174,7 +211,7 @@ class Scorecard:
 
     def save(self, path: str) -> None:
         """Store the whole card as one Parquet table, replacing an earlier one."""
-        constants = asdict(self.scale) | {
+        constants = self.settings.as_numbers() | {
             "factor": self.scale.factor,
             "offset": self.scale.offset,
             "base_points": self.base_points,
@@ -188,8 +225,8 @@ class Scorecard:
         if not is_complete(spark, path):
             raise FileNotFoundError(f"no complete scorecard at {path}")
         stored = spark.read.parquet(str(path))
-        scale_columns = [field.name for field in fields(PointScale)]
-        terms = project(stored, "place", "feature", "cuts", "coef_raw", *scale_columns).distinct()
+        settings = [name for name in CardSettings().as_numbers() if name in stored.columns]
+        terms = project(stored, "place", "feature", "cuts", "coef_raw", *settings).distinct()
         base, *features = sorted(terms.collect(), key=lambda term: term.place)
         binning = Binning(
             {term.feature: tuple(term.cuts) for term in features if term.cuts is not None},
@@ -198,7 +235,7 @@ class Scorecard:
         return cls(
             WoeEncoder(binning, materialize(stored.where("place >= 0"))),
             LogisticModel(base.coef_raw, {term.feature: term.coef_raw for term in features}),
-            PointScale(*(base[name] for name in scale_columns)),
+            CardSettings.from_numbers({name: base[name] for name in settings}),
         )
 
     def _lowest(self, n_reasons: int) -> str:

@@ -13,7 +13,7 @@ from oddsmith.operators.binning import Candidates
 from oddsmith.operators.correlation import Correlations, correlations
 from oddsmith.operators.logistic import LogisticModel, Objective, fit_logistic
 from oddsmith.operators.metrics import discrimination
-from oddsmith.operators.scorecard import Scorecard
+from oddsmith.operators.scorecard import CardSettings, Scorecard
 from oddsmith.operators.woe import WoeEncoder, woe_column
 from oddsmith.runtime import materialize
 
@@ -33,17 +33,24 @@ class WoeDesign:
     rows: DataFrame
     is_fitting: str
     label: str
+    settings: CardSettings
 
     @classmethod
     def prepare(
-        cls, rows: DataFrame, is_fitting: str, label: str, candidates: Candidates, min_iv: float
+        cls,
+        rows: DataFrame,
+        is_fitting: str,
+        label: str,
+        candidates: Candidates,
+        min_iv: float,
+        settings: CardSettings = CardSettings(),
     ) -> WoeDesign:
         """Keep the candidates whose Information Value reaches ``min_iv``, best first."""
-        encoder = WoeEncoder.fit(rows.where(is_fitting), label, candidates)
+        encoder = settings.fit_encoder(rows.where(is_fitting), label, candidates)
         kept = encoder.ranked(min_iv)
         others = [name for name in rows.columns if name not in candidates.names]
         encoded = project(encoder.encode(rows, kept), *others, *map(woe_column, kept))
-        return cls(encoder, kept, materialize(encoded), is_fitting, label)
+        return cls(encoder, kept, materialize(encoded), is_fitting, label, settings)
 
     @property
     def fitting_rows(self) -> DataFrame:
@@ -73,7 +80,7 @@ class WoeDesign:
 
     def card(self, model: LogisticModel) -> Scorecard:
         """The model as a scorecard, whose SQL applies to ``rows`` as they are."""
-        return Scorecard.of(self.encoder, model)
+        return Scorecard.of(self.encoder, model, self.settings)
 
     def correlations(self) -> Correlations:
         """Between the kept features over the fitting rows."""

@@ -8,10 +8,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsmith.functions.sql import extend, project
+from oddsmith.functions.sql import array_of, extend, ident, project, texts
 from oddsmith.operators import rollups
-from oddsmith.operators.scorecard import Scorecard, first_per_outcome, summarize_scores
+from oddsmith.operators.scorecard import (
+    CardSettings,
+    PointScale,
+    Scorecard,
+    first_per_outcome,
+    summarize_scores,
+)
 from oddsmith.operators.split import TRAIN
+from oddsmith.operators.woe import woe_column
 from oddsmith.plans import portfolio
 from oddsmith.plans.models import MAIN_MODEL, prepare_design
 from oddsmith.plans.output import JobOutput
@@ -23,19 +30,24 @@ logger = logging.getLogger(__name__)
 
 PROTECTED_FEATURES = ("code_gender", "name_family_status", "age_years")
 
+# A lender that wants finer bins, a tighter scale and a fourth reason.
+FINE_CARD = CardSettings(20, 1.0, PointScale(680.0, 30.0, 25.0), 4)
+
 
 def scorecard_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Train the full model, scale it to points, then score and explain the validation applicants.
 
     Stores ``card`` (the points table with factor, offset and base points) and ``scores``.
     """
     output = JobOutput(spark, output_dir)
-    design = prepare_design(spark, data_dir, history_path=history_path)
+    stored = portfolio.reusable_history(spark, data_dir, history_path)
+    design = prepare_design(spark, data_dir, history_path=stored, settings=settings)
     card = design.card(*design.fit(MAIN_MODEL))
     constants = (card.base_points, card.scale.factor, card.scale.offset)
     logger.info("base points %.1f, factor %.2f, offset %.1f", *constants)
@@ -102,15 +114,63 @@ def score_new_applicants_job(
     data_dir: str,
     output_dir: str | None = None,
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Train and store the ``card``, then score the unlabelled applications from the stored copy."""
     output = JobOutput(spark, output_dir)
-    features = rollups.HISTORY_FEATURES
-    history_path = portfolio.ensure_stored_history(spark, data_dir, features, history_path)
-    design = prepare_design(spark, data_dir, splits=[TRAIN], history_path=history_path)
-    card_path = output.path("card")
-    design.card(*design.fit(MAIN_MODEL)).save(card_path)
-    return score_with_card(spark, data_dir, card_path, output.path("scores"), history_path)
+    history = _store_card(spark, data_dir, output, history_path, settings)
+    return score_with_card(spark, data_dir, output.path("card"), output.path("scores"), history)
+
+
+def custom_scorecard_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
+) -> DataFrame:
+    """Train and store a ``card`` under a lender's settings, and list new applicants' ``reasons``.
+
+    Each row has an applicant's score and one of their costliest features, with its evidence and
+    points, all from the stored card.
+    """
+    output = JobOutput(spark, output_dir)
+    history = _store_card(spark, data_dir, output, history_path, settings)
+    card = Scorecard.load(spark, output.path("card"))
+    rows = card.encode(portfolio.table_rows(spark, data_dir, UNLABELLED, card.features, history))
+    evidence = array_of(ident(woe_column(name)) for name in card.features)
+    scored = extend(rows, score=card.score(), evidence=evidence)
+    reasons = card.reasons(scored, [APPLICANT, "score", "evidence"])
+    own = f"element_at(evidence, int(array_position({texts(card.features)}, feature)))"
+    columns = [APPLICANT, "reason_rank", "score", "feature"]
+    return output.table(
+        "reasons", project(reasons, *columns, woe=f"coalesce({own}, 0D)", points="points")
+    )
+
+
+def lender_scorecard_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """``custom_scorecard_job`` with 20 bins, 680 points at odds of 30, 25 to double, 4 reasons."""
+    return custom_scorecard_job(spark, data_dir, output_dir, settings=FINE_CARD)
+
+
+def _store_card(
+    spark: SparkSession,
+    data_dir: str,
+    output: JobOutput,
+    history_path: str | None,
+    settings: CardSettings,
+) -> str:
+    """Returns the path of the history features used, so that scoring need not roll them up again."""
+    if history_path in (None, portfolio.RAW_HISTORY):
+        output.table("history", rollups.side_by_side(portfolio.roll_up_history(spark, data_dir)))
+        history_path = output.path("history")
+    design = prepare_design(
+        spark, data_dir, splits=[TRAIN], history_path=history_path, settings=settings
+    )
+    design.card(*design.fit(MAIN_MODEL)).save(output.path("card"))
+    return history_path
 
 
 def scorecard_without_protected(
@@ -118,6 +178,7 @@ def scorecard_without_protected(
     data_dir: str,
     excluded: Sequence[str] = PROTECTED_FEATURES,
     output_dir: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Validation scores from the full card and from one refitted without the excluded features.
 
@@ -125,7 +186,7 @@ def scorecard_without_protected(
     is stored as ``restricted_card``.
     """
     allowed = portfolio.ALL_CANDIDATES.without(excluded).names
-    design = prepare_design(spark, data_dir)
+    design = prepare_design(spark, data_dir, settings=settings)
     restricted_model = replace(MAIN_MODEL, inputs=[x for x in design.kept if x in allowed])
     full, restricted = map(design.card, design.fit(MAIN_MODEL, restricted_model))
     restricted.save(JobOutput(spark, output_dir).path("restricted_card"))

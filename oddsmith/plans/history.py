@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.functions.sql import aggregate, extend, literal, project, timestamp
+from oddsmith.functions.sql import aggregate, extend, literal, project
 from oddsmith.operators import profile, rollups
 from oddsmith.operators.integrity import audit_links
+from oddsmith.operators.refresh import RefreshedHistory
+from oddsmith.operators.roll_rates import roll_rates
 from oddsmith.operators.rollups import HISTORY_FEATURES, MEASURES, PAYMENT_FEATURES
 from oddsmith.plans.output import JobOutput
 from oddsmith.plans.portfolio import roll_up_history
 from oddsmith.runtime import scratch_path
-from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import (
     APPLICANT,
     BUREAU_RECORD,
@@ -37,8 +37,6 @@ PAYMENTS = "installments_payments"
 # The days on which a new batch of loaded payments begins.
 LOAD_DATES = ("2024-07-01", "2025-01-01")
 
-_BATCH_NAME = "before-%Y%m%dT%H%M%S.%f"
-
 _LINKS = {
     "bureau": [APPLICANT],
     "bureau_balance": [BUREAU_RECORD],
@@ -47,6 +45,7 @@ _LINKS = {
     "credit_card_balance": [APPLICANT, LOAN],
     PAYMENTS: [APPLICANT, LOAN],
 }
+_RECORD_IDS = {"bureau": BUREAU_RECORD, "previous_application": LOAN}
 
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,8 @@ def history_features_job(
 ) -> DataFrame:
     """Store the 28 history features of everyone with any history; report their shape and gaps.
 
-    Stored as ``history_features.parquet`` in the data folder, the table is used by the model jobs.
+    Stored as ``history_features.parquet`` in the data folder, the table is used by
+    ``full_woe_job``, ``scorecard_job`` and ``model_study_job``.
     """
     path = output_path or scratch_path(spark, "history-features")
     stored = write_table(rollups.side_by_side(roll_up_history(spark, data_dir)), path)
@@ -112,11 +112,6 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PAYMENTS, [*HISTORY_COLUMNS[PAYMENTS], "loaded_at"])
 
 
-def loaded_before(moment: str | datetime) -> str:
-    """SQL condition: the payment was loaded before this moment, or at an unknown one."""
-    return f"(loaded_at IS NULL OR loaded_at < {timestamp(moment)})"
-
-
 def history_features_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -125,35 +120,16 @@ def history_features_refresh(
 ) -> DataFrame:
     """Keep stored history features current by merging in the payments loaded since the last run.
 
-    The first run stores the features as of the first load date. Each further date ends a batch,
-    and the last batch ends with the latest load. A batch is stored under the moment at which it
-    ends, so a restart or a later run takes up exactly the payments loaded from then on. A merge
-    writes only its own applicants; ``last_batch`` tells the latest that touched one.
+    The first run stores the features as of the first load date. Each date begins a batch of
+    payments, and the last batch has no end. A later run redoes exactly the batches that have gained
+    or lost rows, so a payment counts however late it lands and whatever its ``loaded_at``. Adding a
+    date now and then keeps the last batch small. ``last_batch`` is an applicant's latest.
     """
-    path = table_path or scratch_path(spark, "history-features")
-    table = MergeTable(spark, path, rollups.combine_totals)
+    history = RefreshedHistory(spark, table_path or scratch_path(spark, "history-features"))
+    others = set(HISTORY_FEATURES) - set(PAYMENT_FEATURES)
     payments = read_payments(spark, data_dir)
-    ends = sorted(map(datetime.fromisoformat, load_dates))
-    if not table.batches():
-        parts = roll_up_history(spark, data_dir, set(HISTORY_FEATURES) - set(PAYMENT_FEATURES))
-        parts.append(rollups.payment_totals(payments.where(loaded_before(ends[0]))))
-        start = extend(rollups.side_by_side(parts), last_batch="0")
-        table.replace(ends[0].strftime(_BATCH_NAME), start)
-
-    applied = [datetime.strptime(name, _BATCH_NAME) for name in table.batches()]
-    latest_rows = payments.where(f"NOT {loaded_before(max(applied[-1], ends[-1]))}")
-    (latest,) = aggregate(latest_rows, [], latest="max(loaded_at)").first()
-    if latest:
-        ends.append(latest + datetime.resolution)
-    no_rows = table.read().limit(0)
-    for end in ends:
-        if end > applied[-1]:
-            load = payments.where(f"{loaded_before(end)} AND NOT {loaded_before(applied[-1])}")
-            totals = extend(rollups.payment_totals(load), last_batch=str(len(applied)))
-            changes = no_rows.unionByName(totals, allowMissingColumns=True)
-            table.merge(end.strftime(_BATCH_NAME), changes)
-            applied.append(end)
-    return project(table.read(), APPLICANT, *HISTORY_FEATURES, "last_batch")
+    history.update(payments, load_dates, lambda: roll_up_history(spark, data_dir, others))
+    return project(history.read(), APPLICANT, *HISTORY_FEATURES, "last_batch")
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +157,28 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bureau records, loans and cards move between months past due, from 0 to 5."""
+    by_status = f"IF(status IS NULL, NULL, IF({rollups.IS_DELINQUENT}, int(status), 0))"
+    by_days = "IF(sk_dpd IS NULL, NULL, int(least(greatest(ceil(sk_dpd / 30), 0), 5)))"
+    sources = {
+        "bureau_balance": (BUREAU_RECORD, "status", by_status),
+        "pos_cash_balance": (LOAN, "sk_dpd", by_days),
+        "credit_card_balance": (LOAN, "sk_dpd", by_days),
+    }
+    statuses = (
+        project(
+            read_table(spark, data_dir, table, [account, "months_balance", column]),
+            table_name=literal(table),
+            account=account,
+            month="months_balance",
+            level=level,
+        )
+        for table, (account, column, level) in sources.items()
+    )
+    return roll_rates(reduce(DataFrame.unionByName, statuses), ["table_name"])
+
+
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the tables: null keys, orphans, repeated rows and the heaviest key."""
     columns = {LABELLED: [APPLICANT], UNLABELLED: [APPLICANT]} | dict.fromkeys(_LINKS)
@@ -190,7 +188,7 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         BUREAU_RECORD: tables["bureau"],
         LOAN: tables["previous_application"],
     }
-    return audit_links(tables, _LINKS, known_keys)
+    return audit_links(tables, _LINKS, known_keys, _RECORD_IDS)
 
 
 def approx_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:

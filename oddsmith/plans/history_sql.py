@@ -153,3 +153,26 @@ KEY_INTEGRITY_AUDIT = "UNION ALL".join(
     """
     for table, key, parent in _LINKS
 )
+
+_LEVELS_BY_DAYS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}', sk_id_prev, months_balance, least(greatest(ceil(sk_dpd / 30), 0), 5)::INT
+    FROM {table} WHERE sk_dpd IS NOT NULL"""
+    for table in ("pos_cash_balance", "credit_card_balance")
+)
+
+DELINQUENCY_ROLL_RATES = f"""
+WITH levels(table_name, account, month_no, level) AS (
+    SELECT 'bureau_balance', sk_id_bureau, months_balance,
+           CASE WHEN status IN ('1', '2', '3', '4', '5') THEN status::INT ELSE 0 END
+    FROM bureau_balance WHERE status IS NOT NULL
+    UNION ALL {_LEVELS_BY_DAYS}
+),
+months AS (SELECT table_name, account, month_no, max(level) AS level FROM levels GROUP BY ALL)
+SELECT a.table_name, a.level AS from_level, b.level AS to_level, count(*) AS n_moves,
+       count(DISTINCT a.account) AS n_accounts,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.table_name, a.level) AS roll_rate
+FROM months a JOIN months b
+  ON a.table_name = b.table_name AND a.account = b.account AND a.month_no + 1 = b.month_no
+GROUP BY a.table_name, a.level, b.level
+"""

@@ -1,21 +1,21 @@
 """Scoring and explaining with the card in use.
 
 That is the stored card at ``card_path``, or else the card of the house model. Its coefficients are
-fixed, not trained here; its bins, evidence and scaling come from the train split.
+fixed, not trained here; its bins, evidence and scaling come from the train split, under the
+``settings`` where a job takes them. A stored card brings its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.numeric import sigmoid
 from oddsmith.functions.sql import extend, project
 from oddsmith.operators.logistic import LogisticModel
-from oddsmith.operators.scorecard import Scorecard, first_per_outcome
+from oddsmith.operators.scorecard import CardSettings, Scorecard, first_per_outcome
 from oddsmith.operators.split import SPLIT, TRAIN
-from oddsmith.operators.woe import WoeEncoder
 from oddsmith.plans.portfolio import (
     ALL_CANDIDATES,
     ALL_SPLITS,
@@ -26,6 +26,7 @@ from oddsmith.plans.portfolio import (
 )
 from oddsmith.runtime import materialize
 from oddsmith.sources.schemas import APPLICANT, TARGET
+from oddsmith.sources.storage import child, is_complete
 
 # Log-odds of default, on standardised Weight of Evidence.
 HOUSE_MODEL = LogisticModel(
@@ -44,6 +45,8 @@ HOUSE_MODEL = LogisticModel(
 HOUSE_FEATURES = tuple(HOUSE_MODEL.coefficients)
 HOUSE_CANDIDATES = ALL_CANDIDATES.only(HOUSE_FEATURES)
 
+PINNED_CARD = "_card"
+
 
 def house_card(
     spark: SparkSession,
@@ -52,6 +55,7 @@ def house_card(
     splits: Collection[str] = ALL_SPLITS,
     carry: Sequence[str] = (),
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> tuple[Scorecard, DataFrame]:
     """The card, and the applications of the splits encoded for it, with the ``carry`` columns."""
     card = Scorecard.load(spark, card_path) if card_path else None
@@ -59,14 +63,30 @@ def house_card(
     rows = feature_rows(spark, data_dir, columns, splits, history_path)
     if card is None:
         rows = materialize(rows)
-        encoder = WoeEncoder.fit(rows.where(IS_TRAIN), TARGET, HOUSE_CANDIDATES)
-        card = Scorecard.of(encoder, HOUSE_MODEL)
+        encoder = settings.fit_encoder(rows.where(IS_TRAIN), TARGET, HOUSE_CANDIDATES)
+        card = Scorecard.of(encoder, HOUSE_MODEL, settings)
     return card, card.encode(rows)
 
 
-def scorecard_points(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
+def pinned_card(spark: SparkSession, table_path: str, choose: Callable[[], Scorecard]) -> Scorecard:
+    """The card kept inside a table of scores, so that all its scores come from one card.
+
+    ``choose`` is asked on the first run only. To change the card, start a new table.
+    """
+    path = child(table_path, PINNED_CARD)
+    if not is_complete(spark, path):
+        choose().save(path)
+    return Scorecard.load(spark, path)
+
+
+def scorecard_points(
+    spark: SparkSession,
+    data_dir: str,
+    card_path: str | None = None,
+    settings: CardSettings = CardSettings(),
+) -> DataFrame:
     """The points table that a loan officer can apply by hand."""
-    card, _ = house_card(spark, data_dir, card_path, [TRAIN])
+    card, _ = house_card(spark, data_dir, card_path, [TRAIN], settings=settings)
     return card.points_table()
 
 
@@ -77,16 +97,26 @@ def predict_default(spark: SparkSession, data_dir: str, card_path: str | None =
     return extend(predicted, p_default=sigmoid("log_odds"))
 
 
-def score_applicants(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
+def score_applicants(
+    spark: SparkSession,
+    data_dir: str,
+    card_path: str | None = None,
+    settings: CardSettings = CardSettings(),
+) -> DataFrame:
     """Every application's total points, and its score within 300 to 850."""
-    card, rows = house_card(spark, data_dir, card_path)
+    card, rows = house_card(spark, data_dir, card_path, settings=settings)
     scored = project(rows, SPLIT, APPLICANT, TARGET, total_points=card.total_points())
     return extend(scored, score=card.scale.clip("total_points"))
 
 
-def reason_codes(spark: SparkSession, data_dir: str, card_path: str | None = None) -> DataFrame:
+def reason_codes(
+    spark: SparkSession,
+    data_dir: str,
+    card_path: str | None = None,
+    settings: CardSettings = CardSettings(),
+) -> DataFrame:
     """The three features that cost each applicant most, as an adverse-action notice needs."""
-    card, rows = house_card(spark, data_dir, card_path)
+    card, rows = house_card(spark, data_dir, card_path, settings=settings)
     return card.reasons(rows, [SPLIT, APPLICANT])
 
 

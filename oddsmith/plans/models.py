@@ -19,7 +19,7 @@ from oddsmith.operators.logistic import LogisticModel, Objective
 from oddsmith.operators.metrics import discrimination
 from oddsmith.operators.one_hot_logistic import fit_one_hot_logistic
 from oddsmith.operators.preprocess import NumberScaler, Vocabulary
-from oddsmith.operators.scorecard import Scorecard, on_raw_evidence
+from oddsmith.operators.scorecard import CardSettings, Scorecard, on_raw_evidence
 from oddsmith.operators.split import SPLIT, TRAIN, VALIDATION
 from oddsmith.operators.training import WoeDesign, compare_predictions
 from oddsmith.operators.woe import WoeEncoder
@@ -36,8 +36,9 @@ from oddsmith.plans.portfolio import (
     LABELLED_SPLITS,
     modelling_rows,
     require_both_classes,
+    reusable_history,
 )
-from oddsmith.runtime import concurrently, materialize, small_frame
+from oddsmith.runtime import concurrently, small_frame
 from oddsmith.sources.schemas import EXTERNAL_SCORES, FORM_TEXTS, TARGET
 
 # The check model is penalised a thousand times more. A stable fit barely notices.
@@ -61,10 +62,11 @@ def prepare_design(
     min_iv: float = FULL_MIN_IV,
     splits: Collection[str] = LABELLED_SPLITS,
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> WoeDesign:
     """The labelled applications, encoded by what the train split alone tells."""
     rows = modelling_rows(spark, data_dir, candidates.names, splits, history_path)
-    return WoeDesign.prepare(rows, IS_TRAIN, TARGET, candidates, min_iv)
+    return WoeDesign.prepare(rows, IS_TRAIN, TARGET, candidates, min_iv, settings)
 
 
 class Agreement(NamedTuple):
@@ -158,7 +160,7 @@ def baseline_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
         scaler.transform(train), FORM_QUANTITIES, vocabulary, TARGET, BASELINE_L2
     )
     predictions = project(model.predict(scaler.transform(rows)), SPLIT, TARGET, "p_default")
-    measured = discrimination(materialize(predictions), "p_default", TARGET, [SPLIT]).collect()
+    measured = discrimination(predictions, "p_default", TARGET, [SPLIT]).collect()
     splits = dict.fromkeys(LABELLED_SPLITS) | {row[SPLIT]: row for row in measured}
     require_both_classes(splits)
     return small_frame(
@@ -169,10 +171,15 @@ def baseline_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_woe_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Train on the form alone; report discrimination, stability and agreement with a check fit."""
-    design = prepare_design(spark, data_dir, APPLICATION_CANDIDATES, APPLICATION_MIN_IV)
+    design = prepare_design(
+        spark, data_dir, APPLICATION_CANDIDATES, APPLICATION_MIN_IV, settings=settings
+    )
     ranking = design.encoder.ranking()
     JobOutput(spark, output_dir).report("top_features", ranking.where("iv_rank <= 15"))
     pair = ModelPair.fit(design)
@@ -195,10 +202,12 @@ def full_woe_job(
     data_dir: str,
     output_dir: str | None = None,
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Train on form and history; report collinearity and agreement, and store the ``card``."""
     output = JobOutput(spark, output_dir)
-    pair = ModelPair.fit(prepare_design(spark, data_dir, history_path=history_path))
+    stored = reusable_history(spark, data_dir, history_path)
+    pair = ModelPair.fit(prepare_design(spark, data_dir, history_path=stored, settings=settings))
     summary = review_full_model(pair, output)
     pair.card.save(output.path("card"))
     return summary

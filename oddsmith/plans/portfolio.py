@@ -18,9 +18,9 @@ from oddsmith.operators.application import (
     form_features,
 )
 from oddsmith.operators.binning import Candidates
+from oddsmith.operators.refresh import RefreshedHistory
 from oddsmith.operators.split import SPLIT, TEST, TRAIN, VALIDATION, stratified_split
 from oddsmith.runtime import concurrently, materialize, scratch_path
-from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import (
     APPLICANT,
     FORM_NUMBERS,
@@ -106,44 +106,36 @@ def roll_up_history(
     return rollups.rollups(read_tables(spark, data_dir, needed), features)
 
 
-def read_stored_history(
-    spark: SparkSession, data_dir: str, history_path: str | None = None
-) -> DataFrame | None:
-    """The stored history features, whether written at once or kept up by refreshes, if complete.
-
-    They are looked for at ``history_path``, by default ``history_features.parquet`` in the data
-    folder.
-    """
-    if history_path == RAW_HISTORY:
-        return None
-    path = str(history_path or child(data_dir, STORED_HISTORY))
+def read_stored_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The history features at a path, whether written at once or refreshed, if complete."""
     if is_complete(spark, path):
-        return spark.read.parquet(path)
-    refreshed = MergeTable(spark, path, rollups.combine_totals)
-    return refreshed.read() if refreshed.batches() else None
+        return spark.read.parquet(str(path))
+    refreshed = RefreshedHistory(spark, path)
+    return refreshed.read() if refreshed.windows() else None
 
 
-def ensure_stored_history(
-    spark: SparkSession, data_dir: str, features: Collection[str], history_path: str | None = None
-) -> str | None:
-    """For jobs that read history twice: a path to stored features, stored now if need be."""
-    is_stored = read_stored_history(spark, data_dir, history_path) is not None
-    if is_stored or not rollups.tables_behind(features):
+def reusable_history(spark: SparkSession, data_dir: str, history_path: str | None) -> str | None:
+    """For the training jobs that reuse stored history unasked: the path to take it from, if any.
+
+    That is ``history_path``, or else a complete ``history_features.parquet`` in the data folder.
+    """
+    if history_path:
         return history_path
-    path = scratch_path(spark, "history-features")
-    write_table(rollups.side_by_side(roll_up_history(spark, data_dir, features)), path)
-    return path
+    in_folder = child(data_dir, STORED_HISTORY)
+    return None if read_stored_history(spark, in_folder) is None else in_folder
 
 
 def stored_or_rolled_up_history(
     spark: SparkSession, data_dir: str, features: Collection[str], history_path: str | None = None
 ) -> list[DataFrame]:
-    """Like ``roll_up_history``, but from the stored feature table if there is one."""
+    """Like ``roll_up_history``, but from a stored feature table if a path to one is given."""
     wanted = [name for name in rollups.HISTORY_FEATURES if name in features]
-    stored = read_stored_history(spark, data_dir, history_path) if wanted else None
-    if stored is None:
+    if history_path in (None, RAW_HISTORY) or not wanted:
         return roll_up_history(spark, data_dir, wanted)
-    logger.info("using stored history features")
+    stored = read_stored_history(spark, history_path)
+    if stored is None:
+        raise FileNotFoundError(f"no complete history features at {history_path}")
+    logger.info("using the history features stored at %s", history_path)
     return [project(stored, **{name: name for name in (APPLICANT, *wanted)})]
 
 

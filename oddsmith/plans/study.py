@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsmith.operators.scorecard import Scorecard
+from oddsmith.operators.scorecard import CardSettings, Scorecard
 from oddsmith.operators.training import WoeDesign
 from oddsmith.plans.cards import review_scores
 from oddsmith.plans.models import ModelPair, baseline_model_job, review_full_model
@@ -18,6 +18,7 @@ from oddsmith.plans.portfolio import (
     IS_TRAIN,
     IS_VALIDATION,
     modelling_rows,
+    reusable_history,
 )
 from oddsmith.runtime import concurrently, small_frame
 from oddsmith.sources.schemas import APPLICANT, TARGET
@@ -30,6 +31,7 @@ def model_study_job(
     data_dir: str,
     output_dir: str | None = None,
     history_path: str | None = None,
+    settings: CardSettings = CardSettings(),
 ) -> DataFrame:
     """Run every stage and sum up in one row what history adds to the application form.
 
@@ -38,18 +40,24 @@ def model_study_job(
     finished stages and does the rest.
     """
     output = JobOutput(spark, output_dir)
-    return output.stage("summary", _Study(spark, data_dir, history_path, output).summary)
+    return output.stage("summary", _Study(spark, data_dir, history_path, settings, output).summary)
 
 
 class _Study:
     """What the stages share is computed on first use, so finished stages cost nothing."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, history_path: str | None, output: JobOutput
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        history_path: str | None,
+        settings: CardSettings,
+        output: JobOutput,
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._history_path = history_path
+        self._settings = settings
         self._output = output
 
     def summary(self) -> DataFrame:
@@ -95,11 +103,14 @@ class _Study:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return modelling_rows(self._spark, self._data_dir, history_path=self._history_path)
+        stored = reusable_history(self._spark, self._data_dir, self._history_path)
+        return modelling_rows(self._spark, self._data_dir, history_path=stored)
 
     @cached_property
     def _design(self) -> WoeDesign:
-        return WoeDesign.prepare(self._rows, IS_TRAIN, TARGET, ALL_CANDIDATES, FULL_MIN_IV)
+        return WoeDesign.prepare(
+            self._rows, IS_TRAIN, TARGET, ALL_CANDIDATES, FULL_MIN_IV, self._settings
+        )
 
     @cached_property
     def _pair(self) -> ModelPair:

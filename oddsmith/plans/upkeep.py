@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.numeric import sigmoid
-from oddsmith.functions.sql import aggregate, literal, project, timestamp
+from oddsmith.functions.sql import aggregate, extend, literal, project, timestamp
 from oddsmith.operators import rollups
 from oddsmith.operators.binning import Binning
 from oddsmith.operators.calibration import intercept_shift, shifted_probability
 from oddsmith.operators.logistic import fit_logistic
+from oddsmith.operators.refresh import LOAD_CENSUS, loaded_before
 from oddsmith.operators.scorecard import Scorecard
 from oddsmith.operators.split import SPLIT, TRAIN
 from oddsmith.operators.woe import WoeEncoder, woe_column
-from oddsmith.plans.history import LOAD_DATES, PAYMENTS, loaded_before, read_payments
-from oddsmith.plans.house_card import HOUSE_CANDIDATES, HOUSE_FEATURES, house_card
+from oddsmith.plans.history import LOAD_DATES, read_payments
+from oddsmith.plans.house_card import HOUSE_CANDIDATES, HOUSE_FEATURES, house_card, pinned_card
 from oddsmith.plans.portfolio import (
+    ALL_SPLITS,
     IS_TRAIN,
     IS_VALIDATION,
     LABELLED_SPLITS,
-    RAW_HISTORY,
     modelling_rows,
 )
 from oddsmith.runtime import concurrently, materialize, scratch_path
@@ -57,34 +60,47 @@ def rescore_after_payments(
     data_dir: str,
     table_path: str | None = None,
     load_date: str = LOAD_DATES[0],
+    card_path: str | None = None,
 ) -> DataFrame:
-    """Update stored scores with the payments loaded since a date; list who moved to another bin.
+    """Update stored scores with newly loaded payments; list who moved to another bin.
 
-    The first run stores everyone's score as of that date. Only those who moved are then written.
+    The first run pins the card in use and stores everyone's score as of ``load_date``. A run that
+    finds other payments than the last one merges the scores that are new or changed. Any other run
+    changes nothing, and lists the last moves again.
     """
-    card, rows = house_card(spark, data_dir, history_path=RAW_HISTORY)
-    key = [SPLIT, APPLICANT]
-    payment_bin = card.encoder.binning.labels(rows, [_PAYMENT_FEATURE])[_PAYMENT_FEATURE]
     table = MergeTable(spark, table_path or scratch_path(spark, "scores"), latest_scores)
+    card = pinned_card(
+        spark, table.path, lambda: house_card(spark, data_dir, card_path, [TRAIN])[0]
+    )
+    if _PAYMENT_FEATURE not in card.features:
+        raise ValueError(f"the card does not use {_PAYMENT_FEATURE}")
+    key, payments = [SPLIT, APPLICANT], read_payments(spark, data_dir)
+    others = [name for name in card.features if name not in rollups.PAYMENT_FEATURES]
+    applications = cache(lambda: modelling_rows(spark, data_dir, others, ALL_SPLITS))
+
+    def scores(given: DataFrame) -> DataFrame:
+        rows = card.encode(rollups.attach(applications(), [rollups.payment_totals(given)]))
+        (payment_bin,) = card.encoder.binning.labels(rows, [_PAYMENT_FEATURE]).values()
+        turn = str(len(table.batches()))
+        return project(rows, *key, bin=payment_bin, score=card.score(), turn=turn)
+
     if not table.batches():
-        earlier_payments = read_payments(spark, data_dir).where(loaded_before(load_date))
-        earlier_history = rollups.rollups({PAYMENTS: earlier_payments}, [_PAYMENT_FEATURE])
-        earlier = card.encode(rollups.attach(rows.drop(_PAYMENT_FEATURE), earlier_history))
-        no_change = {"since": "''", "old_bin": "string(NULL)", "old_score": "double(NULL)"}
-        table.replace(
-            "start", project(earlier, *key, bin=payment_bin, score=card.score(), **no_change)
-        )
-    stored = project(table.read(), *key, old_bin="bin", old_score="score")
-    current = project(rows, *key, bin=payment_bin, score=card.score(), since=literal(load_date))
-    batch = f"from-{load_date}"
-    table.merge(batch, current.join(stored, key).where("bin != old_bin"))
-    moved = table.written_by(batch).where(f"since = {literal(load_date)}")
+        earlier = scores(payments.where(loaded_before(load_date)))
+        table.replace("start", extend(earlier, old_bin="string(NULL)", old_score="double(NULL)"))
+    (census,) = aggregate(payments, [], census=LOAD_CENSUS).first()
+    if not table.batches()[-1].endswith(f"_{census}"):
+        stored = project(table.read(), *key, old_bin="bin", old_score="score")
+        compared = scores(payments).join(stored, key, "left")
+        changed = compared.where("NOT (bin <=> old_bin AND score <=> old_score)")
+        table.merge(f"{len(table.batches())}_{census}", changed)
+    *before, last = table.batches()
+    moved = table.written_by(last).where(f"turn = {len(before)} AND bin != old_bin")
     return project(moved, *key, "old_bin", new_bin="bin", old_score="old_score", new_score="score")
 
 
 def latest_scores(versions: DataFrame) -> DataFrame:
     """Each application's stored score from the latest load."""
-    latest = "max_by(struct(bin, score, since, old_bin, old_score), since)"
+    latest = "max_by(struct(bin, score, turn, old_bin, old_score), turn)"
     winners = aggregate(versions, [SPLIT, APPLICANT], latest=latest)
     return winners.selectExpr(SPLIT, APPLICANT, "latest.*")
 

@@ -1,18 +1,21 @@
 """Entry points that take in the files waiting in a folder, update a stored table and stop.
 
-Run again, each continues where it left off. For a job that keeps running, use ``follow`` on the
-classes in ``oddsmith.streaming.tables``.
+Run again, each continues where it left off. What a stream holds fixed (a card, history features,
+bureau records, a baseline) is stored inside its table on the first start, so a restart is not
+affected by changes to the data folder. For a job that keeps running, use ``follow`` on the classes
+in ``oddsmith.streaming.tables``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.operators import rollups
 from oddsmith.operators.drift import DriftBaseline
 from oddsmith.operators.scorecard import Scorecard
 from oddsmith.operators.split import TRAIN
 from oddsmith.plans import portfolio
-from oddsmith.plans.house_card import HOUSE_FEATURES, house_card
+from oddsmith.plans.house_card import house_card, pinned_card
 from oddsmith.sources.schemas import (
     APPLICANT,
     BUREAU_RECORD,
@@ -23,8 +26,10 @@ from oddsmith.sources.schemas import (
     TARGET,
     UNLABELLED,
 )
+from oddsmith.sources.storage import child, is_complete
 from oddsmith.sources.tables import read_table
 from oddsmith.streaming import tables
+from oddsmith.streaming.keyed_table import KeyedTable
 from oddsmith.streaming.live_table import read_arrivals
 
 FILES_PER_BATCH = 1000
@@ -48,7 +53,12 @@ def stream_bureau_delinquency(
 ) -> DataFrame:
     """Keep each applicant's bureau delinquency share current while monthly statuses arrive."""
     source = "bureau_balance"
-    bureau = read_table(spark, data_dir, "bureau", [BUREAU_RECORD, APPLICANT])
+    bureau = KeyedTable(
+        spark,
+        child(table_path, "_bureau"),
+        BUREAU_RECORD,
+        lambda: read_table(spark, data_dir, "bureau", [BUREAU_RECORD, APPLICANT]),
+    )
     statuses = read_arrivals(spark, arrivals_dir, source, HISTORY_COLUMNS[source], files_per_batch)
     return tables.LiveBureauDelinquency(spark, table_path, bureau).catch_up(statuses)
 
@@ -69,8 +79,11 @@ def stream_score_drift(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch arriving applications for monthly drift in the external scores."""
-    labelled = read_table(spark, data_dir, LABELLED, EXTERNAL_SCORES)
-    drift = tables.LiveMonthlyDrift(spark, table_path, DriftBaseline.fit(labelled, EXTERNAL_SCORES))
+    baseline_path = child(table_path, "_baseline")
+    if not is_complete(spark, baseline_path):
+        labelled = read_table(spark, data_dir, LABELLED, EXTERNAL_SCORES)
+        DriftBaseline.fit(labelled, EXTERNAL_SCORES).save(spark, baseline_path)
+    drift = tables.LiveMonthlyDrift(spark, table_path, DriftBaseline.load(spark, baseline_path))
     columns = ["applied_at", *EXTERNAL_SCORES]
     applications = read_arrivals(spark, arrivals_dir, UNLABELLED, columns, files_per_batch)
     return drift.catch_up(applications).withColumnRenamed("feature", "score_name")
@@ -86,11 +99,21 @@ def stream_score_applicants(
     history_path: str | None = None,
 ) -> DataFrame:
     """Score and explain applications as they arrive, with a stored card or else the house card."""
-    card = Scorecard.load(spark, card_path) if card_path else None
-    features = card.features if card else HOUSE_FEATURES
-    history_path = portfolio.ensure_stored_history(spark, data_dir, features, history_path)
-    card = card or house_card(spark, data_dir, splits=[TRAIN], history_path=history_path)[0]
-    history = portfolio.stored_or_rolled_up_history(spark, data_dir, features, history_path)
+    card = pinned_card(
+        spark,
+        table_path,
+        lambda: Scorecard.load(spark, card_path)
+        if card_path
+        else house_card(spark, data_dir, splits=[TRAIN], history_path=history_path)[0],
+    )
+
+    def history_features() -> DataFrame:
+        parts = portfolio.stored_or_rolled_up_history(spark, data_dir, card.features, history_path)
+        return rollups.side_by_side(parts)
+
+    history = None
+    if rollups.tables_behind(card.features):
+        history = KeyedTable(spark, child(table_path, "_history"), APPLICANT, history_features)
     scores = tables.LiveScores(spark, table_path, card, history)
-    columns = portfolio.columns_for(UNLABELLED, features)
+    columns = portfolio.columns_for(UNLABELLED, card.features)
     return scores.catch_up(read_arrivals(spark, arrivals_dir, UNLABELLED, columns, files_per_batch))

@@ -16,6 +16,7 @@ from oddsmith.operators.scorecard import Scorecard
 from oddsmith.operators.woe import with_evidence
 from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import APPLICANT, BUREAU_RECORD, TARGET
+from oddsmith.streaming.keyed_table import KeyedTable
 from oddsmith.streaming.live_table import LiveTable
 
 
@@ -38,12 +39,13 @@ class LiveBureauDelinquency(LiveTable):
     Totals are kept per record, so one whose months come in many batches still counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bureau: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, path: str, owners: KeyedTable) -> None:
         super().__init__(MergeTable(spark, path, self._per_record))
-        self._owners = project(bureau, BUREAU_RECORD, APPLICANT)
+        self._owners = owners
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.table.merge(batch, rollups.per_bureau_record(rows).join(self._owners, BUREAU_RECORD))
+        records = rollups.per_bureau_record(rows)
+        self.table.merge(batch, records.join(self._owners.rows_for(records), BUREAU_RECORD))
 
     def read(self) -> DataFrame:
         return aggregate(
@@ -111,7 +113,7 @@ class LiveScores(LiveTable):
     """Scores and reasons from a fixed card and fixed history, from a stream of applications."""
 
     def __init__(
-        self, spark: SparkSession, path: str, card: Scorecard, history: Sequence[DataFrame]
+        self, spark: SparkSession, path: str, card: Scorecard, history: KeyedTable | None
     ) -> None:
         super().__init__(MergeTable(spark, path))
         self._card = card
@@ -119,9 +121,7 @@ class LiveScores(LiveTable):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         applications = form_features(rows, [x for x in self._card.features if x in FORM_FEATURES])
-        # With a small batch, the semi-join lets Spark filter the history without shuffling it.
-        applicants = project(rows, APPLICANT)
-        own_history = [part.join(applicants, APPLICANT, "left_semi") for part in self._history]
+        own_history = [self._history.rows_for(rows)] if self._history else []
         encoded = self._card.encode(rollups.attach(applications, own_history))
         self.table.merge(batch, self._card.explain(encoded, [APPLICANT]))
 

@@ -23,8 +23,8 @@ def quantiles(values, n_parts: int) -> list[float]:
     return found
 
 
-def decile_cuts(values) -> list[float]:
-    return sorted(set(quantiles(values, 10)))[1:-1]
+def inner_cuts(values, n_bins: int = 10) -> list[float]:
+    return sorted(set(quantiles(values, n_bins)))[1:-1]
 
 
 def pairwise_auc(risk, labels) -> float:
@@ -40,7 +40,7 @@ def ks_distance(scores, labels) -> float:
 
 
 def stability_index(expected, actual) -> float:
-    cuts = decile_cuts(expected)
+    cuts = inner_cuts(expected)
     sides = [Counter(bisect_right(cuts, x) for x in side) for side in (expected, actual)]
     shares = ([side[k] / side.total() or 1e-4 for side in sides] for k in range(len(cuts) + 1))
     return sum((a - e) * math.log(a / e) for e, a in shares)
@@ -72,18 +72,20 @@ def minimiser(inputs, labels, l2: float = 1e-3, balanced: bool = True) -> np.nda
 class WoeStudy:
     """Bins, evidence and scaling of a pandas table, fitted on the rows of a mask."""
 
-    def __init__(self, table: pd.DataFrame, fitting, candidates, cut_on=None) -> None:
+    def __init__(
+        self, table: pd.DataFrame, fitting, candidates, cut_on=None, n_bins=10, smoothing=0.5
+    ) -> None:
         self.labels, self.fitting = table["target"].fillna(0).to_numpy(int), np.asarray(fitting)
         self.bins, self.evidence, self.iv = {}, {}, {}
         for name in candidates.names:
             values = table[name]
             if name in candidates.numeric:
                 values = values.astype(float)
-                cuts = decile_cuts(values[self.fitting if cut_on is None else cut_on])
+                cuts = inner_cuts(values[self.fitting if cut_on is None else cut_on], n_bins)
                 values = [None if math.isnan(x) else bisect_left(cuts, x) for x in values]
             labels = ["Missing" if pd.isna(x) else str(x) for x in values]
             self.bins[name] = np.array(labels, dtype=object)
-            self._fit_evidence(name)
+            self._fit_evidence(name, smoothing)
         self.woe = pd.DataFrame(
             {x: [self.evidence[x].get(bin_, 0.0) for bin_ in self.bins[x]] for x in self.bins}
         )
@@ -91,10 +93,10 @@ class WoeStudy:
         self.mean, self.std = fitted.mean(), fitted.std(ddof=0).where(fitted.nunique() > 1, 1.0)
         self.scaled = (self.woe - self.mean) / self.std
 
-    def _fit_evidence(self, name: str) -> None:
+    def _fit_evidence(self, name: str, extra: float) -> None:
         counts = Counter(zip(self.bins[name][self.fitting], self.labels[self.fitting]))
         bins = sorted({bin_ for bin_, _ in counts})
-        good, bad = (np.array([counts[bin_, label] + 0.5 for bin_ in bins]) for label in (0, 1))
+        good, bad = (np.array([counts[bin_, label] + extra for bin_ in bins]) for label in (0, 1))
         good, bad = good / good.sum(), bad / bad.sum()
         self.evidence[name] = dict(zip(bins, np.log(good / bad)))
         self.iv[name] = float((good - bad) @ np.log(good / bad))

@@ -1,5 +1,7 @@
 """The command line."""
 
+import math
+
 import pandas as pd
 import pytest
 
@@ -27,3 +29,12 @@ def test_a_result_is_printed_and_saved(tiny_dir, tmp_path, capsys):
     cli.main(["class_balance", tiny_dir, "--save", str(tmp_path / "balance")])
     assert "balanced_weight" in capsys.readouterr().out
     assert pd.read_parquet(tmp_path / "balance").share.sum() == pytest.approx(1.0)
+
+
+@pytest.mark.usefixtures("spark")
+def test_card_settings_are_options(tiny_dir, tmp_path):
+    options = ["--n-bins", "2", "--points-to-double", "20", "--save", str(tmp_path / "card")]
+    cli.main(["scorecard_points", tiny_dir, *options])
+    bins = pd.read_parquet(tmp_path / "card").query("feature == 'ext_source_1'")
+    assert sorted(bins.bin) == ["0", "1", "Missing"]
+    assert list(bins.points) == pytest.approx(list(-20 / math.log(2) * bins.coef_raw * bins.woe))

@@ -80,19 +80,57 @@ def test_a_stopped_refresh_continues(spark, tiny_dir, tmp_path, monkeypatch):
     assert len(MergeTable(spark, tmp_path).batches()) == 3
 
 
-def test_a_later_refresh_takes_up_only_new_loads(spark, tiny_dir, tmp_path):
-    def until_spring(_, columns):
+def with_payments(source, target, is_in):
+    """A copy of the tables with the payments for which ``is_in(row number, loaded_at)`` holds."""
+
+    def change(_, columns):
         if "loaded_at" in columns:
-            is_in = [at is None or at < datetime(2025, 3, 1) for at in columns["loaded_at"]]
-            columns.update({name: list(compress(rows, is_in)) for name, rows in columns.items()})
-
-    path = str(tmp_path / "table")
-    history.history_features_refresh(spark, copy_tables(tiny_dir, tmp_path, until_spring), path)
-    refreshed = history.history_features_refresh(spark, tiny_dir, path)
-    assert_same_rows(refreshed.drop("last_batch"), run_sql(tiny_dir, history_sql.HISTORY_FEATURES))
-    assert {row.last_batch for row in refreshed.collect()} == {0, 1, 2, 3}
-    (used,) = portfolio.stored_or_rolled_up_history(spark, "no raw tables", refreshed.columns, path)
-    assert_same_rows(used, refreshed.drop("last_batch"))
+            kept = [is_in(*payment) for payment in enumerate(columns["loaded_at"])]
+            columns.update({name: list(compress(rows, kept)) for name, rows in columns.items()})
+
+    return copy_tables(source, target, change)
+
+
+def until(*date):
+    return lambda _, loaded_at: loaded_at is None or loaded_at < datetime(*date)
+
+
+EARLIER_LOADS = {
+    "into the last batch": (until(2025, 3, 1), 1),
+    "into the middle batch": (until(2024, 10, 1), 2),
+    "before the first date": (until(2024, 3, 1), 3),
+    "without a part of every load": (lambda row, _: row % 7 > 0, 3),
+    "without undated rows": (lambda _, loaded_at: loaded_at is not None, 1),
+}
+
+
+@pytest.mark.parametrize("earlier", EARLIER_LOADS)
+def test_a_later_refresh_takes_up_every_new_payment(spark, odd_dir, tmp_path, earlier):
+    path, (is_in, n_redone) = str(tmp_path / "table"), EARLIER_LOADS[earlier]
+    history.history_features_refresh(spark, with_payments(odd_dir, tmp_path, is_in), path)
+    refreshed = history.history_features_refresh(spark, odd_dir, path)
+    assert_same_rows(refreshed, run_sql(odd_dir, history_sql.REFRESHED_HISTORY_FEATURES))
+    assert len(MergeTable(spark, path).batches()) == 3 + n_redone
+
+
+def test_load_dates_may_change_and_jobs_can_use_the_table(spark, tiny_dir, tmp_path):
+    expected, path = run_sql(tiny_dir, history_sql.HISTORY_FEATURES), str(tmp_path)
+    for dates in (["2024-07-01"], ["2024-07-01", "2025-01-01"], ["2025-01-01"]):
+        history.history_features_refresh(spark, tiny_dir, path, dates)
+        (used,) = portfolio.stored_or_rolled_up_history(spark, "none", expected.column_names, path)
+        assert_same_rows(used, expected)
+
+
+def test_stored_scores_follow_successive_loads_with_one_card(spark, tiny_dir, tmp_path):
+    path, columns = str(tmp_path / "scores"), ["split_name", "sk_id_curr", "score"]
+    cards = []
+    for folder in (with_payments(tiny_dir, tmp_path, until(2024, 10, 1)), tiny_dir):
+        assert upkeep.rescore_after_payments(spark, folder, path).count() > 0
+        expected = house_card.score_applicants(spark, folder, f"{path}/{house_card.PINNED_CARD}")
+        stored = MergeTable(spark, path, upkeep.latest_scores).read()
+        assert_same_rows(stored[columns], expected[columns])
+        cards.append(sorted((tmp_path / "scores" / house_card.PINNED_CARD).iterdir()))
+    assert cards[0] == cards[1]
 
 
 def test_rescoring_twice_changes_nothing(spark, tiny_dir, tmp_path):

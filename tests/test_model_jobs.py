@@ -9,23 +9,28 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from oddsmith.operators import logistic
+from oddsmith.operators.binning import Candidates
+from oddsmith.operators.rollups import PAYMENT_FEATURES
 from oddsmith.plans import (
     cards,
     evidence,
     house_card,
     models,
     monitoring,
+    review,
     study,
     upkeep,
     validation,
 )
 from oddsmith.plans.applications_sql import IMPUTED_AND_SCALED, MODELLING, ONE_HOT_SLOTS
+from oddsmith.plans.history_sql import INSTALLMENTS_ROLLUP
 from oddsmith.plans.portfolio import ALL_CANDIDATES, APPLICATION_CANDIDATES, FORM_QUANTITIES
 from oddsmith.sources.schemas import EXTERNAL_SCORES
 from tests import brute_force
 from tests.brute_force import FACTOR, WoeStudy, ks_distance, pairwise_auc, sigmoid
 from tests.odd_tables import copy_tables
-from tests.support import run_sql
+from tests.support import assert_scalable, recorded_plans, run_sql
 
 CLOSE = {"abs": 1e-6}
 
@@ -48,9 +53,13 @@ def held_out(table) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def baseline(odd_dir, table) -> dict:
+    return in_memory_baseline(odd_dir, table)
+
+
+def in_memory_baseline(folder, table) -> dict:
     labelled = table[table.split_name != "test"].set_index("sk_id_curr")
-    numbers = run_sql(odd_dir, IMPUTED_AND_SCALED).to_pandas().set_index("sk_id_curr")
-    slots = run_sql(odd_dir, ONE_HOT_SLOTS).to_pandas().dropna(subset="slot")
+    numbers = run_sql(folder, IMPUTED_AND_SCALED).to_pandas().set_index("sk_id_curr")
+    slots = run_sql(folder, ONE_HOT_SLOTS).to_pandas().dropna(subset="slot")
     indicators = pd.crosstab(slots.sk_id_curr, slots.feature + slots.slot.astype(str))
     inputs = numbers[list(FORM_QUANTITIES)].join(indicators).loc[labelled.index].to_numpy()
     labels, train = labelled.target.to_numpy(int), (labelled.split_name == "train").to_numpy()
@@ -98,6 +107,34 @@ def test_baseline(spark, odd_dir, baseline):
         assert row.auc == approx(baseline[row.split_name], **CLOSE)
 
 
+def test_baseline_with_a_thousand_recurring_employers(spark, odd_dir, table, tmp_path):
+    def employers(n_employers):
+        def change(name, columns):
+            if name == "application_train":
+                rows = range(len(columns["target"]))
+                columns["organization_type"] = [f"firm {row % n_employers}" for row in rows]
+
+        return copy_tables(odd_dir, tmp_path / str(n_employers), change)
+
+    with recorded_plans() as plain:
+        models.baseline_model_job(spark, employers(10))
+    with recorded_plans() as plans:
+        rows = models.baseline_model_job(spark, folder := employers(1000))
+    assert_scalable(plans)
+    assert len(plans) <= len(plain) + 6
+    expected = in_memory_baseline(folder, table)
+    for row in rows.collect():
+        assert row.n_inputs == expected["n_inputs"] > 1000
+        assert row.auc == approx(expected[row.split_name], **CLOSE)
+
+
+def test_a_job_never_passes_off_an_unfinished_fit(spark, tiny_dir, monkeypatch):
+    finished = logistic.NewtonSearch.finished
+    monkeypatch.setattr(logistic.NewtonSearch, "finished", lambda search, _: finished(search, 1))
+    with pytest.raises(logistic.NotConverged):
+        models.application_woe_job(spark, tiny_dir)
+
+
 def test_application_model(spark, odd_dir, expected, held_out, tmp_path):
     row = models.application_woe_job(spark, odd_dir, str(tmp_path)).first()
     kept = expected.kept(0.02, APPLICATION_CANDIDATES.names)
@@ -215,6 +252,69 @@ def test_new_applicants_are_scored_from_the_stored_card(spark, odd_dir, table, e
         cards.score_with_card(spark, str(tmp_path), str(tmp_path / "card"), str(tmp_path / "out"))
 
 
+def test_a_lender_s_own_settings_reach_the_stored_card(spark, odd_dir, table, tmp_path):
+    reasons = cards.lender_scorecard_job(spark, odd_dir, str(tmp_path)).toPandas()
+    reasons = reasons.sort_values(["sk_id_curr", "reason_rank"])
+    fitted = WoeStudy(table, table.split_name == "train", ALL_CANDIDATES, n_bins=20, smoothing=1)
+    kept, is_new = fitted.kept(0.01), (table.split_name == "test").to_numpy()
+    scores = 680 - 25 / math.log(2) * (math.log(30) + fitted.log_odds(kept)[is_new])
+    lowest = np.sort(fitted.points(kept)[is_new] * 25 / 40, axis=1)[:, :4]
+    cited = fitted.woe[kept].to_numpy()[is_new.nonzero()[0].repeat(4), reasons.feature.map(kept.index)]
+    assert reasons.score.to_numpy() == approx(scores.clip(300, 850).repeat(4), abs=1e-4)
+    assert reasons.points.to_numpy() == approx(lowest.ravel(), abs=1e-4)
+    assert reasons.woe.to_numpy() == approx(cited)
+    assert cards.Scorecard.load(spark, tmp_path / "card").settings == cards.FINE_CARD
+
+
+def test_coefficient_diagnostics(spark, odd_dir, expected):
+    rows = review.coefficient_diagnostics(spark, odd_dir).collect()
+    kept, labels = expected.kept(0.01), expected.labels[expected.fitting]
+    x = np.column_stack([np.ones(len(labels)), expected.scaled.loc[expected.fitting, kept]])
+    weights, p = brute_force.row_weights(labels), sigmoid(x @ expected.fit(kept))
+    hessian = x.T * (weights * p * (1 - p)) @ x + np.diag([0] + [1e-3] * len(kept))
+    errors = np.linalg.norm(np.linalg.solve(hessian, x.T * (weights * (labels - p))), axis=1)
+    assert [row.feature for row in rows] == kept
+    assert [row.std_error for row in rows] == approx(errors[1:], rel=1e-4)
+    for place, row in enumerate(rows, 1):
+        others = np.delete(x, place, axis=1)
+        unexplained = (x[:, place] - others @ np.linalg.lstsq(others, x[:, place])[0]).var()
+        assert row.vif == (approx(1 / unexplained) if unexplained > 1e-9 else None)
+        assert row.wrong_sign == (row.coef_scaled > 0)
+
+
+def test_payment_leakage(spark, odd_dir, table, expected, tmp_path):
+    train = table[table.split_name == "train"]
+    columns = ["sk_id_curr", "target", "applied_at"]
+    payments = pd.read_parquet(f"{odd_dir}/installments_payments.parquet").merge(train[columns])
+    is_late = payments.loaded_at > payments.applied_at
+    copy_tables(odd_dir, tmp_path, lambda *_: None)
+    payments[~is_late].to_parquet(tmp_path / "installments_payments.parquet")
+    known = train[columns].merge(run_sql(tmp_path, INSTALLMENTS_ROLLUP).to_pandas(), how="left")
+    both, is_known = pd.concat([train[known.columns], known]), np.arange(2 * len(train)) >= len(train)
+    earlier = WoeStudy(both, is_known, Candidates(PAYMENT_FEATURES), cut_on=~is_known)
+    rows = review.payment_leakage_audit(spark, odd_dir).collect()
+    assert tuple(row.feature for row in rows) == PAYMENT_FEATURES and is_late.any()
+    for name, *measures in rows:
+        n_moved = np.not_equal(*np.split(earlier.bins[name], 2)).sum()
+        sizes = len(train), payments.sk_id_curr[is_late].nunique(), n_moved
+        assert measures == approx([*sizes, expected.iv[name], earlier.iv[name]])
+
+
+def test_champion_and_challenger(spark, odd_dir, expected, held_out, tmp_path):
+    row = review.champion_challenger_job(spark, odd_dir, str(tmp_path)).first()
+    is_bad = expected.labels[held_out] == 1
+    features = expected.kept(0.02, APPLICATION_CANDIDATES.names), expected.kept(0.01)
+    risks = [expected.log_odds(kept)[held_out] for kept in features]
+    pairs = [(1 + np.sign(risk[is_bad, None] - risk[~is_bad])) / 2 for risk in risks]
+    gains = pairs[1] - pairs[0]
+    error = math.sqrt(sum(d.var(ddof=1) / len(d) for d in (gains.mean(axis=0), gains.mean(axis=1))))
+    old, new = ((risk > risk[:, None]).sum(axis=1) < len(risk) / 5 for risk in risks)
+    swaps = [(own & among).sum() for own in (old & ~new, new & ~old) for among in (True, is_bad)]
+    assert row[:6] == approx((len(is_bad), is_bad.sum(), *map(np.mean, [*pairs, gains]), error))
+    assert row[6:] == (gains.mean() > 1.96 * error, *swaps)
+    assert len(pd.read_parquet(tmp_path / "changed_decisions")) == (old != new).sum()
+
+
 def test_card_without_protected_features(spark, odd_dir, expected, held_out, tmp_path):
     result = cards.scorecard_without_protected(spark, odd_dir, output_dir=str(tmp_path))
     scores, kept = result.toPandas().sort_values("sk_id_curr"), expected.kept(0.01)

@@ -20,7 +20,7 @@ from oddsmith.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.support import assert_same_rows, assert_scalable_plan, run_sql
+from tests.support import assert_same_rows, assert_scalable, recorded_plans, run_sql
 
 STATEMENTS = {
     intake.application_files_load: intake_sql.ACCEPTED_RECORDS,
@@ -42,6 +42,7 @@ STATEMENTS = {
     history.history_features_refresh: history_sql.REFRESHED_HISTORY_FEATURES,
     history.history_missing_share: history_sql.HISTORY_MISSING_SHARE,
     history.history_coverage: history_sql.HISTORY_COVERAGE,
+    history.delinquency_roll_rates: history_sql.DELINQUENCY_ROLL_RATES,
     history.key_integrity_audit: history_sql.KEY_INTEGRITY_AUDIT,
     screening.average_rank: screening_sql.AVERAGE_RANK,
     screening.cumulative_class_shares: screening_sql.CUMULATIVE_CLASS_SHARES,
@@ -80,6 +81,8 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 def test_report_agrees_with_sql(spark, odd_dir, report):
-    result = report(spark, odd_dir)
-    assert_scalable_plan(result)
+    with recorded_plans() as plans:
+        result = report(spark, odd_dir).toArrow()
+    assert_scalable(plans)
+    assert "EvalPython" not in "".join(plans)
     assert_same_rows(result, run_sql(odd_dir, STATEMENTS[report]))

@@ -5,7 +5,7 @@ from pytest import approx
 
 from oddsmith.operators.binning import Candidates
 from oddsmith.operators.logistic import LogisticModel, Objective
-from oddsmith.operators.scorecard import PointScale, Scorecard
+from oddsmith.operators.scorecard import CardSettings, PointScale, Scorecard
 from oddsmith.operators.training import WoeDesign
 from oddsmith.operators.woe import WoeEncoder
 from oddsmith.runtime import small_frame
@@ -76,11 +76,13 @@ def test_scoring_is_a_projection(spark, encoder):
 def test_a_stored_card_scores_exactly_the_same(spark, tmp_path):
     rows, path = population(spark), str(tmp_path / "card")
     fitted = trained_card(rows)
-    card = Scorecard(fitted.encoder, fitted.model, PointScale(700, 50, 20, 0, 1000))
+    settings = CardSettings(7, 2.0, PointScale(700, 50, 20, 0, 1000), n_reasons=1)
+    card = Scorecard(fitted.encoder, fitted.model, settings)
     with pytest.raises(FileNotFoundError):
         Scorecard.load(spark, path)
     card.save(path)
     loaded = Scorecard.load(spark, path)
+    assert loaded.settings == settings
     assert_same_rows(*(x.explain(x.encode(rows), ["id"]) for x in (loaded, card)), tolerance=0)
     assert_same_rows(loaded.points_table(), card.points_table(), tolerance=0)
 

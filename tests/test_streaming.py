@@ -3,23 +3,22 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pytest import approx
 
-from oddsmith.functions.numeric import month_of
-from oddsmith.functions.sql import extend
-from oddsmith.operators.binning import Binning
-from oddsmith.operators.drift import DriftBaseline
-from oddsmith.operators.woe import woe_table
+from oddsmith.operators.binning import Candidates
 from oddsmith.plans import history_sql, house_card_sql
 from oddsmith.plans.house_card import house_card
+from oddsmith.runtime import small_frame
 from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import EXTERNAL_SCORES, FORM_TEXTS
-from oddsmith.sources.tables import read_table
-from oddsmith.streaming import jobs
+from oddsmith.streaming import jobs, keyed_table
 from oddsmith.streaming.live_table import read_arrivals
 from oddsmith.streaming.tables import LivePaymentFeatures
+from tests.brute_force import WoeStudy, stability_index
 from tests.support import assert_same_rows, run_sql
 
 
@@ -75,18 +74,45 @@ def test_bureau_delinquency(replay, odd_dir):
     assert result.sort_values("sk_id_curr").to_dict("list") == expected.to_dict("list")
 
 
-def test_category_evidence(spark, replay, odd_dir):
-    result = replay("application_train", jobs.stream_category_woe)
-    labelled = read_table(spark, odd_dir, "application_train")
-    assert_same_rows(result, woe_table(labelled, "target", Binning({}, FORM_TEXTS))[result.columns])
+def test_category_evidence(replay, odd_dir):
+    rows = replay("application_train", jobs.stream_category_woe).collect()
+    labelled = pd.read_parquet(Path(odd_dir, "application_train.parquet"))
+    expected = WoeStudy(labelled, labelled.target >= 0, Candidates(categorical=FORM_TEXTS))
+    for feature, evidence in expected.evidence.items():
+        assert {row.bin: row.woe for row in rows if row.feature == feature} == approx(evidence)
 
 
-def test_monthly_drift(spark, replay, odd_dir):
-    result = replay("application_test", jobs.stream_score_drift, odd_dir)
-    baseline = DriftBaseline.fit(read_table(spark, odd_dir, "application_train"), EXTERNAL_SCORES)
-    dated = read_table(spark, odd_dir, "application_test").where("applied_at IS NOT NULL")
-    at_once = baseline.measure(extend(dated, app_month=month_of("applied_at")), ["app_month"])
-    assert_same_rows(result, at_once.withColumnRenamed("feature", "score_name")[result.columns])
+def test_monthly_drift(replay, odd_dir):
+    rows = replay("application_test", jobs.stream_score_drift, odd_dir).collect()
+    old, new = (pd.read_parquet(f"{odd_dir}/application_{x}.parquet") for x in ("train", "test"))
+    expected = {
+        (name, month, scores.count()): stability_index(old[name].dropna(), scores.dropna())
+        for name in EXTERNAL_SCORES
+        for month, scores in new[name].groupby(new.applied_at.dt.strftime("%Y-%m"))
+        if scores.count()
+    }
+    assert {row[:3]: row.psi for row in rows} == approx(expected)
+
+
+def test_a_restart_keeps_its_card_and_history(spark, tiny_dir, tmp_path):
+    applications = pq.read_table(Path(tiny_dir, "application_test.parquet"))
+    arrivals, stored = tmp_path / "arrivals", str(tmp_path / "table")
+    arrivals.mkdir()
+    for number, folder in enumerate([tiny_dir, str(tmp_path / "no tables any more")]):
+        pq.write_table(applications, arrivals / f"{number}.parquet")
+        scores = jobs.stream_score_applicants(spark, folder, str(arrivals), stored).collect()
+    assert len(scores) == 2 * len(set(scores)) == 2 * len(applications)
+
+
+def test_a_small_batch_opens_a_small_part_of_a_fixed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 100)
+    fixed = spark.range(3000).selectExpr("id", "-id AS value")
+    keyed_table.KeyedTable(spark, tmp_path, "id", lambda: fixed)
+    reopened = keyed_table.KeyedTable(spark, tmp_path, "id", pytest.fail)
+    found = reopened.rows_for(small_frame(spark, zip([5, 5, None, 2999, 10**18]), "id long"))
+    assert sorted(found.collect()) == [(5, -5), (2999, -2999)]
+    assert len(found.inputFiles()) == 2 and len(list(tmp_path.glob("ranges/*=*"))) == 30
+    assert reopened.rows_for(fixed.limit(0)).collect() == []
 
 
 @pytest.mark.parametrize("from_stored_card", [False, True])

@@ -3,11 +3,13 @@
 import pandas as pd
 import pytest
 
-from oddsmith.plans import intake, portfolio
+from oddsmith.plans import evidence, house_card, intake, portfolio
 from oddsmith.plans.history import history_features_job
+from oddsmith.sources import storage
 from oddsmith.sources.schemas import HISTORY_COLUMNS
 from oddsmith.sources.storage import write_table
 from oddsmith.sources.tables import read_table
+from tests.odd_tables import copy_tables
 from tests.support import assert_same_rows, physical_plan
 
 COLUMNS = ["sk_id_bureau", "status"]
@@ -42,6 +44,40 @@ def test_a_bad_number_fails_the_load(spark, tmp_path):
         read_table(spark, str(tmp_path), "bureau_balance", COLUMNS).collect()
 
 
+# Each damages a line on purpose.
+DAMAGE = {
+    "too many fields": (lambda line: f"1,{line}", "MALFORMED"),
+    "too few fields": (lambda line: line.rpartition(",")[0], "MALFORMED"),
+    "type suffix": (lambda line: f"1d,{line.partition(',')[2]}", "is not a double: 1d"),
+    "infinity": (lambda line: f"Infinity,{line.partition(',')[2]}", "is not a double: Infinity"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+@pytest.mark.parametrize("table", ["application_train", "installments_payments"])
+def test_a_damaged_line_fails_both_loaders(spark, tiny_dir, tmp_path, table, damage):
+    folder = export_csv(tiny_dir, tmp_path, ["application_train", *HISTORY_COLUMNS])
+    change, message = DAMAGE[damage]
+    *lines, last = (tmp_path / f"{table}.csv").read_text().splitlines()
+    (tmp_path / f"{table}.csv").write_text("\n".join([*lines, change(last)]))
+    with pytest.raises(Exception, match=message):
+        if table in HISTORY_COLUMNS:
+            intake.load_history_csv(spark, folder)
+        else:
+            intake.load_application_csv(spark, folder, ["train"])
+
+
+def test_undeclared_application_columns_are_kept_and_typed(spark, tiny_dir, tmp_path):
+    extra = {"Floors": ["3", "NA"], "Area.m2": ["1", "2.5"], "Note": ["1d", "7"], "Unused": ["", ""]}
+    forms = pd.read_parquet(f"{tiny_dir}/application_test.parquet")[:2].assign(**extra)
+    forms.to_csv(tmp_path / "application_test.csv", index=False)
+    census = intake.load_application_csv(spark, str(tmp_path), ["test"], str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "application_test"))
+    kinds = {"floors": "bigint", "area.m2": "double", "note": "string", "unused": "double"}
+    assert dict(stored.dtypes[-4:]) == kinds and census.count() == forms.shape[1]
+    assert [row[-4:] for row in stored.collect()] == [(3, 1.0, "1d", None), (None, 2.5, "7", None)]
+
+
 def test_files_in_another_column_order_are_never_misread(spark, tmp_path):
     folder = tmp_path / "bureau_balance.csv"
     folder.mkdir()
@@ -83,9 +119,41 @@ def test_stored_history_is_replaced_and_reused(spark, tiny_dir, tmp_path):
     path = str(tmp_path / portfolio.STORED_HISTORY)
     first = history_features_job(spark, tiny_dir, path).toArrow()
     assert_same_rows(history_features_job(spark, tiny_dir, path), first)
-    (stored,) = portfolio.stored_or_rolled_up_history(spark, str(tmp_path), first.column_names)
+    assert portfolio.reusable_history(spark, str(tmp_path), None) == path
+    (stored,) = portfolio.stored_or_rolled_up_history(spark, "nowhere", first.column_names, path)
     assert_same_rows(stored, first)
-    assert portfolio.read_stored_history(spark, str(tmp_path), portfolio.RAW_HISTORY) is None
+
+
+def test_an_old_history_table_is_only_used_when_asked_for(spark, tiny_dir, tmp_path):
+    folder = copy_tables(tiny_dir, tmp_path, lambda *_: None)
+    write_table(history_features_job(spark, folder).limit(3), tmp_path / portfolio.STORED_HISTORY)
+    for report in (evidence.woe_tables, house_card.score_applicants):
+        assert_same_rows(report(spark, folder), report(spark, tiny_dir))
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        portfolio.stored_or_rolled_up_history(spark, folder, ["cc_dpd_max"], f"{folder}/misspelt")
+
+
+def test_a_single_file_table_is_replaced_but_no_other_file(spark, tmp_path):
+    pd.DataFrame({"id": [7]}).to_parquet(tmp_path / "table")
+    assert write_table(spark.range(3), tmp_path / "table").count() == 3
+    (tmp_path / "notes").write_text("not a table")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), tmp_path / "notes")
+
+
+def test_a_stop_between_the_renames_is_recovered(spark, tmp_path, monkeypatch):
+    path, rename = str(tmp_path / "table"), storage._rename
+
+    def stop_after_one(*arguments):
+        rename(*arguments)
+        raise InterruptedError
+
+    write_table(spark.range(3), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "_rename", stop_after_one)
+        write_table(spark.range(5), path)
+    assert not storage.exists(spark, path)
+    assert storage.is_complete(spark, path) and len(pd.read_parquet(path)) == 5
 
 
 def test_replacing_a_table_loses_nothing(spark, tmp_path):
@@ -103,7 +171,7 @@ def test_replacing_a_table_loses_nothing(spark, tmp_path):
 
 def test_a_half_written_history_table_is_ignored(spark, tmp_path):
     (tmp_path / portfolio.STORED_HISTORY).mkdir()
-    assert portfolio.read_stored_history(spark, str(tmp_path)) is None
+    assert portfolio.reusable_history(spark, str(tmp_path), None) is None
 
 
 def test_rollups_read_only_their_columns(spark, tiny_dir):
