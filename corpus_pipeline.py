@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.cli import main
 from oddsmith.llm.language import fit_languages
 from oddsmith.llm.line_dedup import without_shared_lines
 from oddsmith.llm.near_dedup import Similarity, drop_near_duplicates
@@ -92,3 +93,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), child(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    main(commands=[run])
