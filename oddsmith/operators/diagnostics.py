@@ -56,7 +56,7 @@ def term_reliability(
 def placements(rows: DataFrame, key: str, label: str, scores: list[str]) -> DataFrame:
     """Where each stored row stands by each score, which is higher for safer rows.
 
-    Gives ``key``, ``label``, the score's ``place`` in the list, ``share_below`` (the rows that score
+    Gives ``key``, ``label``, the score's ``place`` in the list, ``share_below`` (those that score
     strictly lower) and ``placement``: the share of the other class with which the row is in the
     right order, ties counting half. Each class's mean placement is the AUC (DeLong et al., 1988).
     """

@@ -22,7 +22,7 @@ _CATEGORY_TOLERANCE = 1e-8
 
 
 def blocks(batches: Iterable[pa.RecordBatch], grouped: bool) -> Iterator[pa.Table]:
-    """A task's rows in small blocks; if ``grouped``, cut only before a vector that starts with 1."""
+    """A task's rows in small blocks; if ``grouped``, cut only before vectors that start with 1."""
     held = []
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
@@ -90,7 +90,7 @@ def reliability_sums(point: np.ndarray, block: np.ndarray) -> np.ndarray:
 class OneHotCost:
     """A weighted, penalised cost in which each rare category has its best coefficient.
 
-    Rows are ``[opens group, is rare, label, offset, numbers..., slots...]``, and a group is one rare
+    Rows are ``[opens group, is rare, label, offset, numbers..., slots...]``; a group is one rare
     category or one other row. A slot is the place of an indicator that is 1, counted from the first
     number; NaN sets none.
     """
@@ -131,7 +131,7 @@ class OneHotCost:
     def coefficients(
         self, point: np.ndarray, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """For rare rows of a category and its ``vector``: each category, its rows and coefficient."""
+        """From rare rows of a category and a ``vector``: each category's rows and coefficient."""
         for rows in blocks(batches, grouped=True):
             block = as_matrix(rows)
             group, rare, _ = self._solved(point, block)
@@ -149,7 +149,8 @@ class OneHotCost:
         opens, is_rare, label, offset = block[:, :4].T
         dense = numbers @ point[: self._n_numbers] + np.append(point, 0.0)[slots].sum(axis=1)
         group = (np.cumsum(opens * is_rare) * is_rare).astype(np.intp)
-        weight, rare = self._class_weights[label.astype(np.intp)] * is_rare, np.zeros(group.max() + 1)
+        weight = self._class_weights[label.astype(np.intp)] * is_rare
+        rare = np.zeros(group.max() + 1)
         for _ in range(_MAX_CATEGORY_STEPS):
             p = _sigmoid(dense + offset + rare[group])
             slope = np.bincount(group, weight * (p - label)) + self._l2 * rare

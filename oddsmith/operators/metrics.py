@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from oddsmith.functions import numeric
 from oddsmith.functions.numeric import flag, guarded_ratio
 from oddsmith.functions.sql import aggregate, extend, ident, literal, over, project
-from oddsmith.operators.ordering import BUCKET, bucket_numbers, running_totals
+from oddsmith.operators.ordering import bucket_numbers, running_totals
 from oddsmith.operators.sketches import distribution, estimated_quantiles, summarise
 from oddsmith.runtime import materialize
 
@@ -70,7 +70,7 @@ def approx_discrimination(
     """``discrimination`` in a single pass, with exact counts and AUC and KS within 0.0015.
 
     Each class is stood in for by 1,000 evenly spaced quantiles from a mergeable sketch. That moves
-    its curve by 1/2000 and the sketch's own small error, whatever the range of scores or their ties.
+    its curve by 1/2000 and the sketch's own small error, whatever the scores' range or ties.
     """
     points = estimated_quantiles((i + 0.5) / _SKETCH_POINTS for i in range(_SKETCH_POINTS))
     classes = summarise(_scored(rows, score, label, by), [*by, "is_bad"], **distribution("score"))

@@ -154,7 +154,9 @@ def _with_offset(placed: DataFrame, rare: Mapping[str, DataFrame]) -> DataFrame:
 
 def _side_by_side(placed: DataFrame, feature: str | None, keep: Sequence[str]) -> DataFrame:
     """Stored rows with those of each rare ``_category`` together; the others are not shuffled."""
-    rare = f"IF({ident(slot_column(feature))} IS NULL, {ident(feature)}, NULL)" if feature else "NULL"
+    rare = "NULL"
+    if feature:
+        rare = f"IF({ident(slot_column(feature))} IS NULL, {ident(feature)}, NULL)"
     rows = project(placed, *keep, "_offset", _category=f"string({rare})")
     is_first = "row_number() OVER (PARTITION BY _category ORDER BY _offset) = 1"
     common = extend(rows.where("_category IS NULL"), _opens="true")

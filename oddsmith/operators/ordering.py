@@ -35,7 +35,8 @@ def bucket_numbers(rows: DataFrame, value: str) -> DataFrame:
     used = used.where(f"{ident(value)} IS NOT NULL")
     n_buckets = min(_BUCKETS_PER_TASK * stage_width(rows.sparkSession), _MAX_BUCKETS)
     boundaries = even_boundaries(used, value, n_buckets)
-    return in_buckets(used, value, [*boundaries, *(math.nextafter(x, math.inf) for x in boundaries)])
+    just_above = [math.nextafter(boundary, math.inf) for boundary in boundaries]
+    return in_buckets(used, value, [*boundaries, *just_above])
 
 
 def even_boundaries(rows: DataFrame, value: str, n_buckets: int) -> list[float]:

@@ -11,7 +11,6 @@ from oddsmith.functions.numeric import INFINITY, finite, guarded_ratio, present
 from oddsmith.functions.sql import (
     aggregate,
     array_of,
-    doubles,
     extend,
     ident,
     literal,

@@ -71,7 +71,7 @@ class RefreshedHistory:
         load_dates: Sequence[str],
         other_features: Callable[[], list[DataFrame]],
     ) -> None:
-        """Store anew each window between the dates whose payments are not those it was made from."""
+        """Store anew each window between the dates whose payments have changed."""
         dates = sorted(set(map(datetime.fromisoformat, load_dates)))
         bounds = [_OPEN, *(date.strftime(_MOMENT) for date in dates), _OPEN]
         is_before = ["false", *map(loaded_before, dates), "true"]

@@ -33,7 +33,8 @@ def summarise(rows: DataFrame, by: Sequence[str], /, **summaries: Summary) -> Da
     n_lanes = math.isqrt(stage_width(rows.sparkSession))
     laned = extend(rows, _lane=f"spark_partition_id() % {n_lanes}")
     lanes = aggregate(laned, [*by, "_lane"], **{name: x.aggregate for name, x in summaries.items()})
-    return aggregate(lanes, by, **{name: f"{x.merge}({ident(name)})" for name, x in summaries.items()})
+    merged = {name: f"{x.merge}({ident(name)})" for name, x in summaries.items()}
+    return aggregate(lanes, by, **merged)
 
 
 def distribution(x: str, prefix: str = "") -> dict[str, Summary]:

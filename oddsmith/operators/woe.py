@@ -50,8 +50,8 @@ def woe_table(
     counts, extra = materialize(binning.count(rows, label=label)), literal(float(smoothing))
     totals = aggregate(counts, ["feature"], **_smoothed_totals(extra)).collect()
     place = f"int(array_position({texts(row.feature for row in totals)}, feature)) - 1"
-    goods, bads = (f"get({doubles(row[x] for row in totals)}, {place})" for x in ("_goods", "_bads"))
-    return extend(counts, **_evidence(goods, bads, extra))
+    own = [f"get({doubles(row[x] for row in totals)}, {place})" for x in ("_goods", "_bads")]
+    return extend(counts, **_evidence(*own, extra))
 
 
 def _smoothed_totals(extra: str) -> dict[str, str]:

@@ -162,7 +162,7 @@ def _store_card(
     history_path: str | None,
     settings: CardSettings,
 ) -> str:
-    """Returns the path of the history features used, so that scoring need not roll them up again."""
+    """Returns the path of the history features used, so that scoring can use them too."""
     if history_path in (None, portfolio.RAW_HISTORY):
         output.table("history", rollups.side_by_side(portfolio.roll_up_history(spark, data_dir)))
         history_path = output.path("history")

@@ -57,7 +57,9 @@ def payment_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = with_lookup(salted(payments, *payments.columns), applied, [APPLICANT]).where("is_train")
     marked = extend(dated, is_late="coalesce(loaded_at > applied_at, false)")
     views = extend(marked, is_full="explode(IF(is_late, array(true), array(true, false)))")
-    rolled_up = aggregate(views, [APPLICANT, "is_full"], exposed="max(is_late)", **MEASURES[PAYMENTS])
+    rolled_up = aggregate(
+        views, [APPLICANT, "is_full"], exposed="max(is_late)", **MEASURES[PAYMENTS]
+    )
     both = aggregate(
         rolled_up,
         [APPLICANT],

@@ -14,7 +14,8 @@ def test_a_heavy_key_is_spread_and_every_row_gets_its_match(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = salted(session.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS key"), "id")
     summarised = with_summary(rows, ["key"], F.max("id").alias("value"))
-    looked_up = with_lookup(rows, session.range(2000).selectExpr("id AS key", "-id AS value"), ["key"])
+    table = session.range(2000).selectExpr("id AS key", "-id AS value")
+    looked_up = with_lookup(rows, table, ["key"])
     expected = [[999] * 1000 + [*range(1000, 3000)], [0] * 1000 + [*range(-1000, -2000, -1)]]
     for joined, values in zip((summarised, looked_up), expected):
         found = sorted(joined.select("id", "value", F.spark_partition_id().alias("task")).collect())
@@ -27,6 +28,7 @@ def test_whole_rows_are_compared_where_a_record_id_repeats(spark):
     rows = small_frame(spark, records, "record long, owner long, note string")
     owners = {"owner": small_frame(spark, [(7,)], "owner long")}
     by_id, by_row = (
-        audit_links({"t": rows}, {"t": ["owner"]}, owners, ids).first() for ids in ({"t": "record"}, {})
+        audit_links({"t": rows}, {"t": ["owner"]}, owners, record_ids).first()
+        for record_ids in ({"t": "record"}, {})
     )
     assert by_id == by_row == ("t", "owner", 6, 0, 1, 1, 5, 2)

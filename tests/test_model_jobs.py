@@ -259,7 +259,8 @@ def test_a_lender_s_own_settings_reach_the_stored_card(spark, odd_dir, table, tm
     kept, is_new = fitted.kept(0.01), (table.split_name == "test").to_numpy()
     scores = 680 - 25 / math.log(2) * (math.log(30) + fitted.log_odds(kept)[is_new])
     lowest = np.sort(fitted.points(kept)[is_new] * 25 / 40, axis=1)[:, :4]
-    cited = fitted.woe[kept].to_numpy()[is_new.nonzero()[0].repeat(4), reasons.feature.map(kept.index)]
+    places = np.flatnonzero(is_new).repeat(4), reasons.feature.map(kept.index)
+    cited = fitted.woe[kept].to_numpy()[places]
     assert reasons.score.to_numpy() == approx(scores.clip(300, 850).repeat(4), abs=1e-4)
     assert reasons.points.to_numpy() == approx(lowest.ravel(), abs=1e-4)
     assert reasons.woe.to_numpy() == approx(cited)
@@ -290,7 +291,8 @@ def test_payment_leakage(spark, odd_dir, table, expected, tmp_path):
     copy_tables(odd_dir, tmp_path, lambda *_: None)
     payments[~is_late].to_parquet(tmp_path / "installments_payments.parquet")
     known = train[columns].merge(run_sql(tmp_path, INSTALLMENTS_ROLLUP).to_pandas(), how="left")
-    both, is_known = pd.concat([train[known.columns], known]), np.arange(2 * len(train)) >= len(train)
+    both = pd.concat([train[known.columns], known])
+    is_known = np.arange(len(both)) >= len(train)
     earlier = WoeStudy(both, is_known, Candidates(PAYMENT_FEATURES), cut_on=~is_known)
     rows = review.payment_leakage_audit(spark, odd_dir).collect()
     assert tuple(row.feature for row in rows) == PAYMENT_FEATURES and is_late.any()

@@ -68,7 +68,7 @@ def test_a_damaged_line_fails_both_loaders(spark, tiny_dir, tmp_path, table, dam
 
 
 def test_undeclared_application_columns_are_kept_and_typed(spark, tiny_dir, tmp_path):
-    extra = {"Floors": ["3", "NA"], "Area.m2": ["1", "2.5"], "Note": ["1d", "7"], "Unused": ["", ""]}
+    extra = {"Floors": ["3", "NA"], "Area.m2": ["1", "2.5"], "Note": ["1d", "7"], "Unused": ""}
     forms = pd.read_parquet(f"{tiny_dir}/application_test.parquet")[:2].assign(**extra)
     forms.to_csv(tmp_path / "application_test.csv", index=False)
     census = intake.load_application_csv(spark, str(tmp_path), ["test"], str(tmp_path / "out"))
