@@ -23,7 +23,8 @@ class ChainCrf:
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The labels of each chain's best labelling, by Viterbi. Ties go to label 0."""
-        gains, offsets = (features * self.weights).sum(axis=1).tolist(), offsets_of(lengths).tolist()
+        gains = (features * self.weights).sum(axis=1).tolist()
+        offsets = offsets_of(lengths).tolist()
         (zero_zero, zero_one), (one_zero, one_one) = self.transitions.tolist()
         labels = [False] * len(gains)
         for start, end in zip(offsets, offsets[1:]):
@@ -31,7 +32,8 @@ class ChainCrf:
                 continue
             zero, one, came_from_one = 0.0, gains[start], []
             for gain in gains[start + 1 : end]:
-                to_zero, to_one = (zero + zero_zero, one + one_zero), (zero + zero_one, one + one_one)
+                to_zero = zero + zero_zero, one + one_zero
+                to_one = zero + zero_one, one + one_one
                 came_from_one.append((to_zero[1] > to_zero[0], to_one[1] > to_one[0]))
                 zero, one = max(to_zero), max(to_one) + gain
             labels[end - 1] = one > zero

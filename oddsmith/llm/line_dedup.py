@@ -131,11 +131,12 @@ def _word_of(position: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, rule: LineRule, id_col: str, text_col: str) -> DataFrame:
+    numbered_lines = F.posexplode(_lines(F.col("text"))).alias("position", "line")
     lines = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .dropna()
         .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
+        .select("doc_id", "text_hash", numbered_lines)
         .withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
         .where(F.length("line") >= rule.min_chars)
     )

@@ -46,7 +46,7 @@ class MinHash:
     def finding(
         cls, similarity: float, shingle_words: int = 5, n_bins: int = 256, max_miss: float = 1e-4
     ) -> MinHash:
-        """The widest bands with which a pair this similar shares none at most ``max_miss`` often."""
+        """The widest bands that miss a pair this similar with a chance of at most ``max_miss``."""
         widths = range(1, n_bins + 1)
         safe = [rows for rows in widths if (1 - similarity**rows) ** (n_bins // rows) <= max_miss]
         band_rows = max(safe, default=1)

@@ -128,7 +128,8 @@ def judge_quality(
         measures = lines.words.counts, lines.chars, lines.symbols, lines.duplicate, lines.repeats
         totals = [lines.total(measure) for measure in measures]
         n_words, n_chars, _, _, n_repeats = totals
-        failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
+        repetitive = 100 * n_repeats > rules.max_repeat_percent * n_words
+        failed = (n_words < rules.min_words) | repetitive
         share = lines.total(lines.chars * content) / np.maximum(n_chars, 1)
         kept = ~failed & (share >= rules.min_content_share)
         return [*totals, failed, kept, share, list_array(lines.offsets, content)]

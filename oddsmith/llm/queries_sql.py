@@ -60,7 +60,9 @@ shared AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
     GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ),
-judged AS (SELECT *, coalesce(doc_id = keeper, true) AS stays FROM keyed LEFT JOIN shared USING (key))
+judged AS (
+    SELECT *, coalesce(doc_id = keeper, true) AS stays FROM keyed LEFT JOIN shared USING (key)
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (stays), '')) AS kept_sha256
 FROM judged GROUP BY doc_id

@@ -161,9 +161,9 @@ def fit_toxicity(
     """Learn lexicon and curve from the whole texts of at most ``max_docs`` labelled documents.
 
     A word becomes a term when its use in toxic and clean documents makes it more likely abusive
-    than not; ``known_terms`` are added at full strength. Near copies count once. Null ids and labels
-    teach nothing, and a repeated id counts once, with its largest label. Unless both labels occur,
-    no term is learned.
+    than not; ``known_terms`` are added at full strength. Near copies count once. Null ids and
+    labels teach nothing, and a repeated id counts once, with its largest label. Unless both labels
+    occur, no term is learned.
     """
     sample = _without_near_copies(
         labelled_sample(docs.select(id_col, text_col), labels.select(id_col, label_col), max_docs)

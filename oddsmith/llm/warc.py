@@ -263,7 +263,8 @@ def _normalise(source: str, target: str, level: int) -> dict:
         gzip.open(deflated) as inflated,
     ):
         for n_records, record in enumerate(parse_records(inflated), 1):
-            member = gzip.compress(record.head + record.block + _RECORD_END.encode(), level, mtime=0)
+            whole = record.head + record.block + _RECORD_END.encode()
+            member = gzip.compress(whole, level, mtime=0)
             entry = {"archive": name, "offset": offset, "length": len(member)} | record.summary
             index.write(f"{json.dumps(entry)}\n".encode())
             offset += archive.write(member)

@@ -6,7 +6,11 @@ from oddsmith.llm.language import LanguageModel, fit_languages, identify_languag
 from oddsmith.runtime import small_frame
 from tests.llm.corpus import in_order, numbered, prose
 
-SYLLABLES = {"ka": "ka to mi ren sol ba", "zu": "zür och pfl eng äst wi", "ру": "ру ска да не мо ли"}
+SYLLABLES = {
+    "ka": "ka to mi ren sol ba",
+    "zu": "zür och pfl eng äst wi",
+    "ру": "ру ска да не мо ли",
+}
 LABELLED = "doc_id long, text string, lang string"
 
 
@@ -37,7 +41,8 @@ def test_a_narrow_margin_is_rejected_but_still_named(spark, model):
     row = identify_language(numbered(spark, ["汉字没有空格"]), model).first()
     assert row.rejected and row.lang_pred in SYLLABLES
     twins = LanguageModel(dict.fromkeys(["first", "second"], model.dictionaries["ka"]))
-    assert identify_language(numbered(spark, [prose(0, 50)]), twins).first()[2:] == ("first", 0, True)
+    row = identify_language(numbered(spark, [prose(0, 50)]), twins).first()
+    assert row[2:] == ("first", 0, True)
 
 
 def test_a_model_from_no_rows_rejects_everything(spark):

@@ -51,7 +51,8 @@ def test_bitmaps_leave_out_words_that_keep_everything(spark):
 
 
 def test_a_line_in_every_document_is_spread_over_ranges_without_python(spark):
-    own = F.format_string(f"{FOOTER}\nthe first line of number %s\nthe last of number %s", "id", "id")
+    lines = [FOOTER, "the first line of number %1$s", "the last line of number %1$s"]
+    own = F.format_string("\n".join(lines), "id")
     docs = spark.range(100, 6_100).select(F.col("id").alias("doc_id"), own.alias("text"))
     occurrences = line_dedup._occurrences(docs, LineRule(), "doc_id", "text")
     runs = line_dedup._sorted_runs(occurrences, LineRule())

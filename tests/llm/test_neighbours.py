@@ -58,7 +58,8 @@ def test_unusable_rows_take_no_part(spark):
     rows = table(spark, [*usable, *enumerate(broken, 10), (None, [1.0, 0.0])])
     rows = rows.withColumns(dict.fromkeys(["id", "vector", "shard", "score"], F.lit("mine")))
     found = sorted(PermutationIndex.build(rows).search(rows).collect())
-    assert [(x.query_id, x.vec_id) for x in found] == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 2), (3, 1)]
+    assert [row.query_id for row in found] == [1, 1, 2, 2, 3, 3]
+    assert [row.vec_id for row in found] == [2, 3, 1, 3, 2, 1]
     assert [x.score for x in found] == approx([0.6, -1, 0.6, -0.6, -0.6, -1])
 
 

@@ -84,7 +84,7 @@ def test_every_token_lies_in_one_piece(pack, tokenizer):
     for doc_id, text, _ in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 70_000]
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
-    found = ((x.doc_id, x.doc_tokens, *token) for x in pieces for token in enumerate(ids_in(x), x.start))
+    found = ((x.doc_id, x.doc_tokens, *at) for x in pieces for at in enumerate(ids_in(x), x.start))
     assert Counter(found) == expected
     assert sum(window.total() for window in mixtures(pieces)) == expected.total()
 

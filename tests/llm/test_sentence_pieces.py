@@ -20,7 +20,7 @@ def unigram_proto(scores: dict[str, float]) -> bytes:
     proto = b""
     for piece, score, kind in pieces:
         text = piece.encode()
-        entry = bytes([10, len(text)]) + text + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        entry = bytes([10, len(text)]) + text + struct.pack("<BfBB", 21, score, 24, kind)
         proto += bytes([10, len(entry)]) + entry
     return proto
 

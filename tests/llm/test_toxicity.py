@@ -66,7 +66,8 @@ def test_terms_are_learned_but_not_from_copies(spark):
     assert set(model.lexicon) == {"grimbox", "snarglewort", "blug"}
     assert model.innocent == {"trimbox": "grimbox"}
     unseen = [f"{prose('new', 20)} {word}" for word in ("you snarglewart", "trimbox", "teapot")]
-    assert [x.predicted for x in in_order(score_toxicity(numbered(spark, unseen), model))] == [1, 0, 0]
+    rows = in_order(score_toxicity(numbered(spark, unseen), model))
+    assert [row.predicted for row in rows] == [1, 0, 0]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, None), (None, 1)], [(0, 0), (0, 0), (1, 0)]])

@@ -46,7 +46,8 @@ def test_only_a_counted_small_side_is_broadcast(spark, monkeypatch, limit, join)
 def test_samples_are_bounded_per_stratum_and_ignore_partitioning(spark):
     def drawn(n_partitions):
         rows = spark.range(5_000, numPartitions=n_partitions)
-        return sorted(x.id for x in sampling.sample_by_key(rows, "id", 40, F.col("id") < 7).collect())
+        sample = sampling.sample_by_key(rows, "id", 40, F.col("id") < 7)
+        return sorted(row.id for row in sample.collect())
 
     assert drawn(1) == drawn(7) and drawn(1)[:7] == list(range(7)) and len(drawn(1)) == 47
 
@@ -54,4 +55,5 @@ def test_samples_are_bounded_per_stratum_and_ignore_partitioning(spark):
 def test_a_labelled_sample_has_each_usable_id_once(spark):
     texts = with_ids(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])
-    assert sorted(sampling.labelled_sample(texts, labels, 10).collect()) == [(1, 1, "b"), (2, 0, "")]
+    sample = sampling.labelled_sample(texts, labels, 10)
+    assert sorted(sample.collect()) == [(1, 1, "b"), (2, 0, "")]
