@@ -87,7 +87,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result under its stage's name."""
+    """Apply all stages to the folder's ``documents``, storing each result under its name."""
     folder = output_dir or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
