@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.frames import ship_library
 from oddsmith.llm.sampling import sample_by_key
-from oddsmith.llm.words import list_array, offsets_of
+from oddsmith.llm.words import list_array, offsets_of, ranges
 from oddsmith.runtime import materialize, stage_width
 
 # Pivot p posts the rows and places between offsets p and p + 1.
@@ -30,6 +30,8 @@ _SHARD = (
     "offsets array<long>, rows array<int>, places array<short>"
 )
 _MAX_PREFIX = 255
+_DRAWS_PER_PIVOT = 4
+_SAME_DIRECTION = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ class PermutationIndex:
         prefix: int = 128,
         shard_rows: int = 4_096,
     ) -> "PermutationIndex":
-        """Index every usable row by its ``prefix`` nearest of ``n_pivots`` sampled rows.
+        """Index every usable row by its ``prefix`` nearest of ``n_pivots`` pivots.
 
+        The pivots are picked, farthest first, from a sample of at most four times as many rows.
         A row takes no part if its id is null, or its vector is null, zero, of another length than
         most, or holds a null or non-finite component. An id with several vectors keeps the
         smallest. Other columns are ignored. Without usable rows, searches find nothing.
@@ -65,8 +68,8 @@ class PermutationIndex:
         lengths = rows.groupBy(F.size("vector").alias("length")).count()
         dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("vector") == dimension)
-        drawn = _matrix(sample_by_key(rows, "id", n_pivots).toArrow()["vector"], dimension)
-        pivots = np.unique(drawn / _norms(drawn)[:, None], axis=0)
+        drawn = sample_by_key(rows, "id", _DRAWS_PER_PIVOT * n_pivots).toArrow().sort_by("id")
+        pivots = _far_apart(_matrix(drawn["vector"], dimension), n_pivots)
         prefix, n_shards = min(prefix, len(pivots)), max(1, math.ceil(n_rows / shard_rows))
         return cls(pivots, prefix, materialize(_posted(rows, n_shards, pivots, prefix)), n_shards)
 
@@ -154,12 +157,18 @@ class _Shard:
             distance[rows] -= np.minimum.outer(prefix - places, to_end)
         return np.ascontiguousarray(distance.T)
 
+    def first_copies(self, n: int) -> np.ndarray:
+        """The first ``n`` rows of each vector. Later ones lose every tie, so need no reranking."""
+        vector = np.unique(self.vectors, axis=0, return_inverse=True)[1].ravel()
+        return np.sort(np.argsort(vector, kind="stable")[ranges(0, np.bincount(vector)) < n])
+
     def nearest(
         self, queries: "_Shard", prefix: int, depth: int, k: int, skip_own_id: bool
     ) -> pa.RecordBatch:
         norms, query_norms, found = _norms(self.vectors), _norms(queries.vectors), []
+        contenders = self.first_copies(k + 1)
         for query, distances in enumerate(self.footrule(queries, prefix)):
-            rows = np.argsort(distances, kind="stable")[:depth]
+            rows = contenders[np.argsort(distances[contenders], kind="stable")[:depth]]
             if skip_own_id:
                 rows = rows[self.ids[rows] != queries.ids[query]]
             products = (self.vectors[rows] * queries.vectors[query]).sum(axis=1)
@@ -190,6 +199,15 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
 
 
+def _far_apart(vectors: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` directions, each the farthest from those before, so that no crowd gets many."""
+    units, closest, chosen = vectors / _norms(vectors)[:, None], np.full(len(vectors), -1.0), []
+    while len(chosen) < n and closest.min(initial=1.0) < _SAME_DIRECTION:
+        chosen.append(closest.argmin())
+        closest = np.maximum(closest, units @ units[chosen[-1]])
+    return units[chosen]
+
+
 def _posted(rows: DataFrame, n_shards: int, pivots: np.ndarray, prefix: int) -> DataFrame:
     """One row per shard."""
 

@@ -52,6 +52,16 @@ def test_a_much_copied_vector_ties_towards_small_ids_and_spreads_over_shards(spa
     assert index.shards.agg(F.max(F.size("ids"))).first()[0] < 250
 
 
+def test_a_crowd_of_copies_costs_no_recall(spark):
+    vectors = np.random.default_rng(3).normal(size=(3_000, 16))
+    vectors[2_000:] = vectors[-1]
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = PermutationIndex.build(rows).search(rows.where("vec_id < 200"), rerank=30).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth_best = np.sort(units[:200] @ units.T)[:, -6]
+    assert np.mean([row.score > fifth_best[row.query_id] - 1e-12 for row in found]) >= 0.98
+
+
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
