@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.operators.salting import SALT, salted, salted_summaries
 from oddsmith.runtime import materialize, scratch_path
 from oddsmith.sources.storage import write_table
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two non-null long columns, in either order; a component is named after its
     smallest node. Each pass hooks every node to its smallest neighbour and halves every path, so
     the passes grow with the logarithm of the diameter and the links never grow at all. A node's
-    links are only aggregated and joined, never gathered, so a giant component needs no big task.
+    links are aggregated or joined with salt, never gathered, so a giant star needs no big task.
     """
     links = links.toDF("one", "other").withColumn("moved", F.lit(True))
     for n_passes in count(1):
@@ -45,11 +46,14 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 def _hook_and_halve(links: DataFrame) -> DataFrame:
     """Hand a node's other links to its lowest parent, and let each link skip a generation."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    links = salted(links, "node", "parent")
+    ends = links.selectExpr(SALT, "stack(2, node, parent, parent, NULL) AS (node, lower)")
+    lowest = salted_summaries(ends, ["node"], F.min("lower").alias("lowest"))
+    lowest = lowest.where("node IS NOT NULL AND lowest IS NOT NULL")
     is_lowest = F.col("parent") == F.col("lowest")
     return (
-        links.join(lowest, "node")
-        .join(lowest.toDF("parent", "grandparent"), "parent", "left")
+        links.join(lowest, ["node", SALT])
+        .join(lowest.toDF("parent", "grandparent", SALT), ["parent", SALT], "left")
         .select(
             F.when(is_lowest, F.col("node")).otherwise(F.col("lowest")).alias("one"),
             F.coalesce("grandparent", "parent").alias("other"),

@@ -8,7 +8,8 @@
    several components, every document outside the main one becomes a hub itself. These stars are
    checked exactly, in tiles of bounded size, and only links that join components leave a task.
 
-No link is false, and none between documents that share a bucket is lost.
+No link is false, and none between documents that share a bucket is lost. Every join on a set, a
+bucket, a hub or a component is salted, as one of them may hold a large share of the corpus.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from oddsmith.llm.components import connected_components
 from oddsmith.llm.frames import lookup_side, spare_name
 from oddsmith.llm.minhash import MinHash
 from oddsmith.llm.words import offsets_of
+from oddsmith.operators.salting import salted, with_lookup, with_summary
 from oddsmith.runtime import materialize
 
 TILE_SHINGLES = 400_000
@@ -80,20 +82,14 @@ def duplicate_groups(
     ).where(F.size("shingles") > 0)
     links = copies.select("doc_id", "hub").union(_confirmed_stars(buckets, sets, similarity))
     groups = connected_components(links).toDF("doc_id", "component")
-    merges = connected_components(_missed_links(buckets, sets, groups, similarity))
+    missed = materialize(_missed_links(buckets, sets, groups, similarity))
+    if missed.count():
+        groups = connected_components(groups.union(missed)).toDF("doc_id", "component")
 
-    component_id = F.coalesce("merged", "component", "doc_id")
-    return (
-        sketches.select("doc_id", "n_shingles")
-        .join(groups, "doc_id", "left")
-        .join(merges.toDF("old", "merged"), F.coalesce("component", "doc_id") == F.col("old"), "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            component_id.alias("component_id"),
-            component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        )
-    )
+    component_id = F.coalesce("component", "doc_id").alias("component_id")
+    kept = F.col("component").isNull().alias("kept")
+    placed = sketches.join(groups, "doc_id", "left")
+    return placed.select("doc_id", "n_shingles", component_id, kept)
 
 
 def drop_near_duplicates(
@@ -129,13 +125,9 @@ def drop_near_duplicates(
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
     """``(bucket, doc_id, hub, n_members)`` for the buckets that hold several documents."""
-    members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    hubs = (
-        members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_members"))
-        .where(F.col("n_members") > 1)
-    )
-    return members.join(hubs.hint("shuffle_hash"), "bucket")
+    members = salted(sketches.select("doc_id", F.explode("buckets").alias("bucket")), "doc_id")
+    measures = F.min("doc_id").alias("hub"), F.count("*").alias("n_members")
+    return with_summary(members, ["bucket"], *measures).where("n_members > 1")
 
 
 def _size(shingles: Column | str) -> Column:
@@ -144,23 +136,17 @@ def _size(shingles: Column | str) -> Column:
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each document whose very set an earlier one, its ``hub``, has too."""
-    firsts = (
-        sketches.groupBy(*_DIGEST)
-        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-        .where(F.col("hub") < F.col("last"))
-        .drop("last")
-    )
-    return sketches.select("doc_id", *_DIGEST).join(firsts, _DIGEST).where("doc_id != hub")
+    digests = salted(sketches.select("doc_id", *_DIGEST), "doc_id")
+    measures = F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
+    return with_summary(digests, _DIGEST, *measures).where("hub < last AND hub < doc_id")
 
 
 def _confirmed_stars(buckets: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    spokes = materialize(buckets.where("doc_id != hub").select("doc_id", "hub").distinct())
     shared = _size(F.array_intersect("shingles", "hub_shingles"))
     return (
-        buckets.where("doc_id != hub")
-        .select("doc_id", "hub")
-        .distinct()
+        with_lookup(salted(spokes, "doc_id"), sets.toDF("hub", "hub_shingles"), ["hub"])
         .join(sets, "doc_id")
-        .join(sets.toDF("hub", "hub_shingles"), "hub")
         .where(similarity.holds(shared, _size("shingles"), _size("hub_shingles")))
         .select("doc_id", "hub")
     )
@@ -193,12 +179,9 @@ def _open_neighbourhoods(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         .join(groups, "doc_id", "left")
         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    still_open = (
-        members.groupBy("bucket")
-        .agg(F.min("component").alias("neighbourhood"), F.max("component").alias("last"))
-        .where(F.col("neighbourhood") < F.col("last"))
-    )
-    pooled = members.join(still_open, "bucket")
+    measures = F.min("component").alias("neighbourhood"), F.max("component").alias("last")
+    spans = with_summary(salted(members, "doc_id"), ["bucket"], *measures)
+    pooled = spans.where("neighbourhood < last")
     return pooled.select("neighbourhood", "doc_id", "component").distinct()
 
 
@@ -208,7 +191,7 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     This exact bound settles in linear time the many documents that merely share a passage.
     """
     members = members.withColumn("member", F.xxhash64("neighbourhood", "shingles"))
-    own = materialize(
+    own = (
         members.select("neighbourhood", "member", F.explode("shingles").alias("shingle"))
         .groupBy(F.xxhash64("neighbourhood", "shingle"))
         .agg(F.count("*").alias("n_holders"), F.min("member").alias("member"))
@@ -217,9 +200,8 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("n_own"))
     )
     sharable = _size("shingles") - F.coalesce("n_own", F.lit(0))
-    return members.join(lookup_side(own), "member", "left").where(
-        similarity.holds(sharable, _size("shingles"), sharable)
-    )
+    could_link = similarity.holds(sharable, _size("shingles"), sharable)
+    return materialize(members.join(own, "member", "left").where(could_link))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -237,7 +219,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         )
         .where(F.col("n_hub_blocks") > 0)
     )
-    placed = members.join(lookup_side(materialize(layout)), "neighbourhood")
+    placed = with_lookup(salted(members, "member"), layout, ["neighbourhood"]).dropna(subset="main")
 
     def own(n: str) -> Column:
         return F.pmod("member", n)
