@@ -26,15 +26,17 @@ from pyspark.sql import functions as F
 from oddsmith.llm.frames import chunks, lookup_side, ship_library
 from oddsmith.llm.tokens import TextTokenizer
 from oddsmith.llm.words import binary_array, offsets_of, ranges, raw_bytes
-from oddsmith.runtime import materialize, scratch_path
+from oddsmith.runtime import materialize, scratch_path, stage_width
 from oddsmith.sources.storage import write_table
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _WEIGHT_STEPS = 10**12
-_TOKENS = "doc_id long, source string, queue int, block int, before long, doc_tokens long, ids binary"
+_TOKENS = (
+    "doc_id long, source string, queue int, block int, before long, doc_tokens long, ids binary"
+)
 _PARTS = (
     "doc_id long, source string, queue int, doc_tokens long, position long, "
-    "span long, start long, ids binary"
+    "span int, start long, ids binary"
 )
 _PIECES = (
     "doc_id long, source string, doc_tokens long, "
@@ -131,6 +133,7 @@ def pack_documents(
         tokens.join(lookup_side(blocks), ["queue", "block"])
         .withColumn("position", F.col("block_start") + F.col("before"))
         .mapInArrow(packer.cut_at_spans, _PARTS)
+        .repartitionById(stage_width(spark), "span")
         .groupBy("span")
         .applyInArrow(pack_span, _PIECES)
     )
@@ -156,7 +159,9 @@ def _largest_sources(docs: DataFrame, limit: int) -> list[str]:
     return [row.source for row in counts.orderBy(F.desc("count"), "source").limit(limit).collect()]
 
 
-def _tokenised(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenised(
+    docs: DataFrame, tokenizer: TextTokenizer, end_id: int, id_type: np.dtype
+) -> DataFrame:
     """Each document's ids, its task (``block``), and its queue's tokens ``before`` it there."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +228,7 @@ class _Packer:
                     start = end
             row, span, start, length = np.array(parts, np.int64).reshape(-1, 4).T
             ids = _id_strings(raw_bytes(batch["ids"])[0].view(self.id_type), length)
-            yield _extended(rows.take(row), span=span, start=start, ids=ids)
+            yield _extended(rows.take(row), span=pa.array(span, pa.int32()), start=start, ids=ids)
 
     def pack(self, parts: pa.Table) -> pa.Table:
         """The pieces of one span's windows."""

@@ -11,9 +11,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from oddsmith.llm.words import WHITESPACE, Words, list_array, offsets_of
+from oddsmith.llm.words import WHITESPACE, WordCache, Words, list_array, offsets_of
 
-_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
 
@@ -57,30 +56,22 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of a bounded number of words; the earliest, mostly commonest, stay."""
-
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator = tokenizer.token_to_id(_SEPARATOR)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._cache = WordCache(self._of_words)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS:
-            keep = _REMEMBERED_WORDS * 3 // 4
-            self._words, self._ids = self._words[:keep], self._ids[:keep]
-        words, n_known = Words.of(texts), len(self._words)
-        known_first = pa.concat_arrays([self._words, words.strings.cast(pa.string())])
-        numbered = known_first.dictionary_encode()
-        new_ids = self._of_words(numbered.dictionary[n_known:].to_pylist())
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        lists = self._ids.take(numbered.indices[n_known:])
+        words = Words.of(texts)
+        lists = self._cache.ids_of(words.strings)
         return lists.flatten().to_numpy(), offsets_of(words.total(lists.value_lengths().to_numpy()))
 
-    def _of_words(self, words: list[str]) -> pa.Array:
+    def _of_words(self, words: pa.Array) -> pa.Array:
         """Many words go into one call, kept apart by a token that no word can hold."""
-        calls = (_SEPARATOR.join(some) + _SEPARATOR for some in batched(words, _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self.ids, calls)), np.uint32)
+        groups = batched(words.to_pylist(), _WORDS_PER_CALL)
+        calls = (_SEPARATOR.join(group) + _SEPARATOR for group in groups)
+        ids = np.fromiter(chain.from_iterable(map(self.ids, calls)), np.int32)
         ends = np.flatnonzero(ids == self._separator)
         return list_array(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(ids, ends))
 

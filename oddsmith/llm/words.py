@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITESPACE = " \t\n\x0b\x0c\r"
+REMEMBERED_BYTES = 30 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -116,3 +118,26 @@ class Words:
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """The sum, for each text, of a whole number or flag given for each word."""
         return np.diff(offsets_of(per_word)[offsets_of(self.counts)])
+
+
+class WordCache:
+    """Lists of ids by word, where ``encode`` is given each batch's distinct new words only.
+
+    About ``REMEMBERED_BYTES`` are kept. The words seen first, mostly the commonest, stay.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        if (size := self._words.nbytes + self._ids.nbytes) > REMEMBERED_BYTES:
+            n_kept = int(len(self._words) * 0.75 * REMEMBERED_BYTES / size)
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+        n_known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        # Its hash table is several times the cache's size, and Arrow would keep the memory.
+        pa.default_memory_pool().release_unused()
+        new_ids = self._encode(numbered.dictionary[n_known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(numbered.indices[n_known:])

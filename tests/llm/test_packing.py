@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 from tokenizers import Tokenizer
 
-from oddsmith.llm import frames, tokens
+from oddsmith.llm import frames, words
 from oddsmith.llm.packing import RoundRobin, assemble_windows, pack_documents
 from oddsmith.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from oddsmith.llm.tokens import TextTokenizer
@@ -55,7 +55,7 @@ def mixtures(pieces) -> list[Counter]:
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(words, "REMEMBERED_BYTES", 4_000)
     tokenizer = TextTokenizer.from_file(tokenizer_file(name))
     library = Tokenizer.from_str(tokenizer.definition)
     for texts in (AWKWARD_TEXTS, [prose(0, 900), "a ́b 's"], [None], [prose(1, 900)]):
