@@ -28,6 +28,8 @@ MAX_PASSES = 100
 
 _DECREMENT_TOLERANCE = 1e-11
 _COST_NOISE = 1e-12
+# Makes identical inputs share a step evenly, even without a penalty. It does not move the minimum.
+_DAMPING = 1e-10
 
 
 class NotConverged(ArithmeticError):
@@ -95,9 +97,8 @@ class NewtonSearch:
         if not np.isfinite(means).all():
             raise ValueError("model inputs must be finite and not null")
         gradient = means[1 : size + 1] + ridge * self.point
-        hessian = means[size + 1 :].reshape(size, size) + np.diag(ridge)
-        # Least squares shares a coefficient evenly among identical inputs, as the penalty would.
-        step = np.linalg.lstsq(hessian, gradient, rcond=1e-14)[0]
+        hessian = means[size + 1 :].reshape(size, size) + np.diag(ridge + _DAMPING)
+        step = np.linalg.solve(hessian, gradient)
         if self.balanced and not self.point.any():
             # The step from zero is a least-squares fit. Dividing by its unexplained variance gives
             # the linear discriminant, which lies close enough to the minimum to save two passes.

@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from oddsmith.functions.hints import compiled_apart
 from oddsmith.functions.sql import array_of, project
 from oddsmith.operators import kernels
-from oddsmith.runtime import stage_width
+
+FAN_IN = 64
 
 _VECTORS = StructType().add("vector", ArrayType(DoubleType()))
 
@@ -26,20 +27,22 @@ def vector_of(expressions: Sequence[str]) -> str:
 class RowMatrix:
     """A table seen as a tall matrix, with one column per SQL expression and NaN for null.
 
-    Each task reduces its Arrow batches to one small array. A second, much narrower stage adds
-    those up, so that few are collected however many tasks there are. If ``grouped``, the first
-    column is 1 on the first row of each group of neighbouring rows, and no block cuts a group.
+    Each task reduces its Arrow batches to one small array. These are added up in a tree, no node
+    of which takes much more than ``FAN_IN`` of them. If ``grouped``, the first column is 1 on the
+    first row of each group of neighbouring rows, and no block cuts a group.
     """
 
     def __init__(self, rows: DataFrame, expressions: Sequence[str], grouped: bool = False) -> None:
         self._vectors = project(rows, vector=vector_of(expressions))
         self._grouped = grouped
+        self._n_tasks = rows.select().rdd.getNumPartitions()
 
     def sum(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``summarize(block)`` over blocks that hold every row once."""
-        n_adders = math.isqrt(stage_width(self._vectors.sparkSession))
-        gathered = _sum_per_task(self._vectors, summarize, self._grouped).repartition(n_adders)
-        collected = _sum_per_task(gathered, kernels.column_sums, False).toArrow()
+        sums, n_sums = _sum_per_task(self._vectors, summarize, self._grouped), self._n_tasks
+        while (n_sums := math.ceil(n_sums / FAN_IN)) > 1:
+            sums = _sum_per_task(sums.repartition(n_sums), kernels.column_sums, False)
+        collected = sums.toArrow()
         if not len(collected):
             raise ValueError("there are no rows to fit on")
         return kernels.as_matrix(collected).sum(axis=0)

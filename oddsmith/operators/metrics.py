@@ -149,8 +149,8 @@ def _labelled(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> Dat
 
 
 def _scored(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    used = extend(_labelled(rows, score, label, by), score=f"{numeric.present('score')} + 0D")
-    return used.where("score IS NOT NULL")
+    """Missing scores stay in as nulls, since a filter would compute a costly score once more."""
+    return extend(_labelled(rows, score, label, by), score=f"{numeric.present('score')} + 0D")
 
 
 def running_counts(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,8 @@ def child(folder: str, name: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    # By its full name the class is found in one search of the class path, not one per package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 

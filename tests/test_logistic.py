@@ -94,7 +94,9 @@ def test_unusable_rows_are_refused(rows, condition, x, message):
         fit_logistic(rows.where(condition), {"x": x}, "y")
 
 
-def test_partial_sums_add_up(spark):
+@pytest.mark.parametrize("fan_in", [3, matrix.FAN_IN])
+def test_partial_sums_add_up_in_a_tree_of_any_depth(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(matrix, "FAN_IN", fan_in)
     tall = matrix.RowMatrix(spark.range(1000, numPartitions=20), ["1", "id"])
     assert list(tall.sum(kernels.column_sums)) == [1000, 499_500]
 
