@@ -3,7 +3,8 @@
 A batch of texts is cut into words that begin with the space mark. Its distinct words are sorted,
 which lists the leaves of their trie in depth-first order. The forward pass keeps one entry per
 letter of the current word; on to the next word it backs up only to their common prefix. Every trie
-node is so scored once, however many words or occurrences lie below it.
+node is so scored once, however many words or occurrences lie below it. Words that the worker
+remembers from earlier batches are left out of the trie.
 
 A unigram model scores a path by its pieces' log probabilities. A BPE model has merge ranks instead,
 and adding those would not give its ids. But a sequence is the outcome of BPE exactly if each two
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from oddsmith.llm.frames import map_chunks, with_fields
-from oddsmith.llm.words import binary_array, list_array, offsets_of, raw_bytes
+from oddsmith.llm.words import WordCache, binary_array, list_array, offsets_of, raw_bytes
 
 MARK = "▁"
 
@@ -111,14 +112,12 @@ class _Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._prefixes = {piece[:n] for piece in self._ids for n in range(1, len(piece) + 1)}
         self._added_space = b" " if processor.normalize("a").startswith(MARK) else b""
+        self._cache = WordCache(self._of_distinct)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         marked = pa.array(map(self._processor.normalize, texts.fill_null("").to_pylist()), "string")
         words, first_words = _marked_words(marked)
-        numbered = words.dictionary_encode()
-        in_trie_order = pc.sort_indices(numbered.dictionary).to_numpy()
-        of_distinct = self._walk(numbered.dictionary.take(in_trie_order).to_pylist())
-        of_words = of_distinct.take(np.argsort(in_trie_order)[numbered.indices.to_numpy()])
+        of_words = self._cache.ids_of(words)
         offsets = of_words.offsets.take(first_words)
         return pa.ListArray.from_arrays(offsets, of_words.values, mask=texts.is_null())
 
@@ -133,6 +132,10 @@ class _Codec:
         """The last piece and the score of the best way to spell ``word[:end]``."""
         raise NotImplementedError
 
+    def _of_distinct(self, words: pa.Array) -> pa.Array:
+        in_trie_order = pc.sort_indices(words).to_numpy()
+        return self._walk(words.take(in_trie_order).to_pylist()).take(np.argsort(in_trie_order))
+
     def _walk(self, sorted_words: Iterable[str]) -> pa.Array:
         """The ids of each word.
 

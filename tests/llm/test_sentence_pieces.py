@@ -65,7 +65,7 @@ def test_a_unigram_model_gets_its_likeliest_pieces(texts, seed):
 
 
 def test_each_trie_node_is_scored_once(model, monkeypatch):
-    codec, scored = _codec(model.proto), []
+    codec, scored = _codec.__wrapped__(model.proto), []
     score = codec._last_piece
 
     def noting(word, first, end, path):
@@ -74,6 +74,7 @@ def test_each_trie_node_is_scored_once(model, monkeypatch):
 
     monkeypatch.setattr(codec, "_last_piece", noting)
     codec.encode(pa.array(["walking talk walked", "walk walking"]))
+    codec.encode(pa.array(["talk walk"]))
     words = [MARK + word for word in ("talk", "walked", "walking")]
     assert scored == sorted({word[:n] for word in words for n in range(1, len(word) + 1)})
 
