@@ -38,6 +38,9 @@ _MIN_TERM_DOCS = 3
 # word is than others in clean documents.
 _EXPECTED_TERMS = 30
 _RARITY_IN_CLEAN = 20
+# A word within a term's edits may be one of its inflections, so it starts with far better odds.
+_VARIANT_ODDS = 0.2
+_VARIANT_STEPS = 2
 
 # Before any label: a bias, and weights for the amount and density of evidence, by which one plain
 # use of a full-strength term is toxic in a text of any length.
@@ -161,26 +164,20 @@ def fit_toxicity(
     """Learn lexicon and curve from the whole texts of at most ``max_docs`` labelled documents.
 
     A word becomes a term when its use in toxic and clean documents makes it more likely abusive
-    than not; ``known_terms`` are added at full strength. Near copies count once. Null ids and
-    labels teach nothing, and a repeated id counts once, with its largest label. Unless both labels
-    occur, no term is learned.
+    than not; a close variant of a term needs less proof, and ``known_terms`` are added at full
+    strength. Near copies count once. Null ids and labels teach nothing, and a repeated id counts
+    once, with its largest label. Unless both labels occur, no term is learned.
     """
     sample = _without_near_copies(
         labelled_sample(docs.select(id_col, text_col), labels.select(id_col, label_col), max_docs)
     )
     usage = materialize(_word_usage(sample))
     given = {term.lower(): 1.0 for term in known_terms}
-    model = ToxicityModel(_likely_terms(usage, max_terms) | given)
-    nearest = map_chunks("word", model.automaton.match, "term int, edits int")
-    lookalikes = (
-        usage.where(F.col("n_clean") > 0)
-        .select("word", "n_clean", nearest.alias("nearest"))
-        .where(F.col("nearest.edits") > 0)
-        .orderBy(F.desc("n_clean"), "word")
-        .limit(max_innocent)
-    )
+    model = ToxicityModel(_likely_terms(usage, given, max_terms))
+    lookalikes = _lookalikes(usage.where(F.col("n_clean") > 0), model)
+    commonest = lookalikes.orderBy(F.desc("n_clean"), "word").limit(max_innocent)
     names = list(model.lexicon)
-    model = replace(model, innocent={x.word: names[x.nearest.term] for x in lookalikes.collect()})
+    model = replace(model, innocent={row.word: names[row.term] for row in commonest.collect()})
     return replace(model, curve=_fitted_curve(sample, model))
 
 
@@ -230,20 +227,37 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     )
 
 
-def _likely_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
+def _likely_terms(usage: DataFrame, given: dict[str, float], max_terms: int) -> dict[str, float]:
+    """The given terms, well attested ones, and their variants, each with its strength."""
     n_words, n_toxic, n_clean = usage.agg(F.count("*"), F.sum("n_toxic"), F.sum("n_clean")).first()
     if not n_toxic or not n_clean:
-        return {}
+        return given
     clean_share = n_clean / (n_toxic + n_clean)
-    log_odds = (
-        math.log(min(_EXPECTED_TERMS / n_words, 0.01))
-        + F.col("n_toxic") * math.log((1 - clean_share / _RARITY_IN_CLEAN) / (1 - clean_share))
-        - F.col("n_clean") * math.log(_RARITY_IN_CLEAN)
-    )
+    per_toxic_use = math.log((1 - clean_share / _RARITY_IN_CLEAN) / (1 - clean_share))
+    evidence = F.col("n_toxic") * per_toxic_use - F.col("n_clean") * math.log(_RARITY_IN_CLEAN)
+
+    def grown(lexicon: dict[str, float], candidates: DataFrame, odds: float) -> dict[str, float]:
+        best = (
+            candidates.select("word", (evidence + math.log(odds)).alias("log_odds"))
+            .where(F.col("log_odds") > 0)
+            .orderBy(F.desc("log_odds"), "word")
+            .limit(max_terms + len(given) - len(lexicon))
+        )
+        return {word: 1 / (1 + math.exp(-x)) for word, x in best.collect()} | lexicon
+
     attested = usage.where(F.col("n_toxic") >= _MIN_TERM_DOCS)
-    likely = attested.select("word", log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
-    best = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect()
-    return {word: 1 / (1 + math.exp(-odds)) for word, odds in best}
+    lexicon = grown(given, attested, min(_EXPECTED_TERMS / n_words, 0.01))
+    for _ in range(_VARIANT_STEPS):
+        variants = _lookalikes(usage.where(evidence > 0), ToxicityModel(lexicon))
+        lexicon = grown(lexicon, variants, _VARIANT_ODDS)
+    # A misspelling that is equally near to several terms goes to the first.
+    return dict(sorted(lexicon.items(), key=lambda entry: -entry[1]))
+
+
+def _lookalikes(usage: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The words that are no term but within the edits of one, with that ``term``'s number."""
+    nearest = map_chunks("word", model.automaton.match, "term int, edits int")
+    return with_fields(usage, nearest).where(F.col("edits") > 0)
 
 
 def _on_curve(measures: np.ndarray, curve: Sequence[float]) -> np.ndarray:

@@ -70,6 +70,16 @@ def test_terms_are_learned_but_not_from_copies(spark):
     assert [row.predicted for row in rows] == [1, 0, 0]
 
 
+def test_a_variant_of_a_term_needs_less_proof_than_other_words(spark):
+    clean = [f"{prose(n, 60)} trimbox" for n in range(300)]
+    endings = ["grimbox"] * 20 + ["grimboxe", "grimboxes", "teapot"]
+    toxic = [f"{prose(-n, 30)} {word}" for n, word in enumerate(endings, 1)]
+    labels = small_frame(spark, [(n, int(n >= 300)) for n in range(323)], "doc_id long, toxic int")
+    docs = numbered(spark, clean + toxic)
+    assert set(fit_toxicity(docs, labels).lexicon) == {"grimbox", "grimboxe", "grimboxes"}
+    assert list(fit_toxicity(docs, labels, max_terms=2).lexicon) == ["grimbox", "grimboxe"]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None), (None, 1)], [(0, 0), (0, 0), (1, 0)]])
 def test_nothing_is_learned_without_both_labels(spark, labels):
     docs = numbered(spark, ["grimbox", None])
