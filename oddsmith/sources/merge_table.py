@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.sources.storage import child, is_complete, names_in, write_table
 
-_PART_NAME = re.compile(r"(\d{10})-(changes|snapshot)-([\w.-]+)")
+PARTS_PER_SHELF = 64
+
+# A part of kind ``since<number>`` holds its own batch and all from that number on.
+_PART_NAME = re.compile(r"(\d{10})-(changes|snapshot|since\d{10})-([\w.-]+)")
 
 
 class _Part(NamedTuple):
@@ -20,6 +23,13 @@ class _Part(NamedTuple):
     path: str
     is_complete: bool
 
+    @property
+    def first_covered(self) -> int:
+        """The number of the earliest part that this one stands in for."""
+        if self.kind == "changes":
+            return self.number
+        return 0 if self.kind == "snapshot" else int(self.kind.removeprefix("since"))
+
 
 class MergeTable:
     """One Parquet folder per batch: the latest snapshot, then the changes since.
@@ -27,11 +37,15 @@ class MergeTable:
     A merge writes only its own keys, so its cost follows the batch and not the table. ``combine``
     reduces any stack of rows to one row per key (latest wins, totals add up) and must accept its
     own output. Reading applies it to the live folders; after ``max_changes`` merges the next one
-    writes a new snapshot. Without ``combine``, batches are simply appended.
+    writes a new snapshot. Without ``combine``, ``merge`` keeps each batch apart, while ``append``
+    bundles them as they pile up.
 
     A folder counts only once Spark has marked it complete, and none is ever rewritten or removed.
     A stop in mid-write therefore leaves the previous table readable, and the folder names tell a
     restarted job which batches are in. One writer at a time is assumed.
+
+    Folders are filed on shelves of ``PARTS_PER_SHELF``, the first being the table's own folder. A
+    full shelf never changes and is listed only once, so a long stream does not slow its merges.
     """
 
     def __init__(
@@ -46,6 +60,7 @@ class MergeTable:
         self._combine = combine
         self._max_changes = max_changes
         self._known_complete: set[str] = set()
+        self._settled: list[_Part] = []
         self._schema = None
 
     def batches(self) -> list[str]:
@@ -61,15 +76,16 @@ class MergeTable:
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
     def written_by(self, batch: str) -> DataFrame:
-        """The rows that one batch stored, without combining them with any other's."""
+        """The rows in one batch's folder, without combining them with any other's."""
         (part,) = (x for x in self._parts() if x.is_complete and x.batch == batch)
         return self.spark.read.parquet(part.path)
 
     def superseded(self) -> list[str]:
         """Folders whose data files may be cleared away. Their ``_SUCCESS`` markers must stay."""
         parts = self._parts()
-        first_live = min((part.number for part in _live(parts)), default=0)
-        return [part.path for part in parts if part.number < first_live]
+        live = {part.number for part in _live(parts)}
+        newest = max(live, default=0)
+        return [part.path for part in parts if part.number < newest and part.number not in live]
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Insert or update the keys of ``rows``. False if this batch was applied before."""
@@ -79,6 +95,23 @@ class MergeTable:
             return self.replace(batch, self._combine(rows.unionByName(self.read())))
         return self._add("changes", batch, self._combine(rows))
 
+    def append(self, batch: str, rows: DataFrame) -> bool:
+        """Add ``rows`` to those stored. False if this batch was applied before.
+
+        With n for ``max_changes + 1``, every n-th batch is stored together with the n - 1 before
+        it, every n²-th with the n² - 1 before it, and so on. Both the folders to read and the
+        times that a row is rewritten so grow with the logarithm of the number of batches.
+        """
+        complete = [part for part in self._parts() if part.is_complete]
+        base, n_bundled = max(self._max_changes + 1, 2), 1
+        while (len(complete) + 1) % (n_bundled * base) == 0:
+            n_bundled *= base
+        if n_bundled == 1:
+            return self._add("changes", batch, rows)
+        first = complete[1 - n_bundled].number
+        earlier = self._scan([part for part in _live(complete) if part.number >= first])
+        return self._add(f"since{first:010d}", batch, rows.unionByName(earlier).hint("rebalance"))
+
     def replace(self, batch: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. False if this batch was applied before."""
         return self._add("snapshot", batch, rows)
@@ -87,20 +120,38 @@ class MergeTable:
         parts = self._parts()
         if any(part.is_complete and part.batch == batch for part in parts):
             return False
-        name = f"{parts[-1].number + 1 if parts else 0:010d}-{kind}-{batch}"
+        name = f"{_next_number(parts):010d}-{kind}-{batch}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a batch name takes letters, digits, '.', '_' and '-': {batch!r}")
-        self._schema = write_table(rows, child(self.path, name), replace=False).schema
+        path = child(self._shelf_after(parts), name)
+        self._schema = write_table(rows, path, replace=False).schema
         return True
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(part.path for part in parts))
 
+    def _shelf_after(self, parts: list[_Part]) -> str:
+        shelf = _next_number(parts) // PARTS_PER_SHELF
+        return child(self.path, f"shelf-{shelf:08d}") if shelf else self.path
+
     def _parts(self) -> list[_Part]:
+        """All parts by number. A shelf counts as settled once the next one has been begun."""
+        settled, newest = list(self._settled), []
+        shelf = self._shelf_after(settled)
+        while listed := self._parts_on(shelf):
+            settled += newest
+            newest = listed
+            if self._shelf_after(newest) == shelf:
+                break
+            shelf = self._shelf_after(newest)
+        self._settled = settled
+        return settled + newest
+
+    def _parts_on(self, shelf: str) -> list[_Part]:
         parts = []
-        for name in filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, self.path))):
-            path = child(self.path, name[0])
+        for name in filter(None, map(_PART_NAME.fullmatch, names_in(self.spark, shelf))):
+            path = child(shelf, name[0])
             if path not in self._known_complete and is_complete(self.spark, path):
                 self._known_complete.add(path)
             number, kind, batch = name.groups()
@@ -108,7 +159,15 @@ class MergeTable:
         return parts
 
 
+def _next_number(parts: list[_Part]) -> int:
+    return parts[-1].number + 1 if parts else 0
+
+
 def _live(parts: list[_Part]) -> list[_Part]:
-    complete = [part for part in parts if part.is_complete]
-    snapshots = (place for place, part in enumerate(complete) if part.kind == "snapshot")
-    return complete[max(snapshots, default=0) :]
+    """The complete parts that no later one stands in for."""
+    live = []
+    for part in (part for part in parts if part.is_complete):
+        while live and live[-1].number >= part.first_covered:
+            live.pop()
+        live.append(part)
+    return live

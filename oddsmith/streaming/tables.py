@@ -123,7 +123,7 @@ class LiveScores(LiveTable):
         applications = form_features(rows, [x for x in self._card.features if x in FORM_FEATURES])
         own_history = [self._history.rows_for(rows)] if self._history else []
         encoded = self._card.encode(rollups.attach(applications, own_history))
-        self.table.merge(batch, self._card.explain(encoded, [APPLICANT]))
+        self.table.append(batch, self._card.explain(encoded, [APPLICANT]))
 
     def read(self) -> DataFrame:
         return self.table.read()

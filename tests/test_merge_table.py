@@ -2,11 +2,13 @@
 
 from datetime import datetime
 from itertools import compress
+from unittest.mock import Mock
 
 import pytest
 
 from oddsmith.functions.sql import aggregate
 from oddsmith.plans import history, history_sql, house_card, portfolio, upkeep
+from oddsmith.sources import merge_table
 from oddsmith.sources.merge_table import MergeTable
 from tests.odd_tables import copy_tables
 from tests.support import assert_same_rows, run_sql
@@ -59,6 +61,33 @@ def test_snapshots_keep_reads_short_and_batches_known(spark, tmp_path):
     assert [path[-9:] for path in table.superseded()] == ["changes-0", "changes-1"]
 
 
+def test_appended_batches_are_bundled_and_stay_known(spark, tmp_path):
+    table, n_folders = MergeTable(spark, tmp_path, max_changes=2), []
+    for number in range(10):
+        if number == 5:
+            (tmp_path / "0000000005-since0000000003-5").mkdir()
+        assert table.append(str(number), ones(spark, 1))
+        assert not MergeTable(spark, tmp_path, max_changes=2).append("0", ones(spark, 1))
+        assert table.read().count() == number + 1
+        n_folders.append(len({path.split("/")[-2] for path in table.read().inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert len(table.superseded()) == 9
+
+
+def test_full_shelves_are_not_listed_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "PARTS_PER_SHELF", 2)
+    writers = [MergeTable(spark, tmp_path, add_up, max_changes=2) for _ in range(2)]
+    for number in range(6):
+        writers[number % 2].merge(str(number), ones(spark, 1))
+    listed = Mock(wraps=merge_table.names_in)
+    monkeypatch.setattr(merge_table, "names_in", listed)
+    assert writers[1].merge("6", ones(spark, 1)) and not writers[1].merge("0", ones(spark, 1))
+    shelves = {call.args[1].split("/")[-1] for call in listed.call_args_list}
+    assert shelves == {"shelf-00000002", "shelf-00000003"}
+    for table in (*writers, MergeTable(spark, tmp_path, add_up)):
+        assert (table.batches(), contents(table)) == (list("0123456"), {0: 7})
+
+
 def test_batch_names_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         MergeTable(spark, tmp_path).merge("../outside", ones(spark, 1))
