@@ -22,8 +22,12 @@ def correlations(rows: DataFrame, inputs: Mapping[str, str]) -> Correlations:
 
     Inputs must not be null, and should be centred so that their variances lose no precision.
     """
-    names = list(inputs)
     sums = RowMatrix(rows, ["1", *inputs.values()]).sum(kernels.cross_products)
+    return from_cross_products(list(inputs), sums)
+
+
+def from_cross_products(names: Sequence[str], sums: np.ndarray) -> Correlations:
+    """``correlations`` from any multiple of the flattened cross products of 1 and the inputs."""
     moments = sums.reshape(len(names) + 1, -1) / sums[0]
     covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
     varies = covariance.diagonal() > 1e-12 * moments.diagonal()[1:]

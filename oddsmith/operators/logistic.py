@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from oddsmith.functions.numeric import total
 from oddsmith.functions.sql import ident, literal
 from oddsmith.operators import kernels
+from oddsmith.operators.correlation import Correlations, from_cross_products
 from oddsmith.operators.matrix import RowMatrix
 
 logger = logging.getLogger(__name__)
@@ -47,12 +48,16 @@ class Objective:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Coefficients by input name, with the cost at the start of each accepted step."""
+    """Coefficients by input name, with the cost at the start of each accepted step.
+
+    ``correlations`` are those between the inputs over the fitted rows, a by-product of the fit.
+    """
 
     intercept: float
     coefficients: Mapping[str, float]
     costs: Sequence[float] = ()
     converged: bool = True
+    correlations: Correlations = field(default_factory=dict, compare=False, repr=False)
 
     def log_odds(self, inputs: Mapping[str, str]) -> str:
         """SQL for the log-odds of label 1, given SQL for each input."""
@@ -130,7 +135,7 @@ def fit_logistic(
     matrix = RowMatrix(rows, [ident(label), "1", *inputs.values()])
     column_of = {name: place for place, name in enumerate(inputs, 2)}
     names = [list(inputs if goal.inputs is None else goal.inputs) for goal in objectives]
-    columns = {}
+    columns, curvature_at_zero = {}, {}
     for own, goal in zip(names, objectives):
         search = NewtonSearch(np.zeros(1 + len(own)), goal.l2, goal.balanced)
         columns[search] = [1, *(column_of[name] for name in own)]
@@ -141,10 +146,13 @@ def fit_logistic(
         for search, own_sums in zip(running, np.split(sums, ends, axis=1)):
             shares = class_shares(own_sums[:, 0], search.balanced)
             search.advance(shares @ own_sums[:, 1:], own_sums[:, 0].sum())
+            # At the start every row has the same curvature, so these are plain cross products.
+            curvature_at_zero.setdefault(search, own_sums[:, 2 + len(search.point) :].sum(axis=0))
 
     fitted = []
     for own, search in zip(names, columns):
         intercept, *weights = search.point.tolist()
-        coefficients = dict(zip(own, weights))
-        fitted.append(LogisticModel(intercept, coefficients, tuple(search.costs), search.converged))
+        coefficients, costs = dict(zip(own, weights)), tuple(search.costs)
+        pairs = from_cross_products(own, curvature_at_zero[search])
+        fitted.append(LogisticModel(intercept, coefficients, costs, search.converged, pairs))
     return fitted

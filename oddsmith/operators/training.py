@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row
 
 from oddsmith.functions.sql import ident, project, stack
 from oddsmith.operators.binning import Candidates
-from oddsmith.operators.correlation import Correlations, correlations
 from oddsmith.operators.logistic import LogisticModel, Objective, fit_logistic
 from oddsmith.operators.metrics import discrimination
 from oddsmith.operators.scorecard import CardSettings, Scorecard
@@ -82,10 +81,6 @@ class WoeDesign:
         """The model as a scorecard, whose SQL applies to ``rows`` as they are."""
         return Scorecard.of(self.encoder, model, self.settings)
 
-    def correlations(self) -> Correlations:
-        """Between the kept features over the fitting rows."""
-        return correlations(self.fitting_rows, self.inputs)
-
     def predict(
         self, rows: DataFrame, models: Mapping[str, LogisticModel], keep: Sequence[str] = ()
     ) -> DataFrame:

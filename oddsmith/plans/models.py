@@ -216,9 +216,7 @@ def full_woe_job(
 def review_full_model(pair: ModelPair, output: JobOutput) -> DataFrame:
     """Report the diagnostics of a trained pair and return its one-row summary."""
     design, spark = pair.design, pair.design.rows.sparkSession
-    agreement, pairs = concurrently(
-        spark, lambda: measure_agreement(pair.predict(design.held_out_rows)), design.correlations
-    )
+    agreement, pairs = measure_agreement(pair.predict(design.held_out_rows)), pair.main.correlations
     output.report("top_features", design.encoder.ranking().where("iv_rank <= 20"))
     output.report("correlated_pairs", collinearity_report(design.encoder, pairs))
     output.report("coefficient_gaps", pair.gap_report())

@@ -50,6 +50,17 @@ def test_several_models_reach_their_own_minimum(rows, sample):
         assert point_of(model) == approx(minimum, abs=1e-8)
 
 
+def test_a_fit_knows_the_correlations_of_its_inputs(rows, sample):
+    first, second, third = sample[0].T[:3]
+    inputs = {"a": "x0", "b": "x0 + x1", "c": "x2 - 3 * x0", "constant": "2D"}
+    expected = np.corrcoef([first, first + second, third - 3 * first])
+    whole, part = fit_logistic(rows, inputs, "y", [Objective(), Objective(["c", "a"])])
+    found = [whole.correlations[pair] for pair in [("a", "b"), ("a", "c"), ("b", "c")]]
+    assert found == approx(expected[np.triu_indices(3, 1)], abs=1e-12)
+    assert whole.correlations["a", "constant"] is None
+    assert part.correlations == approx({("c", "a"): expected[0, 2]}, abs=1e-12)
+
+
 def test_mllib_agrees(rows, sample):
     _, labels = sample
     good, bad = len(labels) / (2 * np.bincount(labels))
