@@ -1,14 +1,16 @@
 """Identify a text's language by how well each language's dictionary compresses it.
 
 A dictionary is raw content for zstandard: the language's commonest words, the commonest last, where
-references to them are cheapest. The language with the smallest output wins, and the text is
-rejected when the runner-up comes too close.
+references to them are cheapest. The language with the smallest output wins. A close call is encoded
+again with the slow optimal parser, and the text is rejected if the runner-up still comes too close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,30 @@ UNDETERMINED = "und"
 # A long text would soon serve as its own dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 1024
 _MAX_WORD_CHARS = 64
-_FRAME_OVERHEAD = 5
+# The encoder stores a tiny block as it is and seeks no match in the last eight bytes of any, so a
+# few words would tie in every language. This padding prevents both; its own cost is subtracted.
+_PADDING = bytes(64)
+_CACHED_DICTIONARIES = 32
 _ASCII_NON_LETTERS_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 _COMPRESSION = {
     "format": zstandard.FORMAT_ZSTD1_MAGICLESS,
-    "strategy": zstandard.STRATEGY_LAZY,
     "window_log": 18,
     "hash_log": 17,
     "chain_log": 17,
-    "search_log": 3,
-    "min_match": 4,
     "write_content_size": False,
 }
 
 
+class _Effort(NamedTuple):
+    strategy: int
+    search_log: int
+    min_match: int
+
+
+_QUICK = _Effort(zstandard.STRATEGY_LAZY, search_log=3, min_match=4)
+_THOROUGH = _Effort(zstandard.STRATEGY_BTULTRA, search_log=6, min_match=3)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """One dictionary per language; ties go to the language listed first.
@@ -57,27 +69,31 @@ class LanguageModel:
     def _judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names = np.array([*self.dictionaries, UNDETERMINED], object)
         winner, margin = np.full(len(texts), -1), np.zeros(len(texts))
-        lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        if self.dictionaries and len(lettered):
-            sizes = self._compressed_sizes(texts.take(lettered))
-            winner[lettered] = sizes.argmin(axis=0)
+        undecided = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        for effort in (_QUICK, _THOROUGH):
+            if not self.dictionaries or not len(undecided):
+                break
+            sizes = self._compressed_sizes(texts.take(undecided), effort)
+            winner[undecided] = sizes.argmin(axis=0)
             sizes.sort(axis=0)
-            margin[lettered] = 1 - sizes[0] / sizes[1] if len(sizes) > 1 else 1.0
+            margin[undecided] = 1 - sizes[0] / sizes[1] if len(sizes) > 1 else 1.0
+            undecided = undecided[margin[undecided] < self.min_margin]
         return names[winner], margin, (winner < 0) | (margin < self.min_margin)
 
-    def _compressed_sizes(self, texts: pa.Array) -> np.ndarray:
+    def _compressed_sizes(self, texts: pa.Array, effort: _Effort) -> np.ndarray:
         """Bytes of output by language and text, ignoring case, digits and ASCII punctuation."""
         blocks, owner = [], []
         for number, text in enumerate(pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()):
             plain = b" %b " % b" ".join(text.translate(_ASCII_NON_LETTERS_TO_SPACE).split())
             for start in range(0, len(plain), _BLOCK_BYTES):
-                blocks.append(plain[start : start + _BLOCK_BYTES])
+                blocks.append(plain[start : start + _BLOCK_BYTES] + _PADDING)
                 owner.append(number)
         sizes = []
         for content in self.dictionaries.values():
-            compress = _compressor(content).compress
-            sizes.append(np.bincount(owner, [len(compress(x)) - _FRAME_OVERHEAD for x in blocks]))
-        return np.array(sizes)
+            compress = _compressor(content, effort).compress
+            overhead = len(compress(_PADDING))
+            sizes.append(np.bincount(owner, [len(compress(x)) - overhead for x in blocks]))
+        return np.maximum(sizes, 1)
 
 
 def fit_languages(
@@ -130,8 +146,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return with_fields(docs, model.verdict(text_col))
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+@lru_cache(_CACHED_DICTIONARIES)
+def _compressor(content: bytes, effort: _Effort) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION, **effort._asdict())
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

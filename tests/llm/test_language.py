@@ -32,6 +32,13 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(model.min_margin <= row.score <= 1 and not row.rejected for row in rows)
 
 
+def test_a_word_or_two_is_enough(spark, model):
+    texts = {prose(-n, n % 2 + 1, x): lang for lang, x in SYLLABLES.items() for n in range(1, 21)}
+    rows = in_order(identify_language(numbered(spark, texts), model))
+    accepted = {row.text: row.lang_pred for row in rows if not row.rejected}
+    assert accepted.items() <= texts.items() and len(accepted) >= 0.9 * len(texts)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = identify_language(numbered(spark, [None, "", "12 … 🙂 !"]), model).collect()
     assert {row[2:] for row in rows} == {("und", 0.0, True)}
