@@ -6,29 +6,27 @@ footrule distance between the orders and computes exact cosines only for the bes
 al., "MI-File: using inverted files for scalable approximate similarity search" (2014).
 
 The index is sharded by id, never by pivot, so no popular pivot or much-copied vector can make a
-shard large. Queries travel in blocks, and each block visits each shard.
+shard large. A task holds a bounded rack of shards in memory while blocks of queries stream past it,
+so a query travels, and is answered, once per rack and not once per shard.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.llm.frames import ship_library
 from oddsmith.llm.sampling import sample_by_key
-from oddsmith.llm.words import list_array, offsets_of, ranges
+from oddsmith.llm.words import offsets_of, ranges
 from oddsmith.runtime import materialize, stage_width
 
-# Pivot p posts the rows and places between offsets p and p + 1.
-_SHARD = (
-    "shard long, ids array<long>, vectors array<double>, "
-    "offsets array<long>, rows array<int>, places array<short>"
-)
 _MAX_PREFIX = 255
 _DRAWS_PER_PIVOT = 4
 _SAME_DIRECTION = 1 - 1e-9
@@ -42,6 +40,7 @@ class PermutationIndex:
     prefix: int
     shards: DataFrame
     n_shards: int
+    n_bytes: int
 
     @classmethod
     def build(
@@ -69,9 +68,11 @@ class PermutationIndex:
         dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("vector") == dimension)
         drawn = sample_by_key(rows, "id", _DRAWS_PER_PIVOT * n_pivots).toArrow().sort_by("id")
-        pivots = _far_apart(_matrix(drawn["vector"], dimension), n_pivots)
+        pivots = _far_apart(_scaled(_matrix(drawn["vector"], dimension)), n_pivots)
         prefix, n_shards = min(prefix, len(pivots)), max(1, math.ceil(n_rows / shard_rows))
-        return cls(pivots, prefix, materialize(_posted(rows, n_shards, pivots, prefix)), n_shards)
+        shards = materialize(_posted(rows, n_shards, pivots, prefix))
+        (n_bytes,) = shards.agg(F.sum(F.octet_length("content"))).first()
+        return cls(pivots, prefix, shards, n_shards, n_bytes or 0)
 
     def search(
         self,
@@ -83,32 +84,32 @@ class PermutationIndex:
         rerank: int = 256,
         skip_own_id: bool = True,
         block_rows: int = 1_024,
+        rack_bytes: int = 64 << 20,
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` nearest found, ties to the smaller id.
 
         ``score`` is the exact cosine, which each shard computes for its ``rerank`` rows of least
         footrule distance; raise that for more recall. Queries are usable as rows are in ``build``.
+        A task holds about ``rack_bytes`` of the index at most, which does not change the result.
         """
         rows = _usable(queries, id_col, vector_col).where(F.size("vector") == self.pivots.shape[1])
-        prefix, depth = self.prefix, max(rerank, k + 1)
+        n_blocks = max(1, math.ceil(rows.count() / block_rows))
+        blocks = _posted(rows, n_blocks, self.pivots, self.prefix)
+        wanted = max(stage_width(rows.sparkSession), math.ceil(self.n_bytes / rack_bytes))
+        n_racks = min(wanted, self.n_shards)
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, shard in zip(batch["block"], batch["content"]):
-                    yield _Shard.of(shard).nearest(_Shard.of(block), prefix, depth, k, skip_own_id)
+        def routed(shards: DataFrame, rack: Column, is_query: bool) -> DataFrame:
+            return shards.select(rack.alias("rack"), F.lit(is_query).alias("is_query"), "content")
 
-        blocks = _posted(rows, max(1, math.ceil(rows.count() / block_rows)), self.pivots, prefix)
-        visits = blocks.select(
-            F.struct("*").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1).cast("long"))).alias("shard"),
-        )
-        width = min(stage_width(rows.sparkSession), 4 * self.n_shards)
-        shards = self.shards.select("shard", F.struct("*").alias("content")).hint("merge")
+        residents = routed(self.shards, (F.col("shard") % n_racks).cast("int"), False)
+        visitors = routed(blocks, F.explode(F.sequence(F.lit(0), F.lit(n_racks - 1))), True)
+        probe = _Probe(self.prefix, max(rerank, k + 1), k, skip_own_id)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            visits.repartition(width, "shard")
-            .join(shards.repartition(width, "shard"), "shard")
-            .mapInArrow(probe, "query_id long, vec_id long, score double")
+            residents.union(visitors)
+            .repartitionById(n_racks, "rack")
+            .sortWithinPartitions("rack", "is_query")
+            .mapInArrow(probe.racks, "query_id long, vec_id long, score double")
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
@@ -116,7 +117,11 @@ class PermutationIndex:
 
 @dataclass(frozen=True)
 class _Shard:
-    """Vectors in order of id, with their inverted files. A block of queries has the same form."""
+    """Vectors in order of id, with their inverted files. A block of queries has the same form.
+
+    Pivot ``p`` posts the rows and places between offsets ``p`` and ``p + 1``. Vectors keep the
+    precision that they came in, and postings take the narrowest type that holds them.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -124,24 +129,29 @@ class _Shard:
     rows: np.ndarray
     places: np.ndarray
 
-    @classmethod
-    def of(cls, stored: pa.StructScalar) -> "_Shard":
-        arrays = {name: stored[name].values.to_numpy() for name in cls.__annotations__}
-        return cls(**arrays | {"vectors": arrays["vectors"].reshape(len(arrays["ids"]), -1)})
-
     @classmethod
     def posting(
         cls, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int
     ) -> "_Shard":
-        closeness = vectors @ pivots.T
+        closeness = _scaled(vectors) @ pivots.T
         nearest = np.array([np.argsort(-row)[:prefix].copy() for row in closeness]).ravel()
         rows, places = np.divmod(np.argsort(nearest, kind="stable"), prefix)
         offsets = offsets_of(np.bincount(nearest, minlength=len(pivots)))
-        return cls(ids, vectors, offsets, rows.astype(np.int32), places.astype(np.int16))
+        rows = rows.astype(np.min_scalar_type(len(ids)))
+        return cls(ids, vectors, offsets, rows, places.astype(np.uint8))
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "_Shard":
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        return content.getvalue()
 
     def file(self, pivot: int) -> tuple[np.ndarray, np.ndarray]:
         postings = slice(*self.offsets[pivot : pivot + 2])
-        return self.rows[postings], self.places[postings]
+        return self.rows[postings], self.places[postings].astype(np.int16)
 
     def footrule(self, queries: "_Shard", prefix: int) -> np.ndarray:
         """Half the distance by query and row; a pivot beyond a prefix counts as just after it.
@@ -162,37 +172,64 @@ class _Shard:
         vector = np.unique(self.vectors, axis=0, return_inverse=True)[1].ravel()
         return np.sort(np.argsort(vector, kind="stable")[ranges(0, np.bincount(vector)) < n])
 
-    def nearest(
-        self, queries: "_Shard", prefix: int, depth: int, k: int, skip_own_id: bool
-    ) -> pa.RecordBatch:
-        norms, query_norms, found = _norms(self.vectors), _norms(queries.vectors), []
-        contenders = self.first_copies(k + 1)
-        for query, distances in enumerate(self.footrule(queries, prefix)):
-            rows = contenders[np.argsort(distances[contenders], kind="stable")[:depth]]
-            if skip_own_id:
-                rows = rows[self.ids[rows] != queries.ids[query]]
-            products = (self.vectors[rows] * queries.vectors[query]).sum(axis=1)
+
+@dataclass(frozen=True)
+class _Probe:
+    prefix: int
+    depth: int
+    k: int
+    skip_own_id: bool
+
+    def racks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From each rack's shards, followed by blocks of queries: each query's best in the rack."""
+        rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+        for _, rack in groupby(rows, key=lambda row: row["rack"]):
+            held = []
+            for row in rack:
+                shard = _Shard.from_bytes(row["content"])
+                if not row["is_query"]:
+                    held.append((shard, shard.first_copies(self.k + 1)))
+                elif held:
+                    found = [x for resident in held for x in self._found(*resident, shard)]
+                    yield self._best(found)
+
+    def _found(self, shard: _Shard, contenders: np.ndarray, queries: _Shard) -> Iterator[tuple]:
+        vectors, asking = _scaled(shard.vectors), _scaled(queries.vectors)
+        norms, query_norms = _norms(vectors), _norms(asking)
+        for query, distances in enumerate(shard.footrule(queries, self.prefix)):
+            rows = contenders[np.argsort(distances[contenders], kind="stable")[: self.depth]]
+            if self.skip_own_id:
+                rows = rows[shard.ids[rows] != queries.ids[query]]
+            products = (vectors[rows] * asking[query]).sum(axis=1)
             scores = products / (norms[rows] * query_norms[query])
-            best = np.lexsort((rows, -scores))[:k]
-            found.append((queries.ids[query].repeat(len(best)), self.ids[rows[best]], scores[best]))
-        columns = [np.concatenate(column) for column in zip(*found)]
+            best = np.lexsort((rows, -scores))[: self.k]
+            yield queries.ids[query].repeat(len(best)), shard.ids[rows[best]], scores[best]
+
+    def _best(self, found: list[tuple]) -> pa.RecordBatch:
+        queries, ids, scores = map(np.concatenate, zip(*found))
+        rank = ranges(0, np.unique(queries, return_counts=True)[1])
+        best = np.lexsort((ids, -scores, queries))[rank < self.k]
+        columns = [queries[best], ids[best], scores[best]]
         return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = rows.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"),
-    )
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
 def _matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Each vector scaled by a power of two, which keeps squares finite and changes no cosine."""
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """In double precision and times a power of two, which keeps squares finite and every cosine."""
+    vectors = vectors.astype(float)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
@@ -215,12 +252,11 @@ def _posted(rows: DataFrame, n_shards: int, pivots: np.ndarray, prefix: int) ->
         members = members.sort_by("id")
         vectors = _matrix(members["vector"], pivots.shape[1])
         shard = _Shard.posting(members["id"].to_numpy(), vectors, pivots, prefix)
-        lists = {name: list_array([0, x.size], x.ravel()) for name, x in vars(shard).items()}
-        return pa.table({"shard": members["shard"][:1]} | lists)
+        return pa.table({"shard": members["shard"][:1], "content": [shard.to_bytes()]})
 
     return (
         rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
         .repartition(min(stage_width(rows.sparkSession), 4 * n_shards), "shard")
         .groupBy("shard")
-        .applyInArrow(post, _SHARD)
+        .applyInArrow(post, "shard long, content binary")
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from oddsmith.llm import neighbours
 from oddsmith.llm.neighbours import PermutationIndex, _Shard
 from oddsmith.runtime import small_frame
 
@@ -49,7 +50,19 @@ def test_a_much_copied_vector_ties_towards_small_ids_and_spreads_over_shards(spa
     index = PermutationIndex.build(rows, n_pivots=64, prefix=16, shard_rows=200)
     found = sorted(index.search(rows.where("vec_id = 3"), k=4, rerank=10).collect())
     assert [(row.rank, row.vec_id) for row in found] == [(1, 0), (2, 6), (3, 9), (4, 12)]
-    assert index.shards.agg(F.max(F.size("ids"))).first()[0] < 250
+    assert max(len(_Shard.from_bytes(row.content).ids) for row in index.shards.collect()) < 250
+
+
+def test_racks_and_single_precision_change_no_result(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)
+    rows, settings = table(spark, enumerate(vectors.tolist())), {"prefix": 200, "shard_rows": 100}
+    single = rows.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    wide, narrow = (PermutationIndex.build(x, **settings) for x in (rows, single))
+    monkeypatch.setattr(neighbours, "stage_width", lambda _: 1)
+    rack_per_shard = wide.search(rows, rerank=10, rack_bytes=1).collect()
+    one_rack = narrow.search(single, rerank=10, block_rows=200).collect()
+    assert len(one_rack) == 3_000 and sorted(one_rack) == sorted(rack_per_shard)
+    assert wide.n_bytes - narrow.n_bytes == vectors.nbytes
 
 
 def test_a_crowd_of_copies_costs_no_recall(spark):
