@@ -186,9 +186,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Every input row with ``score``, ``predicted`` (1 from the threshold on) and ``terms``.
 
-    The whole text is read. One that is null, empty or without hits scores 0. Repeated rows get
-    equal results. Other columns pass through, except any named like the three added. No rows in
-    gives no rows out.
+    The whole text is read. One that is null, empty or without hits is scored by the curve's bias
+    alone and has no terms. Repeated rows get equal results. Other columns pass through, except any
+    named like the three added. No rows in gives no rows out.
     """
     return with_fields(docs, model.verdict(text_col, threshold))
 

@@ -1,5 +1,7 @@
 """Fuzzy lexicon matching, context windows and learning. All insults here are made up."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,6 +59,12 @@ def test_abuse_is_told_from_quotation_and_lookalikes(spark):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_texts_without_hits_are_scored_by_the_bias(spark):
+    rows = score_toxicity(numbered(spark, [None, "", " \n", prose(0, 50)]), MODEL).collect()
+    by_bias = pytest.approx(1 / (1 + math.exp(-MODEL.curve[0])))
+    assert [(row.score, row.predicted, row.terms) for row in rows] == [(by_bias, 0, [])] * 4
+
+
 def test_terms_are_learned_but_not_from_copies(spark):
     clean = [f"{prose(n, 60)} trimbox" for n in range(300)]
     toxic = [f"{prose(-n, 30)} {('Grimbox!', 'snarglewort')[n % 2]}" for n in range(1, 31)]
