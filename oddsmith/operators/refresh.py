@@ -12,9 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.functions.sql import aggregate, case, extend, timestamp
 from oddsmith.operators import rollups
 from oddsmith.sources.merge_table import MergeTable
-
-# Aggregate: changes whenever payments are added or removed, and reads one column only.
-LOAD_CENSUS = "concat(count(*), '.', coalesce(sum(decimal(hash(loaded_at))), 0))"
+from oddsmith.sources.schemas import APPLICANT
+
+_PAYMENT_VALUES = (
+    APPLICANT,
+    "days_instalment",
+    "days_entry_payment",
+    "amt_instalment",
+    "amt_payment",
+    "loaded_at",
+)
+# ``hash`` skips nulls, so without the flags a value could move to the next column unnoticed.
+_PAYMENT_HASH = "hash({})".format(", ".join(f"{x}, {x} IS NULL" for x in _PAYMENT_VALUES))
+
+# Aggregate: changes whenever payments are added, removed or corrected. No payment is shuffled.
+LOAD_CENSUS = f"concat(count(*), '.', coalesce(sum(decimal({_PAYMENT_HASH})), 0))"
 
 _OPEN = "open"
 _MOMENT = "%Y%m%dT%H%M%S.%f"

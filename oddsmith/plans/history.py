@@ -121,9 +121,11 @@ def history_features_refresh(
     """Keep stored history features current by merging in the payments loaded since the last run.
 
     The first run stores the features as of the first load date. Each date begins a batch of
-    payments, and the last batch has no end. A later run redoes exactly the batches that have gained
-    or lost rows, so a payment counts however late it lands and whatever its ``loaded_at``. Adding a
-    date now and then keeps the last batch small. ``last_batch`` is an applicant's latest.
+    payments, and the last batch has no end. A later run checksums the payments in one scan and
+    redoes exactly the batches with added, removed or corrected rows, so a payment counts however
+    late it lands and whatever its ``loaded_at``. Adding a date now and then keeps the last batch
+    small. ``last_batch`` is an applicant's latest. The other history tables are not watched: they
+    are read when the first batch is stored or redone.
     """
     history = RefreshedHistory(spark, table_path or scratch_path(spark, "history-features"))
     others = set(HISTORY_FEATURES) - set(PAYMENT_FEATURES)

@@ -142,6 +142,50 @@ def test_a_later_refresh_takes_up_every_new_payment(spark, odd_dir, tmp_path, ea
     assert len(MergeTable(spark, path).batches()) == 3 + n_redone
 
 
+def with_corrections(source, target, correct):
+    """A copy of the tables in which ``correct(payment)`` amends each payment of the last batch."""
+
+    def change(_, columns):
+        for row, loaded_at in enumerate(columns.get("loaded_at", [])):
+            if loaded_at and loaded_at >= datetime.fromisoformat(history.LOAD_DATES[-1]):
+                payment = {name: values[row] for name, values in columns.items()}
+                for name, value in correct(payment).items():
+                    columns[name][row] = value
+
+    return copy_tables(source, target, change)
+
+
+def paid_late(payment):
+    return {"days_entry_payment": (payment["days_instalment"] or 0.0) + 400}
+
+
+CORRECTIONS = {
+    "day paid": paid_late,
+    "amount paid": lambda _: {"amt_payment": None},
+    "applicant": lambda _: {"sk_id_curr": 1},
+}
+
+
+@pytest.mark.parametrize("value", CORRECTIONS)
+def test_a_refresh_redoes_only_the_corrected_batch(spark, tiny_dir, tmp_path, value):
+    path = str(tmp_path / "table")
+    corrected = with_corrections(tiny_dir, tmp_path, CORRECTIONS[value])
+    history.history_features_refresh(spark, tiny_dir, path)
+    refreshed = history.history_features_refresh(spark, corrected, path)
+    assert_same_rows(refreshed, run_sql(corrected, history_sql.REFRESHED_HISTORY_FEATURES))
+    assert len(MergeTable(spark, path).batches()) == 4
+
+
+def test_stored_scores_follow_corrected_payments(spark, tiny_dir, tmp_path):
+    path, columns = str(tmp_path / "scores"), ["split_name", "sk_id_curr", "score"]
+    corrected = with_corrections(tiny_dir, tmp_path, paid_late)
+    upkeep.rescore_after_payments(spark, tiny_dir, path)
+    assert upkeep.rescore_after_payments(spark, corrected, path).count() > 0
+    expected = house_card.score_applicants(spark, corrected, f"{path}/{house_card.PINNED_CARD}")
+    stored = MergeTable(spark, path, upkeep.latest_scores).read()
+    assert_same_rows(stored[columns], expected[columns])
+
+
 def test_load_dates_may_change_and_jobs_can_use_the_table(spark, tiny_dir, tmp_path):
     expected, path = run_sql(tiny_dir, history_sql.HISTORY_FEATURES), str(tmp_path)
     for dates in (["2024-07-01"], ["2024-07-01", "2025-01-01"], ["2025-01-01"]):
