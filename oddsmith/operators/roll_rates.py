@@ -1,33 +1,63 @@
-"""How accounts move between levels from one month to the next."""
+"""How accounts move between levels from one month to the next.
+
+Time is cut into spans of 32 months, and the months of a span that an account spent at one level are
+the bits of one long. Tasks so hold and shuffle an entry per account, span and level rather than per
+month. Repeated rows merge before the first shuffle, and a long history is spread by its spans.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from oddsmith.functions.sql import aggregate, extend, over, project
+from oddsmith.runtime import stage_width
 
-from oddsmith.functions.sql import aggregate, extend, over
+_LOG2_SPAN_MONTHS = 5
 
 
 def roll_rates(statuses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Moves, accounts and rate per pair of levels, from rows of ``account``, ``month``, ``level``.
 
-    A month counts once, at its highest level, and no move crosses a missing month. Each row is
-    listed as the start of one move and the end of another, so a grouping pairs them up and no
-    account is ever sorted in one task.
+    A month counts once, at its highest level, and no move crosses a missing month.
     """
-    ends = "stack(2, bigint(month), level, NULL, month - 1L, NULL, level) AS (month, start, finish)"
-    known = statuses.where("month IS NOT NULL AND level IS NOT NULL")
-    moves = aggregate(
-        known.selectExpr(*by, "account", ends),
-        [*by, "account", "month"],
-        from_level="max(start)",
-        to_level="max(finish)",
-    )
+    span_key = [*by, "account", "_span"]
+    masks = aggregate(_month_bits(statuses, by), [*span_key, "level"], _months="bit_or(_bit)")
+    # Masks compress so well that adaptive execution would sort them in a few large tasks.
+    spread = masks.repartition(stage_width(statuses.sparkSession), *span_key)
     counts = aggregate(
-        moves.where("from_level IS NOT NULL AND to_level IS NOT NULL"),
+        _moves(_at_highest_level(spread, span_key), span_key),
         [*by, "from_level", "to_level"],
-        n_moves="count(*)",
+        n_moves="sum(n_moves)",
         n_accounts="count(DISTINCT account)",
     )
     return extend(counts, roll_rate=f"n_moves / sum(n_moves) {over([*by, 'from_level'])}")
+
+
+def _month_bits(statuses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each month as a bit of its span. A span's first month is also bit 32 of the span before."""
+    first, last = (f"shiftright({x}, {_LOG2_SPAN_MONTHS})" for x in ("month - 1L", "bigint(month)"))
+    spans = f"explode(sequence({first}, {last}))"
+    known = statuses.where("month IS NOT NULL AND level IS NOT NULL")
+    return extend(
+        project(known, *by, "account", "month", "level", _span=spans),
+        _bit=f"shiftleft(1L, int(month - shiftleft(_span, {_LOG2_SPAN_MONTHS})))",
+    )
+
+
+def _at_highest_level(masks: DataFrame, span_key: Sequence[str]) -> DataFrame:
+    """The masks without the months that a higher level has too."""
+    downwards = Window.partitionBy(*span_key).orderBy(F.desc("level"))
+    higher = F.bit_or("_months").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    own = extend(masks.withColumn("_higher", higher), _months="_months & ~coalesce(_higher, 0L)")
+    return own.where("_months != 0").drop("_higher")
+
+
+def _moves(masks: DataFrame, span_key: Sequence[str]) -> DataFrame:
+    """Per span, the pairs of levels that follow each other, and how often they do."""
+    ends = "collect_list(struct(level AS to_level, shiftright(_months, 1) AS _months_before))"
+    starts = extend(masks, from_level="level", _ends=f"{ends} {over(span_key)}")
+    pairs = starts.selectExpr("*", "inline(_ends)")
+    return extend(pairs, n_moves="bit_count(_months & _months_before)").where("n_moves > 0")
