key_integrity_audit: add up key counts before they are shuffled

Symptom: The audit shuffled three times its input, 344 MB written and read for 0.11 GB of tables.
Evidence: Hashing whole rows scattered each key over all tasks, so 8.7 million key counts (81 MB) were shuffled for 2.3 million keys, and the join with the known keys shuffled both sides again (38 MB).
Fix: Compare rows in key ranges, which keep a key together but split a heavy one, and sum all tables' counts with the known keys in one grouping instead of joining them; nothing is broadcast.
Effect: at 1 GB of input CPU 994 -> 937 s, shuffle 3.68 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.64 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 973 -> 336 MB; at 6 GB of input CPU 4824 -> 3267 s, shuffle 24.41 -> 14.60 GB, spill 0.63 -> 0.00 GB, read 5.46 -> 9.85 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 950 -> 1078 s, shuffle 3.45 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import aggregate, array_of, extend, ident, name_at, project, stack
-from oddsmith.runtime import materialize
+from oddsmith.runtime import materialize, stage_width
 
 
 def audit_links(
@@ -19,49 +19,64 @@ def audit_links(
 ) -> DataFrame:
     """One row per table and key column in ``links``: nulls, orphans, heaviest key, repeated rows.
 
-    ``known_keys`` holds, per key column, a table with the values that it may refer to. Each table
-    is reduced to one row per key before it meets them, so heavy keys cause no skew. For a table
+    ``known_keys`` holds, per key column, a table with the values that it may refer to. Each task
+    reduces its rows to one per key before they meet those, so heavy keys cause no skew. For a table
     with a column in ``record_ids``, whole rows are compared only where that id repeats.
     """
-    pairs = [(table, key) for table, keys in links.items() for key in keys]
     key_names = list(known_keys)
     uses = []
-    for table, keys in links.items():
+    for source, (table, keys) in enumerate(links.items()):
         counted = _counted_rows(tables[table], keys, record_ids.get(table))
         own_keys = stack(counted, map(ident, keys), "place", "key", ["n", "n_repeats"])
-        uses.append(extend(own_keys, link=f"place + {pairs.index((table, keys[0]))}"))
-    every_link = uses[0].sparkSession.range(len(pairs), numPartitions=1)
-    no_rows = project(every_link, link="int(id)", n="0L", n_repeats="0L")
+        domains = array_of(str(key_names.index(key)) for key in keys)
+        uses.append(extend(own_keys, source=str(source), domain=f"get({domains}, place)"))
     known = [
         project(known_keys[key], domain=str(place), key=ident(key), is_known="true")
         for place, key in enumerate(key_names)
     ]
-    per_key = extend(
-        aggregate(_union(uses), ["link", "key"], n="sum(n)", n_repeats="sum(n_repeats)"),
-        domain=f"get({array_of(str(key_names.index(key)) for _, key in pairs)}, link)",
+    every_link = array_of(
+        f"struct({source} AS source, {key_names.index(key)} AS domain, 0L AS n, 0L AS n_repeats)"
+        for source, keys in enumerate(links.values())
+        for key in keys
     )
-    checked = per_key.join(_union(known).distinct(), ["domain", "key"], "left")
+    no_rows = uses[0].sparkSession.range(1, numPartitions=1).selectExpr(f"inline({every_link})")
+    checked = _per_key(_union([*uses, *known]), len(links))
 
     is_orphan = "key IS NOT NULL AND is_known IS NULL"
     return aggregate(
-        checked.unionByName(no_rows, allowMissingColumns=True),
-        ["link"],
-        table_name=name_at((table for table, _ in pairs), "link"),
-        key_column=name_at((key for _, key in pairs), "link"),
+        _union([checked, no_rows]),
+        ["source", "domain"],
+        table_name=name_at(links, "source"),
+        key_column=name_at(key_names, "domain"),
         n_rows="sum(n)",
         n_null_keys="sum(IF(key IS NULL, n, 0))",
         n_orphan_rows=f"sum(IF({is_orphan}, n, 0))",
         n_orphan_keys=f"count_if({is_orphan})",
         max_rows_per_key="max(IF(key IS NULL, 0, n))",
         n_repeated_rows="sum(n_repeats)",
-    ).drop("link")
+    ).drop("source", "domain")
+
+
+def _per_key(entries: DataFrame, n_sources: int) -> DataFrame:
+    """Each source's totals for each key that it uses, and whether the key is known.
+
+    The sources are summed side by side, so that they and the known keys share a single shuffle.
+    """
+    totals = array_of(
+        f"struct(sum(n) FILTER (WHERE source = {source}) AS n, "
+        f"sum(n_repeats) FILTER (WHERE source = {source}) AS n_repeats)"
+        for source in range(n_sources)
+    )
+    per_key = aggregate(entries, ["domain", "key"], is_known="any(is_known)", totals=totals)
+    per_source = per_key.selectExpr("*", "posexplode(totals) AS (source, own)")
+    return per_source.select("source", "domain", "key", "is_known", "own.*").where("n IS NOT NULL")
 
 
 def _counted_rows(rows: DataFrame, keys: Sequence[str], record_id: str | None) -> DataFrame:
     """The keys with numbers of rows, ``n``, and of rows that repeat another, ``n_repeats``."""
     repeats = {"n": "count(*)", "n_repeats": "count(*) - 1"}
     if record_id is None:
-        return aggregate(rows, rows.columns, **repeats)
+        return aggregate(_in_key_ranges(rows, keys), rows.columns, **repeats)
     once = project(rows, *keys, n="1L", n_repeats="0L")
     ids = aggregate(project(rows, _id=ident(record_id)), ["_id"], _n="count(*)")
     repeated = materialize(ids.where("_n > 1"))
@@ -72,5 +87,16 @@ def _counted_rows(rows: DataFrame, keys: Sequence[str], record_id: str | None) -
     return once.unionByName(project(compared, *keys, "n_repeats", n="0L"))
 
 
+def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows dealt out by key, so that a key's counts add up before they are shuffled again.
+
+    Ranges cost a scan to place their bounds. Unlike a hash of the key, they split a heavy key by
+    the other columns, while equal rows still meet.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    # A task holds each group twice, as a partial and a final count, so it gets half as many.
+    return rows.repartitionByRange(2 * stage_width(rows.sparkSession), *keys, *others)
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

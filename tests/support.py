@@ -54,6 +54,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> list[int]:
+    """The rows written by each shuffle of a result that was collected without adaptive planning."""
+
+    def below(plan) -> Iterator[int]:
+        if plan.nodeName() == "Exchange":
+            yield plan.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(plan.children().size()):
+            yield from below(plan.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plan of everything that is checkpointed, collected or written meanwhile."""
