delinquency_roll_rates: keep an account's months together

Symptom: Roll rates shuffled twice their input, 53 MB written and read for 25 MB of tables.
Evidence: Accounts were cut into 32-month spans, with month 0 alone in one, and dealt out by span (21 + 19 MB), so counting distinct accounts took a third shuffle (13 MB).
Fix: Deal the spans out by account and count distinct accounts in the task that finds the moves; a span now holds 63 months and ends at month 0, and nothing is broadcast.
Effect: at 1 GB of input CPU 376 -> 299 s, shuffle 0.58 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1279 -> 991 s, shuffle 3.47 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 371 -> 344 s, shuffle 0.53 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -1,8 +1,9 @@
 """How accounts move between levels from one month to the next.
 
-Time is cut into spans of 32 months, and the months of a span that an account spent at one level are
+Time is cut into spans of 63 months, and the months of a span that an account spent at one level are
 the bits of one long. Tasks so hold and shuffle an entry per account, span and level rather than per
-month. Repeated rows merge before the first shuffle, and a long history is spread by its spans.
+month. Repeated rows merge before the first shuffle. However many rows an account has, the task that
+counts its moves gets only one mask per level for every five years of its history.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from oddsmith.functions.sql import aggregate, extend, over, project
 from oddsmith.runtime import stage_width
 
-_LOG2_SPAN_MONTHS = 5
+# A long has one bit more, which holds the first month of the next span.
+_SPAN_MONTHS = 63
 
 
 def roll_rates(statuses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,27 +25,33 @@ def roll_rates(statuses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A month counts once, at its highest level, and no move crosses a missing month.
     """
-    span_key = [*by, "account", "_span"]
+    span_key, move_key = ["account", *by, "_span"], [*by, "from_level", "to_level"]
     masks = aggregate(_month_bits(statuses, by), [*span_key, "level"], _months="bit_or(_bit)")
+    # With an account's masks in one task, counting distinct accounts needs no shuffle of its own.
     # Masks compress so well that adaptive execution would sort them in a few large tasks.
-    spread = masks.repartition(stage_width(statuses.sparkSession), *span_key)
+    spread = masks.repartition(stage_width(statuses.sparkSession), "account", *by)
+    moves = _moves(_at_highest_level(spread, span_key), span_key)
+    is_first = f"row_number() {over(['account', *move_key], '_span')} = 1"
     counts = aggregate(
-        _moves(_at_highest_level(spread, span_key), span_key),
-        [*by, "from_level", "to_level"],
+        extend(moves, _is_first=is_first),
+        move_key,
         n_moves="sum(n_moves)",
-        n_accounts="count(DISTINCT account)",
+        n_accounts="count(account) FILTER (WHERE _is_first)",
     )
     return extend(counts, roll_rate=f"n_moves / sum(n_moves) {over([*by, 'from_level'])}")
 
 
 def _month_bits(statuses: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each month as a bit of its span. A span's first month is also bit 32 of the span before."""
-    first, last = (f"shiftright({x}, {_LOG2_SPAN_MONTHS})" for x in ("month - 1L", "bigint(month)"))
-    spans = f"explode(sequence({first}, {last}))"
+    """Each month as a bit of its span. A span's first month is also bit 63 of the span before.
+
+    A span is named by its first month. Histories count back from month 0, so a span ends there.
+    """
+    first, last = (f"{x} - pmod({x} - 1L, {_SPAN_MONTHS})" for x in ("month - 1L", "month"))
+    spans = f"explode(sequence({first}, {last}, {_SPAN_MONTHS}))"
     known = statuses.where("month IS NOT NULL AND level IS NOT NULL")
     return extend(
         project(known, *by, "account", "month", "level", _span=spans),
-        _bit=f"shiftleft(1L, int(month - shiftleft(_span, {_LOG2_SPAN_MONTHS})))",
+        _bit="shiftleft(1L, int(month - _span))",
     )
 
 
@@ -57,7 +65,8 @@ def _at_highest_level(masks: DataFrame, span_key: Sequence[str]) -> DataFrame:
 
 def _moves(masks: DataFrame, span_key: Sequence[str]) -> DataFrame:
     """Per span, the pairs of levels that follow each other, and how often they do."""
-    ends = "collect_list(struct(level AS to_level, shiftright(_months, 1) AS _months_before))"
+    before = "shiftrightunsigned(_months, 1)"
+    ends = f"collect_list(struct(level AS to_level, {before} AS _months_before))"
     starts = extend(masks, from_level="level", _ends=f"{ends} {over(span_key)}")
     pairs = starts.selectExpr("*", "inline(_ends)")
     return extend(pairs, n_moves="bit_count(_months & _months_before)").where("n_moves > 0")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from oddsmith.operators.roll_rates import roll_rates
 from oddsmith.runtime import small_frame
+from tests.support import rows_shuffled
 
 STATUSES = "product string, account long, month int, level int"
 
@@ -47,6 +48,32 @@ def test_no_aggregation_holds_an_entry_per_month(spark):
     assert 0 < most < n_accounts * n_months / 10
 
 
+def test_five_years_at_one_level_are_one_row_in_each_of_two_shuffles(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    n_accounts, n_months = 1000, 60
+    statuses = session.range(n_accounts * n_months, numPartitions=4).selectExpr(
+        f"id DIV {n_months} AS account", f"-int(id % {n_months}) AS month", "0 AS level"
+    )
+    rates = roll_rates(statuses)
+    assert rates.collect() == [(0, 0, n_accounts * (n_months - 1), n_accounts, 1.0)]
+    assert [n for n in rows_shuffled(rates) if n >= n_accounts] == [n_accounts] * 2
+
+
+def test_an_account_counts_once_across_spans_and_a_null_account_not_at_all(spark):
+    records = [
+        (product, account, month, 0)
+        for product, account in [("card", 1), ("loan", 1), ("loan", 1), ("loan", None)]
+        for month in range(-200, 201)
+    ]
+    rates = roll_rates(small_frame(spark, records, STATUSES), ["product"])
+    assert sorted(rates.collect()) == [("card", 0, 0, 400, 1, 1.0), ("loan", 0, 0, 800, 1, 1.0)]
+
+
+def test_no_rows_make_no_move(spark):
+    assert roll_rates(small_frame(spark, [], STATUSES), ["product"]).collect() == []
+
+
 def test_long_histories_with_gaps_repeats_and_nulls(spark):
     chance = random.Random(1)
     months = [None, *range(-100, 100), -(2**31), 1 - 2**31, 2**31 - 2, 2**31 - 1]
