@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from oddsmith.functions.numeric import INFINITY, finite, guarded_ratio, present
 from oddsmith.functions.sql import (
@@ -80,11 +81,27 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per ``column_name`` with its named aggregates, from one pass, even over no rows."""
+    return aggregate(rows, [], records=_column_records(measures)).selectExpr("inline(records)")
+
+
+def observed_per_column(
+    rows: DataFrame, measures: Mapping[str, Mapping[str, str]]
+) -> tuple[DataFrame, Callable[[], list[Row]]]:
+    """The same rows, and a function that gives their ``per_column`` once they have been written.
+
+    The aggregates are taken as the rows pass, which saves a scan but rules out ``DISTINCT``.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, F.expr(_column_records(measures)).alias("records"))
+    return observed, lambda: observation.get["records"]
+
+
+def _column_records(measures: Mapping[str, Mapping[str, str]]) -> str:
     records = []
     for name, own in measures.items():
         fields = ", ".join(f"{x} AS {ident(field)}" for field, x in own.items())
         records.append(f"struct({literal(name)} AS column_name, {fields})")
-    return aggregate(rows, [], records=array_of(records)).selectExpr("inline(records)")
+    return array_of(records)
 
 
 def missing_share(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from oddsmith.functions.sql import aggregate, extend, literal, project, texts
 from oddsmith.operators import profile
 from oddsmith.operators.salting import salted, with_lookup
 from oddsmith.plans.output import JobOutput
-from oddsmith.runtime import concurrently, materialize
+from oddsmith.runtime import concurrently, materialize, small_frame
 from oddsmith.sources.csv_text import REJECTION_REASONS, header_of, parse_records
 from oddsmith.sources.merge_table import MergeTable
 from oddsmith.sources.schemas import (
@@ -30,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 _FILES = "application_files"
 _RECORD_VALUES = [name for name in BRANCH_RECORD if name != APPLICANT]
+_CONTROL_TOTALS = (
+    "column_name string, n_rows bigint, n_missing bigint, value_sum double, n_categories bigint"
+)
 
 
 def load_application_csv(
@@ -64,13 +67,23 @@ def load_application_csv(
 def load_history_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the needed columns of the six history CSV exports as Parquet, with control totals."""
+    """Land the needed columns of the six history CSV exports as Parquet, with control totals.
+
+    Numbers are totalled while they are written. Only text columns are read back, as an exact count
+    of categories needs a shuffle.
+    """
     output = JobOutput(spark, output_dir)
 
     def load(table: str, columns: Sequence[str]) -> DataFrame:
-        stored = output.table(table, read_table(spark, data_dir, table, columns, formats=["csv"]))
-        totals = {name: _control_totals(name, kind) for name, kind in stored.dtypes}
-        return profile.per_column(stored, totals).selectExpr(f"{literal(table)} AS table_name", "*")
+        typed = read_table(spark, data_dir, table, columns, formats=["csv"])
+        of_texts = {x: _control_totals(x, kind) for x, kind in typed.dtypes if kind == "string"}
+        of_numbers = {x: _control_totals(x, kind) for x, kind in typed.dtypes if kind != "string"}
+        observed, number_totals = profile.observed_per_column(typed, of_numbers)
+        stored = output.table(table, observed)
+        totals = small_frame(spark, number_totals(), _CONTROL_TOTALS)
+        if of_texts:
+            totals = totals.unionByName(profile.per_column(stored, of_texts))
+        return totals.selectExpr(f"{literal(table)} AS table_name", "*")
 
     loads = (partial(load, *wanted) for wanted in HISTORY_COLUMNS.items())
     return reduce(DataFrame.unionByName, concurrently(spark, *loads))

@@ -1,5 +1,7 @@
 """Reading CSV and Parquet inputs by column name."""
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -115,6 +117,41 @@ def test_history_from_csv_equals_history_from_parquet(spark, tiny_dir, tmp_path)
             assert (row.value_sum, row.n_categories) == (pytest.approx(source.sum()), None)
 
 
+def test_control_totals_read_only_text_columns_back(spark, tiny_dir, tmp_path):
+    totals = intake.load_history_csv(spark, export_csv(tiny_dir, tmp_path, HISTORY_COLUMNS))
+    scanned = re.findall(r"ReadSchema: struct<(.*)", physical_plan(totals))
+    assert scanned == [f"{x}:string>" for x in ("credit_active", "status", "name_contract_status")]
+
+
+def test_control_totals_of_empty_missing_and_repeated_rows(spark, tmp_path):
+    lines = {
+        "bureau_balance": ["1,C", "1,C", "1,c", ", C", "2,NA"],
+        "previous_application": [",,,,,"],
+        "pos_cash_balance": ["1,2,,1.5", "1,2,,1.5", "null,-7,N/A,NaN"],
+    }
+    for table, columns in HISTORY_COLUMNS.items():
+        text = "\n".join([",".join(columns), *lines.get(table, [])])
+        (tmp_path / f"{table}.csv").write_text(text)
+    texts = {"credit_active": 0, "name_contract_status": 0}
+    expected = {
+        (table, name): (*[len(lines.get(table, []))] * 2, None, texts.get(name))
+        for table, columns in HISTORY_COLUMNS.items()
+        for name in columns
+    } | {
+        ("bureau_balance", "sk_id_bureau"): (5, 1, None, None),
+        ("bureau_balance", "status"): (5, 1, None, 3),
+        ("pos_cash_balance", "sk_id_curr"): (3, 1, None, None),
+        ("pos_cash_balance", "sk_dpd"): (3, 0, -3.0, None),
+        ("pos_cash_balance", "cnt_instalment"): (3, 1, 3.0, None),
+    }
+    for _ in ("first load", "replacing it"):
+        totals = intake.load_history_csv(spark, str(tmp_path), str(tmp_path / "out"))
+        assert {row[:2]: row[2:] for row in totals.collect()} == expected
+        for table, columns in HISTORY_COLUMNS.items():
+            stored = pd.read_parquet(tmp_path / "out" / table)
+            assert stored.shape == (len(lines.get(table, [])), len(columns))
+
+
 def test_stored_history_is_replaced_and_reused(spark, tiny_dir, tmp_path):
     path = str(tmp_path / portfolio.STORED_HISTORY)
     first = history_features_job(spark, tiny_dir, path).toArrow()
